@@ -1,0 +1,44 @@
+"""Steps that several plans begin with."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthwatch.config import CARE_TIMEOUT
+from hearthwatch.operators import activity, messages, presence, region
+from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import scratch_folder
+
+
+def scratch_output(spark: SparkSession) -> str:
+    """A new path for a plan's stored result."""
+    return (scratch_folder(spark, "plan") / "output").path
+
+
+def archived_absences(tables: Tables) -> DataFrame:
+    """The absence report of the archive, with the timeout used in care."""
+    span = messages.arrival_span(tables.archive)
+    readings = messages.presence_readings(tables.archive)
+    return presence.absence_report(presence.absences(readings, tables.devices, span, CARE_TIMEOUT), span)
+
+
+def archived_activity(tables: Tables) -> DataFrame:
+    """The daily activity of every home over the archive."""
+    readings = messages.presence_readings(tables.archive)
+    return activity.daily_activity(readings, tables.devices, messages.arrival_span(tables.archive))
+
+
+def archived_sightings(tables: Tables, repeated_lines: bool = False) -> DataFrame:
+    """The archive's sightings. Repeated list lines multiply them only if asked to."""
+    cards, sensors = tables.cards, tables.sensors
+    if not repeated_lines:
+        cards, sensors = cards.distinct(), sensors.distinct()
+    return region.older_sightings(messages.position_readings(tables.archive), cards, sensors)
+
+
+def archived_trace(tables: Tables, repeated_lines: bool = False) -> DataFrame:
+    """The trace of the archive's sightings."""
+    return region.trace(archived_sightings(tables, repeated_lines))
+
+
+def archived_crossings(tables: Tables) -> DataFrame:
+    """The archive's crossings."""
+    return region.crossings(archived_trace(tables))

@@ -1,0 +1,331 @@
+"""The keyed state of the streaming jobs.
+
+Processors never see raw readings. A windowed aggregation in the JVM first condenses them and holds
+them back until their tick or batch is complete. So a busy key costs a few rows per second here, and
+results do not depend on where micro-batches begin and end.
+"""
+
+import sys
+from abc import abstractmethod
+from collections.abc import Generator, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+
+from hearthwatch.config import DOOR, INFRARED, OUTSIDE
+from hearthwatch.functions.clock import MICROS_PER_SECOND
+
+# The classes travel with the query, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Step = Generator[Row, None, tuple | None]
+
+
+class WindowProcessor(StatefulProcessor):
+    """One state value and at most one event-time timer per key.
+
+    ``window`` is the length in seconds of the windows that feed the processor. ``end_micros`` stops
+    its time when a topic is drained.
+    """
+
+    state_schema: str
+    output_schema: str
+
+    def __init__(self, window: int = 1, end_micros: int | None = None) -> None:
+        self._window_micros = window * MICROS_PER_SECOND
+        self._end_micros = sys.maxsize if end_micros is None else end_micros
+
+    @abstractmethod
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        """Yield output and return the new state, given all input through microsecond ``now``."""
+
+    def due(self, state: tuple) -> int | None:
+        """The microsecond at which the state needs attention even without input."""
+        return None
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._state = handle.getValueState("state", f"timer bigint, {self.state_schema}")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        self._store(tuple(initialState)[len(key) :], running_timer=None)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        timer, *state = self._state.get() or [None]
+        state = yield from self.advance(key, tuple(state) or None, rows, self._now(timerValues))
+        self._store(state, timer)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        _, *state = self._state.get()
+        state = yield from self.advance(key, tuple(state), [], self._now(timerValues))
+        self._store(state, running_timer=None)
+
+    def _now(self, timer_values: TimerValues) -> int:
+        watermark = timer_values.getCurrentWatermarkInMs() * 1000
+        return min(watermark - watermark % self._window_micros - 1, self._end_micros)
+
+    def _store(self, state: tuple | None, running_timer: int | None) -> None:
+        due = None if state is None else self.due(state)
+        timer = None
+        if due is not None and due <= self._end_micros:
+            timer = (due - due % self._window_micros + self._window_micros) // 1000
+        if timer != running_timer:
+            if running_timer is not None:
+                self._handle.deleteTimer(running_timer)
+            if timer is not None:
+                self._handle.registerTimer(timer)
+        if state is None:
+            self._state.clear()
+        else:
+            self._state.update((timer, *state))
+
+
+class Absences(WindowProcessor):
+    """Per home, turns heard ticks into stretches of absent ticks, each tick reported once.
+
+    With ``remind_every``, an open absence is reported as it grows; otherwise only its beginning and
+    its end are. The stretch that ends an absence has ``next_heard`` set and may be empty.
+    ``recorded`` holds ticks from the archive that lie after the start of the stream.
+    """
+
+    state_schema = "last_heard bigint, reported_through bigint, recorded array<bigint>"
+    output_schema = (
+        "home string, last_heard bigint, next_heard bigint, first_tick bigint, last_tick bigint"
+    )
+
+    def __init__(
+        self, timeout: int, start_tick: int, remind_every: int | None, end_micros: int | None
+    ) -> None:
+        super().__init__(end_micros=end_micros)
+        self._timeout, self._start_tick, self._remind_every = timeout, start_tick, remind_every
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        now_tick = now // MICROS_PER_SECOND
+        ticks = [row.tick for row in rows]
+        last_heard, reported, recorded = state or (min(ticks), self._start_tick, [])
+        ticks += [tick for tick in recorded if tick <= now_tick]
+
+        def stretch(last_tick: int, next_heard: int | None) -> Row:
+            return Row(
+                home=key[0],
+                last_heard=last_heard,
+                next_heard=next_heard,
+                first_tick=max(last_heard + self._timeout, reported + 1),
+                last_tick=last_tick,
+            )
+
+        for tick in sorted(ticks):
+            if tick > last_heard + self._timeout:
+                yield stretch(tick - 1, tick)
+            last_heard = max(last_heard, tick)
+        if now_tick >= last_heard + self._timeout and now_tick > reported:
+            yield stretch(now_tick, None)
+        return last_heard, max(reported, now_tick), [tick for tick in recorded if tick > now_tick]
+
+    def due(self, state: tuple) -> int | None:
+        last_heard, reported, _ = state
+        if reported < last_heard + self._timeout:
+            return (last_heard + self._timeout) * MICROS_PER_SECOND
+        if self._remind_every is None:
+            return None
+        next_reminder = reported + 1 + (self._start_tick - reported - 1) % self._remind_every
+        return next_reminder * MICROS_PER_SECOND
+
+
+class RunningCounts(WindowProcessor):
+    """Per home, adds up readings by kind. An idle home is forgotten, marked by an empty kind."""
+
+    state_schema = "last_heard bigint, mc_count bigint, hw_count bigint"
+    output_schema = "tick bigint, home string, kind string, running_count bigint"
+
+    def __init__(self, timeout: int, end_micros: int | None) -> None:
+        super().__init__(end_micros=end_micros)
+        self._timeout = timeout
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        def expiry() -> Row:
+            return Row(tick=state[0] + self._timeout, home=key[0], kind="", running_count=0)
+
+        for home, tick, *added in sorted(rows):
+            if state and tick > state[0] + self._timeout:
+                yield expiry()
+                state = None
+            last_heard, *counts = state or (tick, 0, 0)
+            counts = [(count or 0) + (more or 0) for count, more in zip(counts, added)]
+            state = (max(last_heard, tick), *counts)
+            for kind, count, more in zip((DOOR, INFRARED), counts, added):
+                if more:
+                    yield Row(tick=tick, home=home, kind=kind, running_count=count)
+        if self.due(state) <= now:
+            yield expiry()
+            return None
+        return state
+
+    def due(self, state: tuple) -> int:
+        return (state[0] + self._timeout) * MICROS_PER_SECOND
+
+
+class DoorWaits(WindowProcessor):
+    """Per home, reports the door readings whose wait for a movement has run out."""
+
+    state_schema = "doors array<bigint>"
+    output_schema = "home string, doors array<bigint>"
+
+    def __init__(self, wait: int, end_micros: int | None) -> None:
+        super().__init__(end_micros=end_micros)
+        self._wait_micros = wait * MICROS_PER_SECOND
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        waiting, unanswered = list(state[0]) if state else [], []
+        for row in sorted(rows, key=attrgetter("tick")):
+            if row.first_motion is not None:
+                answered_from = row.first_motion - self._wait_micros
+                unanswered += [door for door in waiting if door < answered_from]
+                waiting = []
+            waiting += row.doors
+        unanswered += [door for door in waiting if door + self._wait_micros <= now]
+        waiting = [door for door in waiting if door + self._wait_micros > now]
+        if unanswered:
+            yield Row(home=key[0], doors=unanswered)
+        return (waiting,) if waiting else None
+
+    def due(self, state: tuple) -> int:
+        return min(state[0]) + self._wait_micros
+
+
+def _in_track_order(bursts: Iterable[Row]) -> list[Row]:
+    return sorted(bursts, key=attrgetter("batch", "read_second", "arrival_second"))
+
+
+def _follow(position: tuple | None, burst: Row) -> tuple[tuple, list[dict]]:
+    """A track's ``(read_second, flag)`` after a burst of sightings, and the crossings made."""
+    if position and burst.read_second < position[0]:
+        return position, []
+    crossings = burst.crossings
+    if position and position[1] ^ burst.first_flag == 1:
+        crossings = [{"flag": burst.first_flag, "sensor_id": burst.first_sensor}, *crossings]
+    return (burst.read_second, burst.last_flag), crossings
+
+
+def _crossing_row(burst: Row, crossing: dict) -> Row:
+    return Row(
+        card_id=burst.card_id,
+        block=burst.block,
+        batch=burst.batch,
+        read_second=burst.read_second,
+        **crossing,
+    )
+
+
+_POSITION_SCHEMA = "read_second bigint, flag int"
+_CROSSING_SCHEMA = (
+    "card_id string, block string, batch bigint, read_second bigint, flag int, sensor_id string"
+)
+
+
+class NetCrossings(WindowProcessor):
+    """Per track, reports the net change of each batch. The position is kept for good."""
+
+    state_schema = _POSITION_SCHEMA
+    output_schema = _CROSSING_SCHEMA
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        for _, bursts in groupby(_in_track_order(rows), attrgetter("batch")):
+            first = last = None
+            for burst in bursts:
+                state, crossings = _follow(state, burst)
+                if crossings and (last is None or burst.read_second > last.read_second):
+                    last = _crossing_row(burst, crossings[0])
+                    first = first or last
+            if first and (first.flag == OUTSIDE) != (last.flag == OUTSIDE):
+                yield first
+            if last:
+                yield last
+        return state
+
+
+class ExpiringCrossings(WindowProcessor):
+    """Per track, reports every crossing and forgets the position after ``idle`` seconds."""
+
+    state_schema = f"last_batch bigint, {_POSITION_SCHEMA}"
+    output_schema = _CROSSING_SCHEMA
+
+    def __init__(self, interval: int, idle: int, end_micros: int | None) -> None:
+        super().__init__(interval, end_micros)
+        self._idle = idle
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        for burst in _in_track_order(rows):
+            remembered = state[1:] if state and burst.batch <= state[0] + self._idle else None
+            position, crossings = _follow(remembered, burst)
+            state = (burst.batch, *position)
+            yield from (_crossing_row(burst, crossing) for crossing in crossings)
+        return state if self.due(state) > now else None
+
+    def due(self, state: tuple) -> int:
+        return (state[0] + self._idle) * MICROS_PER_SECOND
+
+
+class OverdueReturns(WindowProcessor):
+    """Per track, reports each Leave that no Enter follows within ``limit`` seconds.
+
+    A burst may leave out crossings before its last Enter, and then counts them in ``omitted``.
+    """
+
+    _LEAVE = "due bigint, seq bigint, left_second bigint, sensor_id string"
+    state_schema = f"open_leaves array<struct<{_LEAVE}>>, seq bigint, {_POSITION_SCHEMA}"
+    output_schema = f"card_id string, block string, leave struct<{_LEAVE}>"
+
+    def __init__(self, interval: int, limit: int, end_micros: int | None) -> None:
+        # A wait is over one microsecond before its due time, but the topic must reach that time.
+        super().__init__(interval, None if end_micros is None else end_micros - 1)
+        self._limit = limit
+
+    def advance(self, key: tuple, state: tuple | None, rows: Iterable[Row], now: int) -> Step:
+        stored_leaves, seq, *position = state or ([], 0)
+        leaves, overdue = [tuple(leave) for leave in stored_leaves], []
+        for burst in _in_track_order(rows):
+            position, crossings = _follow(position, burst)
+            seq += burst.omitted if crossings else 0
+            for crossing in crossings:
+                seq += 1
+                if crossing["flag"] == OUTSIDE:
+                    due = burst.batch + self._limit
+                    leaves.append((due, seq, burst.read_second, crossing["sensor_id"]))
+                else:
+                    overdue += [leave for leave in leaves if leave[0] <= burst.batch]
+                    leaves = []
+        overdue += [leave for leave in leaves if self._wait_ends(leave) <= now]
+        yield from (Row(card_id=key[0], block=key[1], leave=leave) for leave in overdue)
+        return [leave for leave in leaves if self._wait_ends(leave) > now], seq, *position
+
+    def due(self, state: tuple) -> int | None:
+        return min(map(self._wait_ends, state[0]), default=None)
+
+    @staticmethod
+    def _wait_ends(leave: tuple) -> int:
+        return leave[0] * MICROS_PER_SECOND - 1
+
+
+def with_state(
+    windows: DataFrame,
+    keys: list[str],
+    processor: WindowProcessor,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Run a processor per key. ``initial`` has the keys, then the fields of its state in order."""
+    return windows.groupBy(*keys).transformWithState(
+        processor,
+        processor.output_schema,
+        outputMode="append",
+        timeMode="eventTime",
+        initialState=None if initial is None else initial.groupBy(*keys),
+    )
