@@ -4,19 +4,33 @@ Names are case-sensitive, the last of a repeated member counts, and a number or
 text is expected counts as its JSON text. Nothing here raises on bad input.
 """
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ARRAY, OBJECT = "[", "{"
+
 _DEFECT = "_defect"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _DEFECT,
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_TAG = "s"
 
 
+def once(parsed: Column) -> Column:
+    """Wrap a parser for ``select``, so that it runs once per row however often it is used.
+
+    The optimizer copies a plain column into every later filter. It does not look through a
+    generator.
+    """
+    return F.explode(F.array(parsed))
+
+
 def parse_object(text: Column, members: str) -> Column:
     """Read the members declared in a DDL string. See :func:`parsed_cleanly` for the outcome."""
     return F.from_json(text, f"{members}, {_DEFECT} string", _STRICT)
@@ -27,13 +41,18 @@ def parsed_cleanly(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_DEFECT].isNull()
 
 
-def type_at(text: Column, *path: str) -> Column:
-    """The JSON type at a path through nested objects; null if the text is no sound object."""
-    value = _tag_strings(text)
-    for name in path:
-        member = _STRING_TAG + name
-        value = parse_object(value, f"`{member}` string")[member]
-    return F.when(parsed_cleanly(parse_object(text, f"`{path[0]}` string")), _type_of(value))
+def parse_if_holding(text: Column, members: str, container: str, *path: str) -> Column:
+    """An array of one parsed object if it holds an ``ARRAY`` or ``OBJECT`` at a path; else empty.
+
+    A parse with defects still yields values. Only then is the text read again, to tell broken
+    text from a repeated member whose last value is fine.
+    """
+
+    def holds(parsed: Column) -> Column:
+        found = reduce(getitem, path, parsed).isNotNull()
+        return found & (parsed_cleanly(parsed) | _text_at(text, *path).startswith(container))
+
+    return F.filter(F.array(parse_object(text, members)), holds)
 
 
 def raw_members(text: Column) -> Column:
@@ -72,9 +91,27 @@ def member_types(text: Column) -> Column:
     return F.transform(parsed, lambda members: F.transform(last_entries(members), describe))[0]
 
 
+def outline(text: Column) -> Column:
+    """Sound JSON with its string values emptied and its numbers cut down to one digit.
+
+    Names and types stay as they are, so all messages of one format share a few outlines.
+    """
+    name, string, number = rf'("{_STRING_BODY}"\s*+:)', f'("){_STRING_BODY}"', r"-?(\d)[-+.\deE]*+"
+    return F.regexp_replace(text, f"{name}|{string}|{number}", "$1$2$2$3")
+
+
+def _text_at(text: Column, *path: str) -> Column:
+    """The tagged text of the value at a path; null unless the whole text is a sound object."""
+    value = _tag_strings(text)
+    for name in path:
+        member = _STRING_TAG + name
+        value = parse_object(value, f"`{member}` string")[member]
+    return F.when(parsed_cleanly(parse_object(text, f"`{path[0]}` string")), value)
+
+
 def _tag_strings(text: Column) -> Column:
     """Put a letter at the start of every string, so that ``"1"`` and ``1`` differ once parsed."""
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1"')
+    return F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_TAG}$1"')
 
 
 def _type_of(tagged: Column) -> Column:
@@ -82,8 +119,8 @@ def _type_of(tagged: Column) -> Column:
     return (
         F.when(initial.isNull(), "null")
         .when(initial == _STRING_TAG, "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
+        .when(initial == OBJECT, "object")
+        .when(initial == ARRAY, "array")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )

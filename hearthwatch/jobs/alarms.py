@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthwatch.config import ALARM_EVERY, LIVE_TIMEOUT, REGION_INTERVAL
 from hearthwatch.operators import events, messages, presence, region
 from hearthwatch.sinks.feeds import Feed, KafkaFeed
+from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
-from hearthwatch.sources.tables import read_messages
 from hearthwatch.sources.topics import KafkaTopic, Topic
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming import traffic
-from hearthwatch.streaming.consumer import FOLLOW, BatchReport, Consumer, RunOptions
+from hearthwatch.streaming.consumer import Consumer
+from hearthwatch.streaming.home_rules import Absences
+from hearthwatch.streaming.running import FOLLOW, BatchReport, JobGroup, RunOptions
 
 _REPORTED_ALARMS = 10
 
@@ -39,10 +41,9 @@ def start_presence_alarms(
     devices, start_tick = lists.devices(spark), consumer.start_tick
 
     def state_from_archive() -> DataFrame:
-        history = read_messages(spark, archive)
-        span = messages.arrival_span(history)
-        heard = presence.heard_ticks(messages.presence_readings(history), devices)
-        history_start = start_tick if span.is_empty else span.first_tick
+        history = History(spark, archive, lists)
+        heard = presence.heard_ticks(history.presence_readings, devices)
+        history_start = start_tick if history.span.is_empty else history.span.first_tick
         return presence_stream.warm_state(heard, devices, history_start, start_tick, timeout)
 
     if archive is None:
@@ -50,9 +51,11 @@ def start_presence_alarms(
     else:
         state = consumer.from_first_start("warm_state", state_from_archive)
 
-    readings = presence.home_readings(messages.presence_readings(consumer.timed_messages()), devices)
     absent = presence_stream.absent_stretches(
-        readings, state, timeout, start_tick, every, consumer.end_micros
+        presence.home_readings(messages.presence_readings(consumer.timed_messages()), devices),
+        state,
+        Absences(timeout, start_tick, remind_every=every),
+        consumer.state_settings(devices),
     )
     alarms = events.presence_events(presence.alarm_ticks(absent, start_tick, every))
     return _publish(consumer, alarms, output)
@@ -74,43 +77,21 @@ def start_region_alarms(
     a deployment is not missed. Messages that the archive holds are then not taken again.
     """
     consumer = Consumer(spark, source, "region-alarms", checkpoint, options)
-    cards, sensors = lists.cards(spark).distinct(), lists.sensors(spark).distinct()
-
-    def sightings(rows: DataFrame) -> DataFrame:
-        return region.older_sightings(messages.position_readings(rows), cards, sensors)
-
+    cards, sensors = lists.cards(spark), lists.sensors(spark)
     stream, state = consumer.timed_messages(), None
     if archive is not None:
-        history = read_messages(spark, archive)
+        history = History(spark, archive, lists)
         state = consumer.from_first_start(
-            "warm_state", lambda: region_stream.warm_state(sightings(history))
+            "warm_state", lambda: region_stream.warm_state(history.sightings)
         )
         if options.start_position == "earliest":
-            stream = traffic.without_archived(stream, consumer.recorded(), history)
+            stream = traffic.without_archived(stream, consumer.recorded(), history.messages)
 
-    alarms = region_stream.alarms(sightings(stream), interval, state)
+    sightings = region.counted_sightings(messages.position_readings(stream), cards, sensors)
+    alarms = region_stream.alarms(sightings, interval, consumer.state_settings(cards), state)
     return _publish(consumer, events.region_events(alarms, interval), output)
 
 
-class JobGroup:
-    """Streaming queries that are stopped together, also when one of them fails."""
-
-    def __init__(self, *queries: StreamingQuery) -> None:
-        self.queries = queries
-
-    def awaitTermination(self) -> None:
-        try:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
 def start_alarm_feed(
     spark: SparkSession,
     source: Topic,
@@ -142,7 +123,7 @@ def start_on_broker(
     checkpoint: str,
     **settings,
 ) -> JobGroup:
-    """The usual deployment: :func:`start_alarm_feed` between two Kafka topics, on the wall clock."""
+    """The usual deployment: :func:`start_alarm_feed` between Kafka topics, on the wall clock."""
     options = replace(settings.pop("options", FOLLOW), wall_clock=True)
     source, output = KafkaTopic(brokers, input_topic), KafkaFeed(brokers, output_topic)
     return start_alarm_feed(spark, source, lists, output, checkpoint, options=options, **settings)

@@ -1,16 +1,16 @@
 """Batch jobs over the message archive. Each writes a table and returns it as stored."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatch.config import ALARM_EVERY, CARE_TIMEOUT, DAY, REGION_INTERVAL
-from hearthwatch.functions.clock import MICROS_PER_SECOND, from_epoch_micros
-from hearthwatch.operators import activity, events, messages, presence, region, visitors
+from hearthwatch.config import ALARM_EVERY, CARE_TIMEOUT, REGION_INTERVAL
+from hearthwatch.functions.clock import from_epoch_micros
+from hearthwatch.operators import events, messages, presence, region, visitors
 from hearthwatch.sinks.tables import replace_partitions, replace_table
+from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
-from hearthwatch.sources.tables import read_messages
 
 
 def backfill_absences(
@@ -22,24 +22,21 @@ def backfill_absences(
     every: int = ALARM_EVERY,
 ) -> DataFrame:
     """Store each absence once, with the number of its alarms, in a table by ``absent_day``."""
-    history = read_messages(spark, archive)
-    span = messages.arrival_span(history)
-    absent = presence.absences(messages.presence_readings(history), lists.devices(spark), span, timeout)
-    report = presence.absence_report(absent, span, every)
+    history = History(spark, archive, lists)
+    report = presence.absence_report(history.absences(timeout), history.span, every)
     dated = report.withColumn("absent_day", F.col("absent_from").cast("date"))
     return replace_table(dated, output, "absent_day").drop("absent_day")
 
 
 def backfill_region_alarms(
-    spark: SparkSession, archive: str, lists: ListFiles, output: str, interval: int = REGION_INTERVAL
+    spark: SparkSession,
+    archive: str,
+    lists: ListFiles,
+    output: str,
+    interval: int = REGION_INTERVAL,
 ) -> DataFrame:
     """Store the region alarms as JSON events, with their block, in folders by ``alarm_day``."""
-    sightings = region.older_sightings(
-        messages.position_readings(read_messages(spark, archive)),
-        lists.cards(spark).distinct(),
-        lists.sensors(spark).distinct(),
-    )
-    fields = events.REGION_FIELDS_WITH_BLOCK
+    sightings, fields = History(spark, archive, lists).sightings, events.REGION_FIELDS_WITH_BLOCK
     alarms = events.region_events(region.alarms(sightings, interval), interval, fields)
     day = from_epoch_micros(F.col("time_ms") * 1000).cast("date")
     lines = alarms.select(events.to_wire(alarms), day.alias("alarm_day"))
@@ -50,9 +47,7 @@ def build_daily_activity(
     spark: SparkSession, archive: str, lists: ListFiles, output: str, day: date | None = None
 ) -> DataFrame:
     """Store each home's activity by ``activity_day``: for all days, or anew for one ``day``."""
-    history = _messages_of(spark, archive, day)
-    span = messages.arrival_span(history) if day is None else _span_of(day)
-    daily = activity.daily_activity(messages.presence_readings(history), lists.devices(spark), span)
+    daily = History(spark, archive, lists, day).daily_activity
     return replace_partitions(daily, output, "activity_day")
 
 
@@ -60,20 +55,11 @@ def build_visitor_sketches(
     spark: SparkSession, archive: str, lists: ListFiles, output: str, day: date | None = None
 ) -> DataFrame:
     """Store a sketch of each block's cards by ``arrival_day``: for all days, or for one ``day``."""
-    readings = messages.position_readings(_messages_of(spark, archive, day))
-    sketches = visitors.daily_sketches(readings, lists.sensors(spark))
+    history = History(spark, archive, lists, day)
+    sketches = visitors.daily_sketches(history.position_readings, history.sensors)
     return replace_partitions(sketches, output, "arrival_day")
 
 
-def _span_of(day: date) -> messages.Span:
-    start = (day - date(1970, 1, 1)) // timedelta(microseconds=1)
-    return messages.Span(start, start + DAY * MICROS_PER_SECOND - 1)
-
-
-def _messages_of(spark: SparkSession, archive: str, day: date | None) -> DataFrame:
-    history = read_messages(spark, archive)
-    if day is None:
-        return history
-    span = _span_of(day)
-    bounds = from_epoch_micros(span.first_micros), from_epoch_micros(span.last_micros)
-    return history.where(F.col("arrival_ts").between(*bounds))
+def build_value_maps(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Store the decoded values of every message, whatever its application, as a map of strings."""
+    return replace_table(messages.value_maps(History(spark, archive).to_parse), output)

@@ -1,16 +1,17 @@
 """Streaming jobs on the raw topic: landing, quarantining, cleaning and measuring its messages."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import MINUTE
 from hearthwatch.operators import messages
-from hearthwatch.sinks.tables import replace_partitions, write_once
+from hearthwatch.sinks.tables import write_once, write_partitions
 from hearthwatch.sources.topics import Topic
 from hearthwatch.storage import Location
 from hearthwatch.streaming import traffic
-from hearthwatch.streaming.consumer import FOLLOW, BatchReport, Consumer, RunOptions
+from hearthwatch.streaming.consumer import Consumer
+from hearthwatch.streaming.running import FOLLOW, BatchReport, RunOptions
 
 
 def start_topic_tail(
@@ -33,11 +34,16 @@ def start_dead_letters(
     consumer = Consumer(spark, source, "dead-letters", checkpoint, options)
 
     def quarantine(rejects: DataFrame, batch_id: int) -> None:
-        counts = Observation()
-        per_reason = [F.count_if(F.col("reason") == each).alias(each) for each in messages.REASONS]
-        batch = rejects.withColumn("batch", F.lit(f"{consumer.identity}-{batch_id}"))
-        replace_partitions(batch.observe(counts, *per_reason), output, "reason", "batch")
-        options.report(BatchReport(consumer.name, batch_id, counts.get))
+        rejects.persist()
+        try:
+            found = dict(rejects.groupBy("reason").count().take(len(messages.REASONS)))
+            if found:
+                batch = rejects.withColumn("batch", F.lit(f"{consumer.identity}-{batch_id}"))
+                write_partitions(batch, output, "reason", "batch")
+        finally:
+            rejects.unpersist()
+        counts = {reason: found.get(reason, 0) for reason in messages.REASONS}
+        options.report(BatchReport(consumer.name, batch_id, counts))
 
     rejected = messages.dead_letters(consumer.messages())
     return consumer.start(rejected.writeStream.foreachBatch(quarantine))
@@ -76,7 +82,8 @@ def start_traffic_windows(
 ) -> StreamingQuery:
     """Count messages and devices per application, to tell a feed outage from silent homes."""
     consumer = Consumer(spark, source, "traffic-windows", checkpoint, options)
-    return consumer.append_to(traffic.traffic_windows(consumer.timed_messages(), length, slide), output)
+    windows = traffic.traffic_windows(consumer.timed_messages(), length, slide)
+    return consumer.append_to(windows, output)
 
 
 def start_delivery_lag(

@@ -1,16 +1,26 @@
-"""Batch jobs that keep the operator's own tables: registries, card edits and device metrics."""
+"""Batch jobs that keep the operator's tables: the archive, registries and device metrics."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.operators import card_edits, metrics
+from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sinks.tables import replace_table
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.storage import Location
 
 
+def merge_into_archive(
+    spark: SparkSession, messages: DataFrame, output: str, origin: str = "topic"
+) -> DataFrame:
+    """Add the messages that the archive at ``output`` lacks, and return its summary by day."""
+    archive = MessageArchive(spark, output)
+    archive.merge(messages, origin)
+    return archive.summary(added_by=origin)
+
+
 def store_device_registry(spark: SparkSession, lists: ListFiles, output: str) -> DataFrame:
     """Load the door and infrared lists into a table, replacing the previous one."""
     return replace_table(lists.devices(spark), output)

@@ -10,7 +10,9 @@ from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import Topic
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
-from hearthwatch.streaming.consumer import FOLLOW, Consumer, RunOptions
+from hearthwatch.streaming.consumer import Consumer
+from hearthwatch.streaming.home_rules import Absences
+from hearthwatch.streaming.running import FOLLOW, RunOptions
 
 
 def start_running_counts(
@@ -27,7 +29,7 @@ def start_running_counts(
     devices = lists.devices(spark)
     readings = _home_readings(consumer.timed_messages(), devices)
     rows = presence_stream.running_counts(
-        readings, devices, timeout, consumer.start_tick, consumer.end_micros
+        readings, devices, timeout, consumer.start_tick, consumer.state_settings(devices)
     )
     return consumer.append_to(rows, output)
 
@@ -47,9 +49,8 @@ def start_absence_notices(
     stretches = presence_stream.absent_stretches(
         _home_readings(consumer.timed_messages(), devices),
         presence_stream.cold_state(devices, consumer.start_tick),
-        timeout,
-        consumer.start_tick,
-        end_micros=consumer.end_micros,
+        Absences(timeout, consumer.start_tick),
+        consumer.state_settings(devices),
     )
     return consumer.append_to(presence_stream.notices(stretches, timeout), output)
 
@@ -65,9 +66,9 @@ def start_door_watch(
 ) -> StreamingQuery:
     """Report door readings that no movement follows within ``wait``: the home is likely empty."""
     consumer = Consumer(spark, source, "door-watch", checkpoint, options)
-    readings = messages.presence_readings(consumer.timed_messages())
+    readings, devices = messages.presence_readings(consumer.timed_messages()), lists.devices(spark)
     rows = presence_stream.doors_without_motion(
-        readings, lists.devices(spark), wait, consumer.end_micros
+        readings, devices, wait, consumer.state_settings(devices)
     )
     return consumer.append_to(rows, output)
 
@@ -84,8 +85,9 @@ def start_crossing_log(
 ) -> StreamingQuery:
     """Log every crossing, keeping state only for the cards sighted in the last ``idle`` seconds."""
     consumer = Consumer(spark, source, "crossing-log", checkpoint, options)
-    sightings = _distinct_sightings(consumer, lists)
-    rows = region_stream.expiring_crossings(sightings, interval, idle, consumer.end_micros)
+    sightings = _sightings(consumer.timed_messages(), lists)
+    settings = consumer.state_settings(lists.cards(spark))
+    rows = region_stream.expiring_crossings(sightings, interval, idle, settings)
     return consumer.append_to(rows, output)
 
 
@@ -101,8 +103,9 @@ def start_overdue_watch(
 ) -> StreamingQuery:
     """Alarm once when an older person has left a block and is not back after ``limit`` seconds."""
     consumer = Consumer(spark, source, "overdue-watch", checkpoint, options)
-    sightings = _distinct_sightings(consumer, lists)
-    rows = region_stream.overdue_returns(sightings, interval, limit, consumer.end_micros)
+    sightings = _sightings(consumer.timed_messages(), lists)
+    settings = consumer.state_settings(lists.cards(spark))
+    rows = region_stream.overdue_returns(sightings, interval, limit, settings)
     return consumer.append_to(rows, output)
 
 
@@ -133,7 +136,7 @@ def start_last_seen(
 
 
 def positions_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that :func:`start_whereabouts` keeps; ``movement.whereabouts`` flattens its rows."""
+    """The table that :func:`start_whereabouts` keeps. ``movement.whereabouts`` flattens it."""
     return UpsertTable(spark, path, movement.POSITIONS_SCHEMA, movement.merge_positions)
 
 
@@ -158,17 +161,13 @@ def start_whereabouts(
         finally:
             sightings.unpersist()
 
-    readings = messages.position_readings(consumer.messages())
-    rows = region.older_sightings(readings, lists.cards(spark), lists.sensors(spark))
-    return consumer.start(rows.writeStream.foreachBatch(upsert))
+    return consumer.start(_sightings(consumer.messages(), lists).writeStream.foreachBatch(upsert))
 
 
 def _home_readings(stream: DataFrame, devices: DataFrame) -> DataFrame:
     return presence.home_readings(messages.presence_readings(stream), devices)
 
 
-def _distinct_sightings(consumer: Consumer, lists: ListFiles) -> DataFrame:
-    """Sightings without the copies that repeated list lines make, which change no crossing."""
-    cards, sensors = lists.cards(consumer.spark), lists.sensors(consumer.spark)
-    readings = messages.position_readings(consumer.timed_messages())
-    return region.older_sightings(readings, cards.distinct(), sensors.distinct())
+def _sightings(stream: DataFrame, lists: ListFiles) -> DataFrame:
+    cards, sensors = lists.cards(stream.sparkSession), lists.sensors(stream.sparkSession)
+    return region.counted_sightings(messages.position_readings(stream), cards, sensors)

@@ -32,7 +32,8 @@ def fit_pipeline(
     if examples.isEmpty():
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    Pipeline(stages=[assembler, estimator]).fit(examples).write().overwrite().save(f"{path}/pipeline")
+    model = Pipeline(stages=[assembler, estimator]).fit(examples)
+    model.write().overwrite().save(f"{path}/pipeline")
     return load_pipeline(path)
 
 

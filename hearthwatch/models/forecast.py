@@ -53,7 +53,7 @@ def predict(described: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def backtest(daily: DataFrame, day: Column, path: str) -> Outcome:
-    """Predict ``day`` from the days before: ``home, activity_day, active_hours, predicted_hours``."""
+    """Predict ``day`` from earlier days: ``home, activity_day, active_hours, predicted_hours``."""
     described = materialize(describe_days(daily))
     earlier = described.where(F.col("activity_day") < day)
     predicted = predict(described.where(F.col("activity_day") == day), train(earlier, path))

@@ -1,8 +1,8 @@
 """How long an outing will last, from who leaves, by which gate and at what hour.
 
 The logarithm of the duration is the overall median plus one effect per factor. Each effect is the
-median of what the earlier ones left unexplained, shrunk towards zero where outings are few. There is
-an effect for every card, so the model is a set of tables and is applied by joins.
+median of what the earlier ones left unexplained, shrunk towards zero where outings are few. There
+is an effect for every card, so the model is a set of tables and is applied by joins.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import HOUR, MINUTE
 from hearthwatch.models.common import Outcome, reported
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.sinks.tables import replace_table
 from hearthwatch.storage import materialize
 
@@ -69,8 +70,9 @@ def _apply(outings: DataFrame, path: str, factors: Sequence[str]) -> DataFrame:
     rows = rows.withColumn("log_predicted", F.col("base"))
     for factor in factors:
         schema = f"{factor} {dict(rows.dtypes)[factor]}, effect double"
+        effects = spark.read.schema(schema).parquet(f"{path}/{factor}")
         rows = (
-            rows.join(spark.read.schema(schema).parquet(f"{path}/{factor}"), factor, "left")
+            join_lookup(rows, effects, factor, how="left")
             .withColumn("log_predicted", F.col("log_predicted") + F.zeroifnull("effect"))
             .drop("effect")
         )

@@ -114,8 +114,8 @@ def _means(homes: DataFrame, cluster: Column, old_cluster: Column) -> tuple[Cent
         .orderBy("cluster")
         .take(ROUTINES)
     )
-    total = sum(row.homes for row in clusters)
-    return [row.centre for row in clusters], sum(row.stayed for row in clusters) / total if total else 1
+    stayed, total = sum(row.stayed for row in clusters), sum(row.homes for row in clusters)
+    return [row.centre for row in clusters], stayed / total if total else 1
 
 
 def _filled_up(homes: DataFrame, centres: Centres) -> Centres:

@@ -26,7 +26,7 @@ _LABEL_DOUBT = 0.005
 def describe_checks(checks: DataFrame, home_readings: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to each check, using only the readings that arrived before it."""
     usable = checks.dropna(subset=["home", "checked_at"])
-    heard = home_readings.select("home", F.col("arrival_ts").alias("checked_at"), "kind")
+    heard = home_readings.select("home", F.col("arrival_ts").alias("checked_at"), "kind").distinct()
     rows = materialize(usable.unionByName(heard, allowMissingColumns=True))
     is_reading = F.col("kind").isNotNull()
     history = ordered.with_earlier(
@@ -48,9 +48,8 @@ def describe_checks(checks: DataFrame, home_readings: DataFrame) -> DataFrame:
         "overdue_after_door": overdue & door_last,
         "liveliness": F.log1p(F.col("readings") / days_heard),
     }
-    return history.where(~is_reading).select(
-        *usable.columns, *(F.zeroifnull(values[name].cast("double")).alias(name) for name in FEATURES)
-    )
+    features = [F.zeroifnull(values[name].cast("double")).alias(name) for name in FEATURES]
+    return history.where(~is_reading).select(*usable.columns, *features)
 
 
 def train(described: DataFrame, path: str) -> PipelineModel | None:
@@ -74,17 +73,18 @@ def score(described: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def backtest(checks: DataFrame, home_readings: DataFrame, cut: Column, path: str) -> Outcome:
-    """Learn from the checks before ``cut``; give ``check_id, home, checked_at, risk`` of the rest."""
+    """Learn from checks before ``cut``; give ``check_id, home, checked_at, risk`` of the rest."""
     described = materialize(describe_checks(checks, home_readings))
     model = train(described.where(F.col("checked_at") < cut), path)
     scored = score(described.where(F.col("checked_at") >= cut), model)
 
     labelled = scored.where(F.col("needed_help").isin(0, 1))
-    quality = labelled.agg(
+    figures = labelled.agg(
         F.count("*").alias("labelled_checks"),
         F.avg("needed_help").alias("share_needing_help"),
         F.avg(F.pow(F.col("risk") - F.col("needed_help"), 2)).alias("brier_score"),
-    ).first().asDict()
+    )
+    quality = figures.first().asDict()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="needed_help")
     has_both_labels = quality["share_needing_help"] not in (None, 0, 1)
     quality["area_under_roc"] = evaluator.evaluate(labelled) if has_both_labels else None

@@ -1,8 +1,8 @@
 """Walks that look like disoriented wandering, measured against each person's own habits.
 
 A *walk* is a run of accepted sightings without a long pause, and a *move* a step in it from one
-sensor to another. Crossings are no moves, as a card at a gate is often heard from both sides. A walk
-is flagged when it is long for that person and shows at least one more sign:
+sensor to another. Crossings are no moves, as a card at a gate is often heard from both sides. A
+walk is flagged when it is long for that person and shows at least one more sign:
 
 * it keeps going over the same links, as in pacing or walking laps,
 * it mostly uses links that the person does not usually walk, or
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatch.operators import movement
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.region import TRACK
 from hearthwatch.sinks.tables import replace_table
 
@@ -58,7 +59,8 @@ def legs(traced: DataFrame) -> DataFrame:
 
 def learn(walked: DataFrame, path: str) -> Habits:
     """Learn and save everyone's habits from :func:`legs`. Medians keep rare odd walks out."""
-    links = walked.where(F.col("moves") > 0).groupBy(*TRACK, "link").agg(F.count("*").alias("walks"))
+    moved = walked.where(F.col("moves") > 0)
+    links = moved.groupBy(*TRACK, "link").agg(F.count("*").alias("walks"))
     by_hour = F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(24))})")
     people = (
         _walks(walked)
@@ -89,7 +91,7 @@ def assess(
     own = int(were_learned)
     is_unfamiliar = F.zeroifnull("walks") - own < limits.walks_to_know_a_link
     walks = _walks(
-        walked.join(habits.links, [*TRACK, "link"], "left"),
+        join_lookup(walked, habits.links, *TRACK, "link", how="left"),
         F.count("link").alias("links"),
         F.sum(F.when(is_unfamiliar, F.col("moves")).otherwise(0)).alias("unfamiliar_moves"),
     )
@@ -104,7 +106,7 @@ def assess(
         | (F.col("hour_share") < limits.hour_share)
     )
     return (
-        walks.join(habits.people, "card_id", "left")
+        join_lookup(walks, habits.people, "card_id", how="left")
         .select(
             *_WALK,
             "started_at",

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hearthwatch.config import DAY, DOOR, INFRARED
 from hearthwatch.functions.clock import steps
 from hearthwatch.operators import registry
-from hearthwatch.operators.messages import Span
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.presence import home_readings
+from hearthwatch.operators.spans import Span
 
 LAST_SEEN_SCHEMA = (
     "home string, last_door_ts timestamp_ntz, last_infrared_ts timestamp_ntz, readings bigint"
@@ -22,7 +23,8 @@ def daily_activity(readings: DataFrame, devices: DataFrame, span: Span) -> DataF
     Columns: ``home, activity_day, door_readings, infrared_readings, active_hours, first_ts,
     last_ts``. Active hours travel as a bit mask, which combines across devices and partitions.
     """
-    per_device = readings.groupBy("deveui", F.col("arrival_ts").cast("date").alias("activity_day")).agg(
+    activity_day = F.col("arrival_ts").cast("date").alias("activity_day")
+    per_device = readings.groupBy("deveui", activity_day).agg(
         F.count("*").alias("count"),
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("arrival_ts"))).alias("hours"),
         F.min("arrival_ts").alias("first_ts"),
@@ -55,8 +57,9 @@ def activity_drops(daily: DataFrame, share: float = 0.5) -> DataFrame:
         daily.withColumn("readings", F.col("door_readings") + F.col("infrared_readings"))
         .withColumn("week", F.sort_array(F.collect_list("readings").over(last_week)))
         .where(F.size("week") == _WEEK_DAYS)
-        .select("home", "activity_day", "readings", F.get("week", _WEEK_DAYS // 2).alias("usual_readings"))
+        .withColumn("usual_readings", F.get("week", _WEEK_DAYS // 2))
         .where(F.col("readings") < F.col("usual_readings") * share)
+        .select("home", "activity_day", "readings", "usual_readings")
     )
 
 
@@ -73,7 +76,9 @@ def silent_devices(
         .where(F.col("home_last_ts") > cutoff)
     )
     silent = listed.where(F.col("device_last_ts").isNull() | (F.col("device_last_ts") <= cutoff))
-    return silent.join(reporting, "home").select("home", "deveui", "device_last_ts", "home_last_ts")
+    return join_lookup(silent, reporting, "home").select(
+        "home", "deveui", "device_last_ts", "home_last_ts"
+    )
 
 
 def never_seen(devices: DataFrame) -> DataFrame:

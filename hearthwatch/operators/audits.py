@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatch.config import REGION_INTERVAL
+from hearthwatch.config import DAY, MINUTE, OUTSIDE, POSITION_APP, REGION_INTERVAL
 from hearthwatch.functions import json
-from hearthwatch.functions.clock import (
-    epoch_micros,
-    from_epoch_micros,
-    from_epoch_seconds,
-    period_start,
-    seconds_between,
-)
+from hearthwatch.functions.clock import from_epoch_seconds, period_start, seconds_between
 from hearthwatch.operators import messages as parsing
 from hearthwatch.operators import ordered
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
 from hearthwatch.operators.ordered import SLICE
+from hearthwatch.operators.region import TRACK, is_crossing
+from hearthwatch.operators.spans import Span
 from hearthwatch.storage import materialize
 
 _OFFSET_SLICE_BITS = 16
@@ -26,13 +23,15 @@ _TRACKED_DEVICES = 6000
 _SKETCH_GROUPS = 256
 
 
-def batch_preview(readings: DataFrame, interval: int = REGION_INTERVAL, rows: int = 10) -> DataFrame:
+def batch_preview(
+    readings: DataFrame, interval: int = REGION_INTERVAL, rows: int = 10
+) -> DataFrame:
     """The first position readings of each batch, with their ``place`` and ``batch_readings``.
 
     Both the count and the top rows are reduced before the shuffle, however large a batch is.
     """
     batch_start = from_epoch_seconds(period_start("arrival_ts", interval))
-    batched = readings.withColumn("batch_start", batch_start)
+    batched = materialize(readings).withColumn("batch_start", batch_start)
     in_order = Window.partitionBy("batch_start").orderBy(*ARRIVAL_ORDER, "list_pos")
     sizes = batched.groupBy("batch_start").agg(F.count("*").alias("batch_readings"))
     return (
@@ -49,30 +48,28 @@ def unregistered_devices(messages: DataFrame, devices: DataFrame, sensors: DataF
     ``near_match`` says that the id is listed, but in another case or with stray spaces.
     """
     reports = parsing.position_reports(messages).where(F.array_max("card_ids").isNotNull())
-    return _unlisted("presence", parsing.presence_readings(messages), devices, "deveui").unionByName(
-        _unlisted("region", reports, sensors, "sensor_id")
-    )
+    in_homes = _unlisted("presence", parsing.presence_readings(messages), devices, "deveui")
+    return in_homes.unionByName(_unlisted("region", reports, sensors, "sensor_id"))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """``msg_partition, first_missing, last_missing, missing, before_ts, after_ts`` per gap."""
-    offsets = messages.select(
-        *ARRIVAL_ORDER, F.shiftright("msg_offset", _OFFSET_SLICE_BITS).alias(SLICE)
+    offsets = (
+        messages.groupBy(*MESSAGE_KEY)
+        .agg(F.min("arrival_ts").alias("arrival_ts"))
+        .withColumn(SLICE, F.shiftright("msg_offset", _OFFSET_SLICE_BITS))
     )
-    # Of an offset's copies the earliest counts, so it has to be the greatest here.
-    neighbour = F.struct("msg_offset", (-epoch_micros("arrival_ts")).alias("negated_time"))
+    neighbour = ordered.greatest(F.struct("msg_offset", "arrival_ts"))
     missing = F.col("msg_offset") - F.col("lower.msg_offset") - 1
     return (
-        ordered.with_earlier(
-            offsets, ["msg_partition"], ["msg_offset", "arrival_ts"], lower=ordered.greatest(neighbour)
-        )
+        ordered.with_earlier(offsets, ["msg_partition"], ["msg_offset"], lower=neighbour)
         .where(missing > 0)
         .select(
             "msg_partition",
             (F.col("lower.msg_offset") + 1).alias("first_missing"),
             (F.col("msg_offset") - 1).alias("last_missing"),
             missing.alias("missing"),
-            from_epoch_micros(-F.col("lower.negated_time")).alias("before_ts"),
+            F.col("lower.arrival_ts").alias("before_ts"),
             F.col("arrival_ts").alias("after_ts"),
         )
     )
@@ -83,11 +80,12 @@ def sensor_lag(traced: DataFrame) -> DataFrame:
 
     The median is the exact lower one, read off the running total of a histogram.
     """
-    spot = ["block", "sensor_id"]
+    spot, copies = ["block", "sensor_id"], F.col("sighting.copies")
     lag = seconds_between("sighting.read_ts", "sighting.arrival_ts").alias("lag")
     histogram = materialize(
         traced.groupBy("block", "sighting.sensor_id", lag).agg(
-            F.count("*").alias("count"), F.count_if(~F.col("accepted")).alias("lagging")
+            F.sum(copies).alias("count"),
+            F.sum(F.when(F.col("accepted"), 0).otherwise(copies)).alias("lagging"),
         )
     )
     totals = histogram.groupBy(*spot).agg(
@@ -98,26 +96,82 @@ def sensor_lag(traced: DataFrame) -> DataFrame:
     )
     sliced = histogram.withColumn(SLICE, F.shiftright("lag", _LAG_SLICE_BITS))
     middle = F.shiftright(F.col("sightings") + 1, 1)
+    cumulated = ordered.with_earlier(sliced, spot, ["lag"], below=ordered.total(F.col("count")))
     return (
-        ordered.with_earlier(sliced, spot, ["lag"], below=ordered.total(F.col("count")))
-        .join(totals, spot)
+        join_lookup(cumulated, totals, *spot)
         .where(middle.between(F.col("below") + 1, F.col("below") + F.col("count")))
-        .select(*spot, "sightings", "skipped", "min_lag", F.col("lag").alias("median_lag"), "max_lag")
+        .withColumnRenamed("lag", "median_lag")
+        .select(*spot, "sightings", "skipped", "min_lag", "median_lag", "max_lag")
+    )
+
+
+def clock_freezes(traced: DataFrame, ahead_by: int = 5 * MINUTE) -> DataFrame:
+    """The sightings stamped ``ahead_by`` seconds or more into the future that blinded their track.
+
+    Columns: ``card_id, block, sensor_id, frozen_at, frozen_until, skipped, skipped_across``. The
+    last two count the distinct sightings that were skipped as a result, and those of them on the
+    other side of the boundary, each of which may have been a missed alarm.
+    """
+    is_ahead = seconds_between("before.arrival_ts", "before.read_ts") >= ahead_by
+    is_across = is_crossing(F.col("before.flag"), F.col("sighting.flag"))
+    return (
+        traced.where(~F.col("accepted") & is_ahead)
+        .groupBy(
+            *TRACK,
+            "before.sensor_id",
+            F.col("before.arrival_ts").alias("frozen_at"),
+            F.col("before.read_ts").alias("frozen_until"),
+        )
+        .agg(F.count("*").alias("skipped"), F.count_if(is_across).alias("skipped_across"))
+    )
+
+
+def silent_sensors(
+    messages: DataFrame, sensors: DataFrame, span: Span, silence: int = DAY
+) -> DataFrame:
+    """``block, sensor_id, is_exit, last_ts, working_exits`` for silent positioning sensors.
+
+    Any message of the positioning application is a sign of life, a heartbeat too. A block without
+    ``working_exits`` cannot raise a Leave at all.
+    """
+    last_heard = (
+        parsing.headers_from(messages, POSITION_APP)
+        .groupBy(F.col("deveui").alias("sensor_id"))
+        .agg(F.max("arrival_ts").alias("last_ts"))
+    )
+    listed = (
+        sensors.groupBy("block", "sensor_id")
+        .agg(F.bool_or(F.col("flag") == OUTSIDE).alias("is_exit"))
+        .join(last_heard, "sensor_id", "left")
+    )
+    works = F.col("last_ts").isNotNull() & (F.col("last_ts") > span.before_end(silence))
+    exits = listed.groupBy("block").agg(F.count_if(works & F.col("is_exit")).alias("working_exits"))
+    return join_lookup(listed.where(~works), exits, "block").select(
+        "block", "sensor_id", "is_exit", "last_ts", "working_exits"
     )
 
 
 def field_drift(messages: DataFrame) -> DataFrame:
-    """``app_id, member_name, json_type, messages, first_ts, last_ts`` for top-level members."""
+    """``app_id, member_name, json_type, messages, first_ts, last_ts`` for top-level members.
+
+    Messages are counted per outline first, so only a few of them are taken apart.
+    """
     return (
         parsing.headers(messages)
         .where("is_object")
-        .select("app_id", "arrival_ts", F.inline(json.member_types(F.col("payload"))))
-        .groupBy("app_id", "member_name", "json_type")
+        .groupBy("app_id", json.outline(F.col("payload")).alias("outline"))
         .agg(
             F.count("*").alias("messages"),
             F.min("arrival_ts").alias("first_ts"),
             F.max("arrival_ts").alias("last_ts"),
         )
+        .select("*", F.inline(json.member_types(F.col("outline"))))
+        .groupBy("app_id", "member_name", "json_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
 
 
@@ -150,8 +204,7 @@ def _unlisted(job: str, readings: DataFrame, listed: DataFrame, key: str) -> Dat
     relaxed = F.trim(F.lower(key)).alias("relaxed")
     near = listed.select(relaxed, F.lit(True).alias("near_match")).distinct()
     return (
-        readings.join(listed.select(key).distinct(), key, "left_anti")
-        .select(key, *MESSAGE_KEY, "arrival_ts")
+        join_lookup(readings, listed.select(key).distinct(), key, how="left_anti")
         .groupBy(key)
         .agg(
             F.count_distinct(*MESSAGE_KEY).alias("messages"),

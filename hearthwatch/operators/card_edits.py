@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthwatch.config import HOUR, OLDER_PERSON
 from hearthwatch.functions.clock import period_start
 from hearthwatch.operators import ordered
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.ordered import SLICE
 
 ENTRY_SCHEMA = "card_id string, changed_at timestamp_ntz, change_id bigint, flag int"
@@ -77,18 +78,23 @@ def flag_history(timeline: DataFrame) -> DataFrame:
 
 
 def watched_readings(readings: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The position readings whose card was an older person's at the time they arrived."""
+    """The position readings whose card was an older person's at the time they arrived.
+
+    Each is given once, with the number of its ``copies``.
+    """
     ever_watched = timeline.where(F.col("flag") == OLDER_PERSON).select("card_id").distinct()
+    probes = (
+        join_lookup(readings, ever_watched, "card_id")
+        .groupBy(*readings.drop("list_pos").columns)
+        .agg(F.count("*").alias("copies"))
+    )
     facts = timeline.select(
         "card_id",
         _effective_from().alias("arrival_ts"),
         F.struct("changed_at", "flag").alias("fact"),
     )
-    return (
-        ordered.greatest_until(readings.join(ever_watched, "card_id"), facts, "card_id", "arrival_ts")
-        .where(F.col("fact.flag") == OLDER_PERSON)
-        .select(*readings.columns)
-    )
+    flagged = ordered.greatest_until(probes, facts, "card_id", "arrival_ts")
+    return flagged.where(F.col("fact.flag") == OLDER_PERSON).drop("fact")
 
 
 def _defect() -> Column:

@@ -1,10 +1,12 @@
-"""What carers need around an absence: who lives there, where they were, and who came to look."""
+"""What carers need around an absence: who lives there, why it is silent, and who came to look."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.functions.clock import seconds_between
-from hearthwatch.operators import ordered
+from hearthwatch.config import DOOR, INFRARED, OLDER_PERSON
+from hearthwatch.functions.clock import from_epoch_seconds, seconds_between
+from hearthwatch.operators import ordered, registry
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.region import sighting_rank
 from hearthwatch.storage import materialize
 
@@ -18,8 +20,9 @@ def absence_whereabouts(
     sensor's clock did not lie ahead.
     """
     cards = residents.select("home", "card_id").dropna().distinct()
-    wanted = materialize(absences.select("home", "absent_from").join(cards, "home", "left"))
-    known = sightings.join(wanted.select("card_id").distinct(), "card_id").select(
+    beginnings = absences.select("home", "absent_from")
+    wanted = materialize(join_lookup(beginnings, cards, "home", how="left"))
+    known = join_lookup(sightings, wanted.select("card_id").distinct(), "card_id").select(
         "card_id",
         F.greatest("arrival_ts", "read_ts").alias("absent_from"),
         sighting_rank().dropFields("location", "sensor_id").alias("rank"),
@@ -57,3 +60,63 @@ def response_times(absences: DataFrame, checks: DataFrame) -> DataFrame:
             "visit.needed_help",
         )
     )
+
+
+def absence_causes(
+    absences: DataFrame,
+    counts: DataFrame,
+    devices: DataFrame,
+    batteries: DataFrame,
+    flat_level: float = 10.0,
+) -> DataFrame:
+    """``home, absent_from, cause, best_battery``: the first harmless explanation that fits.
+
+    ``never_heard``: the home has not sent since the watch began. ``flat_battery``: the latest
+    level of each of its devices that reports one is at most ``flat_level``. ``went_out``: the
+    door was heard last. What stays ``unexplained`` deserves the first visit. ``counts`` are
+    ``presence.tick_counts``, and ``batteries`` are ``metrics.battery_levels``.
+    """
+    absences = materialize(absences.select("home", "last_heard", "absent_from"))
+    levels = batteries.select(
+        F.col("device_id").alias("deveui"),
+        F.col("record_ts").alias("absent_from"),
+        F.struct("record_ts", "record_id", "level").alias("fact"),
+    )
+    equipment = join_lookup(devices.select("home", "deveui").distinct(), absences, "home")
+    best_batteries = (
+        ordered.greatest_until(equipment, levels, "deveui", "absent_from")
+        .groupBy(*absences.columns)
+        .agg(F.max("fact.level").alias("best_battery"))
+    )
+    last_ticks = counts.groupBy("home", from_epoch_seconds("tick").alias("last_heard")).agg(
+        F.bool_and(F.col("kind") == DOOR).alias("door_only")
+    )
+    cause = (
+        F.when(F.col("door_only").isNull(), "never_heard")
+        .when(F.col("best_battery") <= flat_level, "flat_battery")
+        .when(F.col("door_only"), "went_out")
+        .otherwise("unexplained")
+    )
+    return best_batteries.join(last_ticks, ["home", "last_heard"], "left").select(
+        "home", "absent_from", cause.alias("cause"), "best_battery"
+    )
+
+
+def coverage_gaps(devices: DataFrame, residents: DataFrame, cards: DataFrame) -> DataFrame:
+    """``home, gap`` for each way in which the lists leave a known home unprotected.
+
+    ``no_door`` and ``no_infrared``: no device of that kind is listed under an id that a message
+    can match. ``no_watched_card``: no resident has a card that is listed as an older person's.
+    """
+    watched = registry.cards_flagged(cards, OLDER_PERSON).withColumn("has", F.lit("card"))
+    people = join_lookup(residents.dropna(subset=["home"]), watched, "card_id", how="left")
+    usable_kind = F.when(F.col("deveui") == F.lower("deveui"), F.col("kind"))
+    needs = {"no_door": DOOR, "no_infrared": INFRARED, "no_watched_card": "card"}
+    gaps = [F.when(F.count_if(F.col("has") == need) == 0, gap) for gap, need in needs.items()]
+    return (
+        devices.select("home", usable_kind.alias("has"))
+        .unionByName(people.select("home", "has"))
+        .groupBy("home")
+        .agg(F.array_compact(F.array(*gaps)).alias("gaps"))
+        .select("home", F.explode("gaps").alias("gap"))
+    )

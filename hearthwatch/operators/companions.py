@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import OLDER_PERSON
 from hearthwatch.operators.graphs import connected_components
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, card_readings
 from hearthwatch.storage import materialize
 
@@ -47,21 +48,23 @@ def companion_groups(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     """``card_id, is_older, group_id, group_size`` for every registered card, loners included."""
     linked = connected_components(pairs.select(*_PAIR)).toDF("card_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         cards.groupBy("card_id")
         .agg(F.bool_or(F.col("flag") == OLDER_PERSON).alias("is_older"))
         .join(linked, "card_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "card_id"))
-        .join(sizes, "group_id", "left")
+    )
+    return (
+        join_lookup(members, sizes, "group_id", how="left")
         .select("card_id", "is_older", "group_id", "group_size")
         .fillna({"group_size": 1})
     )
 
 
 def _parties(reports: DataFrame, cards: DataFrame) -> DataFrame:
+    in_company = card_readings(reports.where(F.size("card_ids") > 1))
     return (
-        card_readings(reports.where(F.size("card_ids") > 1))
-        .join(cards.select("card_id").distinct(), "card_id")
+        join_lookup(in_company, cards.select("card_id").distinct(), "card_id")
         .groupBy(*ARRIVAL_ORDER)
         .agg(F.sort_array(F.collect_set("card_id")).alias("cards"))
         .where(F.size("cards") > 1)
@@ -99,14 +102,15 @@ def _crowd_candidates(members: DataFrame, min_days: int) -> DataFrame:
         .where(F.col("place") == min_days)
         .select("card", "reach")
     )
-    regulars = members.join(reach, "card").where(F.col("size") <= F.col("reach"))
+    regulars = join_lookup(members, reach, "card").where(F.col("size") <= F.col("reach"))
     tiles = F.ceil(F.col("size") / _CARDS_PER_TILE)
     own_tile = F.pmod(F.xxhash64("card"), tiles).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    partners = regulars.select("crowd", every_tile, F.col("card").alias("card_b"))
     return (
         regulars.select("crowd", own_tile, F.col("card").alias("card_a"))
         .hint("merge")
-        .join(regulars.select("crowd", every_tile, F.col("card").alias("card_b")), ["crowd", "tile"])
+        .join(partners, ["crowd", "tile"])
         .where(F.col("card_a") < F.col("card_b"))
         .select(*_PAIR)
     )
@@ -116,15 +120,12 @@ def _crowd_meetings(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """The crowds that each candidate pair shares, looked up from the card that is in fewer."""
     counts = members.groupBy("card").count()
     a_is_rarer = F.col("crowds_a") <= F.col("crowds_b")
-    return (
-        candidates.join(counts.toDF("card_a", "crowds_a"), "card_a")
-        .join(counts.toDF("card_b", "crowds_b"), "card_b")
-        .select(
-            *_PAIR,
-            F.when(a_is_rarer, F.col("card_a")).otherwise(F.col("card_b")).alias("card"),
-            F.when(a_is_rarer, F.col("card_b")).otherwise(F.col("card_a")).alias("partner"),
-        )
-        .join(members, "card")
-        .join(members.select("crowd", F.col("card").alias("partner")), ["crowd", "partner"])
-        .select(*_MEETING)
+    counted = join_lookup(candidates, counts.toDF("card_a", "crowds_a"), "card_a")
+    searches = join_lookup(counted, counts.toDF("card_b", "crowds_b"), "card_b").select(
+        *_PAIR,
+        F.when(a_is_rarer, F.col("card_a")).otherwise(F.col("card_b")).alias("card"),
+        F.when(a_is_rarer, F.col("card_b")).otherwise(F.col("card_a")).alias("partner"),
     )
+    partners = members.select("crowd", F.col("card").alias("partner"))
+    shared = join_lookup(searches, members, "card").join(partners, ["crowd", "partner"])
+    return shared.select(*_MEETING)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import OUTSIDE
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.storage import materialize
 
 _SPOT = ["block", "sensor_id"]
@@ -21,7 +22,7 @@ def hops_to_exit(moves: DataFrame, sensors: DataFrame, min_moves: int = 3) -> Da
     while not frontier.isEmpty():
         hops += 1
         found = (
-            frontier.join(links, _SPOT)
+            join_lookup(links, frontier, *_SPOT)
             .groupBy("block", F.col("from_sensor").alias("sensor_id"))
             .agg(F.lit(hops).alias("hops"), F.min("nearest_exit").alias("nearest_exit"))
         )
@@ -43,7 +44,7 @@ def exit_risk(moves: DataFrame, sensors: DataFrame, horizon: int = 10) -> DataFr
     risks = exits.withColumn("risk", F.lit(1.0))
     for _ in range(horizon):
         risks = (
-            links.join(risks, _SPOT)
+            join_lookup(links, risks, *_SPOT)
             .groupBy("block", F.col("from_sensor").alias("sensor_id"))
             .agg(F.least(F.sum(F.col("move_share") * F.col("risk")), F.lit(1.0)).alias("risk"))
         )
@@ -80,14 +81,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours under its least one."""
     above = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_lookup(edges, above, "root", how="left").select(
+        "node", F.coalesce("least", "root").alias("root")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours under its least one."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_least_neighbours(edges), "node")
+        join_lookup(edges, _least_neighbours(edges), "node")
         .select(moved.alias("node"), F.col("least").alias("root"))
         .distinct()
     )

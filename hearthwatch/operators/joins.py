@@ -1,4 +1,7 @@
-"""Joining readings with a registry, which grows with the service and may be of any size."""
+"""Joining many rows with a lookup table, when one key may hold a large share of the rows.
+
+Registries and other lookups grow with the service, so none is broadcast without a size check.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +16,40 @@ DEFAULT_SALTS = 32
 _BYTES_PER_FIELD = 16
 
 
-def join_registry(rows: DataFrame, registry: DataFrame, key: str) -> DataFrame:
-    """Inner join that copes with a hot key and never broadcasts a registry of unknown size.
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that spreads a hot key of ``rows`` over many tasks."""
+    join = _join_stream if rows.isStreaming else _join_table
+    return join(rows, lookup, list(keys), how)
+
+
+def _join_table(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Let adaptive execution broadcast a small lookup, or else split the skewed partitions.
 
-    For tables, adaptive execution measures both sides and splits skewed partitions. Stateful
-    streams run without it, so the choice is made here: the registry is frozen for the run and
-    measured, then broadcast if it is small, and joined on a salted key if it is not.
+    It only splits a shuffle that serves the join alone, and not also an aggregate on the same key
+    before or after it. A redundant second key gives the join shuffles of its own.
     """
-    if not rows.isStreaming:
-        return rows.join(registry, key)
+    key_hash = F.hash(*keys)
+    rows, lookup = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
+    return rows.join(lookup, [*keys, "key_hash"], how).drop("key_hash")
 
+
+def _join_stream(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Make the same choice without adaptive execution, which stateful streams do not have.
+
+    The lookup is frozen for the run and measured. It is broadcast if it is small, and joined on a
+    salted key if it is not.
+    """
     settings = rows.sparkSession.conf
-    registry = materialize(registry)
-    if _size(registry) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(registry), key)
+    lookup = materialize(lookup)
+    if _size(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(lookup), keys, how)
 
     salts = int(settings.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = registry.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
+    # The number of the input split tells exact copies apart, and is the same in a retried task.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("salt", salt)
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def _size(frame: DataFrame) -> int:

@@ -1,6 +1,5 @@
 """From raw topic messages to readings. The parsers take tables and streams alike."""
 
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import DOOR_APP, INFRARED_APP, POSITION_APP, POSITION_TYPE
 from hearthwatch.functions import json
-from hearthwatch.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["arrival_ts", *MESSAGE_KEY]
@@ -20,58 +18,18 @@ _DEVICE_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\
 
 _HEADER = "deveui string, appId string, timestamp string"
 _POSITION = f"{_HEADER}, dataDecode struct<type: string, values: struct<ids: array<string>>>"
+_VALUES = "dataDecode struct<values: map<string, string>>"
 
 
-@dataclass(frozen=True)
-class Span:
-    """The first and last arrival of some messages, in epoch microseconds."""
+def headers(messages: DataFrame) -> DataFrame:
+    """Add ``is_object``, the lower-cased ``deveui``, ``app_id`` and ``device_ts`` to each message.
 
-    first_micros: int
-    last_micros: int
-
-    @property
-    def is_empty(self) -> bool:
-        return self.last_micros < self.first_micros
-
-    @property
-    def first_tick(self) -> int:
-        return self.first_micros // MICROS_PER_SECOND
-
-    @property
-    def last_tick(self) -> int:
-        return self.last_micros // MICROS_PER_SECOND
-
-    def before_end(self, seconds: int) -> Column:
-        """The time that lies ``seconds`` before the last arrival."""
-        return from_epoch_micros(self.last_micros - seconds * MICROS_PER_SECOND)
-
-
-def arrival_span(messages: DataFrame) -> Span:
-    """Find the time that messages cover, readable or not. Scans only ``arrival_ts``."""
-    first, last = messages.agg(
-        epoch_micros(F.min("arrival_ts")), epoch_micros(F.max("arrival_ts"))
-    ).first()
-    return Span(0, -1) if first is None else Span(first, last)
-
-
-def with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add the column ``parsed``, evaluated once per row.
-
-    After ``withColumn`` the optimizer would copy the parser into every later filter. It does not
-    look through a generator.
-    """
-    return rows.select("*", F.explode(F.array(parsed)).alias("parsed"))
-
-
-def headers(messages: DataFrame, *app_ids: str) -> DataFrame:
-    """Add ``is_object``, the lower-cased ``deveui``, ``app_id`` and ``device_ts`` to every message.
-
-    All but the first are null for a payload that is no JSON object. Given ``app_ids``, payloads
-    that cannot belong to those applications are not parsed and count as no object.
+    All but the first are null for a payload that is no JSON object.
     """
     parsed = F.col("parsed")
     is_object = json.parsed_cleanly(parsed)
-    return with_parsed(messages, json.parse_object(_payload_of(*app_ids), _HEADER)).select(
+    header = json.once(json.parse_object(F.col("payload"), _HEADER))
+    return messages.withColumn("parsed", header).select(
         *messages.columns,
         is_object.alias("is_object"),
         F.when(is_object, F.lower(parsed["deveui"])).alias("deveui"),
@@ -80,27 +38,32 @@ def headers(messages: DataFrame, *app_ids: str) -> DataFrame:
     )
 
 
+def headers_from(messages: DataFrame, *app_ids: str) -> DataFrame:
+    """The :func:`headers` of the given applications' messages that name their device."""
+    return headers(messages.where(_may_be_from(*app_ids))).where(
+        F.col("app_id").isin(*app_ids) & F.col("deveui").isNotNull()
+    )
+
+
 def presence_readings(messages: DataFrame) -> DataFrame:
     """One row ``deveui, app_id`` for each door or infrared message that names its device."""
-    return (
-        headers(messages, DOOR_APP, INFRARED_APP)
-        .where(F.col("app_id").isin(DOOR_APP, INFRARED_APP) & F.col("deveui").isNotNull())
-        .select(*_envelope(messages), "deveui", "app_id")
-    )
+    readings = headers_from(messages, DOOR_APP, INFRARED_APP)
+    return readings.select(*_envelope(messages), "deveui", "app_id")
 
 
 def position_reports(messages: DataFrame) -> DataFrame:
     """One row ``card_ids, sensor_id, read_ts`` for each sound positioning message."""
-    parsed = F.col("parsed")
+    is_position = (F.col("appId") == POSITION_APP) & (F.col("dataDecode.type") == POSITION_TYPE)
+    envelope = _envelope(messages)
     return (
-        with_parsed(messages, json.parse_object(_payload_of(POSITION_APP), _POSITION))
-        .where((parsed["appId"] == POSITION_APP) & (parsed["dataDecode"]["type"] == POSITION_TYPE))
-        .where(parsed["deveui"].isNotNull() & _has_card_list(parsed))
+        messages.where(_may_be_from(POSITION_APP))
+        .select(*envelope, F.inline(_with_card_list(F.col("payload"))))
+        .where(is_position & F.col("deveui").isNotNull())
         .select(
-            *_envelope(messages),
-            parsed["dataDecode"]["values"]["ids"].alias("card_ids"),
-            F.lower(parsed["deveui"]).alias("sensor_id"),
-            _device_time(parsed["timestamp"]).alias("read_ts"),
+            *envelope,
+            F.col("dataDecode.values.ids").alias("card_ids"),
+            F.lower("deveui").alias("sensor_id"),
+            _device_time(F.col("timestamp")).alias("read_ts"),
         )
         .where(F.col("read_ts").isNotNull())
     )
@@ -122,20 +85,20 @@ def position_readings(messages: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that the alarm jobs cannot use, each with the first ``reason`` that applies."""
-    parsed = F.col("parsed")
     is_position = F.col("app_id") == POSITION_APP
-    reading_type = parsed["dataDecode"]["type"]
+    reading_type = F.col("report.dataDecode.type")
     reason = (
         F.when(~F.col("is_object"), "bad_json")
         .when(F.col("deveui").isNull() | F.col("app_id").isNull(), "missing_field")
         .when(~is_position, None)
-        .when(~_has_card_list(parsed), "bad_ids")
+        .when(F.col("report").isNull(), "bad_ids")
         .when(reading_type.isNull(), "missing_type")
         .when((reading_type == POSITION_TYPE) & F.col("device_ts").isNull(), "bad_timestamp")
     )
-    details = json.parse_object(F.when(is_position, F.col("payload")), _POSITION)
+    report = F.explode_outer(_with_card_list(F.when(is_position, F.col("payload"))))
     return (
-        with_parsed(headers(messages), details)
+        headers(messages)
+        .withColumn("report", report)
         .select(*MESSAGE_KEY, "arrival_ts", "payload", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -143,51 +106,32 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def value_maps(messages: DataFrame) -> DataFrame:
     """Each message's decoded values as a map of strings, ``entries``, whatever its application."""
-    parsed = F.col("parsed")
-    values = parsed["dataDecode"]["values"]
-    members = "dataDecode struct<values: map<string, string>>"
+    parsed = json.parse_if_holding(F.col("payload"), _VALUES, json.OBJECT, "dataDecode", "values")
     return (
-        with_parsed(messages, json.parse_object(F.col("payload"), members))
-        .where(values.isNotNull() & _confirms(parsed, "object", "dataDecode", "values"))
-        .select(*MESSAGE_KEY, json.string_map(values).alias("entries"))
+        messages.select(*MESSAGE_KEY, F.inline(parsed))
+        .select(*MESSAGE_KEY, json.string_map(F.col("dataDecode.values")).alias("entries"))
         .dropDuplicates(MESSAGE_KEY)
     )
 
 
 def _envelope(messages: DataFrame) -> list[str]:
     """The columns that a reading inherits from its message, such as a stream's event time."""
-    extra = messages.drop(*ARRIVAL_ORDER, "msg_key", "payload").columns
-    return [*MESSAGE_KEY, "arrival_ts", *extra]
+    known = {*ARRIVAL_ORDER, "msg_key", "payload"}
+    return [*MESSAGE_KEY, "arrival_ts", *(name for name in messages.columns if name not in known)]
 
 
-def _payload_of(*app_ids: str) -> Column:
-    """The payload, or null where a substring search shows that parsing it would be wasted.
+def _may_be_from(*app_ids: str) -> Column:
+    """A substring search that spares the parser the messages of other applications.
 
-    An id can only be missing from the text if it is spelt with escapes. This is no filter on
-    purpose: a filter would move below a stream's watermark, and other messages would no longer
-    advance its clock.
+    An id can only be missing from the text of its own message if it is spelt with escapes.
     """
-    payload = F.col("payload")
-    if not app_ids:
-        return payload
-    return F.when(reduce(or_, [payload.contains(text) for text in (*app_ids, r"\u00")]), payload)
+    return reduce(or_, [F.col("payload").contains(text) for text in (*app_ids, r"\u00")])
+
+
+def _with_card_list(payload: Column) -> Column:
+    return json.parse_if_holding(payload, _POSITION, json.ARRAY, "dataDecode", "values", "ids")
 
 
 def _device_time(text: Column, fraction: bool = False) -> Column:
     length = len("yyyy-MM-ddTHH:mm:ss.SSS" if fraction else "yyyy-MM-ddTHH:mm:ss")
     return F.when(text.rlike(_DEVICE_TIME), F.substring(text, 1, length).try_cast("timestamp_ntz"))
-
-
-def _has_card_list(parsed: Column) -> Column:
-    card_ids = parsed["dataDecode"]["values"]["ids"]
-    return card_ids.isNotNull() & _confirms(parsed, "array", "dataDecode", "values", "ids")
-
-
-def _confirms(parsed: Column, json_type: str, *path: str) -> Column:
-    """Whether a parsed value can be trusted.
-
-    A parse with defects still yields values. Only then is the payload read again, to tell broken
-    text from a repeated member whose last value is fine.
-    """
-    second_look = json.type_at(F.col("payload"), *path).eqNullSafe(json_type)
-    return json.parsed_cleanly(parsed) | second_look

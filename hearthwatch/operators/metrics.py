@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hearthwatch.config import DAY
 from hearthwatch.functions import json
 from hearthwatch.functions.clock import MICROS_PER_SECOND, epoch_micros
-from hearthwatch.operators.messages import with_parsed
 
 LATEST_SCHEMA = (
     "device_id string, metric string, metric_text string, record_ts timestamp_ntz, record_id bigint"
@@ -52,24 +51,31 @@ def daily_stats(records: DataFrame) -> DataFrame:
     )
 
 
+def battery_levels(records: DataFrame) -> DataFrame:
+    """``record_id, device_id, record_ts, level`` for each plausible battery report, once."""
+    return (
+        _metrics(records.dropna(subset=["device_id", "record_ts"]).distinct())
+        .where(F.col("metric") == "battery")
+        .select("record_id", "device_id", "record_ts", _numeric_value().alias("level"))
+        .where(F.col("level").between(0, 100))
+    )
+
+
 def battery_drain(records: DataFrame, min_times: int = 3) -> DataFrame:
     """``device_id, reports, last_ts, drain_per_day, fitted_level`` from a least-squares line.
 
     Time is measured from the median of all records, since days since 1970 would leave a double too
     few digits for reports that lie minutes apart.
     """
-    dated = records.dropna(subset=["device_id", "record_ts"])
-    origin = dated.agg(F.percentile_approx(epoch_micros("record_ts"), 0.5, 100)).first()[0] or 0
+    origin = records.agg(F.percentile_approx(epoch_micros("record_ts"), 0.5, 100)).first()[0] or 0
 
     def days(time: str) -> Column:
         return (epoch_micros(time) - origin) / (DAY * MICROS_PER_SECOND)
 
     elapsed = days("last_ts") - F.col("mean_day")
     return (
-        _metrics(dated.distinct())
-        .where(F.col("metric") == "battery")
-        .withColumns({"level": _numeric_value(), "day": days("record_ts")})
-        .where(F.col("level").between(0, 100))
+        battery_levels(records)
+        .withColumn("day", days("record_ts"))
         .groupBy("device_id")
         .agg(
             F.count("*").alias("reports"),
@@ -93,7 +99,7 @@ def battery_drain(records: DataFrame, min_times: int = 3) -> DataFrame:
 def _metrics(records: DataFrame) -> DataFrame:
     entries = F.inline(json.last_entries(F.col("parsed"))).alias("metric", "metric_text")
     return (
-        with_parsed(records, json.raw_members(F.col("data_json")))
+        records.withColumn("parsed", json.once(json.raw_members(F.col("data_json"))))
         .select(*records.columns, entries)
         .where(F.col("metric_text").isNotNull())
     )

@@ -12,8 +12,10 @@ from hearthwatch.functions.clock import (
     steps,
 )
 from hearthwatch.operators import ordered, region, registry
-from hearthwatch.operators.messages import ARRIVAL_ORDER, Span
-from hearthwatch.operators.region import TRACE_ORDER, TRACK
+from hearthwatch.operators.joins import join_lookup
+from hearthwatch.operators.messages import ARRIVAL_ORDER
+from hearthwatch.operators.region import TRACK, TRACK_ORDER
+from hearthwatch.operators.spans import Span
 
 MAX_STEP_SECONDS = 10 * MINUTE
 
@@ -41,7 +43,7 @@ def number_runs(traced: DataFrame, continues: Column, name: str) -> DataFrame:
     """Keep the accepted sightings, and number each track's runs of them from 1."""
     opens = (~continues).cast("int")
     rows = ordered.with_earlier(
-        traced.where("accepted"), TRACK, TRACE_ORDER, opened=ordered.total(opens)
+        traced.where("accepted"), TRACK, TRACK_ORDER, opened=ordered.total(opens)
     )
     return rows.withColumn(name, F.col("opened") + opens)
 
@@ -54,7 +56,7 @@ def stays(traced: DataFrame, max_gap: int = MAX_STEP_SECONDS) -> DataFrame:
         .agg(
             F.min("sighting.read_ts").alias("first_ts"),
             F.max("sighting.read_ts").alias("last_ts"),
-            F.count("*").alias("sightings"),
+            F.sum("sighting.copies").alias("sightings"),
         )
     )
 
@@ -109,8 +111,10 @@ def hourly_occupancy(sightings: DataFrame, sensors: DataFrame, span: Span) -> Da
     )
 
 
-def unseen_cards(readings: DataFrame, cards: DataFrame, span: Span, silence: int = DAY) -> DataFrame:
-    """``card_id, last_ts, last_sensor_id`` for older people's cards that no sensor hears any more."""
+def unseen_cards(
+    readings: DataFrame, cards: DataFrame, span: Span, silence: int = DAY
+) -> DataFrame:
+    """``card_id, last_ts, last_sensor_id`` for older people's cards that are no longer heard."""
     last_heard = readings.groupBy("card_id").agg(
         F.max("arrival_ts").alias("last_ts"),
         F.max_by("sensor_id", F.struct(*ARRIVAL_ORDER)).alias("last_sensor_id"),
@@ -128,11 +132,28 @@ def last_positions(sightings: DataFrame) -> DataFrame:
 
 
 def position_changes(stored: DataFrame, sightings: DataFrame, interval: int) -> DataFrame:
-    """Continue the stored tracks that have new sightings, ready for :func:`merge_positions`."""
-    touched = stored.join(sightings.select(*TRACK).distinct(), TRACK)
-    earlier = touched.select(*TRACK, F.inline(F.array_compact(F.array("sighting", "before"))))
-    traced = region.trace(earlier.unionByName(sightings.select(*earlier.columns)), interval)
-    return traced.select(*stored.columns)
+    """Continue the stored tracks that have new sightings, ready for :func:`merge_positions`.
+
+    Nothing is sorted. The last accepted sighting is the greatest, and the one accepted before it
+    is the next greatest among those that came in no later batch.
+    """
+    touched = stored.join(sightings.select(*TRACK).distinct(), TRACK, "left_semi")
+    last_two = F.explode(F.array_compact(F.array("sighting", "before")))
+    candidates = (
+        touched.select(*TRACK, last_two.alias("candidate"), F.lit(1).alias("copies"))
+        .unionByName(sightings.select(*TRACK, region.sighting_rank().alias("candidate"), "copies"))
+        .groupBy(*TRACK, "candidate")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    candidate, sighting = F.col("candidate"), F.col("sighting")
+    greatest = candidates.groupBy(*TRACK).agg(F.max(candidate).alias("sighting"))
+    batches = [period_start(each["arrival_ts"], interval) for each in (candidate, sighting)]
+    precedes = ((candidate < sighting) | (F.col("copies") > 1)) & (batches[0] <= batches[1])
+    return (
+        join_lookup(candidates, greatest, *TRACK)
+        .groupBy(*TRACK, "sighting")
+        .agg(F.max(F.when(precedes, candidate)).alias("before"))
+    )
 
 
 def merge_positions(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ slice. A second one runs over a single summary row per slice and carries the res
 
 ``lag``, ``lead``, ``row_number`` and as-of joins are all such aggregates: the greatest or least
 struct whose leading fields are the order, or a sum of ones.
+
+Copies of a row all fall into one slice, so callers reduce them to one row with a count first.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.config import MINUTE
-from hearthwatch.functions.clock import period_start
+from hearthwatch.functions.clock import period_start, steps
 from hearthwatch.storage import materialize
 
 SLICE = "slice"
 SLICE_SECONDS = 10 * MINUTE
 
+_COPIES_PER_PIECE = 4096
+
 
 class Running(NamedTuple):
     """What to aggregate, how, and how to combine the results of two stretches of rows."""
@@ -69,7 +73,7 @@ def with_later(
 def greatest_until(probes: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
     """As-of join: add the greatest ``fact`` of the key at or before each probe's time.
 
-    ``facts`` has the key, the time and ``fact``. No probe is ever paired with all facts of its key.
+    ``facts`` has the key, the time and ``fact``. No probe is paired with all facts of its key.
     """
     return _as_of(probes, facts, key, time, greatest(F.col("fact")), F.asc)
 
@@ -79,6 +83,20 @@ def least_from(probes: DataFrame, facts: DataFrame, key: str, time: str) -> Data
     return _as_of(probes, facts, key, time, least(F.col("fact")), F.desc)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo a count: give each row ``copies`` times, with ``copy_no`` from 1.
+
+    A large count is cut into pieces, which different tasks write out.
+    """
+    piece_end = F.least(F.col("piece") + _COPIES_PER_PIECE - 1, F.col(copies))
+    return (
+        rows.withColumn("piece", F.explode(steps(1, copies, _COPIES_PER_PIECE)))
+        .hint("rebalance")
+        .withColumn("copy_no", F.explode(steps("piece", piece_end)))
+        .drop("piece")
+    )
+
+
 def _as_of(
     probes: DataFrame,
     facts: DataFrame,
@@ -88,7 +106,8 @@ def _as_of(
     direction: Callable[[Column | str], Column],
 ) -> DataFrame:
     usable = facts.select(key, time, "fact").dropna()
-    rows = materialize(probes.unionByName(usable, allowMissingColumns=True))
+    best = usable.groupBy(key, time).agg(choice.aggregate(choice.value).alias("fact"))
+    rows = materialize(probes.unionByName(best, allowMissingColumns=True))
     is_probe = F.col("fact").isNull()
     facts_first = is_probe if direction is F.asc else ~is_probe
     sliced = rows.withColumn(SLICE, period_start(time, SLICE_SECONDS))
@@ -124,10 +143,9 @@ def _scan(
     carried = F.struct(
         *(each.aggregate(F.col(name)).over(across).alias(name) for name, each in running.items())
     )
-    return rows.join(summaries.select(*cell, carried.alias("carried")), cell, "left").select(
-        *rows.columns,
-        *(
-            each.combine(F.col("carried")[name], each.aggregate(each.value).over(within)).alias(name)
-            for name, each in running.items()
-        ),
-    )
+    results = [
+        each.combine(F.col("carried")[name], each.aggregate(each.value).over(within)).alias(name)
+        for name, each in running.items()
+    ]
+    with_carried = rows.join(summaries.select(*cell, carried.alias("carried")), cell, "left")
+    return with_carried.select(*rows.columns, *results)

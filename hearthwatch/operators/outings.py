@@ -1,13 +1,16 @@
 """Reports on crossings: how long people stay out, when they leave, and with whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthwatch.config import ENTER, HOUR, LEAVE, LOCAL_UTC_OFFSET, MINUTE, OTHER_PERSON
 from hearthwatch.functions.clock import period_start, plus_seconds, seconds_between
 from hearthwatch.operators import ordered, registry
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.region import TRACK, TRACK_ORDER, numbered
 
+BURST_GAP = 30
+
 
 def outings(crossed: DataFrame) -> DataFrame:
     """Each Leave with the next Enter of its track.
@@ -32,7 +35,10 @@ def outings(crossed: DataFrame) -> DataFrame:
 
 
 def night_leaves(
-    crossed: DataFrame, dusk_hour: int = 22, night_hours: int = 8, utc_offset: int = LOCAL_UTC_OFFSET
+    crossed: DataFrame,
+    dusk_hour: int = 22,
+    night_hours: int = 8,
+    utc_offset: int = LOCAL_UTC_OFFSET,
 ) -> DataFrame:
     """``card_id, night, leaves, blocks, first_left_at, last_left_at`` for nights with a Leave.
 
@@ -61,7 +67,7 @@ def unescorted_leaves(
     """
     period = period_start("read_ts", within)
     escorts = (
-        readings.join(registry.cards_flagged(cards, OTHER_PERSON), "card_id")
+        join_lookup(readings, registry.cards_flagged(cards, OTHER_PERSON), "card_id")
         .groupBy("sensor_id", "read_ts")
         .agg(F.min("card_id").alias("least_card"), F.max("card_id").alias("greatest_card"))
         .withColumn("period", F.explode(F.array(period - within, period, period + within)))
@@ -81,17 +87,13 @@ def unescorted_leaves(
     )
 
 
-def flapping(crossed: DataFrame, max_gap: int = 30, min_crossings: int = 3) -> DataFrame:
+def flapping(crossed: DataFrame, max_gap: int = BURST_GAP, min_crossings: int = 3) -> DataFrame:
     """Bursts of crossings, each at most ``max_gap`` seconds after the one before.
 
     Columns: ``card_id, block, first_seq, first_ts, last_ts, transitions, sensors, final_mode``.
     """
-    rows = numbered(crossed, previous_ts=ordered.greatest(F.col("read_ts")))
-    continues = seconds_between("previous_ts", "read_ts") <= max_gap
-    opening = F.when(continues, None).otherwise(F.col("seq"))
     return (
-        ordered.with_earlier(rows, TRACK, TRACK_ORDER, opened=ordered.greatest(opening))
-        .groupBy(*TRACK, F.coalesce(opening, "opened").alias("first_seq"))
+        _bursts(crossed, max_gap)
         .agg(
             F.min("read_ts").alias("first_ts"),
             F.max("read_ts").alias("last_ts"),
@@ -101,3 +103,33 @@ def flapping(crossed: DataFrame, max_gap: int = 30, min_crossings: int = 3) -> D
         )
         .where(F.col("transitions") >= min_crossings)
     )
+
+
+def settled_crossings(crossed: DataFrame, max_gap: int = BURST_GAP) -> DataFrame:
+    """One crossing for each burst that ends in the direction in which it began.
+
+    A burst that ends where the person already was is noise and gives none. Columns: ``card_id,
+    block, first_seq, mode, began_at, settled_at, sensor_id, transitions``.
+    """
+    return (
+        _bursts(crossed, max_gap)
+        .agg(
+            F.min_by("mode", "seq").alias("first_mode"),
+            F.max_by("mode", "seq").alias("mode"),
+            F.min("read_ts").alias("began_at"),
+            F.max("read_ts").alias("settled_at"),
+            F.max_by("sensor_id", "seq").alias("sensor_id"),
+            F.count("*").alias("transitions"),
+        )
+        .where(F.col("mode") == F.col("first_mode"))
+        .drop("first_mode")
+    )
+
+
+def _bursts(crossed: DataFrame, max_gap: int) -> GroupedData:
+    """Crossings grouped by track and ``first_seq``, the number of their burst's first one."""
+    rows = numbered(crossed, previous_ts=ordered.greatest(F.col("read_ts")))
+    continues = seconds_between("previous_ts", "read_ts") <= max_gap
+    opening = F.when(continues, None).otherwise(F.col("seq"))
+    marked = ordered.with_earlier(rows, TRACK, TRACK_ORDER, opened=ordered.greatest(opening))
+    return marked.groupBy(*TRACK, F.coalesce(opening, "opened").alias("first_seq"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hearthwatch.config import ALARM_EVERY, DOOR, HOUR, INFRARED
 from hearthwatch.functions.clock import Value, epoch_seconds, floor_to, from_epoch_seconds, steps
 from hearthwatch.operators import registry
-from hearthwatch.operators.joins import join_registry
-from hearthwatch.operators.messages import Span
+from hearthwatch.operators.joins import join_lookup
+from hearthwatch.operators.spans import Span
 
 COUNT_COLUMNS = {DOOR: "mc_count", INFRARED: "hw_count"}
 
@@ -25,7 +25,7 @@ def home_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     The kind is that of the list, whatever application sent the message. A row stands for
     ``lines`` readings, since a device listed twice counts twice.
     """
-    return join_registry(readings, registry.device_lines(devices), "deveui")
+    return join_lookup(readings, registry.device_lines(devices), "deveui")
 
 
 def heard_ticks(readings: DataFrame, devices: DataFrame) -> DataFrame:
@@ -41,7 +41,10 @@ def tick_counts(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return (
         home_readings(per_device, devices)
         .groupBy("tick", "home", "kind")
-        .agg(F.sum(F.col("count") * F.col("lines")).alias("readings"), F.count("*").alias("devices"))
+        .agg(
+            F.sum(F.col("count") * F.col("lines")).alias("readings"),
+            F.count("*").alias("devices"),
+        )
     )
 
 

@@ -14,21 +14,19 @@ from pyspark.sql import functions as F
 from hearthwatch.config import ENTER, LEAVE, OLDER_PERSON, OUTSIDE, REGION_INTERVAL
 from hearthwatch.functions.clock import from_epoch_seconds, period_start, second_text
 from hearthwatch.operators import ordered
-from hearthwatch.operators.joins import join_registry
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER
 from hearthwatch.operators.ordered import SLICE
 from hearthwatch.storage import materialize
 
 TRACK = ["card_id", "block"]
 TRACK_ORDER = ["batch", "sighting"]
-# Copies of a sighting differ only in what came before them.
-TRACE_ORDER = [*TRACK_ORDER, "before"]
 
 _SIGHTING_FIELDS = ["read_ts", *ARRIVAL_ORDER, "flag", "location", "sensor_id"]
 
 
 def sighting_rank() -> Column:
-    """A sighting as a struct. The greatest one of a track is always its last accepted sighting."""
+    """A sighting as a struct. The greatest one of a track is its last accepted sighting."""
     return F.struct(*_SIGHTING_FIELDS)
 
 
@@ -53,67 +51,81 @@ def sighting_text(sighting: Column) -> Column:
     return F.when(sighting.isNotNull(), F.concat_ws(" ", *parts))
 
 
-def locate(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add ``block, location, flag`` for each line that lists a position reading's sensor."""
-    columns = readings.drop("list_pos").columns
-    return join_registry(readings, sensors, "sensor_id").select(
-        *columns, "block", "location", "flag"
+def older_sightings(readings: DataFrame, cards: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The readings of older people's cards with ``block, location, flag`` of their sensor.
+
+    Repeated list lines multiply the rows. :func:`counted_sightings` is the cheaper form.
+    """
+    older = cards.where(F.col("flag") == OLDER_PERSON).select("card_id")
+    return join_lookup(join_lookup(readings, older, "card_id"), sensors, "sensor_id").select(
+        *readings.drop("list_pos").columns, "block", "location", "flag"
     )
 
 
-def older_sightings(readings: DataFrame, cards: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The located readings of older people's cards. Repeated list lines multiply rows."""
-    older = cards.where(F.col("flag") == OLDER_PERSON).select("card_id")
-    return locate(join_registry(readings, older, "card_id").select(*readings.columns), sensors)
+def counted_sightings(readings: DataFrame, cards: DataFrame, sensors: DataFrame) -> DataFrame:
+    """:func:`older_sightings` in which repeated list lines raise ``copies`` and add no rows."""
+    older = cards.where(F.col("flag") == OLDER_PERSON)
+    lines = older.groupBy("card_id").agg(F.count("*").alias("copies"))
+    return locate(join_lookup(readings, lines, "card_id"), sensors)
 
 
-def trace(
-    sightings: DataFrame, interval: int | Column = REGION_INTERVAL, keys: Sequence[str] = TRACK
-) -> DataFrame:
-    """Follow each track: one row per sighting, with what the track knew before it.
+def locate(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add ``block, location, flag`` to readings that have ``copies``, once per distinct line."""
+    lines = sensors.groupBy(*sensors.columns).agg(F.count("*").alias("lines"))
+    located = join_lookup(readings, lines, "sensor_id")
+    return located.withColumn("copies", F.col("copies") * F.col("lines")).drop("lines", "list_pos")
+
 
-    Besides the keys and ``slice``, the columns are ``batch`` (its first epoch second),
-    ``sighting`` and ``before`` (the last accepted sighting before it), both as in
-    :func:`sighting_rank`, and the flags ``accepted`` and ``crossed``.
+def trace(sightings: DataFrame, interval: int = REGION_INTERVAL) -> DataFrame:
+    """Follow each track: one row per distinct sighting, with what the track knew before it.
+
+    Takes :func:`counted_sightings`. Besides the track and ``slice``, the columns are ``batch``
+    (its first epoch second), ``sighting``, ``before`` (the last accepted sighting before it) and
+    the flags ``accepted`` and ``crossed``. Both structs are a :func:`sighting_rank` followed by
+    ``copies``. Copies are accepted or skipped together, and only the first can be a crossing.
     """
-    whole_batches = F.ceil(F.lit(ordered.SLICE_SECONDS) / interval) * interval
-    rows = sightings.select(
-        *keys,
-        period_start("arrival_ts", whole_batches).alias(SLICE),
-        sighting_rank().alias("sighting"),
-    )
-    sighting, before = F.col("sighting"), F.col("before")
-    batch = period_start(sighting["arrival_ts"], interval)
-    accepted = before.isNull() | (sighting["read_ts"] >= before["read_ts"])
-    crossed = before.isNotNull() & accepted & is_crossing(before["flag"], sighting["flag"])
-    return ordered.with_earlier(
-        rows, keys, [batch, sighting], before=ordered.greatest(sighting)
-    ).withColumns({"batch": batch, "accepted": accepted, "crossed": crossed})
+    return _follow(_distinct(sightings), TRACK, interval)
 
 
 def state_history(traced: DataFrame) -> DataFrame:
     """``card_id, block, seq, accepted, current_text, previous_text`` for every sighting."""
-    state = F.when(F.col("accepted"), F.struct("sighting", "before"))
-    held = F.coalesce(state, "earlier_state")
-    return ordered.with_earlier(
-        traced,
-        TRACK,
-        TRACE_ORDER,
-        earlier_rows=ordered.total(F.lit(1)),
-        earlier_state=ordered.greatest(state),
-    ).select(
+    sighting, before, accepted = F.col("sighting"), F.col("before"), F.col("accepted")
+    last_but_one = F.when(sighting["copies"] > 1, sighting).otherwise(before)
+    left_behind = F.struct(sighting.alias("current"), last_but_one.alias("previous"))
+    rows = (
+        ordered.with_earlier(
+            traced,
+            TRACK,
+            TRACK_ORDER,
+            earlier_rows=ordered.total(sighting["copies"]),
+            held=ordered.greatest(F.when(accepted, left_behind)),
+        )
+        .withColumn("current", F.when(accepted, sighting).otherwise(F.col("held.current")))
+        .withColumn("previous", F.when(accepted, before).otherwise(F.col("held.previous")))
+        .select(
+            *TRACK,
+            "earlier_rows",
+            "sighting.copies",
+            "accepted",
+            sighting_text(F.col("current")).alias("current_text"),
+            sighting_text(F.col("previous")).alias("previous_text"),
+        )
+    )
+    follows_itself = accepted & (F.col("copy_no") > 1)
+    previous_text = F.when(follows_itself, F.col("current_text")).otherwise(F.col("previous_text"))
+    return ordered.repeated(rows, "copies").select(
         *TRACK,
-        (F.col("earlier_rows") + 1).alias("seq"),
+        (F.col("earlier_rows") + F.col("copy_no")).alias("seq"),
         "accepted",
-        sighting_text(held["sighting"]).alias("current_text"),
-        sighting_text(held["before"]).alias("previous_text"),
+        "current_text",
+        previous_text.alias("previous_text"),
     )
 
 
-def crossings(traced: DataFrame, keys: Sequence[str] = TRACK) -> DataFrame:
+def crossings(traced: DataFrame) -> DataFrame:
     """The crossings of a trace, with ``read_ts, sensor_id, mode, previous_sensor_id``."""
     return traced.where("crossed").select(
-        *keys,
+        *TRACK,
         SLICE,
         *TRACK_ORDER,
         "sighting.read_ts",
@@ -170,25 +182,43 @@ def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
     """``interval_seconds, sightings, skipped, transitions, alarms`` for each batch length."""
     each_interval = F.explode(F.lit(sorted(set(intervals)))).alias("interval_seconds")
     keys = ["interval_seconds", *TRACK]
+    figures = ["sightings", "skipped", "transitions", "alarms"]
+    copies = F.col("sighting.copies")
     crossing = F.when(F.col("crossed"), F.col("sighting"))
-    alarm_count = F.when(F.col("first") == F.col("last"), 1).when(F.col("first") != F.col("last"), 2)
     totals = (
-        trace(sightings.select("*", each_interval), F.col("interval_seconds"), keys)
+        _follow(_distinct(sightings).select("*", each_interval), keys, F.col("interval_seconds"))
         .groupBy(*keys, SLICE, "batch")
         .agg(
-            F.count("*").alias("sightings"),
-            F.count_if(~F.col("accepted")).alias("skipped"),
+            F.sum(copies).alias("sightings"),
+            F.sum(F.when(~F.col("accepted"), copies)).alias("skipped"),
             F.count_if("crossed").alias("transitions"),
             *_first_and_last(F.col("sighting.flag") == OUTSIDE, crossing),
         )
-        .withColumn("alarms", alarm_count)
+        .withColumn("alarms", 1 + (F.col("first") != F.col("last")).cast("int"))
         .groupBy("interval_seconds")
-        .agg(*(F.sum(name).alias(name) for name in ["sightings", "skipped", "transitions", "alarms"]))
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
     asked = sightings.sparkSession.range(1).select(each_interval)
     return asked.join(totals, "interval_seconds", "left").fillna(0)
 
 
+def _distinct(sightings: DataFrame) -> DataFrame:
+    counted = sightings.groupBy(*TRACK, *_SIGHTING_FIELDS).agg(F.sum("copies").alias("copies"))
+    return counted.select(*TRACK, F.struct(*_SIGHTING_FIELDS, "copies").alias("sighting"))
+
+
+def _follow(rows: DataFrame, keys: Sequence[str], interval: int | Column) -> DataFrame:
+    sighting, before = F.col("sighting"), F.col("before")
+    whole_batches = F.ceil(F.lit(ordered.SLICE_SECONDS) / interval) * interval
+    sliced = rows.withColumn(SLICE, period_start(sighting["arrival_ts"], whole_batches))
+    batch = period_start(sighting["arrival_ts"], interval)
+    accepted = before.isNull() | (sighting["read_ts"] >= before["read_ts"])
+    crossed = before.isNotNull() & accepted & is_crossing(before["flag"], sighting["flag"])
+    return ordered.with_earlier(
+        sliced, keys, [batch, sighting], before=ordered.greatest(sighting)
+    ).withColumns({"batch": batch, "accepted": accepted, "crossed": crossed})
+
+
 def _first_and_last(value: Column, sighting: Column) -> list[Column]:
     """Aggregates for the value at the earliest sighting of the first and of the last second."""
     age = from_epoch_seconds(0) - sighting["read_ts"]

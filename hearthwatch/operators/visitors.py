@@ -1,8 +1,10 @@
-"""Distinct cards per block, from daily HyperLogLog sketches that combine over any range of days."""
+"""Distinct cards per block, from daily HyperLogLog sketches that combine over any days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatch.operators.joins import join_lookup
+
 # 2 ** 14 registers give a standard error below one percent, in at most 16 kB per sketch.
 _LOG2_REGISTERS = 14
 
@@ -12,7 +14,7 @@ def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     # The sketch skips empty strings, and an empty id is an id like any other.
     card = F.concat(F.lit("#"), "card_id")
     return (
-        readings.join(sensors.select("sensor_id", "block").distinct(), "sensor_id")
+        join_lookup(readings, sensors.select("sensor_id", "block").distinct(), "sensor_id")
         .groupBy("block", F.col("arrival_ts").cast("date").alias("arrival_day"))
         .agg(F.hll_sketch_agg(card, _LOG2_REGISTERS).alias("sketch"))
     )

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables, each a function ``(spark, folder) -> DataFrame``.
 
 ``sources.tables`` describes the folder. Plans that store something or run a stream do so in shared
-scratch space and return what was written; use ``hearthwatch.jobs`` to keep the output. The SQL files
-beside the plans state the same results for DuckDB, see ``plans.definitions``.
+scratch space and return what was written; use ``hearthwatch.jobs`` to keep the output. The SQL
+files beside the plans state the same results for DuckDB, see ``plans.definitions``.
 """

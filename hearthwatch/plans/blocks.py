@@ -6,129 +6,125 @@ from hearthwatch.config import HOUR, MINUTE, REGION_INTERVAL
 from hearthwatch.jobs import backfills
 from hearthwatch.operators import card_edits, companions, events, graphs, movement, region, visitors
 from hearthwatch.operators import outings as leaves
-from hearthwatch.operators.messages import arrival_span, position_readings, position_reports
-from hearthwatch.plans.common import (
-    archived_crossings,
-    archived_sightings,
-    archived_trace,
-    scratch_output,
-)
+from hearthwatch.operators.messages import position_reports
 from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import materialize, scratch_path
 
 SWEPT_INTERVALS = (1, 10, MINUTE, 10 * MINUTE, HOUR)
 
 
 def older_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """The archived readings of older people's cards, with each sensor's place."""
-    return archived_sightings(Tables(spark, folder), repeated_lines=True)
+    archive = Tables(spark, folder).archive
+    return region.older_sightings(archive.position_readings, archive.cards, archive.sensors)
 
 
 def region_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every sighting in processing order, with the last two that the region job had accepted."""
-    return region.state_history(archived_trace(Tables(spark, folder), repeated_lines=True))
+    return region.state_history(Tables(spark, folder).archive.trace)
 
 
 def region_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Every crossing between a block's inside and outside, before compaction."""
-    return region.transitions(archived_crossings(Tables(spark, folder)))
+    return region.transitions(Tables(spark, folder).archive.crossings)
 
 
 def region_alarm_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The Enter and Leave alarms that the region job would have sent over the archive."""
-    tables = Tables(spark, folder)
-    return backfills.backfill_region_alarms(
-        spark, tables.path("archived_messages"), tables.lists, scratch_output(spark)
-    )
+    archive = Tables(spark, folder).archive
+    return backfills.backfill_region_alarms(spark, archive.path, archive.lists, scratch_path(spark))
 
 
 def region_alarm_changing_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The region alarms of the archive, with the card list as it stood when each message came."""
     tables = Tables(spark, folder)
-    timeline = card_edits.flag_timeline(tables.cards, tables.read("card_changes"))
-    watched = card_edits.watched_readings(position_readings(tables.archive), timeline)
-    alarms = region.alarms(region.locate(watched, tables.sensors.distinct()), REGION_INTERVAL)
+    timeline = card_edits.flag_timeline(tables.archive.cards, tables.read("card_changes"))
+    watched = card_edits.watched_readings(tables.archive.position_readings, timeline)
+    alarms = region.alarms(region.locate(watched, tables.archive.sensors), REGION_INTERVAL)
     return events.region_events(alarms, REGION_INTERVAL, events.REGION_FIELDS_WITH_BLOCK)
 
 
 def batch_interval_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Skipped sightings, crossings and alarms under five different batch intervals."""
-    return region.interval_sweep(older_sightings(spark, folder), SWEPT_INTERVALS)
+    return region.interval_sweep(Tables(spark, folder).archive.sightings, SWEPT_INTERVALS)
 
 
 def outings(spark: SparkSession, folder: str) -> DataFrame:
     """Each Leave with the Enter that follows it, and the time in between."""
-    return leaves.outings(archived_crossings(Tables(spark, folder)))
+    return leaves.outings(Tables(spark, folder).archive.crossings)
 
 
 def night_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Who left a block between 22:00 and 06:00 local time, night by night."""
-    return leaves.night_leaves(archived_crossings(Tables(spark, folder)))
+    return leaves.night_leaves(Tables(spark, folder).archive.crossings)
 
 
 def unescorted_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """The Leaves at which no carer's or relative's card was nearby."""
-    tables = Tables(spark, folder)
-    return leaves.unescorted_leaves(
-        archived_crossings(tables), position_readings(tables.archive), tables.cards
-    )
+    archive = Tables(spark, folder).archive
+    readings = materialize(archive.position_readings)
+    traced = region.trace(region.counted_sightings(readings, archive.cards, archive.sensors))
+    return leaves.unescorted_leaves(region.crossings(traced), readings, archive.cards)
 
 
 def boundary_flapping(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of rapid crossings, which point to sensors whose ranges overlap."""
-    return leaves.flapping(archived_crossings(Tables(spark, folder)))
+    return leaves.flapping(Tables(spark, folder).archive.crossings)
+
+
+def settled_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The real Enters and Leaves: each burst of rapid crossings reduced to its net change."""
+    return leaves.settled_crossings(Tables(spark, folder).archive.crossings)
 
 
 def block_occupancy_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The older people last seen inside and outside each block, hour by hour."""
-    tables = Tables(spark, folder)
-    return movement.hourly_occupancy(
-        archived_sightings(tables), tables.sensors, arrival_span(tables.archive)
-    )
+    archive = Tables(spark, folder).archive
+    return movement.hourly_occupancy(archive.sightings, archive.sensors, archive.span)
 
 
 def unseen_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The older people's cards that no sensor has heard for a day."""
-    tables = Tables(spark, folder)
-    return movement.unseen_cards(
-        position_readings(tables.archive), tables.cards, arrival_span(tables.archive)
-    )
+    archive = Tables(spark, folder).archive
+    return movement.unseen_cards(archive.position_readings, archive.cards, archive.span)
 
 
 def sensor_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Each older person's trail through a block, as stays at its sensors."""
-    return movement.stays(archived_trace(Tables(spark, folder), repeated_lines=True))
+    return movement.stays(Tables(spark, folder).archive.trace)
 
 
 def sensor_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How often older people go from one sensor of a block directly to another."""
-    return movement.moves(archived_trace(Tables(spark, folder)))
+    return movement.moves(Tables(spark, folder).archive.trace)
 
 
 def hops_to_exit(spark: SparkSession, folder: str) -> DataFrame:
     """How many well-trodden links lie between each sensor and the outside of its block."""
-    return graphs.hops_to_exit(sensor_moves(spark, folder), Tables(spark, folder).sensors)
+    archive = Tables(spark, folder).archive
+    return graphs.hops_to_exit(movement.moves(archive.trace), archive.sensors)
 
 
 def exit_risk_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that someone seen at a sensor is outside within ten moves."""
-    return graphs.exit_risk(sensor_moves(spark, folder), Tables(spark, folder).sensors)
+    archive = Tables(spark, folder).archive
+    return graphs.exit_risk(movement.moves(archive.trace), archive.sensors)
 
 
 def companion_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of listed cards that are heard together on three days or more."""
-    tables = Tables(spark, folder)
-    return companions.companion_pairs(position_reports(tables.archive), tables.cards)
+    archive = Tables(spark, folder).archive
+    return companions.companion_pairs(position_reports(archive.to_parse), archive.cards)
 
 
 def companion_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The circle of regular companions of every listed card, which shows who has none."""
-    return companions.companion_groups(companion_pairs(spark, folder), Tables(spark, folder).cards)
+    cards = Tables(spark, folder).lists.cards(spark)
+    return companions.companion_groups(companion_pairs(spark, folder), cards)
 
 
 def approx_block_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct cards in each block, per day and overall."""
-    tables = Tables(spark, folder)
-    sketches = backfills.build_visitor_sketches(
-        spark, tables.path("archived_messages"), tables.lists, scratch_output(spark)
-    )
+    archive, output = Tables(spark, folder).archive, scratch_path(spark)
+    sketches = backfills.build_visitor_sketches(spark, archive.path, archive.lists, output)
     return visitors.estimates(sketches)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthwatch.jobs.records import upsert_latest_metrics
 from hearthwatch.operators import metrics
-from hearthwatch.plans.common import scratch_output
 from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import scratch_path
 
 
 def metric_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +26,8 @@ def battery_drain_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_latest_upsert(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
     """Every device's latest value of each metric, upserted load by load in order of receipt."""
-    records, output = _records(spark, folder), scratch_output(spark)
-    first, last = (bound or 0 for bound in records.agg(F.min("record_id"), F.max("record_id")).first())
+    records, output = _records(spark, folder), scratch_path(spark)
+    first, last = records.agg(F.min("record_id"), F.max("record_id")).fillna(0).first()
     for load in range(loads):
         low, high = (first + (last - first + 1) * edge // loads for edge in (load, load + 1))
         received = records.where(F.col("record_id").between(low, high - 1))

@@ -3,65 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatch.operators import audits, messages
-from hearthwatch.plans.common import archived_trace, scratch_output
-from hearthwatch.sinks.archive import MessageArchive
-from hearthwatch.sinks.tables import replace_table
+from hearthwatch.jobs import backfills, records
+from hearthwatch.operators import audits
+from hearthwatch.operators.messages import MESSAGE_KEY
 from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import scratch_path
 
 
 def presence_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The door and infrared readings in the live messages."""
-    return messages.presence_readings(Tables(spark, folder).live)
+    return Tables(spark, folder).live.presence_readings
 
 
 def position_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One reading for each card that an archived positioning message lists."""
-    return messages.position_readings(Tables(spark, folder).archive)
+    return Tables(spark, folder).archive.position_readings
 
 
 def message_string_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded values of every archived message, stored as maps and listed by entry."""
-    stored = replace_table(messages.value_maps(Tables(spark, folder).archive), scratch_output(spark))
-    return stored.select(*messages.MESSAGE_KEY, F.explode("entries").alias("entry_name", "entry_text"))
+    archive = Tables(spark, folder).archive
+    stored = backfills.build_value_maps(spark, archive.path, scratch_path(spark))
+    return stored.select(*MESSAGE_KEY, F.explode("entries").alias("entry_name", "entry_text"))
 
 
 def batch_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten position readings of every batch, and the size of the batch."""
-    return audits.batch_preview(position_readings(spark, folder))
+    return audits.batch_preview(Tables(spark, folder).archive.position_readings)
 
 
 def message_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of the archive by day, after the live messages have been merged into it."""
-    tables = Tables(spark, folder)
-    archive = MessageArchive(spark, scratch_output(spark))
-    archive.merge(tables.archive, origin="archive")
-    archive.merge(tables.live, origin="live")
-    return archive.summary(added_by="live")
+    tables, output = Tables(spark, folder), scratch_path(spark)
+    records.merge_into_archive(spark, tables.archive.messages, output, origin="archive")
+    return records.merge_into_archive(spark, tables.live.messages, output, origin="live")
 
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of offsets that neither the archive nor the live messages hold."""
     tables = Tables(spark, folder)
-    return audits.offset_gaps(tables.archive.unionByName(tables.live))
+    return audits.offset_gaps(tables.archive.messages.unionByName(tables.live.messages))
 
 
 def unregistered_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The devices whose readings are lost because no list names them."""
-    tables = Tables(spark, folder)
-    return audits.unregistered_devices(tables.archive, tables.devices, tables.sensors)
+    archive = Tables(spark, folder).archive
+    return audits.unregistered_devices(archive.to_parse, archive.devices, archive.sensors)
+
+
+def silent_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The positioning sensors silent for a day, and how many exits still work in their block."""
+    archive = Tables(spark, folder).archive
+    return audits.silent_sensors(archive.to_parse, archive.sensors, archive.span)
 
 
 def sensor_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late each sensor's sightings are, and how many get skipped for it."""
-    return audits.sensor_lag(archived_trace(Tables(spark, folder), repeated_lines=True))
+    return audits.sensor_lag(Tables(spark, folder).archive.trace)
+
+
+def clock_freezes(spark: SparkSession, folder: str) -> DataFrame:
+    """The times a sensor's clock ran ahead and left the region job blind to an older person."""
+    return audits.clock_freezes(Tables(spark, folder).archive.trace)
 
 
 def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which members and JSON types each application sends, and from when to when."""
-    return audits.field_drift(Tables(spark, folder).archive)
+    return audits.field_drift(Tables(spark, folder).archive.to_parse)
 
 
 def approx_chatty_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that flood the topic, with estimated message counts."""
-    return audits.chatty_devices(Tables(spark, folder).archive)
+    return audits.chatty_devices(Tables(spark, folder).archive.to_parse)

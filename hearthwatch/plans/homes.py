@@ -2,100 +2,111 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.config import DAY, HOUR, LIVE_TIMEOUT, MINUTE
+from hearthwatch.config import CARE_TIMEOUT, DAY, HOUR, LIVE_TIMEOUT, MINUTE
 from hearthwatch.functions.clock import from_epoch_seconds
 from hearthwatch.jobs import backfills
-from hearthwatch.operators import activity, care, presence
-from hearthwatch.operators.messages import arrival_span, presence_readings
-from hearthwatch.plans import common
+from hearthwatch.operators import activity, care, events, metrics, presence
+from hearthwatch.sources.history import History
 from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import materialize, scratch_path
 
 SWEPT_TIMEOUTS = (LIVE_TIMEOUT, MINUTE, HOUR, 6 * HOUR, 12 * HOUR, DAY)
 
 
 def home_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live readings and devices per second, home and sensor kind."""
-    return _live_counts(Tables(spark, folder)).withColumn("tick", from_epoch_seconds("tick"))
+    return Tables(spark, folder).live.tick_counts.withColumn("tick", from_epoch_seconds("tick"))
 
 
 def home_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's live activity, cut into spells that end at the idle timeout."""
-    tables = Tables(spark, folder)
-    return presence.spells(_live_counts(tables), tables.devices, arrival_span(tables.live), LIVE_TIMEOUT)
+    live = Tables(spark, folder).live
+    return presence.spells(live.tick_counts, live.devices, live.span, LIVE_TIMEOUT)
 
 
 def home_state_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of every home that is not absent, at every live tick."""
-    tables = Tables(spark, folder)
-    span = arrival_span(tables.live)
-    return presence.state_snapshots(_live_counts(tables), tables.devices, span, LIVE_TIMEOUT)
+    live = Tables(spark, folder).live
+    return presence.state_snapshots(live.tick_counts, live.devices, live.span, LIVE_TIMEOUT)
 
 
 def alarm_count_per_tick(spark: SparkSession, folder: str) -> DataFrame:
     """The number of absent homes and of alarms at every live tick."""
-    tables = Tables(spark, folder)
-    span = arrival_span(tables.live)
-    absent = presence.absences(presence_readings(tables.live), tables.devices, span, LIVE_TIMEOUT)
-    return presence.alarm_counts(absent, span)
+    live = Tables(spark, folder).live
+    return presence.alarm_counts(live.absences(LIVE_TIMEOUT), live.span)
+
+
+def presence_alarm_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every presence alarm of the live messages, worked out in batch to check or refill a feed."""
+    live = Tables(spark, folder).live
+    alarms = presence.alarm_ticks(live.absences(LIVE_TIMEOUT), live.span.first_tick)
+    return events.presence_events(alarms)
 
 
 def presence_alarm_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every silence of 24 hours in the archive, with the number of alarms that it raised."""
-    tables = Tables(spark, folder)
-    return backfills.backfill_absences(
-        spark, tables.path("archived_messages"), tables.lists, common.scratch_output(spark)
-    )
+    archive = Tables(spark, folder).archive
+    return backfills.backfill_absences(spark, archive.path, archive.lists, scratch_path(spark))
 
 
 def timeout_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The absences and alarms that six different timeouts would have caused."""
-    tables = Tables(spark, folder)
+    archive = Tables(spark, folder).archive
     return presence.timeout_sweep(
-        presence_readings(tables.archive), tables.devices, arrival_span(tables.archive), SWEPT_TIMEOUTS
+        archive.presence_readings, archive.devices, archive.span, SWEPT_TIMEOUTS
     )
 
 
 def approx_silence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's usual and longest pauses, as a basis for a timeout of its own."""
-    tables = Tables(spark, folder)
-    heard = presence.heard_ticks(presence_readings(tables.archive), tables.devices)
+    archive = Tables(spark, folder).archive
+    heard = presence.heard_ticks(archive.presence_readings, archive.devices)
     return presence.silence_quantiles(heard)
 
 
 def home_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and active hours of every listed home on every day."""
-    tables = Tables(spark, folder)
-    return backfills.build_daily_activity(
-        spark, tables.path("archived_messages"), tables.lists, common.scratch_output(spark)
-    )
+    archive = Tables(spark, folder).archive
+    return backfills.build_daily_activity(spark, archive.path, archive.lists, scratch_path(spark))
 
 
 def home_activity_drops(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a home had less than half of its usual readings."""
-    return activity.activity_drops(common.archived_activity(Tables(spark, folder)))
+    return activity.activity_drops(Tables(spark, folder).archive.daily_activity)
 
 
 def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that have been silent for a day while their home still reports."""
-    tables = Tables(spark, folder)
-    return activity.silent_devices(
-        presence_readings(tables.archive), tables.devices, arrival_span(tables.archive)
-    )
+    archive = Tables(spark, folder).archive
+    return activity.silent_devices(archive.presence_readings, archive.devices, archive.span)
 
 
 def absence_whereabouts(spark: SparkSession, folder: str) -> DataFrame:
     """For each absence, the home's residents and where their cards were last seen."""
     tables = Tables(spark, folder)
     return care.absence_whereabouts(
-        common.archived_absences(tables), tables.read("home_residents"), common.archived_sightings(tables)
+        _long_absences(tables.archive), tables.read("home_residents"), tables.archive.sightings
     )
 
 
 def absence_response_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long each absence waited for a carer's visit, if it got one."""
     tables = Tables(spark, folder)
-    return care.response_times(common.archived_absences(tables), tables.read("welfare_checks"))
+    return care.response_times(_long_absences(tables.archive), tables.read("welfare_checks"))
+
+
+def absence_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each absence with its harmless explanation, such as flat batteries, if there is one."""
+    tables = Tables(spark, folder)
+    devices, span = tables.archive.devices, tables.archive.span
+    readings = materialize(tables.archive.presence_readings.select("deveui", "arrival_ts"))
+    return care.absence_causes(
+        presence.absence_report(presence.absences(readings, devices, span, CARE_TIMEOUT), span),
+        presence.tick_counts(readings, devices),
+        devices,
+        metrics.battery_levels(tables.read("metric_records")),
+    )
 
 
-def _live_counts(tables: Tables) -> DataFrame:
-    return presence.tick_counts(presence_readings(tables.live), tables.devices)
+def _long_absences(archive: History) -> DataFrame:
+    return presence.absence_report(archive.absences(CARE_TIMEOUT), archive.span)

@@ -1,54 +1,40 @@
 """Plans that learn a model from the archive, save it in scratch space and apply it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.models import forecast, outing_duration, routines, triage, wandering
-from hearthwatch.models.common import HELD_OUT
-from hearthwatch.operators import outings, presence
-from hearthwatch.operators.messages import arrival_span, presence_readings
-from hearthwatch.plans.common import (
-    archived_activity,
-    archived_crossings,
-    archived_trace,
-    scratch_output,
-)
+from hearthwatch.jobs import learning
 from hearthwatch.sources.tables import Tables
-from hearthwatch.storage import materialize
+from hearthwatch.storage import scratch_path
 
 
 def home_routine_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Which of four typical daily routines each home follows."""
-    tables, path = Tables(spark, folder), scratch_output(spark)
-    heard = presence.heard_ticks(presence_readings(tables.archive), tables.devices)
-    homes = materialize(routines.profiles(heard))
-    routines.save(spark, routines.learn(homes), path)
-    return routines.assign(homes, routines.load(spark, path))
+    return _learned(learning.learn_routines, Tables(spark, folder))
 
 
 def absence_triage_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that help was needed at each visit of the last four days."""
     tables = Tables(spark, folder)
-    readings = presence.home_readings(presence_readings(tables.archive), tables.devices)
-    cut = arrival_span(tables.archive).before_end(HELD_OUT)
-    return triage.backtest(tables.read("welfare_checks"), readings, cut, scratch_output(spark)).rows
+    return _learned(learning.learn_triage, tables, checks=tables.read("welfare_checks"))
 
 
 def home_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's predicted and true active hours on the archive's last day."""
-    tables = Tables(spark, folder)
-    last_day = arrival_span(tables.archive).before_end(0).cast("date")
-    return forecast.backtest(archived_activity(tables), last_day, scratch_output(spark)).rows
+    return _learned(learning.learn_activity, Tables(spark, folder))
 
 
 def outing_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and true duration of each outing of the last four days."""
-    tables = Tables(spark, folder)
-    cut = arrival_span(tables.archive).before_end(HELD_OUT)
-    trips = outings.outings(archived_crossings(tables))
-    return outing_duration.backtest(trips, cut, scratch_output(spark)).rows
+    return _learned(learning.learn_outing_durations, Tables(spark, folder))
 
 
 def wandering_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Every walk of an older person, measured against their other walks and flagged if aimless."""
-    walked = materialize(wandering.legs(archived_trace(Tables(spark, folder))))
-    return wandering.assess(walked, wandering.learn(walked, scratch_output(spark)), were_learned=True)
+    return _learned(learning.learn_walks, Tables(spark, folder))
+
+
+def _learned(job: Callable[..., DataFrame], tables: Tables, **inputs: DataFrame) -> DataFrame:
+    model = scratch_path(tables.spark)
+    return job(tables.spark, tables.archive.path, tables.lists, model=model, **inputs)

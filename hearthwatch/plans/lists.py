@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.jobs import records
-from hearthwatch.operators import card_edits, presence, registry
-from hearthwatch.plans.common import scratch_output
+from hearthwatch.operators import card_edits, care, presence, registry
 from hearthwatch.sources.lists import DEVICE_LISTS, LIST_NAMES
 from hearthwatch.sources.tables import Tables
+from hearthwatch.storage import scratch_path
 
 
 def device_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The door and infrared devices of every home, loaded from their list files."""
     lists = Tables(spark, folder).text_lists(*DEVICE_LISTS)
-    return records.store_device_registry(spark, lists, scratch_output(spark))
+    return records.store_device_registry(spark, lists, scratch_path(spark))
 
 
 def card_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The cards, with the flag that marks older people, loaded from their list file."""
     lists = Tables(spark, folder).text_lists("card_list")
-    return records.store_card_registry(spark, lists, scratch_output(spark))
+    return records.store_card_registry(spark, lists, scratch_path(spark))
 
 
 def sensor_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The positioning sensors, with block, location and side, loaded from their list file."""
     lists = Tables(spark, folder).text_lists("sensor_list")
-    return records.store_sensor_registry(spark, lists, scratch_output(spark))
+    return records.store_sensor_registry(spark, lists, scratch_path(spark))
 
 
 def registry_lint(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,18 +34,26 @@ def registry_lint(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_initial_state(spark: SparkSession, folder: str) -> DataFrame:
     """The counts with which the presence job starts each listed home."""
-    return presence.initial_state(Tables(spark, folder).devices)
+    return presence.initial_state(Tables(spark, folder).lists.devices(spark))
+
+
+def home_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The homes that lack a usable door magnet, an infrared detector or a watched card."""
+    tables = Tables(spark, folder)
+    devices, cards = tables.lists.devices(spark), tables.lists.cards(spark)
+    return care.coverage_gaps(devices, tables.read("home_residents"), cards)
 
 
 def card_registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored card registry after all edits have been merged into it."""
     tables = Tables(spark, folder)
     return records.apply_card_changes(
-        spark, tables.read("card_changes"), tables.lists, scratch_output(spark), scratch_output(spark)
+        spark, tables.read("card_changes"), tables.lists, scratch_path(spark), scratch_path(spark)
     )
 
 
 def card_flag_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each card was listed with one flag."""
     tables = Tables(spark, folder)
-    return card_edits.flag_history(card_edits.flag_timeline(tables.cards, tables.read("card_changes")))
+    timeline = card_edits.flag_timeline(tables.lists.cards(spark), tables.read("card_changes"))
+    return card_edits.flag_history(timeline)

@@ -1,10 +1,9 @@
 """Plans that rehearse a streaming job on recorded messages and return what it wrote.
 
-Each runs the job's real entry point, with a stop and a restart from the checkpoint on the way.
+Each runs the job's real entry point. Jobs with a sink or a state of their own are stopped midway
+and restarted from their checkpoint.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.config import CARE_TIMEOUT, MINUTE
@@ -12,12 +11,13 @@ from hearthwatch.functions.clock import MICROS_PER_SECOND
 from hearthwatch.jobs import alarms, intake, watches
 from hearthwatch.operators import events, movement
 from hearthwatch.operators.events import PRESENCE_FIELDS, REGION_FIELDS
-from hearthwatch.operators.messages import MESSAGE_KEY, arrival_span
+from hearthwatch.operators.messages import MESSAGE_KEY
 from hearthwatch.sinks.feeds import FolderFeed
 from hearthwatch.sources.lists import DEVICE_LISTS, LIST_NAMES, REGION_LISTS
-from hearthwatch.sources.tables import Tables, read_messages
-from hearthwatch.streaming.consumer import RunOptions
-from hearthwatch.streaming.replay import Replay, StartJob, even_cuts
+from hearthwatch.sources.tables import Tables
+from hearthwatch.sources.topics import read_messages
+from hearthwatch.streaming.replay import Replay, StartJob
+from hearthwatch.streaming.running import RunOptions
 
 _TAIL_JOINS_AFTER = 5 * MINUTE
 
@@ -52,49 +52,56 @@ def presence_alarm_warm_start(spark: SparkSession, folder: str) -> DataFrame:
         PRESENCE_FIELDS,
         lists=tables.lists,
         timeout=CARE_TIMEOUT,
-        archive=tables.path("archived_messages"),
+        archive=tables.archive.path,
     )
 
 
 def region_alarm_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """The region job, beginning with each card's last archived position."""
     tables = Tables(spark, folder)
-    archive = tables.path("archived_messages")
-    return _alarms(tables, alarms.start_region_alarms, REGION_FIELDS, lists=tables.lists, archive=archive)
+    return _alarms(
+        tables,
+        alarms.start_region_alarms,
+        REGION_FIELDS,
+        lists=tables.lists,
+        archive=tables.archive.path,
+    )
 
 
 def home_running_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's running counts over the live messages, and the moments they are forgotten."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.live).run(watches.start_running_counts, lists=tables.lists)
+    replay = Replay(tables.live.messages).run(watches.start_running_counts, lists=tables.lists)
     return replay.read_output("tick timestamp_ntz, home string, kind string, running_count bigint")
 
 
 def presence_raise_clear_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One notice when a home has been silent for 24 hours, and one when it is heard again."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.archive).run(watches.start_absence_notices, lists=tables.lists)
-    return replay.read_output("home string, tick timestamp_ntz, notice string, silent_seconds bigint")
+    replay = Replay(tables.archive.messages).run(watches.start_absence_notices, lists=tables.lists)
+    return replay.read_output(
+        "home string, tick timestamp_ntz, notice string, silent_seconds bigint"
+    )
 
 
 def door_without_motion_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The door readings that no movement followed within ten minutes."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.archive).run(watches.start_door_watch, lists=tables.lists)
+    replay = Replay(tables.archive.messages).run(watches.start_door_watch, lists=tables.lists)
     return replay.read_output("home string, door_ts timestamp_ntz, decided_at timestamp_ntz")
 
 
 def home_last_seen_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The table of when and how often each home was heard, kept up from the stream."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.archive).run(watches.start_last_seen, lists=tables.lists)
+    replay = Replay(tables.archive.messages).run(watches.start_last_seen, lists=tables.lists)
     return watches.last_seen_table(spark, replay.output).read()
 
 
 def expiring_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every crossing, where a card's position is forgotten after a day without sightings."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.archive).run(watches.start_crossing_log, lists=tables.lists)
+    replay = Replay(tables.archive.messages).run(watches.start_crossing_log, lists=tables.lists)
     return replay.read_output(
         "card_id string, block string, batch_start timestamp_ntz, read_ts timestamp_ntz, "
         "sensor_id string, mode string"
@@ -104,7 +111,7 @@ def expiring_transitions_stream(spark: SparkSession, folder: str) -> DataFrame:
 def overdue_return_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The Leaves after which an older person was not back within four hours."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.archive).run(watches.start_overdue_watch, lists=tables.lists)
+    replay = Replay(tables.archive.messages).run(watches.start_overdue_watch, lists=tables.lists)
     return replay.read_output(
         "card_id string, block string, seq bigint, left_at timestamp_ntz, sensor_id string, "
         "due_at timestamp_ntz"
@@ -114,24 +121,22 @@ def overdue_return_stream(spark: SparkSession, folder: str) -> DataFrame:
 def whereabouts_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The table of each older person's last two positions per block, kept up from the stream."""
     tables = Tables(spark, folder)
-    replay = Replay(tables.live).run(watches.start_whereabouts, lists=tables.lists)
+    replay = Replay(tables.live.messages).run(watches.start_whereabouts, lists=tables.lists)
     return movement.whereabouts(watches.positions_table(spark, replay.output).read())
 
 
 def topic_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """What a consumer gets that joins the live topic at its latest offsets after five minutes."""
-    live = Tables(spark, folder).live
-    span = arrival_span(live)
-    joined = span.first_micros + _TAIL_JOINS_AFTER * MICROS_PER_SECOND
-    watched = replace(span, first_micros=joined, last_micros=max(joined, span.last_micros))
-    replay = Replay(live, cuts=[joined, *even_cuts(live, watched)])
+    tables = Tables(spark, folder)
+    joined = tables.live.span.first_micros + _TAIL_JOINS_AFTER * MICROS_PER_SECOND
+    replay = Replay(tables.live.messages, cuts=[joined])
     replay.run(intake.start_topic_tail, RunOptions(start_position="latest"))
     return replay.read_output("msg_partition bigint, msg_offset bigint, payload string")
 
 
 def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live messages that the alarm jobs cannot use, each with the reason."""
-    replay = Replay(Tables(spark, folder).live).run(intake.start_dead_letters)
+    replay = Replay(Tables(spark, folder).live.messages).run(intake.start_dead_letters)
     return replay.read_output(
         "msg_partition bigint, msg_offset bigint, arrival_ts timestamp_ntz, payload string, "
         "reason string, batch string"
@@ -140,13 +145,14 @@ def dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_message_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The archived messages without those whose payload came in the ten minutes before."""
-    replay = Replay(Tables(spark, folder).archive).run(intake.start_resend_filter)
+    replay = Replay(Tables(spark, folder).archive.messages).run(intake.start_resend_filter)
     return read_messages(spark, replay.output).select(*MESSAGE_KEY, "arrival_ts", "payload")
 
 
 def traffic_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live messages and devices per application, in windows of a minute every ten seconds."""
-    replay = Replay(Tables(spark, folder).live).run(intake.start_traffic_windows)
+    replay = Replay(Tables(spark, folder).live.messages, restarts=0)
+    replay.run(intake.start_traffic_windows)
     return replay.read_output(
         "window_start timestamp_ntz, app_id string, messages bigint, devices bigint"
     )
@@ -154,14 +160,15 @@ def traffic_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delivery_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly quantiles of the delay from a device's clock to arrival, per application."""
-    replay = Replay(Tables(spark, folder).archive).run(intake.start_delivery_lag)
+    replay = Replay(Tables(spark, folder).archive.messages, restarts=0)
+    replay.run(intake.start_delivery_lag)
     return replay.read_output(
         "hour_start timestamp_ntz, app_id string, messages bigint, p50_ms bigint, p99_ms bigint"
     )
 
 
 def _alarms(tables: Tables, start: StartJob, fields: list[str], **arguments) -> DataFrame:
-    replay = Replay(tables.live)
+    replay = Replay(tables.live.messages)
     feed = FolderFeed(replay.output)
     replay.run(start, output=feed, **arguments)
     return events.from_wire(feed.read(tables.spark), fields)

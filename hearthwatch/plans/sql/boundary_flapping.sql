@@ -1,20 +1,10 @@
 WITH
-messages AS (FROM archived_messages),
--- include minute_tracks
-gaps AS (
-    SELECT *, date_diff(
-        'second', lag(read_ts) OVER (PARTITION BY card_id, block ORDER BY seq), read_ts
-    ) AS gap
-    FROM transitions
-),
+-- include bursts
 result AS (
     SELECT card_id, block, min(seq) AS first_seq, min(read_ts) AS first_ts, max(read_ts) AS last_ts,
         count(*) AS transitions, count(DISTINCT sensor_id) AS sensors,
         arg_max(mode, seq) AS final_mode
-    FROM (
-        SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY card_id, block ORDER BY seq) AS burst
-        FROM gaps
-    )
+    FROM in_bursts
     GROUP BY card_id, block, burst HAVING count(*) >= 3
 )
 FROM result

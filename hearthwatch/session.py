@@ -6,19 +6,25 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Batch joins count on adaptive execution to split their hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same generated code in every batch, more of it than is cached by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _SETTINGS_LOCK = RLock()
 
 
-def build_session(app_name: str = "hearthwatch") -> SparkSession:
-    """Return a session with adaptive execution on, which splits the hot keys of batch joins."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with ``SETTINGS`` and any further ones, which take precedence."""
+    chosen = {**SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 @contextmanager

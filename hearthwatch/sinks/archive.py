@@ -44,7 +44,7 @@ class MessageArchive:
         )
 
     def summary(self, added_by: str) -> DataFrame:
-        """Messages, offsets and bytes per day and partition; ``added`` counts those of one origin."""
+        """Messages, offsets and bytes per day and partition; ``added`` counts one origin."""
         return (
             self.read()
             .groupBy("arrival_day", "msg_partition")

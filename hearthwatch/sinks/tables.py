@@ -9,12 +9,19 @@ def replace_table(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Replace the whole table at ``path`` and return it as stored."""
-    return _overwrite(rows, path, list(partition_by), file_format, "static")
+    _overwrite(rows, path, list(partition_by), file_format, "static")
+    return _stored(rows, path, file_format)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace only the partitions that ``rows`` has, and return the whole table as stored."""
-    return _overwrite(rows, path, list(partition_by), "parquet", "dynamic")
+    """:func:`write_partitions`, returning the whole table as stored."""
+    write_partitions(rows, path, *partition_by)
+    return _stored(rows, path, "parquet")
+
+
+def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace only the partitions that ``rows`` has, without listing the others."""
+    _overwrite(rows, path, list(partition_by), "parquet", "dynamic")
 
 
 def write_once(rows: DataFrame, folder: Location, file_format: str = "parquet") -> None:
@@ -24,15 +31,18 @@ def write_once(rows: DataFrame, folder: Location, file_format: str = "parquet")
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring a partition's rows together for few, large files. Spark splits any that is too large."""
+    """Bring each partition's rows together for few, large files. Spark splits oversized ones."""
     return rows.hint("rebalance", *columns) if columns else rows
 
 
 def _overwrite(
     rows: DataFrame, path: str, partitions: list[str], file_format: str, scope: str
-) -> DataFrame:
+) -> None:
     clustered(rows, *partitions).write.option("partitionOverwriteMode", scope).save(
         path, format=file_format, mode="overwrite", partitionBy=partitions
     )
-    stored = rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
-    return stored.select(*rows.columns)
+
+
+def _stored(like: DataFrame, path: str, file_format: str) -> DataFrame:
+    stored = like.sparkSession.read.load(path, format=file_format, schema=like.schema)
+    return stored.select(*like.columns)

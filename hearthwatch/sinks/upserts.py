@@ -15,8 +15,12 @@ _LOAD_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
 
 class _Load(NamedTuple):
     number: int
+    kind: str
     label: str
-    folder: Location
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:012d}-{self.kind}-{self.label}"
 
 
 class UpsertTable:
@@ -24,8 +28,10 @@ class UpsertTable:
 
     ``merge`` reduces any rows of the table's schema to one per key. Reading applies it to the last
     snapshot and the loads since. Every ``loads_per_snapshot`` loads, a new snapshot is written
-    instead, so neither a write nor a read grows with the table's history. A load becomes visible
-    whole or not at all. There must be only one writer at a time.
+    instead, so neither a write nor a read grows with the table's history.
+
+    A load becomes visible whole or not at all. An instance sees the table as it was on opening,
+    plus its own loads. There must be only one writer at a time.
     """
 
     def __init__(
@@ -40,44 +46,46 @@ class UpsertTable:
         self._schema = schema
         self._merge = merge
         self._loads_per_snapshot = loads_per_snapshot
+        self._loads = self._since_last_snapshot()
 
     def exists(self) -> bool:
-        return bool(self._current_loads())
+        return bool(self._loads)
 
     def read(self) -> DataFrame:
-        return self._merge(self._rows(self._current_loads()))
+        return self._merge(self._unmerged())
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Apply a load, unless the last one had the same label: then this is its repetition."""
-        loads = self._current_loads()
-        if loads and loads[0].label == label:
+        if self._loads and self._loads[-1].label == label:
             return
-        kind = _CHANGES
-        if not 0 < len(loads) < self._loads_per_snapshot:
-            kind, changes = _SNAPSHOT, changes.unionByName(self._rows(loads))
-        number = loads[0].number + 1 if loads else 0
-        write_once(self._merge(changes), self._root / f"{number:012d}-{kind}-{label}")
+        number = self._loads[-1].number + 1 if self._loads else 0
+        if 0 < len(self._loads) < self._loads_per_snapshot:
+            loads = [*self._loads, _Load(number, _CHANGES, label)]
+        else:
+            loads = [_Load(number, _SNAPSHOT, label)]
+            changes = changes.unionByName(self._unmerged())
+        write_once(self._merge(changes), self._root / loads[-1].name)
+        self._loads = loads
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use. Retention is left to the table's owner."""
-        loads = self._current_loads()
-        oldest_needed = loads[-1].number if loads else 0
-        return [load.folder.path for load, _ in self._all_loads() if load.number < oldest_needed]
+        needed_from = self._loads[0].number if self._loads else 0
+        old = [load for load in self._listed() if load.number < needed_from]
+        return [(self._root / load.name).path for load in old]
 
-    def _all_loads(self) -> list[tuple[_Load, str]]:
+    def _listed(self) -> list[_Load]:
         names = filter(None, map(_LOAD_NAME.fullmatch, self._root.child_names()))
-        return [(_Load(int(name[1]), name[3], self._root / name[0]), name[2]) for name in names]
+        return [_Load(int(name[1]), name[2], name[3]) for name in names]
 
-    def _current_loads(self) -> list[_Load]:
-        """The finished loads, newest first, back to the last snapshot."""
+    def _since_last_snapshot(self) -> list[_Load]:
         loads = []
-        for load, kind in reversed(self._all_loads()):
-            if load.folder.is_complete():
-                loads.append(load)
-                if kind == _SNAPSHOT:
+        for load in reversed(self._listed()):
+            if (self._root / load.name).is_complete():
+                loads.insert(0, load)
+                if load.kind == _SNAPSHOT:
                     break
         return loads
 
-    def _rows(self, loads: list[_Load]) -> DataFrame:
+    def _unmerged(self) -> DataFrame:
         reader = self._root.spark.read.schema(self._schema)
-        return reader.parquet(*(load.folder.path for load in loads))
+        return reader.parquet(*((self._root / load.name).path for load in self._loads))

@@ -1,19 +1,16 @@
 """A folder of Parquet tables: recorded messages, the four lists and the operator's records."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import LINE_SCHEMA, LIST_NAMES, ListFiles
+from hearthwatch.sources.topics import MESSAGE_SCHEMA
 from hearthwatch.storage import scratch_folder
 
-MESSAGE_SCHEMA = (
-    "msg_offset bigint, msg_partition bigint, arrival_ts timestamp_ntz, "
-    "msg_key string, payload string"
-)
-
 SCHEMAS = {
     "live_messages": MESSAGE_SCHEMA,
     "archived_messages": MESSAGE_SCHEMA,
@@ -43,29 +40,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    @property
-    def live(self) -> DataFrame:
-        return self.read("live_messages")
-
-    @property
-    def archive(self) -> DataFrame:
-        return self.read("archived_messages")
-
     @property
     def lists(self) -> ListFiles:
         return ListFiles(*map(self.path, LIST_NAMES), file_format="parquet")
 
-    @property
-    def devices(self) -> DataFrame:
-        return self.lists.devices(self.spark)
+    @cached_property
+    def live(self) -> History:
+        return History(self.spark, self.path("live_messages"), self.lists)
 
-    @property
-    def cards(self) -> DataFrame:
-        return self.lists.cards(self.spark)
-
-    @property
-    def sensors(self) -> DataFrame:
-        return self.lists.sensors(self.spark)
+    @cached_property
+    def archive(self) -> History:
+        return History(self.spark, self.path("archived_messages"), self.lists)
 
     def text_lists(self, *names: str) -> ListFiles:
         """Restore the named lists, in scratch space, as the text files that they record."""
@@ -74,8 +59,3 @@ class Tables:
         reduce(DataFrame.unionByName, lines).write.partitionBy("list").text(folder.path)
         paths = {name: (folder / f"list={name}").make_folder().path for name in names}
         return ListFiles(**paths, line_separator="\n")
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read recorded messages from a Parquet file, a folder of them, or an archive by day."""
-    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatch.functions.clock import from_epoch_micros
-from hearthwatch.sources.tables import MESSAGE_SCHEMA, read_messages
+
+MESSAGE_SCHEMA = (
+    "msg_offset bigint, msg_partition bigint, arrival_ts timestamp_ntz, "
+    "msg_key string, payload string"
+)
 
 StartPosition = Literal["latest", "earliest"]
 
@@ -57,8 +61,10 @@ class KafkaTopic:
         return {"kafka.group.id": consumer, "startingOffsets": start, **self._connection()}
 
     def stream(self, spark: SparkSession, consumer: str, start: StartPosition) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.stream_options(consumer, start))
-        return from_kafka_records(reader.load())
+        # Asking for a task per core makes the connector split the offsets of a busy partition.
+        tasks = spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        return from_kafka_records(reader.options(**self.stream_options(consumer, start)).load())
 
     def recorded(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self._connection()).load())
@@ -67,6 +73,11 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, **self.options}
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read recorded messages from a Parquet file, a folder of them, or an archive by day."""
+    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages."""
     return records.select(

@@ -32,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        return self._file_system.getScheme() == "file"
+
     def is_complete(self) -> bool:
         """Tell whether a Spark write into this folder has run to its end."""
         return (self / "_SUCCESS").exists()
@@ -75,10 +78,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path in a new :func:`scratch_folder`, at which nothing exists yet."""
+    return (scratch_folder(spark, "table") / "rows").path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch space, so that lost executors cost no rework."""
     spark = frame.sparkSession
-    path = (scratch_folder(spark, "stage") / "rows").path
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -1,24 +1,24 @@
 """How a job consumes a topic: where it begins, what its clock is, and when it stops."""
 
 import json
-import logging
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Literal, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthwatch.functions.clock import epoch_micros
-from hearthwatch.operators.messages import arrival_span
+from hearthwatch.operators.spans import arrival_span
 from hearthwatch.session import session_settings
 from hearthwatch.sinks.tables import write_once
-from hearthwatch.sources.topics import StartPosition, Topic
+from hearthwatch.sources.topics import Topic
 from hearthwatch.storage import Location
+from hearthwatch.streaming.running import RunOptions
+from hearthwatch.streaming.state import KEYS_PER_BUCKET, NEVER, StateSettings
 
 EVENT_TIME = "event_time"
 
@@ -27,73 +27,24 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted disk the default manager starts a shell process for each step of a rename, and
+# Hadoop already keeps a checksum of every file.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _END_OF_TIME = "9999-01-01T00:00:00Z"
+_LEAST_BUCKETS_PER_CORE = 8
 
-_log = logging.getLogger("hearthwatch")
 _T = TypeVar("_T")
 
 
-@dataclass(frozen=True)
-class BatchReport:
-    """What a job wrote in one micro-batch: named counts, zeros included, and the first rows."""
-
-    job: str
-    batch_id: int
-    counts: dict[str, int]
-    first_rows: list[str] = field(default_factory=list)
-
-
-def log_report(report: BatchReport) -> None:
-    """Write a report to the ``hearthwatch`` logger."""
-    rows = "".join(f"\n  {row}" for row in report.first_rows)
-    _log.info("%s, batch %d: %s%s", report.job, report.batch_id, report.counts, rows)
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """How to run a streaming job. None of this changes its rules.
-
-    ``mode``
-        ``follow`` runs until it is stopped. ``catch_up`` stops after the messages that are there
-        and keeps open ticks, batches and waits for the next run. ``drain`` takes those messages as
-        the last and settles everything up to the last arrival; its checkpoint is then final.
-    ``start_position``
-        Where a job without a checkpoint begins. A restart always continues where it stopped.
-    ``trigger_seconds``
-        How often a following job looks for new messages.
-    ``lateness_seconds``
-        How far arrival times may be out of order between micro-batches. Results wait that long.
-    ``wall_clock``
-        Let time pass even when no message arrives, so that alarms keep coming when the whole feed
-        is down. For following live topics only, and fixed for the life of a checkpoint.
-    ``state_partitions``
-        Parallelism of the state, fixed at the first start. The session's by default.
-    """
-
-    mode: Literal["follow", "catch_up", "drain"] = "follow"
-    start_position: StartPosition = "latest"
-    trigger_seconds: int = 1
-    lateness_seconds: int = 2
-    wall_clock: bool = False
-    state_partitions: int | None = None
-    report: Callable[[BatchReport], None] = log_report
-
-    def __post_init__(self) -> None:
-        if self.mode not in ("follow", "catch_up", "drain"):
-            raise ValueError(f"unknown mode {self.mode!r}")
-        if self.start_position not in ("latest", "earliest"):
-            raise ValueError(f"unknown start position {self.start_position!r}")
-        if self.wall_clock and self.mode != "follow":
-            raise ValueError("the wall clock can only be used to follow a topic")
-
-
-FOLLOW = RunOptions()
-
-
 class Consumer:
-    """One job's subscription to a topic. What it decides at first start stays in its checkpoint."""
+    """A job's subscription to a topic. What it decides at first start stays in its checkpoint."""
 
     def __init__(
         self, spark: SparkSession, topic: Topic, name: str, checkpoint: str, options: RunOptions
@@ -114,12 +65,18 @@ class Consumer:
         return self._remembered("start_tick", self._find_start_tick)
 
     @cached_property
-    def end_micros(self) -> int | None:
-        """The last arrival of a topic that is being drained."""
+    def end_micros(self) -> int:
+        """The last arrival of a topic that is being drained. Other topics never end."""
         if self.options.mode != "drain":
-            return None
+            return NEVER
         return self._remembered("end_micros", lambda: arrival_span(self.recorded()).last_micros)
 
+    def state_settings(self, registry: DataFrame) -> StateSettings:
+        """Settings for a state with about as many keys as the registry had rows at first start."""
+        least = _LEAST_BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        buckets = self._remembered("buckets", lambda: least + registry.count() // KEYS_PER_BUCKET)
+        return StateSettings(buckets, self.end_micros)
+
     def recorded(self) -> DataFrame:
         """The messages that the topic holds now."""
         return self.topic.recorded(self.spark)
@@ -162,7 +119,8 @@ class Consumer:
             writer = writer.trigger(processingTime=f"{self.options.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
+        defaults = _STATE_STORE | (_ON_LOCAL_DISK if self._folder.is_local() else {})
+        settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
         if self.options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
         with session_settings(self.spark, settings):
@@ -179,13 +137,14 @@ class Consumer:
             beats = self.spark.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
             return beats.select(F.col("timestamp").alias(EVENT_TIME))
         folder = (self._folder / "clock").make_folder()
-        if self.end_micros is not None and not (folder / "end").exists():
+        if self.end_micros != NEVER and not (folder / "end").exists():
             folder.write_text("end", _END_OF_TIME)
         beats = self.spark.readStream.text(folder.path)
         return beats.select(F.col("value").cast("timestamp").alias(EVENT_TIME))
 
     def _latest_offsets(self) -> DataFrame:
-        return self.recorded().groupBy("msg_partition").agg(F.max("msg_offset").alias("last_skipped"))
+        by_partition = self.recorded().groupBy("msg_partition")
+        return by_partition.agg(F.max("msg_offset").alias("last_skipped"))
 
     def _find_start_tick(self) -> int:
         from_earliest = self.options.start_position == "earliest"

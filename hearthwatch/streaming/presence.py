@@ -1,6 +1,6 @@
 """The presence rules on a stream of home readings. Results match ``operators.presence``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import DOOR, INFRARED
@@ -12,15 +12,20 @@ from hearthwatch.functions.clock import (
     plus_seconds,
 )
 from hearthwatch.operators import presence, registry
-from hearthwatch.streaming import processors
+from hearthwatch.operators.joins import join_lookup
+from hearthwatch.streaming import home_rules
 from hearthwatch.streaming.consumer import arrival_window, window_second
+from hearthwatch.streaming.state import StateSettings, with_state
+
+_TICK_SECONDS = 1
 
 
 def cold_state(devices: DataFrame, start_tick: int) -> DataFrame:
     """The state in which every registered home has just been heard."""
     start = F.lit(start_tick).cast("bigint")
+    nothing = F.array().cast("array<bigint>")
     return registry.homes(devices).withColumns(
-        {"last_heard": start, "reported_through": start, "recorded": F.array().cast("array<bigint>")}
+        {"last_heard": start, "reported_through": start, "recorded": nothing}
     )
 
 
@@ -51,21 +56,11 @@ def warm_state(
 
 
 def absent_stretches(
-    home_readings: DataFrame,
-    state: DataFrame,
-    timeout: int,
-    start_tick: int,
-    remind_every: int | None = None,
-    end_micros: int | None = None,
+    home_readings: DataFrame, state: DataFrame, rule: home_rules.Absences, settings: StateSettings
 ) -> DataFrame:
     """Absences piece by piece as they become known, with the columns of ``presence.absences``."""
-    heard = (
-        home_readings.groupBy(arrival_window(1), "home")
-        .count()
-        .select("home", window_second().alias("tick"))
-    )
-    processor = processors.Absences(timeout, start_tick, remind_every, end_micros)
-    return processors.with_state(heard, ["home"], processor, state)
+    heard = _per_tick(home_readings, F.count("*").alias("readings")).drop("readings")
+    return with_state(heard, _TICK_SECONDS, rule, settings, state)
 
 
 def notices(stretches: DataFrame, timeout: int) -> DataFrame:
@@ -92,47 +87,50 @@ def running_counts(
     devices: DataFrame,
     timeout: int,
     start_tick: int,
-    end_micros: int | None = None,
+    settings: StateSettings,
 ) -> DataFrame:
     """``tick, home, kind, running_count`` within each spell; an empty kind marks its expiry."""
-    counts = presence.COUNT_COLUMNS.values()
-    per_tick = (
-        home_readings.groupBy(arrival_window(1), "home")
-        .agg(*presence.sums_by_kind("lines"))
-        .select("home", window_second().alias("tick"), *counts)
-    )
+    per_tick = _per_tick(home_readings, *presence.sums_by_kind("lines")).fillna(0)
     state = presence.initial_state(devices).select(
-        "home", F.lit(start_tick).cast("bigint").alias("last_heard"), *counts
+        "home",
+        F.lit(start_tick).cast("bigint").alias("last_heard"),
+        *presence.COUNT_COLUMNS.values(),
+    )
+    rule = home_rules.RunningCounts(timeout)
+    return with_state(per_tick, _TICK_SECONDS, rule, settings, state.fillna(0)).select(
+        from_epoch_seconds("tick").alias("tick"), "home", "kind", "running_count"
     )
-    processor = processors.RunningCounts(timeout, end_micros)
-    rows = processors.with_state(per_tick, ["home"], processor, state)
-    return rows.withColumn("tick", from_epoch_seconds("tick"))
 
 
 def doors_without_motion(
-    readings: DataFrame, devices: DataFrame, wait: int, end_micros: int | None = None
+    readings: DataFrame, devices: DataFrame, wait: int, settings: StateSettings
 ) -> DataFrame:
     """``home, door_ts, decided_at`` for door readings that no infrared reading follows in time.
 
     Homes without an infrared detector cannot show movement and are left out.
     """
-    equipped = devices.join(registry.homes(devices.where(F.col("kind") == INFRARED)), "home")
+    with_detector = registry.homes(devices.where(F.col("kind") == INFRARED))
     arrival = epoch_micros("arrival_ts")
     motion = F.when(F.col("kind") == INFRARED, arrival)
-    still_open = F.filter("doors", lambda door: door >= F.coalesce("last_motion", door))
-    per_tick = (
-        presence.home_readings(readings, equipped)
-        .groupBy(arrival_window(1), "home")
-        .agg(
-            F.min(motion).alias("first_motion"),
-            F.max(motion).alias("last_motion"),
-            F.collect_set(F.when(F.col("kind") == DOOR, arrival)).alias("doors"),
-        )
-        .select("home", window_second().alias("tick"), "first_motion", still_open.alias("doors"))
+    per_tick = _per_tick(
+        presence.home_readings(readings, join_lookup(devices, with_detector, "home")),
+        F.min(motion).alias("first_motion"),
+        F.max(motion).alias("last_motion"),
+        F.collect_set(F.when(F.col("kind") == DOOR, arrival)).alias("doors"),
+    ).select(
+        "home",
+        "tick",
+        F.col("first_motion").isNotNull().alias("moved"),
+        F.zeroifnull("first_motion").alias("first_motion"),
+        F.filter("doors", lambda door: door >= F.coalesce("last_motion", door)).alias("doors"),
     )
     return (
-        processors.with_state(per_tick, ["home"], processors.DoorWaits(wait, end_micros))
-        .select("home", F.explode("doors").alias("door_ts"))
-        .withColumn("door_ts", from_epoch_micros("door_ts"))
+        with_state(per_tick, _TICK_SECONDS, home_rules.DoorWaits(wait), settings)
+        .select("home", from_epoch_micros("door_micros").alias("door_ts"))
         .withColumn("decided_at", plus_seconds("door_ts", wait))
     )
+
+
+def _per_tick(home_readings: DataFrame, *aggregates: Column) -> DataFrame:
+    rows = home_readings.groupBy("home", arrival_window(_TICK_SECONDS)).agg(*aggregates)
+    return rows.withColumn("tick", window_second()).drop("window")

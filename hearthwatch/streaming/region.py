@@ -5,6 +5,8 @@ are a *burst*. They are accepted or skipped together, so Spark orders each burst
 crossings inside it in parallel. The keyed state only links one burst to the next.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from hearthwatch.config import OUTSIDE
 from hearthwatch.functions.clock import epoch_seconds, from_epoch_seconds
 from hearthwatch.operators import movement, region
 from hearthwatch.operators.region import TRACK
-from hearthwatch.streaming import processors
+from hearthwatch.streaming import track_rules
 from hearthwatch.streaming.consumer import arrival_window, window_second
+from hearthwatch.streaming.state import StateSettings, with_state
 
 
 def warm_state(sightings: DataFrame) -> DataFrame:
@@ -23,25 +26,27 @@ def warm_state(sightings: DataFrame) -> DataFrame:
     )
 
 
-def alarms(sightings: DataFrame, interval: int, state: DataFrame | None = None) -> DataFrame:
+def alarms(
+    sightings: DataFrame, interval: int, settings: StateSettings, state: DataFrame | None = None
+) -> DataFrame:
     """``card_id, block, batch, read_ts, sensor_id, mode``: each batch's net change per track."""
+    # Of the crossings within one second only the first can become an alarm.
     bursts = _bursts(sightings, interval).withColumn("crossings", F.slice("crossings", 1, 1))
-    return _described(processors.with_state(bursts, TRACK, processors.NetCrossings(interval), state))
+    return _described(with_state(bursts, interval, track_rules.NetCrossings(), settings, state))
 
 
 def expiring_crossings(
-    sightings: DataFrame, interval: int, idle: int, end_micros: int | None = None
+    sightings: DataFrame, interval: int, idle: int, settings: StateSettings
 ) -> DataFrame:
     """Every crossing, with ``batch_start``. A track idle for over ``idle`` seconds begins anew."""
-    processor = processors.ExpiringCrossings(interval, idle, end_micros)
-    crossed = _described(processors.with_state(_bursts(sightings, interval), TRACK, processor))
-    return crossed.select(
+    rule = track_rules.ExpiringCrossings(idle)
+    return _described(with_state(_bursts(sightings, interval), interval, rule, settings)).select(
         *TRACK, from_epoch_seconds("batch").alias("batch_start"), "read_ts", "sensor_id", "mode"
     )
 
 
 def overdue_returns(
-    sightings: DataFrame, interval: int, limit: int, end_micros: int | None = None
+    sightings: DataFrame, interval: int, limit: int, settings: StateSettings
 ) -> DataFrame:
     """``card_id, block, seq, left_at, sensor_id, due_at`` for Leaves without a timely Enter."""
     enters = F.transform("crossings", lambda each, index: F.when(each["flag"] != OUTSIDE, index))
@@ -50,13 +55,14 @@ def overdue_returns(
         .withColumn("omitted", F.zeroifnull(F.array_max(enters)))
         .withColumn("crossings", F.slice("crossings", F.col("omitted") + 1, F.size("crossings")))
     )
-    processor = processors.OverdueReturns(interval, limit, end_micros)
-    return processors.with_state(bursts, TRACK, processor).select(
+    # A wait is over just before its due time, but a topic that ends must have reached that time.
+    settings = replace(settings, end_micros=settings.end_micros - 1)
+    return with_state(bursts, interval, track_rules.OverdueReturns(limit), settings).select(
         *TRACK,
-        "leave.seq",
-        from_epoch_seconds("leave.left_second").alias("left_at"),
-        "leave.sensor_id",
-        from_epoch_seconds("leave.due").alias("due_at"),
+        "seq",
+        from_epoch_seconds("left_second").alias("left_at"),
+        "sensor_id",
+        from_epoch_seconds("due").alias("due_at"),
     )
 
 

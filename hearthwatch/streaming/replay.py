@@ -3,72 +3,61 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from typing import Protocol, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.functions.clock import from_epoch_micros
-from hearthwatch.operators.messages import Span, arrival_span
+from hearthwatch.operators.spans import Span, arrival_span
 from hearthwatch.sources.topics import FolderTopic
 from hearthwatch.storage import scratch_folder
-from hearthwatch.streaming.consumer import RunOptions
+from hearthwatch.streaming.running import RunningJob, RunOptions, wait_for
 
 _MESSAGES_PER_TASK = 1_000_000
+_LEAST_MESSAGES_PER_FILE = 5_000
 _FROM_EARLIEST = RunOptions(start_position="earliest")
 
-
-class RunningJob(Protocol):
-    """A streaming query, or a group of them."""
-
-    def awaitTermination(self) -> bool | None: ...
-
-    def stop(self) -> None: ...
-
-
 StartJob = Callable[..., RunningJob]
 
 
 class Replay:
     """Hands recorded messages, unchanged, to a folder topic in portions of arrival time.
 
-    A job is stopped after each portion and restarted from its checkpoint for the next, so every
-    rehearsal also proves the job's recovery. ``cuts`` are the epoch microseconds at which new
-    portions begin. By default there are two portions, or as many as keep a micro-batch within about
-    a million messages per core. Everything is kept in shared scratch space.
+    A job is stopped after each portion and restarted from its checkpoint for the next, so a
+    rehearsal also proves the job's recovery. There are ``restarts`` such stops, or as many as keep
+    a micro-batch within about a million messages per core. ``cuts`` adds stops at given epoch
+    microseconds. Everything is kept in shared scratch space.
     """
 
-    def __init__(self, messages: DataFrame, cuts: Sequence[int] | None = None) -> None:
+    def __init__(self, messages: DataFrame, restarts: int = 1, cuts: Sequence[int] = ()) -> None:
         self._spark = messages.sparkSession
+        self._cores = self._spark.sparkContext.defaultParallelism
         self._folder = scratch_folder(self._spark, "replay")
         self.topic = FolderTopic((self._folder / "topic").make_folder().path)
         self.output = (self._folder / "output").make_folder().path
         self.checkpoint = (self._folder / "checkpoint").path
 
-        cuts = even_cuts(messages) if cuts is None else cuts
+        total = messages.count()
+        restarts = max(restarts, total // (self._cores * _MESSAGES_PER_TASK))
+        if restarts:
+            cuts = [*cuts, *_even_cuts(arrival_span(messages), cuts, restarts)]
+        self._portions = len(cuts) + 1
+
         starts = F.array(*map(from_epoch_micros, cuts)).cast("array<timestamp_ntz>")
         portion = F.size(F.filter(starts, lambda start: start <= F.col("arrival_ts")))
-        portioned = messages.withColumn("portion", portion)
-        portioned.write.parquet((self._folder / "waiting").path, partitionBy="portion")
-        self._portions = len(cuts) + 1
+        per_file = max(math.ceil(total / self._portions / self._cores), _LEAST_MESSAGES_PER_FILE)
+        messages.withColumn("portion", portion).write.option("maxRecordsPerFile", per_file).parquet(
+            (self._folder / "waiting").path, partitionBy="portion"
+        )
 
     def run(self, start: StartJob, options: RunOptions = _FROM_EARLIEST, **arguments) -> Self:
         """Take a job through all portions. ``arguments`` go to its entry point ``start``."""
-        partitions = options.state_partitions or self._spark.sparkContext.defaultParallelism
-        arguments = {"output": self.output, **arguments}
+        options = replace(options, state_partitions=options.state_partitions or self._cores)
+        places = {"source": self.topic, "output": self.output, "checkpoint": self.checkpoint}
         for is_last in self._release():
-            mode = "drain" if is_last else "catch_up"
-            job = start(
-                self._spark,
-                source=self.topic,
-                checkpoint=self.checkpoint,
-                options=replace(options, mode=mode, state_partitions=partitions),
-                **arguments,
-            )
-            try:
-                job.awaitTermination()
-            finally:
-                job.stop()
+            this_run = replace(options, mode="drain" if is_last else "catch_up")
+            wait_for(start(self._spark, options=this_run, **places | arguments))
         return self
 
     def read_output(self, schema: str) -> DataFrame:
@@ -83,10 +72,8 @@ class Replay:
             yield number == self._portions - 1
 
 
-def even_cuts(messages: DataFrame, span: Span | None = None) -> list[int]:
-    """Cut the messages' span, or the given part of it, into portions that suit the cluster."""
-    span = span or arrival_span(messages)
-    capacity = messages.sparkSession.sparkContext.defaultParallelism * _MESSAGES_PER_TASK
-    portions = max(2, math.ceil(messages.count() / capacity))
-    length = span.last_micros - span.first_micros
-    return [span.first_micros + 1 + length * part // portions for part in range(1, portions)]
+def _even_cuts(span: Span, given: Sequence[int], count: int) -> list[int]:
+    """Cut what is left of the span after the given cuts into equal parts."""
+    begin = max([span.first_micros, *given])
+    length = max(span.last_micros - begin, 0)
+    return [begin + 1 + length * part // (count + 1) for part in range(1, count + 1)]

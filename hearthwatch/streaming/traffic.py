@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import HOUR, MINUTE
 from hearthwatch.functions.clock import epoch_micros, floor_to, from_epoch_seconds, plus_seconds
+from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY, headers
-from hearthwatch.storage import materialize
 from hearthwatch.streaming.consumer import EVENT_TIME, arrival_window, window_second
 
 _OFFSETS_PER_WORD = 64
@@ -23,7 +23,8 @@ def traffic_windows(messages: DataFrame, length: int = MINUTE, slide: int = 10)
         .count()
         .groupBy("window", "app_id")
         .agg(F.sum("count").alias("messages"), F.count("deveui").alias("devices"))
-        .select(from_epoch_seconds(window_second()).alias("window_start"), "app_id", "messages", "devices")
+        .withColumn("window_start", from_epoch_seconds(window_second()))
+        .select("window_start", "app_id", "messages", "devices")
     )
 
 
@@ -55,10 +56,11 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
 def without_resends(messages: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     """Drop each message whose payload came at most ``within`` seconds before. For update mode.
 
-    Every copy renews the wait, which ``dropDuplicatesWithinWatermark`` does not do. Time is cut into
-    periods of ``within`` seconds. Only a payload's first copy in a period can be new, and only its
-    last copy in the period before can say otherwise. Both are plain aggregates over a window of
-    two periods. The first copy is passed on by the micro-batch that brings it, and by no other.
+    Every copy renews the wait, which ``dropDuplicatesWithinWatermark`` does not do, and a session
+    window would hold each message back until its copies have stopped. So time is cut into periods
+    of ``within`` seconds. Only a payload's first copy in a period can be new, and only its last
+    copy in the period before can say otherwise. Both are plain aggregates over a window of two
+    periods. The first copy is passed on by the micro-batch that brings it, and by no other.
     """
     identity = F.coalesce(F.unhex(F.sha2("payload", 256)), F.lit(b""))
     own_identity = F.when(F.col("payload").isNull(), F.struct(*MESSAGE_KEY))
@@ -88,15 +90,16 @@ def without_archived(messages: DataFrame, recorded: DataFrame, archive: DataFram
     word = floor_to(offset, _OFFSETS_PER_WORD).alias("word")
     place = F.pmod(offset, F.lit(_OFFSETS_PER_WORD)).cast("int")
     oldest = recorded.groupBy("msg_partition").agg(F.min(offset).alias("oldest"))
-    held = materialize(
-        archive.join(oldest, "msg_partition")
-        .where(offset >= F.col("oldest"))
-        .groupBy("msg_partition", word)
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("held"))
+    masks = archive.groupBy("msg_partition", word).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("held")
+    )
+    held = (
+        join_lookup(masks, oldest, "msg_partition")
+        .where(F.col("word") + _OFFSETS_PER_WORD > F.col("oldest"))
+        .drop("oldest")
     )
     return (
-        messages.select("*", word)
-        .join(held, ["msg_partition", "word"], "left")
+        join_lookup(messages.select("*", word), held, "msg_partition", "word", how="left")
         .where(F.getbit(F.zeroifnull("held"), place) == 0)
         .select(*messages.columns)
     )

@@ -13,7 +13,8 @@ import pytest
 from hearthwatch.config import DOOR_APP, POSITION_APP, POSITION_TYPE
 from hearthwatch.plans.definitions import sql_definition
 from hearthwatch.sources.lists import ListFiles
-from hearthwatch.sources.tables import MESSAGE_SCHEMA, SCHEMAS
+from hearthwatch.sources.tables import SCHEMAS
+from hearthwatch.sources.topics import MESSAGE_SCHEMA
 
 # This time of day does not exist in the test session's zone.
 START = datetime(2025, 3, 9, 2, 0, 0)
@@ -115,10 +116,11 @@ def assert_as_defined(plan: str, folder, columns: list[str], rows: list[tuple])
     if not any(isinstance(value, float) for row in expected for value in row):
         assert Counter(rows) == Counter(expected)
         return
-    assert rows == [
-        tuple(pytest.approx(each, rel=1e-9, abs=1e-9) if isinstance(each, float) else each for each in row)
-        for row in expected
-    ]
+    assert rows == [tuple(map(_tolerant, row)) for row in expected]
+
+
+def _tolerant(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
 def _sort_key(row: tuple) -> list[tuple]:

@@ -2,26 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from hearthwatch.session import build_session
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.default.parallelism", "2")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

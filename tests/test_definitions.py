@@ -29,7 +29,7 @@ def results(request, spark, folders):
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
