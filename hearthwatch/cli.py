@@ -67,6 +67,7 @@ _NAMES_AND_PATHS = {
     "changes": "edits of the card list, as Parquet",
     "records": "health records of devices, as Parquet",
     "checks": "carers' visits, as Parquet",
+    "quarantine": "the folder for edits that cannot be applied",
     "origin": "the mark for the messages that this run adds",
     "consumer_name": "the name under which the topic is read",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import ALARM_EVERY, LIVE_TIMEOUT, REGION_INTERVAL
-from hearthwatch.operators import events, messages, presence, region
+from hearthwatch.operators import events, messages, presence, region, registry
 from hearthwatch.sinks.feeds import Feed, KafkaFeed
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
@@ -53,6 +53,7 @@ def start_presence_alarms(
 
     absent = presence_stream.absent_stretches(
         presence.home_readings(messages.presence_readings(consumer.timed_messages()), devices),
+        consumer.list_changes(registry.homes(devices)),
         state,
         Absences(timeout, start_tick, remind_every=every),
         consumer.state_settings(devices),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthwatch.config import ALARM_EVERY, CARE_TIMEOUT, REGION_INTERVAL
 from hearthwatch.functions.clock import from_epoch_micros
 from hearthwatch.operators import events, messages, presence, region, visitors
-from hearthwatch.sinks.tables import replace_partitions, replace_table
+from hearthwatch.sinks.tables import replace_partitions, replace_table, write_table
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
 
@@ -40,7 +40,8 @@ def backfill_region_alarms(
     alarms = events.region_events(region.alarms(sightings, interval), interval, fields)
     day = from_epoch_micros(F.col("time_ms") * 1000).cast("date")
     lines = alarms.select(events.to_wire(alarms), day.alias("alarm_day"))
-    return events.from_wire(replace_table(lines, output, "alarm_day", file_format="text"), fields)
+    write_table(lines, output, "alarm_day", file_format="text")
+    return events.from_wire(spark.read.text(output), fields)
 
 
 def build_daily_activity(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import CARE_TIMEOUT, DAY, HOUR, LIVE_TIMEOUT, MINUTE, REGION_INTERVAL
-from hearthwatch.operators import activity, messages, movement, presence, region
+from hearthwatch.operators import activity, messages, movement, presence, region, registry
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import Topic
@@ -48,6 +48,7 @@ def start_absence_notices(
     devices = lists.devices(spark)
     stretches = presence_stream.absent_stretches(
         _home_readings(consumer.timed_messages(), devices),
+        consumer.list_changes(registry.homes(devices)),
         presence_stream.cold_state(devices, consumer.start_tick),
         Absences(timeout, consumer.start_tick),
         consumer.state_settings(devices),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import DAY
-from hearthwatch.sinks.tables import replace_table
+from hearthwatch.sinks.tables import write_table
 
 HELD_OUT = 4 * DAY
 
@@ -47,5 +47,5 @@ def reported(rows: DataFrame, quality: dict[str, float | None], path: str) -> Ou
     _log.info("quality of %s: %s", path, quality)
     figures = [F.lit(value).cast("double").alias(name) for name, value in quality.items()]
     report = rows.sparkSession.range(1, numPartitions=1).select(*figures)
-    replace_table(report, f"{path}/quality", file_format="json")
+    write_table(report, f"{path}/quality", file_format="json")
     return Outcome(rows, quality)

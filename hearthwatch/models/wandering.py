@@ -47,12 +47,12 @@ def legs(traced: DataFrame) -> DataFrame:
     is_move = movement.follows_closely() & movement.changes_sensor() & ~F.col("crossed")
     link = F.when(is_move, F.array_sort(F.array("before.sensor_id", "sighting.sensor_id")))
     return (
-        movement.number_runs(traced, movement.follows_closely(), "walk_no")
-        .groupBy(*_WALK, link.alias("link"))
+        movement.number_runs(traced, movement.follows_closely(), "walk_no", link.alias("link"))
+        .groupBy(*_WALK, "link")
         .agg(
-            F.count(link).alias("moves"),
-            F.min("sighting.read_ts").alias("started_at"),
-            F.max("sighting.read_ts").alias("ended_at"),
+            F.count("link").alias("moves"),
+            F.min("read_ts").alias("started_at"),
+            F.max("read_ts").alias("ended_at"),
         )
     )
 

@@ -192,8 +192,9 @@ def chatty_devices(messages: DataFrame, share: float = 0.004) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "deveui", tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a key, an empty partition would add an empty sketch, which Spark cannot merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select("total", F.inline(top).alias("deveui", "messages"))
         .where(F.col("messages") >= F.col("total") * share)
         .drop("total")

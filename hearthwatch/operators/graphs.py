@@ -8,26 +8,31 @@ from hearthwatch.operators.joins import join_lookup
 from hearthwatch.storage import materialize
 
 _SPOT = ["block", "sensor_id"]
+_STEPS_PER_JOB = 4
 
 
 def hops_to_exit(moves: DataFrame, sensors: DataFrame, min_moves: int = 3) -> DataFrame:
     """``block, sensor_id, hops, nearest_exit`` along links that were walked ``min_moves`` times.
 
-    A breadth-first search backwards from the exits of all blocks at once. It runs until it finds
-    nothing new. Sensors that lead to no exit have nulls.
+    A search backwards from the exits of all blocks at once. Each step reaches one link further,
+    until a step finds nothing new. Sensors that lead to no exit have nulls.
     """
     links = materialize(_links_by_target(moves.where(F.col("moves") >= min_moves)))
-    reached = _exits(sensors).withColumns({"hops": F.lit(0), "nearest_exit": F.col("sensor_id")})
-    frontier, hops = reached, 0
-    while not frontier.isEmpty():
-        hops += 1
-        found = (
-            join_lookup(links, frontier, *_SPOT)
-            .groupBy("block", F.col("from_sensor").alias("sensor_id"))
-            .agg(F.lit(hops).alias("hops"), F.min("nearest_exit").alias("nearest_exit"))
+    exits = _exits(sensors).withColumns({"hops": F.lit(0), "nearest_exit": F.col("sensor_id")})
+
+    def one_link_further(reached: DataFrame) -> DataFrame:
+        by_link = join_lookup(links, reached, *_SPOT).withColumns(
+            {"sensor_id": F.col("from_sensor"), "hops": F.col("hops") + 1}
         )
-        reached = materialize(reached.unionByName(found.join(reached, _SPOT, "left_anti")))
-        frontier = reached.where(F.col("hops") == hops)
+        routes = by_link.select(*exits.columns).unionByName(exits)
+        shortest = F.min(F.struct("hops", "nearest_exit")).alias("shortest")
+        return routes.groupBy(*_SPOT).agg(shortest).select(*_SPOT, "shortest.*")
+
+    reached, steps = exits, 0
+    while not reached.where(F.col("hops") == steps).isEmpty():
+        for _ in range(_STEPS_PER_JOB):
+            reached = one_link_further(reached)
+        reached, steps = materialize(reached), steps + _STEPS_PER_JOB
     return sensors.select(*_SPOT).distinct().join(reached, _SPOT, "left")
 
 

@@ -14,8 +14,10 @@ from hearthwatch.functions.clock import (
 from hearthwatch.operators import ordered, region, registry
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER
+from hearthwatch.operators.ordered import SLICE
 from hearthwatch.operators.region import TRACK, TRACK_ORDER
 from hearthwatch.operators.spans import Span
+from hearthwatch.storage import materialize
 
 MAX_STEP_SECONDS = 10 * MINUTE
 
@@ -39,24 +41,26 @@ def changes_sensor() -> Column:
     return F.col("sighting.sensor_id") != F.col("before.sensor_id")
 
 
-def number_runs(traced: DataFrame, continues: Column, name: str) -> DataFrame:
-    """Keep the accepted sightings, and number each track's runs of them from 1."""
-    opens = (~continues).cast("int")
-    rows = ordered.with_earlier(
-        traced.where("accepted"), TRACK, TRACK_ORDER, opened=ordered.total(opens)
+def number_runs(traced: DataFrame, continues: Column, name: str, *kept: Column | str) -> DataFrame:
+    """Number each track's runs of accepted sightings from 1, keeping ``read_ts`` and ``kept``."""
+    opens = (~continues).cast("int").alias("opens")
+    rows = traced.where("accepted").select(*TRACK, SLICE, "place", "sighting.read_ts", *kept, opens)
+    counted = ordered.with_earlier(
+        materialize(rows), TRACK, TRACK_ORDER, opened=ordered.total(F.col("opens"))
     )
-    return rows.withColumn(name, F.col("opened") + opens)
+    return counted.withColumn(name, F.col("opened") + F.col("opens"))
 
 
 def stays(traced: DataFrame, max_gap: int = MAX_STEP_SECONDS) -> DataFrame:
     """``card_id, block, stay_no, sensor_id, first_ts, last_ts, sightings`` per run at a sensor."""
+    stays_on = follows_closely(max_gap) & ~changes_sensor()
     return (
-        number_runs(traced, follows_closely(max_gap) & ~changes_sensor(), "stay_no")
-        .groupBy(*TRACK, "stay_no", "sighting.sensor_id")
+        number_runs(traced, stays_on, "stay_no", "sighting.sensor_id", "sighting.copies")
+        .groupBy(*TRACK, "stay_no", "sensor_id")
         .agg(
-            F.min("sighting.read_ts").alias("first_ts"),
-            F.max("sighting.read_ts").alias("last_ts"),
-            F.sum("sighting.copies").alias("sightings"),
+            F.min("read_ts").alias("first_ts"),
+            F.max("read_ts").alias("last_ts"),
+            F.sum("copies").alias("sightings"),
         )
     )
 

@@ -18,9 +18,9 @@ def outings(crossed: DataFrame) -> DataFrame:
     Columns: ``card_id, block, seq, left_at, left_by, returned_at, returned_by, away_seconds``. The
     last three are null while the person is still out.
     """
-    next_enter = ordered.least(F.when(F.col("mode") == ENTER, F.col("sighting")))
+    enter = F.when(F.col("mode") == ENTER, F.struct("place", "read_ts", "sensor_id"))
     return (
-        ordered.with_later(numbered(crossed), TRACK, TRACK_ORDER, back=next_enter)
+        ordered.with_later(numbered(crossed), TRACK, TRACK_ORDER, back=ordered.least(enter))
         .where(F.col("mode") == LEAVE)
         .select(
             *TRACK,

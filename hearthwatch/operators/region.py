@@ -20,7 +20,7 @@ from hearthwatch.operators.ordered import SLICE
 from hearthwatch.storage import materialize
 
 TRACK = ["card_id", "block"]
-TRACK_ORDER = ["batch", "sighting"]
+TRACK_ORDER = ["place"]
 
 _SIGHTING_FIELDS = ["read_ts", *ARRIVAL_ORDER, "flag", "location", "sensor_id"]
 
@@ -79,57 +79,47 @@ def locate(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def trace(sightings: DataFrame, interval: int = REGION_INTERVAL) -> DataFrame:
     """Follow each track: one row per distinct sighting, with what the track knew before it.
 
-    Takes :func:`counted_sightings`. Besides the track and ``slice``, the columns are ``batch``
-    (its first epoch second), ``sighting``, ``before`` (the last accepted sighting before it) and
-    the flags ``accepted`` and ``crossed``. Both structs are a :func:`sighting_rank` followed by
-    ``copies``. Copies are accepted or skipped together, and only the first can be a crossing.
+    Takes :func:`counted_sightings`. Besides the track and ``slice``, the columns are ``place``
+    (the number of earlier sightings), ``batch`` (its first epoch second), ``sighting``, ``before``
+    (the last accepted sighting before it) and the flags ``accepted`` and ``crossed``. Both structs
+    are a :func:`sighting_rank` followed by ``copies``. Copies are accepted or skipped together,
+    and only the first can be a crossing.
     """
     return _follow(_distinct(sightings), TRACK, interval)
 
 
 def state_history(traced: DataFrame) -> DataFrame:
     """``card_id, block, seq, accepted, current_text, previous_text`` for every sighting."""
+    texts = [sighting_text(F.col(name)).alias(name) for name in ("sighting", "before")]
+    rows = traced.select(*TRACK, SLICE, "place", "accepted", "sighting.copies", *texts)
+
     sighting, before, accepted = F.col("sighting"), F.col("before"), F.col("accepted")
-    last_but_one = F.when(sighting["copies"] > 1, sighting).otherwise(before)
-    left_behind = F.struct(sighting.alias("current"), last_but_one.alias("previous"))
-    rows = (
-        ordered.with_earlier(
-            traced,
-            TRACK,
-            TRACK_ORDER,
-            earlier_rows=ordered.total(sighting["copies"]),
-            held=ordered.greatest(F.when(accepted, left_behind)),
-        )
-        .withColumn("current", F.when(accepted, sighting).otherwise(F.col("held.current")))
-        .withColumn("previous", F.when(accepted, before).otherwise(F.col("held.previous")))
-        .select(
-            *TRACK,
-            "earlier_rows",
-            "sighting.copies",
-            "accepted",
-            sighting_text(F.col("current")).alias("current_text"),
-            sighting_text(F.col("previous")).alias("previous_text"),
-        )
-    )
-    follows_itself = accepted & (F.col("copy_no") > 1)
-    previous_text = F.when(follows_itself, F.col("current_text")).otherwise(F.col("previous_text"))
+
+    def previous_at(copy_no: str) -> Column:
+        return F.when(F.col(copy_no) > 1, sighting).otherwise(before).alias("previous")
+
+    held = ordered.greatest(F.when(accepted, F.struct("place", previous_at("copies"))))
+    rows = ordered.with_earlier(materialize(rows), TRACK, TRACK_ORDER, held=held)
+    previous = F.when(accepted, previous_at("copy_no")).otherwise(F.col("held.previous"))
     return ordered.repeated(rows, "copies").select(
         *TRACK,
-        (F.col("earlier_rows") + F.col("copy_no")).alias("seq"),
+        (F.col("place") + F.col("copy_no")).alias("seq"),
         "accepted",
-        "current_text",
-        previous_text.alias("previous_text"),
+        F.when(accepted, sighting).otherwise(before).alias("current_text"),
+        previous.alias("previous_text"),
     )
 
 
 def crossings(traced: DataFrame) -> DataFrame:
-    """The crossings of a trace, with ``read_ts, sensor_id, mode, previous_sensor_id``."""
+    """The crossings of a trace, with ``read_ts, sensor_id, location, mode, previous_sensor_id``."""
     return traced.where("crossed").select(
         *TRACK,
         SLICE,
-        *TRACK_ORDER,
+        "place",
+        "batch",
         "sighting.read_ts",
         "sighting.sensor_id",
+        "sighting.location",
         crossing_mode(F.col("sighting.flag")).alias("mode"),
         F.col("before.sensor_id").alias("previous_sensor_id"),
     )
@@ -151,7 +141,7 @@ def transitions(crossed: DataFrame) -> DataFrame:
         from_epoch_seconds("batch").alias("batch_start"),
         "read_ts",
         "sensor_id",
-        "sighting.location",
+        "location",
         "mode",
         "previous_sensor_id",
     )
@@ -168,7 +158,7 @@ def compact(crossed: DataFrame) -> DataFrame:
     kept = F.when(first["mode"] == last["mode"], F.array(last)).otherwise(F.array(first, last))
     return (
         crossed.groupBy(*TRACK, "batch")
-        .agg(*_first_and_last(F.struct("read_ts", "sensor_id", "mode"), F.col("sighting")))
+        .agg(*_first_and_last(F.struct("read_ts", "sensor_id", "mode"), F.col("read_ts")))
         .select(*TRACK, "batch", F.inline(kept))
     )
 
@@ -184,7 +174,7 @@ def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
     keys = ["interval_seconds", *TRACK]
     figures = ["sightings", "skipped", "transitions", "alarms"]
     copies = F.col("sighting.copies")
-    crossing = F.when(F.col("crossed"), F.col("sighting"))
+    crossed_at = F.when(F.col("crossed"), F.col("sighting.read_ts"))
     totals = (
         _follow(_distinct(sightings).select("*", each_interval), keys, F.col("interval_seconds"))
         .groupBy(*keys, SLICE, "batch")
@@ -192,7 +182,7 @@ def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
             F.sum(copies).alias("sightings"),
             F.sum(F.when(~F.col("accepted"), copies)).alias("skipped"),
             F.count_if("crossed").alias("transitions"),
-            *_first_and_last(F.col("sighting.flag") == OUTSIDE, crossing),
+            *_first_and_last(F.col("sighting.flag") == OUTSIDE, crossed_at),
         )
         .withColumn("alarms", 1 + (F.col("first") != F.col("last")).cast("int"))
         .groupBy("interval_seconds")
@@ -215,12 +205,18 @@ def _follow(rows: DataFrame, keys: Sequence[str], interval: int | Column) -> Dat
     accepted = before.isNull() | (sighting["read_ts"] >= before["read_ts"])
     crossed = before.isNotNull() & accepted & is_crossing(before["flag"], sighting["flag"])
     return ordered.with_earlier(
-        sliced, keys, [batch, sighting], before=ordered.greatest(sighting)
+        sliced,
+        keys,
+        [batch, sighting],
+        before=ordered.greatest(sighting),
+        place=ordered.total(sighting["copies"]),
     ).withColumns({"batch": batch, "accepted": accepted, "crossed": crossed})
 
 
-def _first_and_last(value: Column, sighting: Column) -> list[Column]:
-    """Aggregates for the value at the earliest sighting of the first and of the last second."""
-    age = from_epoch_seconds(0) - sighting["read_ts"]
-    latest_first = F.when(sighting.isNotNull(), F.struct(age, sighting))
-    return [F.min_by(value, sighting).alias("first"), F.min_by(value, latest_first).alias("last")]
+def _first_and_last(value: Column, second: Column) -> list[Column]:
+    """Aggregates for the value at the earliest row of the first and of the last non-null second."""
+    counts = second.isNotNull()
+    return [
+        F.min_by(value, F.when(counts, F.col("place"))).alias("first"),
+        F.max_by(value, F.when(counts, F.struct(second, -F.col("place")))).alias("last"),
+    ]

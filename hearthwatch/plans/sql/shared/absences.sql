@@ -2,7 +2,7 @@
 -- include home_readings
 heard AS (
     SELECT home, tick FROM home_readings
-    UNION SELECT home, (SELECT first_tick FROM span) FROM devices
+    UNION SELECT home, (SELECT first_tick FROM span) AS tick FROM devices WHERE tick IS NOT NULL
 ),
 absences AS (
     SELECT *, (absent_through - origin) // 3 - (absent_since - 1 - origin) // 3 AS alarms

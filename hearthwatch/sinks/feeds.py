@@ -44,13 +44,15 @@ class KafkaFeed:
     brokers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def publish(self, events: DataFrame, producer: str, batch_id: int) -> None:
-        events.write.format("kafka").options(topic=self.name, **self._connection()).save()
+        writer = events.write.format(self.connector).mode("append")
+        writer.save(topic=self.name, **self._connection())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(subscribe=self.name, **self._connection())
-        return reader.load().select(F.col("value").cast("string"))
+        records = spark.read.load(format=self.connector, subscribe=self.name, **self._connection())
+        return records.select(F.col("value").cast("string"))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}

@@ -5,18 +5,23 @@ from pyspark.sql import DataFrame
 from hearthwatch.storage import Location
 
 
-def replace_table(
-    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
-) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as stored."""
-    _overwrite(rows, path, list(partition_by), file_format, "static")
-    return _stored(rows, path, file_format)
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """:func:`write_table` as Parquet, returning the table as stored."""
+    write_table(rows, path, *partition_by)
+    return _stored(rows, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """:func:`write_partitions`, returning the whole table as stored."""
     write_partitions(rows, path, *partition_by)
-    return _stored(rows, path, "parquet")
+    return _stored(rows, path)
+
+
+def write_table(
+    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
+) -> None:
+    """Replace the whole table at ``path``."""
+    _overwrite(rows, path, list(partition_by), file_format, "static")
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -43,6 +48,5 @@ def _overwrite(
     )
 
 
-def _stored(like: DataFrame, path: str, file_format: str) -> DataFrame:
-    stored = like.sparkSession.read.load(path, format=file_format, schema=like.schema)
-    return stored.select(*like.columns)
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)

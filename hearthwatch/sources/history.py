@@ -5,11 +5,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthwatch.operators import activity, messages, presence, region
 from hearthwatch.operators.spans import Span, arrival_span
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import read_messages
+from hearthwatch.storage import Location
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,11 @@ class History:
 
     @cached_property
     def messages(self) -> DataFrame:
-        recorded = read_messages(self.spark, self.path)
-        return recorded if self.day is None else recorded.where(self.span.covers("arrival_ts"))
+        if self.day is None:
+            return read_messages(self.spark, self.path)
+        day_folder = Location(self.spark, self.path) / f"arrival_day={self.day}"
+        path = day_folder.path if day_folder.exists() else self.path
+        return read_messages(self.spark, path).where(self.span.covers("arrival_ts"))
 
     @cached_property
     def span(self) -> Span:
@@ -32,14 +37,18 @@ class History:
 
     @cached_property
     def to_parse(self) -> DataFrame:
-        """The messages, dealt out to all cores if their scan has too few splits for them.
+        """The messages, dealt out anew if one split of their scan holds two cores' share.
 
-        Payloads compress so well that a file of a few megabytes holds seconds of parsing. A scan
-        of any real size is left alone.
+        Splits are cut by bytes, and payloads compress so well that a few megabytes can be minutes
+        of parsing. Counting a split's rows reads no column. A scan of any real size is left alone.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        is_narrow = 2 * self.messages.rdd.getNumPartitions() <= cores
-        return self.messages.repartition(cores) if is_narrow else self.messages
+        if 2 * self.messages.rdd.getNumPartitions() > cores:
+            splits = self.messages.groupBy(F.spark_partition_id()).count()
+            largest, total = splits.agg(F.max("count"), F.sum("count")).fillna(0).first()
+            if largest * cores <= 2 * total:
+                return self.messages
+        return self.messages.repartition(cores)
 
     @cached_property
     def devices(self) -> DataFrame:

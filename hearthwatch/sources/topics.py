@@ -53,6 +53,7 @@ class KafkaTopic:
     brokers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     seeks_to_latest = True
 
@@ -63,11 +64,11 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, consumer: str, start: StartPosition) -> DataFrame:
         # Asking for a task per core makes the connector split the offsets of a busy partition.
         tasks = spark.sparkContext.defaultParallelism
-        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        reader = spark.readStream.format(self.connector).option("minPartitions", tasks)
         return from_kafka_records(reader.options(**self.stream_options(consumer, start)).load())
 
     def recorded(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self._connection()).load())
+        return from_kafka_records(spark.read.load(format=self.connector, **self._connection()))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, **self.options}

@@ -88,6 +88,23 @@ class Consumer:
             write_once(build(), folder)
         return self.spark.read.parquet(folder.path)
 
+    def list_changes(self, keys: DataFrame) -> DataFrame:
+        """A stream of the distinct ``keys`` that have come or gone from one start to the next.
+
+        ``listed`` is 1 for a new key and -1 for one that is gone. What is still to be announced
+        is worked out from the files that are there, so an interrupted start does no harm.
+        """
+        is_first_start = not (self._folder / "first_list").is_complete()
+        current = keys.withColumn("listed", F.lit(1).cast("bigint"))
+        first = self.from_first_start("first_list", lambda: current)
+        folder = (self._folder / "list_changes").make_folder().path
+        if not is_first_start:
+            known = first.unionByName(self.spark.read.schema(current.schema).parquet(folder))
+            balance = current.unionByName(known.withColumn("listed", -F.col("listed")))
+            changes = balance.groupBy(*keys.columns).agg(F.sum("listed").alias("listed"))
+            changes.where(F.col("listed") != 0).write.parquet(folder, mode="append")
+        return self.spark.readStream.schema(current.schema).parquet(folder)
+
     def messages(self) -> DataFrame:
         """The stream of messages from the start position on."""
         stream = self.topic.stream(self.spark, self.name, self.options.start_position)

@@ -20,6 +20,9 @@ class Absences(_HomeRule):
     With ``remind_every``, an open absence is reported as it grows; otherwise only its beginning
     and its end need to be. The stretch that ends an absence has ``next_heard`` set and may be
     empty. ``recorded`` holds ticks from the archive that lie after the start of the stream.
+
+    A row with ``listed`` set is no reading. It says that the home has joined the lists, and counts
+    as just heard, or that it has left them and is no longer watched.
     """
 
     timeout: int
@@ -31,8 +34,13 @@ class Absences(_HomeRule):
 
     def advance(self, state: State, rows: Sequence, now: int) -> Step:
         now_tick = now // MICROS_PER_SECOND
-        last_heard, reported, recorded = state or (rows[0].tick, self.start_tick, [])
-        ticks = [row.tick for row in rows] + [tick for tick in recorded if tick <= now_tick]
+        joined = sum(row.listed for row in rows)
+        if joined < 0 or not (state or joined):
+            return [], None
+        joined_at = max(now_tick, self.start_tick)
+        last_heard, reported, recorded = state or (joined_at, joined_at, [])
+        ticks = [row.tick for row in rows if not row.listed]
+        ticks += [tick for tick in recorded if tick <= now_tick]
 
         def stretch(last_tick: int, next_heard: int | None) -> tuple:
             return last_heard, next_heard, max(last_heard + self.timeout, reported + 1), last_tick

@@ -56,11 +56,16 @@ def warm_state(
 
 
 def absent_stretches(
-    home_readings: DataFrame, state: DataFrame, rule: home_rules.Absences, settings: StateSettings
+    home_readings: DataFrame,
+    list_changes: DataFrame,
+    state: DataFrame,
+    rule: home_rules.Absences,
+    settings: StateSettings,
 ) -> DataFrame:
     """Absences piece by piece as they become known, with the columns of ``presence.absences``."""
     heard = _per_tick(home_readings, F.count("*").alias("readings")).drop("readings")
-    return with_state(heard, _TICK_SECONDS, rule, settings, state)
+    rows = heard.unionByName(list_changes, allowMissingColumns=True).fillna(0)
+    return with_state(rows, _TICK_SECONDS, rule, settings, state)
 
 
 def notices(stretches: DataFrame, timeout: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """Rehearsing streaming jobs on recorded messages, without a broker."""
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Self
 
@@ -14,9 +13,10 @@ from hearthwatch.sources.topics import FolderTopic
 from hearthwatch.storage import scratch_folder
 from hearthwatch.streaming.running import RunningJob, RunOptions, wait_for
 
+FROM_EARLIEST = RunOptions(start_position="earliest")
+
 _MESSAGES_PER_TASK = 1_000_000
 _LEAST_MESSAGES_PER_FILE = 5_000
-_FROM_EARLIEST = RunOptions(start_position="earliest")
 
 StartJob = Callable[..., RunningJob]
 
@@ -42,35 +42,40 @@ class Replay:
         restarts = max(restarts, total // (self._cores * _MESSAGES_PER_TASK))
         if restarts:
             cuts = [*cuts, *_even_cuts(arrival_span(messages), cuts, restarts)]
-        self._portions = len(cuts) + 1
+        self.waiting = list(range(len(cuts) + 1))
 
         starts = F.array(*map(from_epoch_micros, cuts)).cast("array<timestamp_ntz>")
         portion = F.size(F.filter(starts, lambda start: start <= F.col("arrival_ts")))
-        per_file = max(math.ceil(total / self._portions / self._cores), _LEAST_MESSAGES_PER_FILE)
+        per_file = max(total // (len(self.waiting) * self._cores), _LEAST_MESSAGES_PER_FILE)
         messages.withColumn("portion", portion).write.option("maxRecordsPerFile", per_file).parquet(
             (self._folder / "waiting").path, partitionBy="portion"
         )
 
-    def run(self, start: StartJob, options: RunOptions = _FROM_EARLIEST, **arguments) -> Self:
+    def run(self, start: StartJob, options: RunOptions = FROM_EARLIEST, **arguments) -> Self:
         """Take a job through all portions. ``arguments`` go to its entry point ``start``."""
+        while self.waiting:
+            self.release()
+            mode = "catch_up" if self.waiting else "drain"
+            wait_for(self.start(start, replace(options, mode=mode), **arguments))
+        return self
+
+    def release(self) -> None:
+        """Add the next of the ``waiting`` portions to the topic."""
+        number = self.waiting.pop(0)
+        portion = self._folder / "waiting" / f"portion={number}"
+        if portion.exists():
+            portion.rename_to(self._folder / "topic" / f"{number:06d}")
+
+    def start(self, start: StartJob, options: RunOptions, **arguments) -> RunningJob:
+        """Start a job on this topic, output and checkpoint."""
         options = replace(options, state_partitions=options.state_partitions or self._cores)
         places = {"source": self.topic, "output": self.output, "checkpoint": self.checkpoint}
-        for is_last in self._release():
-            this_run = replace(options, mode="drain" if is_last else "catch_up")
-            wait_for(start(self._spark, options=this_run, **places | arguments))
-        return self
+        return start(self._spark, options=options, **places | arguments)
 
     def read_output(self, schema: str) -> DataFrame:
         """The Parquet rows that the job has written."""
         return self._spark.read.schema(schema).parquet(self.output)
 
-    def _release(self) -> Iterator[bool]:
-        for number in range(self._portions):
-            portion = self._folder / "waiting" / f"portion={number}"
-            if portion.exists():
-                portion.rename_to(self._folder / "topic" / f"{number:06d}")
-            yield number == self._portions - 1
-
 
 def _even_cuts(span: Span, given: Sequence[int], count: int) -> list[int]:
     """Cut what is left of the span after the given cuts into equal parts."""
