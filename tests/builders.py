@@ -1,7 +1,9 @@
 """Helpers that build small inputs. Every id, name and message in the tests is made up."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -95,6 +97,22 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def add_file(topic: Path, arrivals, first_offset: int = 0) -> str:
+    """Add a Parquet file of messages to a folder, and return the folder."""
+    topic.mkdir(exist_ok=True)
+    table = arrow_table(message_rows(arrivals, first_offset), MESSAGE_SCHEMA)
+    pq.write_table(table, topic / f"{first_offset:09d}.parquet")
+    return str(topic)
+
+
+def final_plan(result) -> str:
+    """Run a frame and return the plan that was used in the end."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(result, *columns) -> list[tuple]:
     """A result's rows as tuples, in a fixed order."""
     selected = result.select(*columns) if columns else result

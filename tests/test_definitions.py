@@ -6,7 +6,8 @@ import pytest
 
 from hearthwatch.plans.catalog import PLANS
 from hearthwatch.plans.definitions import defined_plans
-from tests.builders import assert_as_defined, rows_of
+from tests import awkward
+from tests.builders import assert_as_defined, rows_of, write_tables
 
 DATA_SETS = ["awkward", "sample"]
 
@@ -27,7 +28,7 @@ def results(request, spark, folders):
     cases = [
         (item.callspec.params["plan"], item.callspec.params["data_set"])
         for item in request.session.items
-        if item.module is request.module
+        if "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -38,3 +39,17 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("plan", defined_plans())
 def test_plan_matches_its_definition(plan, data_set, folders, results):
     assert_as_defined(plan, folders[data_set], *results[plan, data_set].result())
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        "region_alarm_backfill",
+        "presence_alarm_backfill",
+        "approx_chatty_devices",
+        "home_routine_clusters",
+        "metric_latest_upsert",
+    ],
+)
+def test_a_service_without_messages_has_no_results(spark, tmp_path, plan):
+    assert rows_of(PLANS[plan](spark, write_tables(tmp_path, **awkward.LISTS))) == []
