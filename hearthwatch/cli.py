@@ -12,14 +12,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.jobs import alarms, backfills, intake, learning, records, watches
+from hearthwatch.jobs import alarms, backfills, intake, learning, records, scoring, watches
 from hearthwatch.plans.catalog import PLANS
 from hearthwatch.session import build_session
 from hearthwatch.sinks.feeds import Feed, FolderFeed, KafkaFeed
 from hearthwatch.sources.lists import LIST_NAMES, ListFiles
 from hearthwatch.sources.tables import SCHEMAS
 from hearthwatch.sources.topics import FolderTopic, KafkaTopic, Topic
-from hearthwatch.streaming.running import FOLLOW, QueryLog, RunOptions, wait_for
+from hearthwatch.streaming.running import FOLLOW, RunOptions, run_as_service
 
 JOBS: dict[str, Callable] = {
     "presence-alarms": alarms.start_presence_alarms,
@@ -53,6 +53,11 @@ JOBS: dict[str, Callable] = {
     "learn-activity": learning.learn_activity,
     "learn-outing-durations": learning.learn_outing_durations,
     "learn-walks": learning.learn_walks,
+    "assign-routines": scoring.assign_routines,
+    "rank-homes": scoring.rank_homes,
+    "forecast-activity": scoring.forecast_activity,
+    "expect-returns": scoring.expect_returns,
+    "assess-walks": scoring.assess_walks,
 }
 
 _KAFKA = "kafka://"
@@ -105,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.command == "query":
         _deliver(PLANS[given.name](spark, given.tables), given.result)
     elif _is_stream(JOBS[given.command]):
-        _run_stream(spark, JOBS[given.command], given)
+        run_as_service(spark, lambda: _call(spark, JOBS[given.command], given))
     else:
         _deliver(_call(spark, JOBS[given.command], given), given.result)
 
@@ -216,15 +221,6 @@ def _call(spark: SparkSession, job: Callable, given: argparse.Namespace) -> Any:
     return job(spark, **{each.name: _argument(spark, each, given) for each in _parameters(job)})
 
 
-def _run_stream(spark: SparkSession, job: Callable, given: argparse.Namespace) -> None:
-    log = QueryLog()
-    spark.streams.addListener(log)
-    try:
-        wait_for(_call(spark, job, given))
-    finally:
-        spark.streams.removeListener(log)
-
-
 def _deliver(result: DataFrame, path: str | None) -> None:
     if path is None:
         result.show(truncate=40)

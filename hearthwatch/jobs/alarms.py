@@ -42,9 +42,9 @@ def start_presence_alarms(
 
     def state_from_archive() -> DataFrame:
         history = History(spark, archive, lists)
-        heard = presence.heard_ticks(history.presence_readings, devices)
-        history_start = start_tick if history.span.is_empty else history.span.first_tick
-        return presence_stream.warm_state(heard, devices, history_start, start_tick, timeout)
+        since = start_tick if history.span.is_empty else history.span.first_tick
+        heard = presence.heard_ticks(history.presence_readings, devices, stretch=timeout)
+        return presence_stream.warm_state(heard, devices, since, start_tick, timeout)
 
     if archive is None:
         state = presence_stream.cold_state(devices, start_tick)

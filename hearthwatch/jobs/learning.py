@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.models import forecast, outing_duration, routines, triage, wandering
 from hearthwatch.models.common import HELD_OUT
-from hearthwatch.operators import outings, presence
+from hearthwatch.operators import outings
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.storage import materialize
@@ -15,9 +15,7 @@ from hearthwatch.storage import materialize
 
 def learn_routines(spark: SparkSession, archive: str, lists: ListFiles, model: str) -> DataFrame:
     """Learn four typical daily routines, and say which one each home follows."""
-    history = History(spark, archive, lists)
-    heard = presence.heard_ticks(history.presence_readings, history.devices)
-    homes = materialize(routines.profiles(heard))
+    homes = materialize(routines.profiles(History(spark, archive, lists).heard_ticks))
     routines.save(spark, routines.learn(homes), model)
     return routines.assign(homes, routines.load(spark, model))
 
@@ -32,8 +30,8 @@ def learn_triage(
 ) -> DataFrame:
     """Learn from carers' visits when help is needed, and give the risk of the held-out visits."""
     history = History(spark, archive, lists)
-    readings = presence.home_readings(history.presence_readings, history.devices)
-    return triage.backtest(checks, readings, history.span.before_end(held_out), model).rows
+    cut = history.span.before_end(held_out)
+    return triage.backtest(checks, history.home_readings, cut, model).rows
 
 
 def learn_activity(spark: SparkSession, archive: str, lists: ListFiles, model: str) -> DataFrame:

@@ -69,7 +69,8 @@ def silent_devices(
     """``home, deveui, device_last_ts, home_last_ts`` for silent devices in homes that report."""
     cutoff = span.before_end(silence)
     last_heard = readings.groupBy("deveui").agg(F.max("arrival_ts").alias("device_last_ts"))
-    listed = devices.select("home", "deveui").distinct().join(last_heard, "deveui", "left")
+    equipment = devices.select("home", "deveui").distinct()
+    listed = join_lookup(equipment, last_heard, "deveui", how="left")
     reporting = (
         listed.groupBy("home")
         .agg(F.max("device_last_ts").alias("home_last_ts"))

@@ -139,11 +139,9 @@ def silent_sensors(
         .groupBy(F.col("deveui").alias("sensor_id"))
         .agg(F.max("arrival_ts").alias("last_ts"))
     )
-    listed = (
-        sensors.groupBy("block", "sensor_id")
-        .agg(F.bool_or(F.col("flag") == OUTSIDE).alias("is_exit"))
-        .join(last_heard, "sensor_id", "left")
-    )
+    is_exit = F.bool_or(F.col("flag") == OUTSIDE).alias("is_exit")
+    spots = sensors.groupBy("block", "sensor_id").agg(is_exit)
+    listed = join_lookup(spots, last_heard, "sensor_id", how="left")
     works = F.col("last_ts").isNotNull() & (F.col("last_ts") > span.before_end(silence))
     exits = listed.groupBy("block").agg(F.count_if(works & F.col("is_exit")).alias("working_exits"))
     return join_lookup(listed.where(~works), exits, "block").select(

@@ -28,11 +28,19 @@ def home_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return join_lookup(readings, registry.device_lines(devices), "deveui")
 
 
-def heard_ticks(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """``home, tick`` for each home reading; ticks may repeat."""
-    return home_readings(readings, devices).select(
-        "home", epoch_seconds("arrival_ts").alias("tick")
+def heard_ticks(readings: DataFrame, devices: DataFrame, stretch: int = 1) -> DataFrame:
+    """``home, tick`` for the ticks at which a home's devices were heard; ticks may repeat.
+
+    Before the registry is joined, each device keeps only its first and last tick in every
+    ``stretch`` of so many seconds. That changes no pause which is longer than a stretch.
+    """
+    ends = F.array_distinct(F.array(F.min("tick"), F.max("tick")))
+    per_device = (
+        readings.select("deveui", epoch_seconds("arrival_ts").alias("tick"))
+        .groupBy("deveui", floor_to("tick", stretch))
+        .agg(ends.alias("ticks"))
     )
+    return home_readings(per_device, devices).select("home", F.explode("ticks").alias("tick"))
 
 
 def tick_counts(readings: DataFrame, devices: DataFrame) -> DataFrame:
@@ -259,8 +267,8 @@ def _start_ticks(devices: DataFrame, span: Span) -> DataFrame:
 def _pauses_since_start(
     readings: DataFrame, devices: DataFrame, span: Span, longer_than: int
 ) -> DataFrame:
-    heard = heard_ticks(readings, devices).unionByName(_start_ticks(devices, span))
-    return pauses(heard, longer_than)
+    heard = heard_ticks(readings, devices, stretch=longer_than)
+    return pauses(heard.unionByName(_start_ticks(devices, span)), longer_than)
 
 
 def _absent_part(paused: DataFrame, span: Span, timeout: Value) -> DataFrame:

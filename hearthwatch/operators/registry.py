@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import DOOR, INFRARED
+from hearthwatch.operators.joins import join_lookup
 
 
 def _field(index: int) -> Column:
@@ -117,6 +118,6 @@ def lint(
         F.when((F.col("registry") != "card") & (F.col("id") != F.lower("id")), "never_matches"),
         F.when(F.col("uses").isNotNull(), "repeated_id"),
     )
-    return lines.join(repeated, ["registry", "id"], "left").select(
+    return join_lookup(lines, repeated, "registry", "id", how="left").select(
         "list_name", "raw_line", F.explode(F.array_compact(problems)).alias("problem"), "copies"
     )

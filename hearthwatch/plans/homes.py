@@ -59,9 +59,7 @@ def timeout_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_silence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's usual and longest pauses, as a basis for a timeout of its own."""
-    archive = Tables(spark, folder).archive
-    heard = presence.heard_ticks(archive.presence_readings, archive.devices)
-    return presence.silence_quantiles(heard)
+    return presence.silence_quantiles(Tables(spark, folder).archive.heard_ticks)
 
 
 def home_daily_activity(spark: SparkSession, folder: str) -> DataFrame:

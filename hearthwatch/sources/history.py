@@ -66,6 +66,14 @@ class History:
     def presence_readings(self) -> DataFrame:
         return messages.presence_readings(self.to_parse)
 
+    @property
+    def home_readings(self) -> DataFrame:
+        return presence.home_readings(self.presence_readings, self.devices)
+
+    @property
+    def heard_ticks(self) -> DataFrame:
+        return presence.heard_ticks(self.presence_readings, self.devices)
+
     @property
     def tick_counts(self) -> DataFrame:
         return presence.tick_counts(self.presence_readings, self.devices)

@@ -154,8 +154,9 @@ class Consumer:
             beats = self.spark.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
             return beats.select(F.col("timestamp").alias(EVENT_TIME))
         folder = (self._folder / "clock").make_folder()
-        if self.end_micros != NEVER and not (folder / "end").exists():
-            folder.write_text("end", _END_OF_TIME)
+        if self.end_micros != NEVER:
+            # Said anew at each start: a sink skips a repeated batch, and with it what it read.
+            folder.write_text(f"end-{uuid.uuid4().hex}", _END_OF_TIME)
         beats = self.spark.readStream.text(folder.path)
         return beats.select(F.col("value").cast("timestamp").alias(EVENT_TIME))
 

@@ -1,10 +1,15 @@
 """Running streaming jobs: their options, their reports, and waiting for them."""
 
 import logging
+import signal
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from threading import Event, Thread
 from typing import Literal
+from uuid import UUID
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -15,6 +20,7 @@ from pyspark.sql.streaming.listener import (
 from hearthwatch.sources.topics import StartPosition
 
 _POLL_SECONDS = 1
+_LAST_EVENT_SECONDS = 10
 
 _log = logging.getLogger("hearthwatch")
 
@@ -104,8 +110,33 @@ def wait_for(job: RunningJob) -> None:
         job.stop()
 
 
+def run_as_service(spark: SparkSession, start: Callable[[], RunningJob]) -> None:
+    """Start a job, log its course and wait for it. SIGINT and SIGTERM stop it cleanly."""
+    log = QueryLog()
+    with ExitStack() as cleanup:
+        spark.streams.addListener(log)
+        cleanup.callback(spark.streams.removeListener, log)
+        cleanup.callback(log.caught_up.wait, _LAST_EVENT_SECONDS)
+        job = start()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            # A handler interrupts this thread's call to the JVM, so another thread makes its own.
+            previous = signal.signal(number, lambda *_: Thread(target=job.stop).start())
+            cleanup.callback(signal.signal, number, previous)
+        wait_for(job)
+
+
 class QueryLog(StreamingQueryListener):
-    """Logs starts and failures, and warns of input that came too late and was ignored."""
+    """Logs starts and ends, and warns of input that came too late and was ignored."""
+
+    def __init__(self) -> None:
+        self._running: dict[UUID, str] = {}
+        self.caught_up = Event()
+        self.caught_up.set()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.caught_up.clear()
+        self._running[event.id] = event.name
+        _log.info("%s has started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -113,9 +144,7 @@ class QueryLog(StreamingQueryListener):
         if late:
             _log.warning("%s, batch %d: %d late rows", progress.name, progress.batchId, late)
 
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        _log.info("%s has started", event.name)
-
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            _log.error("query %s has failed: %s", event.id, event.exception)
+        _log.info("%s has ended", self._running.pop(event.id, event.id))
+        if not self._running:
+            self.caught_up.set()

@@ -4,7 +4,7 @@ Rules never see raw readings. A windowed aggregation in the JVM first condenses
 back until their tick or batch is complete. So a busy key costs a few rows per second here, and
 results do not depend on where micro-batches begin and end.
 
-Every access to state or timers is a round trip from Python to the JVM, which costs far more than
+Every access to state or timers is a call from Python to the JVM, which costs far more than
 any rule does. Keys are therefore hashed into small buckets that share one value and one timer.
 """
 

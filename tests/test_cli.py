@@ -77,7 +77,7 @@ def test_kafka_addresses_and_options_reach_the_job(monkeypatch):
         given.update(arguments)
 
     monkeypatch.setitem(cli.JOBS, "alarm-feed", record)
-    monkeypatch.setattr(cli, "wait_for", lambda job: None)
+    monkeypatch.setattr(cli, "run_as_service", lambda spark, start: start())
     run(
         "alarm-feed",
         "--wall-clock",

@@ -36,22 +36,22 @@ VERDICTS = {
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def topic_of_cases(spark):
     return messages(spark, [(0, payload) for payload, _ in VERDICTS.values()])
 
 
-def test_each_reject_gets_its_first_reason(judged):
-    reasons = dict(rows_of(parsing.dead_letters(judged), "msg_offset", "reason"))
+def test_each_reject_gets_its_first_reason(topic_of_cases):
+    reasons = dict(rows_of(parsing.dead_letters(topic_of_cases), "msg_offset", "reason"))
     found = {case: reasons.get(offset) for offset, case in enumerate(VERDICTS)}
     assert found == {case: reason for case, (_, reason) in VERDICTS.items()}
 
 
-def test_no_reject_gives_a_reading(judged):
+def test_no_reject_gives_a_reading(topic_of_cases):
     cases = list(VERDICTS)
     used = [
         cases[offset]
         for parser in (parsing.position_readings, parsing.presence_readings)
-        for (offset,) in rows_of(parser(judged), "msg_offset")
+        for (offset,) in rows_of(parser(topic_of_cases), "msg_offset")
     ]
     assert used == ["later member repairs the list", "door without a clock"]
 

@@ -10,9 +10,8 @@ import numpy as np
 import pytest
 
 from hearthwatch.config import DAY, HOUR, MINUTE
-from hearthwatch.jobs import learning
+from hearthwatch.jobs import learning, scoring
 from hearthwatch.models import routines, wandering
-from hearthwatch.operators.presence import heard_ticks
 from hearthwatch.plans import learned
 from hearthwatch.plans.definitions import sql_definition
 from hearthwatch.sources.tables import Tables
@@ -28,7 +27,7 @@ def world(spark, folder, arrivals, **tables) -> Tables:
     return Tables(spark, write_tables(folder, archived_messages=rows + rows[::7], **tables))
 
 
-def learn(job, tables: Tables, **inputs):
+def run(job, tables: Tables, **inputs):
     model = f"{tables.folder}/model"
     return job(tables.spark, tables.archive.path, tables.lists, model=model, **inputs)
 
@@ -65,18 +64,19 @@ def test_planted_routines_are_found_and_saved(spark, tmp_path):
     doors = [f"{home},{home}" for home in [*usual_hours, "silent"]]
     tables = world(spark, tmp_path, arrivals, door_list=doors)
 
-    clusters = dict(rows_of(learn(learning.learn_routines, tables), "home", "cluster_no"))
+    clusters = dict(rows_of(run(learning.learn_routines, tables), "home", "cluster_no"))
 
     assert clusters.keys() == usual_hours.keys()
     centres = routines.load(spark, f"{tables.folder}/model")
     for home, hour in usual_hours.items():
         assert np.argmax(centres[clusters[home]]) == at(hour * HOUR).hour
+    assert dict(rows_of(run(scoring.assign_routines, tables), "home", "cluster_no")) == clusters
 
 
 def test_sample_routines_beat_grouping_by_the_busiest_quarter(spark, sample):
     archive = Tables(spark, sample).archive
     hours = defaultdict(lambda: np.zeros(24))
-    for home, tick in set(heard_ticks(archive.presence_readings, archive.devices).collect()):
+    for home, tick in set(archive.heard_ticks.collect()):
         hours[home][tick // HOUR % 24] += 1
     found = rows_of(learned.home_routine_clusters(spark, sample))
     assert [row[:2] for row in found] == sorted((home, each.sum()) for home, each in hours.items())
@@ -119,15 +119,17 @@ def test_triage_learns_from_silence_and_never_from_the_future(spark, tmp_path):
             infrared_list=[f"{home},{home}" for home in falls_silent],
             welfare_checks=checks + odd,
         )
-        scored = learn(learning.learn_triage, tables, checks=tables.read("welfare_checks"))
-        return dict(rows_of(scored, "check_id", "risk")), stored_quality(tables)
+        scored = run(learning.learn_triage, tables, checks=tables.read("welfare_checks"))
+        return dict(rows_of(scored, "check_id", "risk")), tables
 
-    risks, quality = risks_in("plain", [], lambda label: label)
+    risks, tables = risks_in("plain", [], lambda label: label)
     with_hindsight, _ = risks_in("other", [(7 * DAY + HOUR, presence("h1"))], lambda label: 0)
 
     assert len(risks) == 31 and 0 <= risks[-3] <= 1
-    assert area_under_roc(risks, labels | {-3: None}) == quality.area_under_roc == 1
+    assert area_under_roc(risks, labels | {-3: None}) == stored_quality(tables).area_under_roc == 1
     assert with_hindsight == pytest.approx(risks, abs=1e-6)
+    ranking = [row.home for row in run(scoring.rank_homes, tables).collect()]
+    assert {falls_silent[home] for home in ranking[20:]} == {11 * DAY}
 
 
 def test_sample_triage_ranks_needy_homes_first(spark, sample):
@@ -151,7 +153,7 @@ def test_the_forecast_beats_its_baselines_without_seeing_the_day(spark, tmp_path
     other = world(spark, tmp_path / "other", quiet_last_day, door_list=doors)
 
     predicted, despite_change = (
-        dict(rows_of(learn(learning.learn_activity, each), "home", "predicted_hours"))
+        dict(rows_of(run(learning.learn_activity, each), "home", "predicted_hours"))
         for each in (tables, other)
     )
 
@@ -159,6 +161,9 @@ def test_the_forecast_beats_its_baselines_without_seeing_the_day(spark, tmp_path
     assert quality.rmse < min(quality.rmse_of_previous_day, quality.rmse_of_overall_mean)
     assert 0 <= predicted["silent"] < 3
     assert despite_change == pytest.approx(predicted)
+    next_day = rows_of(run(scoring.forecast_activity, tables))
+    assert {day for _, day, _ in next_day} == {at(9 * DAY).date()}
+    assert rmse((hours, usual_hours.get(home, 0)) for home, _, hours in next_day) < 1.5
 
 
 def test_the_sample_forecast_beats_both_baselines(spark, sample):
@@ -186,12 +191,14 @@ def test_outing_durations_are_personal(spark, tmp_path):
     cards = [f"{card},0" for card in [*usual, "new"]]
     tables = world(spark, tmp_path, arrivals, card_list=cards, sensor_list=BLOCK)
 
-    rows = rows_of(learn(learning.learn_outing_durations, tables), "card_id", "predicted_seconds")
+    rows = rows_of(run(learning.learn_outing_durations, tables), "card_id", "predicted_seconds")
 
     assert len(rows) == 4 * len(usual) + 1
     assert dict(rows) == pytest.approx(usual | {"new": HOUR}, rel=0.35)
     quality = stored_quality(tables)
     assert quality.mean_log_error < quality.mean_log_error_of_median / 3
+    (still_out,) = run(scoring.expect_returns, tables).collect()
+    assert timedelta(hours=3) < still_out.expected_at - still_out.left_at <= timedelta(hours=5)
 
 
 def test_sample_outing_durations_beat_the_median(spark, sample):
@@ -221,13 +228,16 @@ def test_only_walks_that_are_odd_for_the_person_are_wandering(spark, tmp_path):
     ]
     tables = world(spark, tmp_path, arrivals, card_list=["calm,0", "athlete,0"], sensor_list=BLOCK)
 
-    assessed = learn(learning.learn_walks, tables)
+    assessed = run(learning.learn_walks, tables)
 
     assert assessed.count() == len(walks)
     flagged = rows_of(assessed.where("wandering"), "card_id", "started_at", "moves")
     assert flagged == [("calm", at(5 * DAY + 14 * HOUR), len(laps) - 1)]
     habits = wandering.load(spark, f"{tables.folder}/model")
     assert rows_of(habits.people, "card_id", "usual_moves") == [("athlete", 15), ("calm", 2)]
+    one_day = run(scoring.assess_walks, tables, day=at(5 * DAY).date())
+    verdicts = [("athlete", False), ("calm", False), ("calm", True)]
+    assert rows_of(one_day, "card_id", "wandering") == verdicts
 
 
 def test_wandering_is_rare_in_the_sample(spark, sample):

@@ -7,6 +7,7 @@ from pathlib import Path
 from threading import Event
 
 import pytest
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from hearthwatch.config import DAY
 from hearthwatch.jobs import alarms, intake, watches
@@ -18,7 +19,7 @@ from hearthwatch.session import session_settings
 from hearthwatch.sinks.feeds import FolderFeed
 from hearthwatch.sources.topics import FolderTopic, read_messages
 from hearthwatch.streaming.replay import FROM_EARLIEST, Replay
-from hearthwatch.streaming.running import RunOptions, wait_for
+from hearthwatch.streaming.running import QueryLog, RunOptions, wait_for
 from tests import awkward
 from tests.builders import (
     START_TICK,
@@ -36,6 +37,12 @@ DRAIN = replace(CATCH_UP, mode="drain")
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
+def crash_before_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as if its jobs had died after writing their last batch."""
+    for commits in Path(checkpoint.removeprefix("file:")).glob("*/stream/commits"):
+        max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+
+
 class RoughReplay(Replay):
     """Feeds a following job many portions, and lets it crash between a write and its commit.
 
@@ -58,8 +65,7 @@ class RoughReplay(Replay):
                 self.release()
         finally:
             job.stop()
-        for commits in Path(self.checkpoint.removeprefix("file:")).glob("*/stream/commits"):
-            max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+        crash_before_last_commit(self.checkpoint)
         wait_for(self.start(start, replace(options, mode="drain"), **arguments))
         return self
 
@@ -194,6 +200,24 @@ def test_rejects_are_reported_for_every_batch(spark, tmp_path, places):
     assert [list(report.counts.values()) for report in reports] == [[0] * 5, [2, 1, 0, 0, 0]]
 
 
+def test_a_drain_that_crashed_still_settles_everything(spark, tmp_path, places):
+    add_file(tmp_path / "topic", [(0, presence("d"))])
+    with session_settings(spark, NO_EMPTY_BATCHES):
+        wait_for(intake.start_traffic_windows(spark, options=DRAIN, **places))
+    crash_before_last_commit(places["checkpoint"])
+    wait_for(intake.start_traffic_windows(spark, options=DRAIN, **places))
+    assert spark.read.parquet(places["output"]).count() == 6
+
+
+def test_input_that_comes_too_late_is_logged(spark, tmp_path, places, caplog):
+    for offset, second in enumerate([DAY, DAY, 0]):
+        add_file(tmp_path / "topic", [(second, presence("d"))], offset)
+        query = intake.start_traffic_windows(spark, slide=60, options=CATCH_UP, **places)
+        wait_for(query)
+        QueryLog().onQueryProgress(QueryProgressEvent(query.lastProgress))
+    assert [message.rpartition(": ")[2] for message in caplog.messages] == ["1 late rows"]
+
+
 def test_the_state_of_an_idle_card_is_released(spark, tmp_path, lists, places):
     held = []
     for offset, arrivals in [(0, [(0, position("in", ["K"], 0))]), (1, [(2 * DAY, None)])]:
