@@ -35,3 +35,6 @@ CARE_TIMEOUT = DAY
 ALARM_EVERY = 3
 REGION_INTERVAL = MINUTE
 LOCAL_UTC_OFFSET = 8 * HOUR
+
+# The end of the archive on which whatever was learned from the rest is tried out.
+HELD_OUT = 4 * DAY

@@ -5,8 +5,8 @@ Those that predict hold the end of the archive out, and store their quality besi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatch.config import HELD_OUT
 from hearthwatch.models import forecast, outing_duration, routines, triage, wandering
-from hearthwatch.models.common import HELD_OUT
 from hearthwatch.operators import outings
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles

@@ -1,4 +1,4 @@
-"""What the models share: the held-out period, saved pipelines and quality reports."""
+"""What the models share: saved pipelines and quality reports."""
 
 import logging
 from collections.abc import Sequence
@@ -9,11 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.config import DAY
 from hearthwatch.sinks.tables import write_table
 
-HELD_OUT = 4 * DAY
-
 _log = logging.getLogger("hearthwatch")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatch.config import ALARM_EVERY, DOOR, HOUR, INFRARED
+from hearthwatch.config import ALARM_EVERY, CARE_TIMEOUT, DOOR, HELD_OUT, HOUR, INFRARED
 from hearthwatch.functions.clock import Value, epoch_seconds, floor_to, from_epoch_seconds, steps
 from hearthwatch.operators import registry
 from hearthwatch.operators.joins import join_lookup
@@ -177,6 +177,37 @@ def timeout_sweep(
     return asked.join(totals, "timeout_seconds", "left").fillna(0)
 
 
+def personal_timeouts(
+    readings: DataFrame,
+    devices: DataFrame,
+    span: Span,
+    timeout: int = CARE_TIMEOUT,
+    held_out: int = HELD_OUT,
+    margin: float = 0.25,
+) -> DataFrame:
+    """``home, timeout_seconds, absences, false_absences``: a shorter timeout and what it costs.
+
+    It lies a ``margin`` above the home's longest pause, of over an hour, that raised no alarm
+    before the held-out end of the span. A home without one keeps the common ``timeout``. Of the
+    pauses that begin in the held-out time, ``absences`` would be noticed sooner, and
+    ``false_absences`` would alarm only under the home's own timeout.
+    """
+    cut = span.last_tick - held_out
+    length = F.coalesce("next_heard", F.lit(span.last_tick + 1)) - F.col("last_heard")
+    harmless = F.when((F.col("next_heard") < cut) & (length <= timeout), length)
+    longest = F.max(harmless).over(Window.partitionBy("home"))
+    alarms = (F.col("last_heard") >= cut) & (length > F.col("timeout_seconds"))
+    return (
+        _pauses_since_start(readings, devices, span, HOUR)
+        .withColumn("timeout_seconds", F.least(F.floor(longest * (1 + margin)), F.lit(timeout)))
+        .groupBy("home", "timeout_seconds")
+        .agg(
+            F.count_if(alarms & (length > timeout)).alias("absences"),
+            F.count_if(alarms & (length <= timeout)).alias("false_absences"),
+        )
+    )
+
+
 def spells(counts: DataFrame, devices: DataFrame, span: Span, timeout: int) -> DataFrame:
     """``home, first_tick, last_tick, expired_at, mc_count, hw_count`` from :func:`tick_counts`.
 

@@ -57,6 +57,12 @@ def timeout_sweep(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """A timeout for each home from its own pauses, tried out on the archive's last four days."""
+    archive = Tables(spark, folder).archive
+    return presence.personal_timeouts(archive.presence_readings, archive.devices, archive.span)
+
+
 def approx_silence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's usual and longest pauses, as a basis for a timeout of its own."""
     return presence.silence_quantiles(Tables(spark, folder).archive.heard_ticks)

@@ -20,7 +20,11 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFr
 def write_table(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet"
 ) -> None:
-    """Replace the whole table at ``path``."""
+    """Replace the whole table at ``path``. Anything there that Spark did not write is refused."""
+    target = Location(rows.sparkSession, path)
+    is_table = target.is_complete() or (target / "_temporary").exists()
+    if not is_table and target.child_names():
+        raise FileExistsError(f"{path} holds files that are no table, so it is not replaced")
     _overwrite(rows, path, list(partition_by), file_format, "static")
 
 

@@ -106,6 +106,15 @@ def test_a_visit_counts_from_the_start_of_an_absence_until_before_its_end(run):
     ]
 
 
+def test_a_personal_timeout_is_learned_before_the_last_four_days(run):
+    hours = [8, 40, 100, 110, 121, 150, 160]
+    arrivals = [(0, None), *((hour * HOUR, presence("d")) for hour in hours)]
+    assert rows_of(run(homes.personal_timeouts, arrivals, door_list=["d,home", "x,silent"])) == [
+        ("home", 10 * HOUR, 1, 1),
+        ("silent", DAY, 0, 0),
+    ]
+
+
 def test_each_absence_gets_the_first_cause_that_fits(run):
     heard = [(5, presence(device)) for device in ("d1", "d2", "d3", "m3")]
     causes = run(

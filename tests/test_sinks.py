@@ -107,6 +107,14 @@ def test_any_text_survives_the_feed_and_a_batch_is_published_once(spark, tmp_pat
     assert rows_of(events.from_wire(feed.read(spark), events.PRESENCE_FIELDS)) == rows
 
 
+def test_a_mistyped_output_path_wipes_nothing(spark, tmp_path):
+    lists = list_files(tmp_path, card_list=["K,0"])
+    for path in (str(tmp_path), lists.card_list):
+        with pytest.raises(FileExistsError):
+            records.store_card_registry(spark, lists, path)
+    assert (tmp_path / "card_list").read_text() == "K,0\n"
+
+
 def test_redoing_a_day_leaves_the_other_days_alone(spark, tmp_path):
     lists = list_files(tmp_path, door_list=["d,home"], infrared_list=[])
     archive = add_file(tmp_path / "archive", [(0, presence("d")), (DAY, presence("d"))])
