@@ -11,6 +11,7 @@ from hearthwatch.sinks.feeds import Feed, KafkaFeed
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import KafkaTopic, Topic
+from hearthwatch.storage import cached
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming import traffic
@@ -43,7 +44,7 @@ def start_presence_alarms(
     def state_from_archive() -> DataFrame:
         history = History(spark, archive, lists)
         since = start_tick if history.span.is_empty else history.span.first_tick
-        heard = presence.heard_ticks(history.presence_readings, devices, stretch=timeout)
+        heard = presence.thinned_ticks(history.presence_readings, devices, stretch=timeout)
         return presence_stream.warm_state(heard, devices, since, start_tick, timeout)
 
     if archive is None:
@@ -132,14 +133,11 @@ def start_on_broker(
 
 def _publish(consumer: Consumer, alarms: DataFrame, feed: Feed) -> StreamingQuery:
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            count, first = batch.count(), []
+        first = []
+        with cached(batch) as count:
             if count:
                 feed.publish(batch, consumer.identity, batch_id)
                 first = [row.value for row in batch.orderBy("value").take(_REPORTED_ALARMS)]
-        finally:
-            batch.unpersist()
         consumer.options.report(BatchReport(consumer.name, batch_id, {"alarms": count}, first))
 
     wire = alarms.select(events.to_wire(alarms))

@@ -8,7 +8,7 @@ from hearthwatch.config import MINUTE
 from hearthwatch.operators import messages
 from hearthwatch.sinks.tables import write_once, write_partitions
 from hearthwatch.sources.topics import Topic
-from hearthwatch.storage import Location
+from hearthwatch.storage import Location, cached
 from hearthwatch.streaming import traffic
 from hearthwatch.streaming.consumer import Consumer
 from hearthwatch.streaming.running import FOLLOW, BatchReport, RunOptions
@@ -34,15 +34,12 @@ def start_dead_letters(
     consumer = Consumer(spark, source, "dead-letters", checkpoint, options)
 
     def quarantine(rejects: DataFrame, batch_id: int) -> None:
-        rejects.persist()
-        try:
-            found = dict(rejects.groupBy("reason").count().take(len(messages.REASONS)))
-            if found:
+        counts = dict.fromkeys(messages.REASONS, 0)
+        with cached(rejects) as total:
+            if total:
                 batch = rejects.withColumn("batch", F.lit(f"{consumer.identity}-{batch_id}"))
                 write_partitions(batch, output, "reason", "batch")
-        finally:
-            rejects.unpersist()
-        counts = {reason: found.get(reason, 0) for reason in messages.REASONS}
+                counts.update(rejects.groupBy("reason").count().take(len(counts)))
         options.report(BatchReport(consumer.name, batch_id, counts))
 
     rejected = messages.dead_letters(consumer.messages())

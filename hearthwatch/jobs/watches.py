@@ -8,6 +8,7 @@ from hearthwatch.operators import activity, messages, movement, presence, region
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import Topic
+from hearthwatch.storage import cached
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming.consumer import Consumer
@@ -155,12 +156,11 @@ def start_whereabouts(
     table = positions_table(spark, output)
 
     def upsert(sightings: DataFrame, batch_id: int) -> None:
-        sightings.persist()
-        try:
-            changes = movement.position_changes(table.read(), sightings, interval)
-            table.upsert(changes, f"{consumer.identity}-{batch_id}")
-        finally:
-            sightings.unpersist()
+        with cached(sightings) as count:
+            if count:
+                stored = table.read(keys=sightings.select(*region.TRACK).distinct())
+                changes = movement.position_changes(stored, sightings, interval)
+                table.upsert(changes, f"{consumer.identity}-{batch_id}")
 
     return consumer.start(_sightings(consumer.messages(), lists).writeStream.foreachBatch(upsert))
 

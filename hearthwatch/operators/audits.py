@@ -59,6 +59,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .agg(F.min("arrival_ts").alias("arrival_ts"))
         .withColumn(SLICE, F.shiftright("msg_offset", _OFFSET_SLICE_BITS))
     )
+    offsets = ordered.shuffled_once(offsets, ["msg_partition"])
     neighbour = ordered.greatest(F.struct("msg_offset", "arrival_ts"))
     missing = F.col("msg_offset") - F.col("lower.msg_offset") - 1
     return (

@@ -39,7 +39,7 @@ def daily_stats(records: DataFrame) -> DataFrame:
     """Counts, range and mean of each metric per UTC day and device type."""
     return (
         _metrics(records.dropna(subset=["record_ts"]).distinct())
-        .withColumn("value", _numeric_value())
+        .withColumn("value", _numeric_value(F.col("metric"), F.col("metric_text")))
         .groupBy(F.col("record_ts").cast("date").alias("record_day"), "device_type_id", "metric")
         .agg(
             F.count("*").alias("reports"),
@@ -53,11 +53,14 @@ def daily_stats(records: DataFrame) -> DataFrame:
 
 def battery_levels(records: DataFrame) -> DataFrame:
     """``record_id, device_id, record_ts, level`` for each plausible battery report, once."""
+    level = _numeric_value(F.lit("battery"), F.col("parsed.battery"))
     return (
-        _metrics(records.dropna(subset=["device_id", "record_ts"]).distinct())
-        .where(F.col("metric") == "battery")
-        .select("record_id", "device_id", "record_ts", _numeric_value().alias("level"))
+        records.dropna(subset=["device_id", "record_ts"])
+        .withColumn("parsed", json.once(json.parse_object(F.col("data_json"), "battery string")))
+        .where(json.parsed_cleanly(F.col("parsed")))
+        .select("record_id", "device_id", "record_ts", json.once(level).alias("level"))
         .where(F.col("level").between(0, 100))
+        .distinct()
     )
 
 
@@ -105,10 +108,13 @@ def _metrics(records: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_value() -> Column:
+def _numeric_value(name: Column, text: Column) -> Column:
     """A JSON number, or a plain decimal in quotes. Only an exponent needs a look at the type."""
-    text = F.col("metric_text")
-    as_number = F.struct(F.col("metric").alias("member_name"), F.lit("number").alias("json_type"))
+    as_number = F.struct(name.alias("member_name"), F.lit("number").alias("json_type"))
     is_number = F.array_contains(json.member_types(F.col("data_json")), as_number)
-    is_numeric = text.rlike(rf"^{_DECIMAL}\z") | (text.rlike(rf"^{_DECIMAL}[eE]") & is_number)
-    return F.when(is_numeric, text.try_cast("double"))
+    # Separate branches keep Spark from evaluating the costly test ahead for every row.
+    return (
+        F.when(text.rlike(rf"^{_DECIMAL}\z"), text)
+        .when(text.rlike(rf"^{_DECIMAL}[eE]") & is_number, text)
+        .try_cast("double")
+    )

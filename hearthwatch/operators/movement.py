@@ -136,15 +136,14 @@ def last_positions(sightings: DataFrame) -> DataFrame:
 
 
 def position_changes(stored: DataFrame, sightings: DataFrame, interval: int) -> DataFrame:
-    """Continue the stored tracks that have new sightings, ready for :func:`merge_positions`.
+    """Continue stored tracks with new sightings, ready for :func:`merge_positions`.
 
     Nothing is sorted. The last accepted sighting is the greatest, and the one accepted before it
     is the next greatest among those that came in no later batch.
     """
-    touched = stored.join(sightings.select(*TRACK).distinct(), TRACK, "left_semi")
     last_two = F.explode(F.array_compact(F.array("sighting", "before")))
     candidates = (
-        touched.select(*TRACK, last_two.alias("candidate"), F.lit(1).alias("copies"))
+        stored.select(*TRACK, last_two.alias("candidate"), F.lit(1).alias("copies"))
         .unionByName(sightings.select(*TRACK, region.sighting_rank().alias("candidate"), "copies"))
         .groupBy(*TRACK, "candidate")
         .agg(F.sum("copies").alias("copies"))

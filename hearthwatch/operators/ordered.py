@@ -57,8 +57,7 @@ def with_earlier(
     ``rows`` needs a column ``slice``. Rows are ordered by it, then by ``order``. Neither the keys
     nor the slice may be null.
 
-    The input feeds both windows. Spark shuffles it once if the aggregates use all its columns.
-    Otherwise it is computed twice, so a costly input should be materialized first.
+    The input feeds both windows, so a costly one should be materialized or :func:`shuffled_once`.
     """
     return _scan(rows, keys, order, running, F.asc)
 
@@ -70,6 +69,15 @@ def with_later(
     return _scan(rows, keys, order, running, F.desc)
 
 
+def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by slice. Both windows then share the shuffle, if they use every column."""
+    cell = [*keys, SLICE]
+    # The join would infer these filters for one of its sides only, which then share nothing.
+    for name in cell:
+        rows = rows.where(F.col(name).isNotNull())
+    return rows.repartition(*cell)
+
+
 def greatest_until(probes: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
     """As-of join: add the greatest ``fact`` of the key at or before each probe's time.
 
@@ -110,13 +118,13 @@ def _as_of(
     rows = materialize(probes.unionByName(best, allowMissingColumns=True))
     is_probe = F.col("fact").isNull()
     facts_first = is_probe if direction is F.asc else ~is_probe
-    sliced = rows.withColumn(SLICE, period_start(time, SLICE_SECONDS))
+    is_answerable = F.col(key).isNotNull() & F.col(time).isNotNull()
+    sliced = rows.where(is_answerable).withColumn(SLICE, period_start(time, SLICE_SECONDS))
     answered = _scan(sliced, [key], [time, facts_first], {"found": choice}, direction)
-    unanswerable = rows.where(F.col(key).isNull() | F.col(time).isNull())
     return (
         answered.where(is_probe)
         .select(*probes.columns, F.col("found").alias("fact"))
-        .unionByName(unanswerable)
+        .unionByName(rows.where(~is_answerable))
     )
 
 
@@ -132,11 +140,6 @@ def _scan(
     across = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(*passed)
     within = Window.partitionBy(*cell).orderBy(*map(direction, order)).rowsBetween(*passed)
 
-    # The join would infer these filters for one of its sides only, which then share no shuffle.
-    for name in cell:
-        rows = rows.where(F.col(name).isNotNull())
-    rows = rows.repartition(*cell)
-
     summaries = rows.groupBy(*cell).agg(
         *(each.aggregate(each.value).alias(name) for name, each in running.items())
     )

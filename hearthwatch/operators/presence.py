@@ -28,8 +28,14 @@ def home_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return join_lookup(readings, registry.device_lines(devices), "deveui")
 
 
-def heard_ticks(readings: DataFrame, devices: DataFrame, stretch: int = 1) -> DataFrame:
-    """``home, tick`` for the ticks at which a home's devices were heard; ticks may repeat.
+def heard_ticks(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """``home, tick`` for each home reading; ticks may repeat."""
+    tick = epoch_seconds("arrival_ts").alias("tick")
+    return home_readings(readings, devices).select("home", tick)
+
+
+def thinned_ticks(readings: DataFrame, devices: DataFrame, stretch: int) -> DataFrame:
+    """Those :func:`heard_ticks` that can begin or end a long pause.
 
     Before the registry is joined, each device keeps only its first and last tick in every
     ``stretch`` of so many seconds. That changes no pause which is longer than a stretch.
@@ -298,7 +304,7 @@ def _start_ticks(devices: DataFrame, span: Span) -> DataFrame:
 def _pauses_since_start(
     readings: DataFrame, devices: DataFrame, span: Span, longer_than: int
 ) -> DataFrame:
-    heard = heard_ticks(readings, devices, stretch=longer_than)
+    heard = thinned_ticks(readings, devices, stretch=longer_than)
     return pauses(heard.unionByName(_start_ticks(devices, span)), longer_than)
 
 

@@ -205,7 +205,7 @@ def _follow(rows: DataFrame, keys: Sequence[str], interval: int | Column) -> Dat
     accepted = before.isNull() | (sighting["read_ts"] >= before["read_ts"])
     crossed = before.isNotNull() & accepted & is_crossing(before["flag"], sighting["flag"])
     return ordered.with_earlier(
-        sliced,
+        ordered.shuffled_once(sliced, keys),
         keys,
         [batch, sighting],
         before=ordered.greatest(sighting),

@@ -51,8 +51,10 @@ class UpsertTable:
     def exists(self) -> bool:
         return bool(self._loads)
 
-    def read(self) -> DataFrame:
-        return self._merge(self._unmerged())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the rows of the given ``keys``, without merging the others."""
+        rows = self._unmerged()
+        return self._merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Apply a load, unless the last one had the same label: then this is its repetition."""
