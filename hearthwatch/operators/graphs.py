@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import OUTSIDE
 from hearthwatch.operators.joins import join_lookup
-from hearthwatch.storage import materialize
+from hearthwatch.storage import Store, materialize
 
 _SPOT = ["block", "sensor_id"]
 _STEPS_PER_JOB = 4
@@ -56,18 +56,18 @@ def exit_risk(moves: DataFrame, sensors: DataFrame, horizon: int = 10) -> DataFr
     return sensors.select(*_SPOT).distinct().join(risks, _SPOT, "left").fillna({"risk": 0.0})
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, store: Store = materialize) -> DataFrame:
     """``node, root`` for the nodes of two-column ``pairs``, except the roots themselves.
 
     A component's root is its least node. This is the alternating star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014): long chains take few passes, and no node
-    ever gathers its neighbours.
+    ever gathers its neighbours. ``store`` writes out each pass, the last of which is the result.
     """
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")))
+    edges = store(edges.where(F.col("node") != F.col("root")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges
 
 

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatch.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,6 +37,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as a process without Spark's settings needs it."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -87,10 +98,33 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch space, so that lost executors cost no rework."""
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession))
+
+
+@contextmanager
+def temporary_folder(parent: Location, prefix: str) -> Iterator[Location]:
+    """Make a new folder in ``parent``, and remove it when the ``with`` block ends."""
+    folder = (parent / f"{prefix}-{uuid.uuid4().hex}").make_folder()
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables go when the ``with`` block ends.
+
+    Shuffle files go as soon as the table that they led to is written, so a job of many steps needs
+    the disk space of its largest shuffle rather than of all together.
+    """
+    with temporary_folder(Location(spark, _shared_root(spark)), "hearthwatch-steps") as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with session_settings(spark, _RELEASE_SHUFFLES):
+                return _written(frame, (folder / uuid.uuid4().hex).path)
+
+        yield store
 
 
 @contextmanager
@@ -103,6 +137,11 @@ def cached(frame: DataFrame) -> Iterator[int]:
         frame.unpersist()
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
