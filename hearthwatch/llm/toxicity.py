@@ -22,9 +22,10 @@ from hearthwatch.storage import scratch_tables
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(4, 13)
-_LEAST_EVIDENCE = 7.0
-_LASSO, _RIDGE = 0.0, 1.0
-_FIT_STEPS = 300
+_LEAST_EVIDENCE = 4.0
+_LASSO, _RIDGE = 0.2, 1.0
+_LEAST_HAZARD = 0.02
+_FIT_STEPS = 150
 
 
 @dataclass(frozen=True, eq=False)
@@ -151,17 +152,22 @@ def _fit_hazards(
 
     ``found`` lists the stems of the toxic examples. The harmless ones enter only through
     ``all_uses``. A stem that merely keeps company with real insults is explained away by them.
+
+    A first fit with a lasso penalty chooses the stems, and a second one without it weighs them.
+    Faint stems are dropped, since they would add up in a very long text.
     """
     found = found.sort_by([("example", "ascending"), ("stem", "ascending")])
     explained, rows = np.unique(found["example"].to_numpy(), return_inverse=True)
     stems, uses = found["stem"].to_numpy(), found["uses"].to_numpy()
-    unexplained, exposure = toxic_examples - len(explained), all_uses + _LASSO
+    unexplained = toxic_examples - len(explained)
     hazards, base = np.full(len(all_uses), 0.1), 0.1
-    for _ in range(_FIT_STEPS):
-        pull = -1 / np.expm1(-base - np.bincount(rows, hazards[stems] * uses, len(explained)))
-        blame = hazards * np.bincount(stems, pull[rows] * uses, len(hazards))
-        hazards = 2 * blame / (exposure + np.sqrt(exposure**2 + 4 * _RIDGE * blame))
-        base = (base * (pull.sum() - unexplained / np.expm1(-base)) + 0.5) / (examples + 1)
+    for exposure in (all_uses + _LASSO, all_uses):
+        for _ in range(_FIT_STEPS):
+            pull = -1 / np.expm1(-base - np.bincount(rows, hazards[stems] * uses, len(explained)))
+            blame = hazards * np.bincount(stems, pull[rows] * uses, len(hazards))
+            hazards = 2 * blame / (exposure + np.sqrt(exposure**2 + 4 * _RIDGE * blame))
+            base = (base * (pull.sum() - unexplained / np.expm1(-base)) + 0.5) / (examples + 1)
+        hazards[hazards < _LEAST_HAZARD] = 0
     return hazards, float(base)
 
 
