@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.operators import card_edits, metrics
+from hearthwatch.operators.card_edits import ENTRY_SCHEMA
 from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sinks.tables import replace_table
 from hearthwatch.sinks.upserts import UpsertTable
@@ -44,7 +45,7 @@ def apply_card_changes(
     A new table begins with the card list. Edits may come in any order and more than once. Those
     that cannot be applied are added to ``quarantine``, each once.
     """
-    table = UpsertTable(spark, output, card_edits.ENTRY_SCHEMA, card_edits.merge_entries)
+    table = UpsertTable(spark, output, ENTRY_SCHEMA, ["card_id"], card_edits.merge_entries)
     if not table.exists():
         table.upsert(card_edits.listed_entries(lists.cards(spark)), "list")
 
@@ -61,6 +62,7 @@ def upsert_latest_metrics(spark: SparkSession, records: DataFrame, output: str)
 
     Records may come in any order and more than once.
     """
-    table = UpsertTable(spark, output, metrics.LATEST_SCHEMA, metrics.merge_latest)
+    keys = ["device_id", "metric"]
+    table = UpsertTable(spark, output, metrics.LATEST_SCHEMA, keys, metrics.merge_latest)
     table.upsert(metrics.latest_changes(records), uuid.uuid4().hex)
     return table.read()

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import CARE_TIMEOUT, DAY, HOUR, LIVE_TIMEOUT, MINUTE, REGION_INTERVAL
 from hearthwatch.operators import activity, messages, movement, presence, region, registry
+from hearthwatch.operators.region import TRACK
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import Topic
@@ -113,7 +114,7 @@ def start_overdue_watch(
 
 def last_seen_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that :func:`start_last_seen` keeps."""
-    return UpsertTable(spark, path, activity.LAST_SEEN_SCHEMA, activity.merge_last_seen)
+    return UpsertTable(spark, path, activity.LAST_SEEN_SCHEMA, ["home"], activity.merge_last_seen)
 
 
 def start_last_seen(
@@ -139,7 +140,7 @@ def start_last_seen(
 
 def positions_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that :func:`start_whereabouts` keeps. ``movement.whereabouts`` flattens it."""
-    return UpsertTable(spark, path, movement.POSITIONS_SCHEMA, movement.merge_positions)
+    return UpsertTable(spark, path, movement.POSITIONS_SCHEMA, TRACK, movement.merge_positions)
 
 
 def start_whereabouts(
@@ -158,7 +159,7 @@ def start_whereabouts(
     def upsert(sightings: DataFrame, batch_id: int) -> None:
         with cached(sightings) as count:
             if count:
-                stored = table.read(keys=sightings.select(*region.TRACK).distinct())
+                stored = table.read(keys=sightings)
                 changes = movement.position_changes(stored, sightings, interval)
                 table.upsert(changes, f"{consumer.identity}-{batch_id}")
 

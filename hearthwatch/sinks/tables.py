@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hearthwatch.storage import Location
+from hearthwatch.storage import COMPLETE, Location
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -22,10 +22,11 @@ def write_table(
 ) -> None:
     """Replace the whole table at ``path``. Anything there that Spark did not write is refused."""
     target = Location(rows.sparkSession, path)
-    is_table = target.is_complete() or (target / "_temporary").exists()
-    if not is_table and target.child_names():
+    names = set(target.child_names())
+    if names and names.isdisjoint([COMPLETE, "_SUCCESS", "_temporary"]):
         raise FileExistsError(f"{path} holds files that are no table, so it is not replaced")
     _overwrite(rows, path, list(partition_by), file_format, "static")
+    target.mark_complete()
 
 
 def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -37,6 +38,7 @@ def write_once(rows: DataFrame, folder: Location, file_format: str = "parquet")
     """Fill a folder that belongs to one batch. A finished one is kept, a torn one written anew."""
     if not folder.is_complete():
         rows.write.save(folder.path, format=file_format, mode="overwrite")
+        folder.mark_complete()
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

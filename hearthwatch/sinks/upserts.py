@@ -1,37 +1,29 @@
 """Upserts on plain Parquet."""
 
-import re
-from collections.abc import Callable
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthwatch.sinks.tables import write_once
-from hearthwatch.storage import Location
+from hearthwatch.sinks.tables import clustered
+from hearthwatch.storage import COMPLETE, Location, cached
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_LOAD_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
-
-
-class _Load(NamedTuple):
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.label}"
+_BUCKET = "bucket"
 
 
 class UpsertTable:
     """A table with one row per key, to which each load adds a folder of its changed rows.
 
-    ``merge`` reduces any rows of the table's schema to one per key. Reading applies it to the last
-    snapshot and the loads since. Every ``loads_per_snapshot`` loads, a new snapshot is written
-    instead, so neither a write nor a read grows with the table's history.
+    Keys are hashed into ``buckets``, by default as many as the session has shuffle partitions when
+    the table is made. ``merge`` reduces any rows of the table's schema to one per key, and reading
+    applies it to a bucket's loads. A load that changes a bucket which has ``loads_per_bucket``
+    already rewrites that bucket as one. Other buckets are neither read nor written.
 
-    A load becomes visible whole or not at all. An instance sees the table as it was on opening,
-    plus its own loads. There must be only one writer at a time.
+    A load becomes visible whole or not at all, by a marker that lists the loads of every bucket.
+    An instance sees the table as it was on opening, plus its own loads. There must be only one
+    writer at a time.
     """
 
     def __init__(
@@ -39,55 +31,77 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        loads_per_snapshot: int = 16,
+        loads_per_bucket: int = 16,
+        buckets: int | None = None,
     ) -> None:
         self._root = Location(spark, path)
-        self._schema = schema
-        self._merge = merge
-        self._loads_per_snapshot = loads_per_snapshot
-        self._loads = self._since_last_snapshot()
+        self._schema, self._keys, self._merge = schema, list(keys), merge
+        self._loads_per_bucket = loads_per_bucket
+        names = self._root.child_names()
+        if not all(map(str.isdigit, names)):
+            raise FileExistsError(f"{path} holds files that are no loads of an upserted table")
+        last = next((name for name in reversed(names) if (self._root / name).is_complete()), None)
+        if last is None:
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self._next, self._label, self._loads = 0, None, [[] for _ in range(buckets)]
+        else:
+            marker = json.loads((self._root / last / COMPLETE).read_text())
+            self._next, self._label, self._loads = int(last) + 1, marker["label"], marker["loads"]
 
     def exists(self) -> bool:
-        return bool(self._loads)
+        return self._next > 0
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the rows of the given ``keys``, without merging the others."""
-        rows = self._unmerged()
-        return self._merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
-
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Apply a load, unless the last one had the same label: then this is its repetition."""
-        if self._loads and self._loads[-1].label == label:
+        """The whole table, or only the rows of the given ``keys``, from their buckets alone."""
+        if keys is None:
+            return self._merge(self._unmerged(range(len(self._loads))))
+        rows = self._unmerged(self._buckets_of(keys))
+        return self._merge(rows.join(keys.select(*self._keys).distinct(), self._keys, "left_semi"))
+
+    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
+        """Apply a load, unless the last labelled one had the same label: then it is a repetition.
+
+        A load that does no harm when it is applied twice needs no label.
+        """
+        if label is not None and label == self._label:
             return
-        number = self._loads[-1].number + 1 if self._loads else 0
-        if 0 < len(self._loads) < self._loads_per_snapshot:
-            loads = [*self._loads, _Load(number, _CHANGES, label)]
-        else:
-            loads = [_Load(number, _SNAPSHOT, label)]
-            changes = changes.unionByName(self._unmerged())
-        write_once(self._merge(changes), self._root / loads[-1].name)
-        self._loads = loads
+        folder = self._folder(self._next)
+        full = {n for n, loads in enumerate(self._loads) if len(loads) >= self._loads_per_bucket}
+        with ExitStack() as stack:
+            if full:
+                changes = self._merge(changes)
+                stack.enter_context(cached(changes))
+                full &= self._buckets_of(changes)
+            rows = self._merge(changes.unionByName(self._unmerged(full)))
+            writer = clustered(rows.withColumn(_BUCKET, self._bucket()), _BUCKET).write
+            writer.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", _BUCKET)
+
+        loads = [[] if bucket in full else [*each] for bucket, each in enumerate(self._loads)]
+        for name in folder.child_names():
+            if name.startswith(f"{_BUCKET}="):
+                loads[int(name.partition("=")[2])].append(self._next)
+        label = self._label if label is None else label
+        folder.mark_complete(json.dumps({"label": label, "loads": loads}))
+        self._next, self._label, self._loads = self._next + 1, label, loads
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use. Retention is left to the table's owner."""
-        needed_from = self._loads[0].number if self._loads else 0
-        old = [load for load in self._listed() if load.number < needed_from]
-        return [(self._root / load.name).path for load in old]
-
-    def _listed(self) -> list[_Load]:
-        names = filter(None, map(_LOAD_NAME.fullmatch, self._root.child_names()))
-        return [_Load(int(name[1]), name[2], name[3]) for name in names]
-
-    def _since_last_snapshot(self) -> list[_Load]:
-        loads = []
-        for load in reversed(self._listed()):
-            if (self._root / load.name).is_complete():
-                loads.insert(0, load)
-                if load.kind == _SNAPSHOT:
-                    break
-        return loads
-
-    def _unmerged(self) -> DataFrame:
+        needed = {self._next - 1}.union(*self._loads)
+        numbers = map(int, self._root.child_names())
+        return [self._folder(n).path for n in numbers if n < self._next and n not in needed]
+
+    def _folder(self, load: int) -> Location:
+        return self._root / f"{load:012d}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(len(self._loads)))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for [bucket] in rows.select(self._bucket()).distinct().collect()}
+
+    def _unmerged(self, buckets: Iterable[int]) -> DataFrame:
+        folders = [self._folder(load) / f"{_BUCKET}={n}" for n in buckets for load in self._loads[n]]
         reader = self._root.spark.read.schema(self._schema)
-        return reader.parquet(*((self._root / load.name).path for load in self._loads))
+        return reader.parquet(*(folder.path for folder in folders))

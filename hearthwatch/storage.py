@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthwatch.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark's own marker, _SUCCESS, can be switched off by a setting.
+COMPLETE = "_COMPLETE"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -49,8 +51,19 @@ class Location:
         return self._file_system.getScheme() == "file"
 
     def is_complete(self) -> bool:
-        """Tell whether a Spark write into this folder has run to its end."""
-        return (self / "_SUCCESS").exists()
+        """Tell whether the writing of this folder has run to its end."""
+        return (self / COMPLETE).exists()
+
+    def mark_complete(self, note: str = "") -> None:
+        self.write_text(COMPLETE, note)
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
@@ -76,12 +89,16 @@ class Location:
     def write_text(self, name: str, text: str) -> None:
         """Add a small file to this folder. It is written under a hidden name and appears whole."""
         draft = self / f"_{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
+        draft.fill(text)
+        draft.rename_to(self / name)
+
+    def fill(self, text: str) -> None:
+        """Make this path a small file with the given content."""
+        stream = self._file_system.create(self._hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename_to(self / name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -137,6 +154,16 @@ def cached(frame: DataFrame) -> Iterator[int]:
         frame.unpersist()
 
 
+def refresh(frame: DataFrame) -> None:
+    """List a frame's files anew. A running stream that uses it sees them from its next batch on."""
+    view = f"hearthwatch_{uuid.uuid4().hex}"
+    frame.createTempView(view)
+    try:
+        frame.sparkSession.catalog.refreshTable(view)
+    finally:
+        frame.sparkSession.catalog.dropTempView(view)
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from hearthwatch.config import DAY
 from hearthwatch.jobs import backfills, records
 from hearthwatch.operators import events
+from hearthwatch.session import session_settings
 from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sinks.feeds import FolderFeed
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.tables import SCHEMAS
+from hearthwatch.storage import COMPLETE
 from tests.builders import (
     START,
     add_file,
@@ -27,11 +29,11 @@ from tests.builders import (
 TOTALS = "key string, total bigint"
 
 
-def totals_table(spark, folder) -> UpsertTable:
+def totals_table(spark, folder, buckets=1) -> UpsertTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return UpsertTable(spark, str(folder), TOTALS, add_up, loads_per_snapshot=2)
+    return UpsertTable(spark, str(folder), TOTALS, ["key"], add_up, 2, buckets)
 
 
 def data_files(folder) -> set[str]:
@@ -40,7 +42,7 @@ def data_files(folder) -> set[str]:
 
 def tear(folder) -> None:
     """Make a finished write look as if it had been cut short."""
-    (folder / "_SUCCESS").unlink()
+    (folder / COMPLETE).unlink()
 
 
 def test_a_load_counts_once_also_across_snapshots(spark, tmp_path):
@@ -48,7 +50,7 @@ def test_a_load_counts_once_also_across_snapshots(spark, tmp_path):
         totals_table(spark, tmp_path).upsert(frame(spark, [("all", 1), (label, 1)], TOTALS), label)
     table = totals_table(spark, tmp_path)
     assert rows_of(table.read()) == [("a", 1), ("all", 4), ("b", 1), ("c", 1), ("d", 1)]
-    assert [path[-1] for path in table.superseded()] == ["a", "b"]
+    assert [path[-1] for path in table.superseded()] == ["0", "1"]
 
 
 def test_a_torn_load_is_invisible_until_it_is_repeated(spark, tmp_path):
@@ -63,6 +65,34 @@ def test_a_torn_load_is_invisible_until_it_is_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [("all", 2)]
 
 
+def test_a_load_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    everyone, one = [(f"k{number:02d}", 1) for number in range(50)], [("k00", 1)]
+    for label, rows in enumerate([everyone, one, one]):
+        totals_table(spark, tmp_path, buckets=8).upsert(frame(spark, rows, TOTALS), str(label))
+    assert [len(list(load.glob("bucket=*"))) for load in sorted(tmp_path.iterdir())] == [8, 1, 1]
+
+    table = totals_table(spark, tmp_path)
+    wanted = table.read(keys=frame(spark, one, TOTALS))
+    assert (len(wanted.inputFiles()), rows_of(wanted)) == (1, [("k00", 3)])
+    assert rows_of(table.read()) == [("k00", 3), *everyone[1:]]
+
+
+def test_nothing_relies_on_success_markers(spark, tmp_path):
+    lists = list_files(tmp_path, card_list=["K,0"])
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for key in "ab":
+            totals_table(spark, tmp_path / "totals").upsert(frame(spark, [(key, 1)], TOTALS), key)
+            records.store_card_registry(spark, lists, str(tmp_path / "cards"))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert rows_of(totals_table(spark, tmp_path / "totals").read()) == [("a", 1), ("b", 1)]
+
+
+def test_a_folder_with_other_content_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        totals_table(spark, tmp_path)
+
+
 def test_an_older_record_never_overwrites_a_newer_value(spark, tmp_path):
     newer = (1, "door", "d", at(600), '{"battery": 50, "fw": null}')
     older = (2, "door", "d", at(0), '{"battery": 60, "fw": "1.0"}')
