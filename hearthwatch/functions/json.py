@@ -4,6 +4,7 @@ Names are case-sensitive, the last of a repeated member counts, and a number or
 text is expected counts as its JSON text. Nothing here raises on bad input.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import getitem
 
@@ -20,6 +21,12 @@ _STRICT = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_TAG = "s"
+_DIGITS = r"-?(?:0|[1-9][0-9]*+)"
+# Spark passes these numbers through a double or an integer, and so spells them anew.
+_RESPELT_NUMBER = rf"{_DIGITS}(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|-0"
+_EXTREME_NUMBER = rf"{_DIGITS}(?:\.[0-9]++)?[eE][-+]?[0-9]{{3,}}+"
+
+Texts = Callable[[Column], list[Column]]
 
 
 def once(parsed: Column) -> Column:
@@ -31,9 +38,22 @@ def once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """Read the members declared in a DDL string. See :func:`parsed_cleanly` for the outcome."""
-    return F.from_json(text, f"{members}, {_DEFECT} string", _STRICT)
+def parse_object(text: Column, members: str, verbatim: Texts | None = None) -> Column:
+    """Read the members declared in a DDL string. See :func:`parsed_cleanly` for the outcome.
+
+    ``verbatim`` picks the strings, or arrays of them, in which every number has to keep its exact
+    spelling. The text is read a second time only if one of them looks like a respelt number.
+    """
+
+    def parse(source: Column) -> Column:
+        return F.from_json(source, f"{members}, {_DEFECT} string", _STRICT)
+
+    def exact(parsed: Column) -> Column:
+        texts = F.concat_ws(",", F.lit(""), *verbatim(parsed), F.lit(""))
+        is_respelt = texts.contains(".") | texts.contains("Infinity") | texts.contains(",0,")
+        return F.when(is_respelt, parse(_quoted(text, _RESPELT_NUMBER))).otherwise(parsed)
+
+    return parse(text) if verbatim is None else _bound(parse(text), exact)
 
 
 def parsed_cleanly(parsed: Column) -> Column:
@@ -41,7 +61,9 @@ def parsed_cleanly(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_DEFECT].isNull()
 
 
-def parse_if_holding(text: Column, members: str, container: str, *path: str) -> Column:
+def parse_if_holding(
+    text: Column, members: str, container: str, *path: str, verbatim: Texts | None = None
+) -> Column:
     """An array of one parsed object if it holds an ``ARRAY`` or ``OBJECT`` at a path; else empty.
 
     A parse with defects still yields values. Only then is the text read again, to tell broken
@@ -52,7 +74,7 @@ def parse_if_holding(text: Column, members: str, container: str, *path: str) ->
         found = reduce(getitem, path, parsed).isNotNull()
         return found & (parsed_cleanly(parsed) | _text_at(text, *path).startswith(container))
 
-    return F.filter(F.array(parse_object(text, members)), holds)
+    return F.filter(F.array(parse_object(text, members, verbatim)), holds)
 
 
 def raw_members(text: Column) -> Column:
@@ -60,6 +82,11 @@ def raw_members(text: Column) -> Column:
     return F.from_json(text, "map<string, string>", _STRICT)
 
 
+def with_extremes_quoted(text: Column) -> Column:
+    """JSON in which the numbers that a double may not hold are strings, and so survive parsing."""
+    return F.when(text.rlike("[eE][-+]?[0-9]{3}"), _quoted(text, _EXTREME_NUMBER)).otherwise(text)
+
+
 def last_entries(members: Column) -> Column:
     """The entries of a freshly parsed map, keeping only the last of each repeated name."""
     names, entries = F.map_keys(members), F.map_entries(members)
@@ -86,9 +113,8 @@ def member_types(text: Column) -> Column:
             _type_of(entry["value"]).alias("json_type"),
         )
 
-    # The one-element array binds the parsed map to a name, so the text is parsed only once.
-    parsed = F.array(raw_members(_tag_strings(text)))
-    return F.transform(parsed, lambda members: F.transform(last_entries(members), describe))[0]
+    parsed = raw_members(_tag_strings(text))
+    return _bound(parsed, lambda members: F.transform(last_entries(members), describe))
 
 
 def outline(text: Column) -> Column:
@@ -100,6 +126,17 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, f"{name}|{string}|{number}", "$1$2$2$3")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a name by way of a one-element array, so that it is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _quoted(text: Column, number: str) -> Column:
+    """Put quotes around the values that match a pattern for numbers."""
+    value = rf"(?<=[:,\[\s])({number})(?=\s*+[,\]}}])"
+    return F.regexp_replace(text, f'"({_STRING_BODY})"|{value}', '"$1$2"')
+
+
 def _text_at(text: Column, *path: str) -> Column:
     """The tagged text of the value at a path; null unless the whole text is a sound object."""
     value = _tag_strings(text)

@@ -28,7 +28,7 @@ def headers(messages: DataFrame) -> DataFrame:
     """
     parsed = F.col("parsed")
     is_object = json.parsed_cleanly(parsed)
-    header = json.once(json.parse_object(F.col("payload"), _HEADER))
+    header = json.once(json.parse_object(F.col("payload"), _HEADER, _sender))
     return messages.withColumn("parsed", header).select(
         *messages.columns,
         is_object.alias("is_object"),
@@ -106,7 +106,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def value_maps(messages: DataFrame) -> DataFrame:
     """Each message's decoded values as a map of strings, ``entries``, whatever its application."""
-    parsed = json.parse_if_holding(F.col("payload"), _VALUES, json.OBJECT, "dataDecode", "values")
+    payload = json.with_extremes_quoted(F.col("payload"))
+    parsed = json.parse_if_holding(payload, _VALUES, json.OBJECT, "dataDecode", "values")
     return (
         messages.select(*MESSAGE_KEY, F.inline(parsed))
         .select(*MESSAGE_KEY, json.string_map(F.col("dataDecode.values")).alias("entries"))
@@ -128,8 +129,16 @@ def _may_be_from(*app_ids: str) -> Column:
     return reduce(or_, [F.col("payload").contains(text) for text in (*app_ids, r"\u00")])
 
 
+def _sender(parsed: Column) -> list[Column]:
+    return [parsed["deveui"], parsed["appId"]]
+
+
 def _with_card_list(payload: Column) -> Column:
-    return json.parse_if_holding(payload, _POSITION, json.ARRAY, "dataDecode", "values", "ids")
+    def ids(parsed: Column) -> list[Column]:
+        return [parsed["deveui"], parsed["dataDecode"]["values"]["ids"]]
+
+    path = ("dataDecode", "values", "ids")
+    return json.parse_if_holding(payload, _POSITION, json.ARRAY, *path, verbatim=ids)
 
 
 def _device_time(text: Column, fraction: bool = False) -> Column:

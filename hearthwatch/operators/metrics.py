@@ -101,8 +101,9 @@ def battery_drain(records: DataFrame, min_times: int = 3) -> DataFrame:
 
 def _metrics(records: DataFrame) -> DataFrame:
     entries = F.inline(json.last_entries(F.col("parsed"))).alias("metric", "metric_text")
+    members = json.raw_members(json.with_extremes_quoted(F.col("data_json")))
     return (
-        records.withColumn("parsed", json.once(json.raw_members(F.col("data_json"))))
+        records.withColumn("parsed", json.once(members))
         .select(*records.columns, entries)
         .where(F.col("metric_text").isNotNull())
     )

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -13,17 +14,30 @@ from tests.builders import messages, rows_of
 
 CLOCK = "2025-03-05T02:17:05.854Z"
 STRAYS = [None, "", "[", "{", '{"ids":["K"]}', 'a"b\\', 7, True, [], {}, [[1]], [{"ids": []}]]
+
+
+class Number(str):
+    """A JSON number with the spelling that it has in the text."""
+
+
+NUMBERS = list(map(Number, ["1.50", "12E3", "12345678e1234567", "-0", "0", "-0.0", "1e-400"]))
 TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
+TYPE_NAMES[Number] = "number"
 
 
 def mangled(chance: random.Random, value) -> str:
     """JSON text in which members are shuffled, and now and then lost, replaced or repeated."""
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, list):
+        return "[" + ", ".join(mangled(chance, item) for item in value) + "]"
     if not isinstance(value, dict):
         return json.dumps(value, ensure_ascii=chance.random() < 0.5)
     members = []
     for name, inner in value.items():
         sound, again = mangled(chance, inner), mangled(chance, inner)
         stray = json.dumps(chance.choice([*STRAYS, {"x": {"values": 1}}]))
+        stray = chance.choice([stray, stray, chance.choice(NUMBERS)])
         versions = chance.choice([[sound]] * 14 + [[], [stray], [sound, stray], [sound, again]])
         members += [f'"{name}"' + chance.choice([":", " : "]) + text for text in versions]
     chance.shuffle(members)
@@ -31,8 +45,11 @@ def mangled(chance: random.Random, value) -> str:
 
 
 def decoded(payload: str) -> dict | None:
+    def integer(text: str) -> int | Number:
+        return Number(text) if text == "-0" else int(text)
+
     try:
-        return json.loads(payload)
+        return json.loads(payload, parse_float=Number, parse_int=integer)
     except ValueError:
         return None
 
@@ -67,11 +84,12 @@ def reason_of(message: dict | None) -> str | None:
 def payloads() -> list[str]:
     chance, texts = random.Random(7), []
     for _ in range(6000):
+        cards = ["K", None, 5, *chance.sample(NUMBERS, chance.choice([0, 0, 1]))]
         sound = {
-            "deveui": "AB",
+            "deveui": chance.choice(["AB"] * 10 + NUMBERS),
             "appId": chance.choice([POSITION_APP] * 4 + [DOOR_APP]),
             "timestamp": CLOCK,
-            "dataDecode": {"type": POSITION_TYPE, "values": {"ids": ["K", None, 5], "n": -12}},
+            "dataDecode": {"type": POSITION_TYPE, "values": {"ids": cards, "n": -12}},
         }
         text = mangled(chance, sound)
         texts.append(text[: chance.randrange(len(text))] if chance.random() < 0.2 else text)
@@ -111,11 +129,25 @@ def test_readings(topic, truth):
 
 
 def test_value_maps(topic, truth):
-    assert dict(parsing.value_maps(topic).select("msg_offset", "entries").collect()) == {
-        offset: {name: as_text(value) for name, value in values.items() if value is not None}
+    """Measured values keep their amount. Unlike ids, fractions need not keep their spelling."""
+    found = dict(parsing.value_maps(topic).select("msg_offset", "entries").collect())
+    expected = {
+        offset: {name: value for name, value in values.items() if value is not None}
         for offset, message in truth
         if isinstance(values := member(message, "dataDecode", "values"), dict)
     }
+    assert found.keys() == expected.keys()
+    for offset, values in expected.items():
+        assert found[offset].keys() == values.keys()
+        for name, value in values.items():
+            text = found[offset][name]
+            if isinstance(value, Number):
+                assert Decimal(text) == Decimal(value)
+            elif isinstance(value, list) and value and isinstance(value[-1], Number):
+                *others, last = decoded(text)
+                assert (others, Decimal(last)) == (value[:-1], Decimal(value[-1]))
+            else:
+                assert text == as_text(value)
 
 
 def test_member_types(topic, truth):
