@@ -11,7 +11,7 @@ from hearthwatch.operators import ordered
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
 from hearthwatch.operators.ordered import SLICE
-from hearthwatch.operators.region import TRACK, is_crossing
+from hearthwatch.operators.region import TRACK, TRACK_ORDER, is_crossing
 from hearthwatch.operators.spans import Span
 from hearthwatch.storage import materialize
 
@@ -109,21 +109,25 @@ def sensor_lag(traced: DataFrame) -> DataFrame:
 def clock_freezes(traced: DataFrame, ahead_by: int = 5 * MINUTE) -> DataFrame:
     """The sightings stamped ``ahead_by`` seconds or more into the future that blinded their track.
 
-    Columns: ``card_id, block, sensor_id, frozen_at, frozen_until, skipped, skipped_across``. The
-    last two count the distinct sightings that were skipped as a result, and those of them on the
-    other side of the boundary, each of which may have been a missed alarm.
+    Columns: ``card_id, block, sensor_id, frozen_at, frozen_until, skipped, missed_crossings``. The
+    last two count the distinct sightings that were skipped as a result, and the crossings that
+    these would have made: from the frozen side on, with the lag rule applied among themselves.
     """
-    is_ahead = seconds_between("before.arrival_ts", "before.read_ts") >= ahead_by
-    is_across = is_crossing(F.col("before.flag"), F.col("sighting.flag"))
+    sighting, previous, frozen = F.col("sighting"), F.col("previous"), F.col("before")
+    is_ahead = seconds_between(frozen["arrival_ts"], frozen["read_ts"]) >= ahead_by
+    freeze = [*TRACK, "before"]
+    skipped = materialize(traced.where(~F.col("accepted") & is_ahead))
+    is_in_order = previous.isNull() | (sighting["read_ts"] >= previous["read_ts"])
+    is_missed = is_in_order & is_crossing(F.coalesce(previous, frozen)["flag"], sighting["flag"])
     return (
-        traced.where(~F.col("accepted") & is_ahead)
+        ordered.with_earlier(skipped, freeze, TRACK_ORDER, previous=ordered.greatest(sighting))
         .groupBy(
             *TRACK,
             "before.sensor_id",
-            F.col("before.arrival_ts").alias("frozen_at"),
-            F.col("before.read_ts").alias("frozen_until"),
+            frozen["arrival_ts"].alias("frozen_at"),
+            frozen["read_ts"].alias("frozen_until"),
         )
-        .agg(F.count("*").alias("skipped"), F.count_if(is_across).alias("skipped_across"))
+        .agg(F.count("*").alias("skipped"), F.count_if(is_missed).alias("missed_crossings"))
     )
 
 

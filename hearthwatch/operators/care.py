@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import DOOR, INFRARED, OLDER_PERSON
-from hearthwatch.functions.clock import from_epoch_seconds, seconds_between
-from hearthwatch.operators import ordered, registry
+from hearthwatch.functions.clock import epoch_seconds, from_epoch_seconds, seconds_between
+from hearthwatch.operators import ordered, presence, registry
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.region import sighting_rank
 from hearthwatch.storage import materialize
@@ -64,41 +64,52 @@ def response_times(absences: DataFrame, checks: DataFrame) -> DataFrame:
 
 def absence_causes(
     absences: DataFrame,
-    counts: DataFrame,
+    readings: DataFrame,
     devices: DataFrame,
     batteries: DataFrame,
     flat_level: float = 10.0,
 ) -> DataFrame:
-    """``home, absent_from, cause, best_battery``: the first harmless explanation that fits.
+    """``home, absent_from, cause, best_battery``: the first harmless explanation with evidence.
 
-    ``never_heard``: the home has not sent since the watch began. ``flat_battery``: the latest
-    level of each of its devices that reports one is at most ``flat_level``. ``went_out``: the
-    door was heard last. What stays ``unexplained`` deserves the first visit. ``counts`` are
-    ``presence.tick_counts``, and ``batteries`` are ``metrics.battery_levels``.
+    Only the devices that had been heard by then count. ``never_heard``: there is none.
+    ``flat_battery``: each has reported a level, and its latest is at most ``flat_level``.
+    ``went_out``: the door was heard last, though a detector could have shown movement afterwards.
+    What stays ``unexplained`` deserves the first visit. ``batteries`` are
+    ``metrics.battery_levels``.
     """
     absences = materialize(absences.select("home", "last_heard", "absent_from"))
+    heard = presence.home_readings(readings, devices).withColumn(
+        "last_heard", from_epoch_seconds(epoch_seconds("arrival_ts"))
+    )
+    working = heard.groupBy("home", "deveui", "kind").agg(F.min("last_heard").alias("first_heard"))
+    equipment = join_lookup(working, absences, "home").where("first_heard <= last_heard")
     levels = batteries.select(
         F.col("device_id").alias("deveui"),
         F.col("record_ts").alias("absent_from"),
         F.struct("record_ts", "record_id", "level").alias("fact"),
     )
-    equipment = join_lookup(devices.select("home", "deveui").distinct(), absences, "home")
-    best_batteries = (
+    evidence = (
         ordered.greatest_until(equipment, levels, "deveui", "absent_from")
-        .groupBy(*absences.columns)
-        .agg(F.max("fact.level").alias("best_battery"))
+        .groupBy("home", "last_heard")
+        .agg(
+            F.max("fact.level").alias("best_battery"),
+            (F.count_if(F.col("fact.level") <= flat_level) == F.count("*")).alias("all_flat"),
+            F.bool_or(F.col("kind") == INFRARED).alias("has_detector"),
+        )
     )
-    last_ticks = counts.groupBy("home", from_epoch_seconds("tick").alias("last_heard")).agg(
+    last_ticks = heard.groupBy("home", "last_heard").agg(
         F.bool_and(F.col("kind") == DOOR).alias("door_only")
     )
     cause = (
         F.when(F.col("door_only").isNull(), "never_heard")
-        .when(F.col("best_battery") <= flat_level, "flat_battery")
-        .when(F.col("door_only"), "went_out")
+        .when(F.col("all_flat"), "flat_battery")
+        .when(F.col("door_only") & F.col("has_detector"), "went_out")
         .otherwise("unexplained")
     )
-    return best_batteries.join(last_ticks, ["home", "last_heard"], "left").select(
-        "home", "absent_from", cause.alias("cause"), "best_battery"
+    return (
+        absences.join(evidence, ["home", "last_heard"], "left")
+        .join(last_ticks, ["home", "last_heard"], "left")
+        .select("home", "absent_from", cause.alias("cause"), "best_battery")
     )
 
 
@@ -106,11 +117,13 @@ def coverage_gaps(devices: DataFrame, residents: DataFrame, cards: DataFrame) ->
     """``home, gap`` for each way in which the lists leave a known home unprotected.
 
     ``no_door`` and ``no_infrared``: no device of that kind is listed under an id that a message
-    can match. ``no_watched_card``: no resident has a card that is listed as an older person's.
+    can match: one that is in lower case, not empty, and free of quotes and spaces.
+    ``no_watched_card``: no resident has a card that is listed as an older person's.
     """
     watched = registry.cards_flagged(cards, OLDER_PERSON).withColumn("has", F.lit("card"))
     people = join_lookup(residents.dropna(subset=["home"]), watched, "card_id", how="left")
-    usable_kind = F.when(F.col("deveui") == F.lower("deveui"), F.col("kind"))
+    is_bare = F.col("deveui").rlike(r"""^[^\p{Z}\p{C}"']+\z""")
+    usable_kind = F.when(is_bare & (F.col("deveui") == F.lower("deveui")), F.col("kind"))
     needs = {"no_door": DOOR, "no_infrared": INFRARED, "no_watched_card": "card"}
     gaps = [F.when(F.count_if(F.col("has") == need) == 0, gap) for gap, need in needs.items()]
     return (

@@ -106,7 +106,7 @@ def absence_causes(spark: SparkSession, folder: str) -> DataFrame:
     readings = materialize(tables.archive.presence_readings.select("deveui", "arrival_ts"))
     return care.absence_causes(
         presence.absence_report(presence.absences(readings, devices, span, CARE_TIMEOUT), span),
-        presence.tick_counts(readings, devices),
+        readings,
         devices,
         metrics.battery_levels(tables.read("metric_records")),
     )

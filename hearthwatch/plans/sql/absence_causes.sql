@@ -3,26 +3,33 @@ messages AS (FROM archived_messages),
 timeouts AS (SELECT [86400]),
 -- include absences
 -- include metrics
+heard_devices AS (
+    SELECT DISTINCT home, absent_from, deveui, kind
+    FROM absence_report JOIN home_readings USING (home)
+    WHERE epoch_ms(tick * 1000) <= last_heard
+),
 latest_levels AS (
-    SELECT home, absent_from, amount
-    FROM absence_report JOIN devices USING (home) JOIN metrics ON device_id = deveui
-    WHERE metric = 'battery' AND amount BETWEEN 0 AND 100 AND record_ts <= absent_from
+    SELECT home, absent_from, kind, amount
+    FROM heard_devices LEFT JOIN metrics ON device_id = deveui
+        AND metric = 'battery' AND amount BETWEEN 0 AND 100 AND record_ts <= absent_from
     QUALIFY row_number() OVER (
-        PARTITION BY home, absent_from, deveui ORDER BY record_ts DESC, record_id DESC
+        PARTITION BY home, absent_from, deveui, kind ORDER BY record_ts DESC, record_id DESC
     ) = 1
 ),
 result AS (
     SELECT home, absent_from,
         CASE
             WHEN door_only IS NULL THEN 'never_heard'
-            WHEN best_battery <= 10 THEN 'flat_battery'
-            WHEN door_only THEN 'went_out'
+            WHEN best_battery <= 10 AND all_report THEN 'flat_battery'
+            WHEN door_only AND has_detector THEN 'went_out'
             ELSE 'unexplained'
         END AS cause,
         best_battery
     FROM absence_report
     LEFT JOIN (
-        SELECT home, absent_from, max(amount) AS best_battery FROM latest_levels GROUP BY ALL
+        SELECT home, absent_from, max(amount) AS best_battery,
+            count(amount) = count(*) AS all_report, bool_or(kind = 'hw') AS has_detector
+        FROM latest_levels GROUP BY ALL
     ) USING (home, absent_from)
     LEFT JOIN (
         SELECT home, epoch_ms(tick * 1000) AS last_heard, bool_and(kind = 'mc') AS door_only

@@ -87,6 +87,22 @@ def test_a_clock_that_runs_ahead_hides_a_leave(run):
     assert rows_of(run(feed.clock_freezes, arrivals)) == [("K", "B", "in", at(0), at(HOUR), 2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("steps", "missed"),
+    [
+        ([(second, "out", second) for second in range(100, 600, 100)], 1),
+        ([(100, "out", 100), (2000, "in", 2000)], 2),
+        ([(100, "out", 100), (2000, "in", 50)], 1),
+    ],
+    ids=["staying outside", "out and back in", "a lagging return"],
+)
+def test_missed_crossings_follow_the_crossing_rule(run, steps, missed):
+    frozen = [(0, "in", HOUR), *steps]
+    arrivals = [(second, position(sensor, ["K"], clock)) for second, sensor, clock in frozen]
+    freezes = run(feed.clock_freezes, arrivals)
+    assert rows_of(freezes, "skipped", "missed_crossings") == [(len(steps), missed)]
+
+
 def test_a_heartbeat_keeps_a_sensor_from_counting_as_silent(run):
     arrivals = [*walk((0, "out")), (DAY, presence("IN", POSITION_APP))]
     assert rows_of(run(feed.silent_sensors, arrivals)) == [
@@ -116,24 +132,27 @@ def test_a_personal_timeout_is_learned_before_the_last_four_days(run):
 
 
 def test_each_absence_gets_the_first_cause_that_fits(run):
-    heard = [(5, presence(device)) for device in ("d1", "d2", "d3", "m3")]
+    heard = [(5, presence(device)) for device in ("d1", "d2", "d3", "m3", "d4", "m4", "d5")]
     causes = run(
         homes.absence_causes,
-        [(0, None), *heard, (2 * DAY, None)],
-        door_list=["d0,never", "d1,flat", "d2,away", "d3,worry"],
-        infrared_list=["m3,worry"],
+        [(0, presence("m2")), *heard, (2 * DAY, None)],
+        door_list=["d0,never", "d1,flat", "d2,away", "d3,worry", "d4,unmetered", "d5,blind"],
+        infrared_list=["m1,flat", "m2,away", "m3,worry", "m4,unmetered"],
         metric_records=reports(
             ("d1", 0, '{"battery":50}'),
             ("d1", DAY, '{"battery":10}'),
             ("d2", DAY + 600, '{"battery":1}'),
             ("d3", 0, '{"battery":1}'),
             ("m3", 0, '{"battery":"80"}'),
+            ("d4", 0, '{"battery":9}'),
         ),
     )
     assert rows_of(causes.drop("absent_from")) == [
         ("away", "went_out", None),
+        ("blind", "unexplained", None),
         ("flat", "flat_battery", 10),
         ("never", "never_heard", None),
+        ("unmetered", "unexplained", 9),
         ("worry", "unexplained", 80),
     ]
 
@@ -141,7 +160,7 @@ def test_each_absence_gets_the_first_cause_that_fits(run):
 def test_coverage_gaps_ignore_devices_that_can_never_match(run):
     gaps = run(
         lists.home_coverage_gaps,
-        door_list=["d1,whole", "D2,typo"],
+        door_list=["d1,whole", "D2,typo", ",typo", '"d2",typo', " d2,typo", "d2\t,typo"],
         infrared_list=["m1,whole", "m2,typo"],
         home_residents=[("whole", "K"), ("typo", "carer"), ("bare", "K"), (None, "K")],
     )
