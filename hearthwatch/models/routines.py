@@ -42,10 +42,11 @@ def profiles(heard: DataFrame) -> DataFrame:
     )
 
 
-def learn(homes: DataFrame, settled_share: float = 0.99, max_steps: int = 100) -> Centres:
+def learn(homes: DataFrame, settled_share: float = 0.99) -> Centres:
     """Improve the centres until ``settled_share`` of the homes would stay where they are.
 
     ``homes`` are :func:`profiles`. They are read once per step, so they should be stored.
+    The steps always come to an end, since each one that moves a home lowers the squared distances.
     """
     quarters = F.array(
         *(_sum(F.slice("profile", 1 + number * _QUARTER, _QUARTER)) for number in range(ROUTINES))
@@ -55,13 +56,12 @@ def learn(homes: DataFrame, settled_share: float = 0.99, max_steps: int = 100) -
     centres = _filled_up(homes, _means(homes, busiest_quarter, busiest_quarter)[0])
 
     previous = None
-    for _ in range(max_steps):
+    while True:
         old_cluster = F.lit(-1) if previous is None else _nearest(previous)
         improved, staying = _means(homes, _nearest(centres), old_cluster)
-        if previous is not None and staying >= settled_share:
+        if previous is not None and staying >= min(settled_share, 1):
             return previous
         previous, centres = centres, improved
-    return centres
 
 
 def save(spark: SparkSession, centres: Centres, path: str) -> None:

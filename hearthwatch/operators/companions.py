@@ -12,7 +12,7 @@ from hearthwatch.config import OLDER_PERSON
 from hearthwatch.operators.graphs import connected_components
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, card_readings
-from hearthwatch.storage import materialize
+from hearthwatch.storage import materialize, scratch_tables
 
 _PAIR = ["card_a", "card_b"]
 _MEETING = [*_PAIR, "day", "messages", "last_ts"]
@@ -46,7 +46,9 @@ def companion_pairs(
 
 def companion_groups(pairs: DataFrame, cards: DataFrame) -> DataFrame:
     """``card_id, is_older, group_id, group_size`` for every registered card, loners included."""
-    linked = connected_components(pairs.select(*_PAIR)).toDF("card_id", "group_id")
+    with scratch_tables(pairs.sparkSession) as store:
+        components = connected_components(pairs.select(*_PAIR), store)
+        linked = materialize(components.toDF("card_id", "group_id"))
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
         cards.groupBy("card_id")

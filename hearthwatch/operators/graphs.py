@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import OUTSIDE
 from hearthwatch.operators.joins import join_lookup
-from hearthwatch.storage import Store, materialize
+from hearthwatch.storage import Store, materialize, scratch_tables
 
 _SPOT = ["block", "sensor_id"]
 _STEPS_PER_JOB = 4
@@ -29,11 +29,12 @@ def hops_to_exit(moves: DataFrame, sensors: DataFrame, min_moves: int = 3) -> Da
         return routes.groupBy(*_SPOT).agg(shortest).select(*_SPOT, "shortest.*")
 
     reached, steps = exits, 0
-    while not reached.where(F.col("hops") == steps).isEmpty():
-        for _ in range(_STEPS_PER_JOB):
-            reached = one_link_further(reached)
-        reached, steps = materialize(reached), steps + _STEPS_PER_JOB
-    return sensors.select(*_SPOT).distinct().join(reached, _SPOT, "left")
+    with scratch_tables(moves.sparkSession) as store:
+        while not reached.where(F.col("hops") == steps).isEmpty():
+            for _ in range(_STEPS_PER_JOB):
+                reached = one_link_further(reached)
+            reached, steps = store(reached), steps + _STEPS_PER_JOB
+        return materialize(sensors.select(*_SPOT).distinct().join(reached, _SPOT, "left"))
 
 
 def exit_risk(moves: DataFrame, sensors: DataFrame, horizon: int = 10) -> DataFrame:

@@ -18,6 +18,8 @@ from hearthwatch.operators.spans import Span
 
 COUNT_COLUMNS = {DOOR: "mc_count", INFRARED: "hw_count"}
 
+_ALARMS_PER_PIECE = 1024
+
 
 def home_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``kind``, ``home`` and ``lines`` for each home that lists a reading's device.
@@ -122,9 +124,18 @@ def absence_report(absent: DataFrame, span: Span, every: int = ALARM_EVERY) -> D
 
 
 def alarm_ticks(absent: DataFrame, start_tick: int, every: int = ALARM_EVERY) -> DataFrame:
-    """``home, tick`` for each absent tick that lies a multiple of ``every`` after the start."""
-    ticks = steps(_first_alarm(start_tick, every), "last_tick", every)
-    return absent.select("home", F.explode(ticks).alias("tick"))
+    """``home, tick`` for each absent tick that lies a multiple of ``every`` after the start.
+
+    A long absence is cut into pieces first. In batch, these are dealt out to all cores.
+    """
+    piece_seconds = _ALARMS_PER_PIECE * every
+    starts = steps(_first_alarm(start_tick, every), "last_tick", piece_seconds)
+    pieces = absent.select("home", "last_tick", F.explode(starts).alias("start"))
+    if not absent.isStreaming:
+        cores = absent.sparkSession.sparkContext.defaultParallelism
+        pieces = pieces.repartition(cores, "home", "start")
+    ticks = steps("start", F.least("last_tick", F.col("start") + piece_seconds - 1), every)
+    return pieces.select("home", F.explode(ticks).alias("tick"))
 
 
 def alarm_counts(absent: DataFrame, span: Span, every: int = ALARM_EVERY) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import ENTER, LEAVE, OLDER_PERSON, OUTSIDE, REGION_INTERVAL
-from hearthwatch.functions.clock import from_epoch_seconds, period_start, second_text
+from hearthwatch.functions.clock import (
+    epoch_seconds,
+    floor_to,
+    from_epoch_seconds,
+    period_start,
+    second_text,
+)
 from hearthwatch.operators import ordered
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER
@@ -177,7 +183,7 @@ def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
     crossed_at = F.when(F.col("crossed"), F.col("sighting.read_ts"))
     totals = (
         _follow(_distinct(sightings).select("*", each_interval), keys, F.col("interval_seconds"))
-        .groupBy(*keys, SLICE, "batch")
+        .groupBy(*keys, "batch")
         .agg(
             F.sum(copies).alias("sightings"),
             F.sum(F.when(~F.col("accepted"), copies)).alias("skipped"),
@@ -199,8 +205,7 @@ def _distinct(sightings: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, keys: Sequence[str], interval: int | Column) -> DataFrame:
     sighting, before = F.col("sighting"), F.col("before")
-    whole_batches = F.ceil(F.lit(ordered.SLICE_SECONDS) / interval) * interval
-    sliced = rows.withColumn(SLICE, period_start(sighting["arrival_ts"], whole_batches))
+    sliced = rows.withColumn(SLICE, _slice_of(sighting, interval))
     batch = period_start(sighting["arrival_ts"], interval)
     accepted = before.isNull() | (sighting["read_ts"] >= before["read_ts"])
     crossed = before.isNotNull() & accepted & is_crossing(before["flag"], sighting["flag"])
@@ -213,6 +218,14 @@ def _follow(rows: DataFrame, keys: Sequence[str], interval: int | Column) -> Dat
     ).withColumns({"batch": batch, "accepted": accepted, "crossed": crossed})
 
 
+def _slice_of(sighting: Column, interval: int | Column) -> Column:
+    """Short batches share a slice. A long one is cut by the sensor's clock, which orders it."""
+    length = F.lit(ordered.SLICE_SECONDS)
+    start = period_start(sighting["arrival_ts"], F.ceil(length / interval) * interval)
+    into_batch = F.greatest(epoch_seconds(sighting["read_ts"]) - start, F.lit(0))
+    return start + floor_to(F.least(into_batch, F.lit(interval) - 1), length)
+
+
 def _first_and_last(value: Column, second: Column) -> list[Column]:
     """Aggregates for the value at the earliest row of the first and of the last non-null second."""
     counts = second.isNotNull()

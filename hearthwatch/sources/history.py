@@ -13,6 +13,8 @@ from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import read_messages
 from hearthwatch.storage import Location
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class History:
@@ -25,11 +27,14 @@ class History:
 
     @cached_property
     def messages(self) -> DataFrame:
-        if self.day is None:
-            return read_messages(self.spark, self.path)
-        day_folder = Location(self.spark, self.path) / f"arrival_day={self.day}"
-        path = day_folder.path if day_folder.exists() else self.path
-        return read_messages(self.spark, path).where(self.span.covers("arrival_ts"))
+        stored = read_messages(self.spark, self._folder.path)
+        return stored if self.day is None else stored.where(self.span.covers("arrival_ts"))
+
+    @cached_property
+    def _folder(self) -> Location:
+        whole = Location(self.spark, self.path)
+        day_folder = whole / f"arrival_day={self.day}"
+        return day_folder if self.day and day_folder.exists() else whole
 
     @cached_property
     def span(self) -> Span:
@@ -37,18 +42,15 @@ class History:
 
     @cached_property
     def to_parse(self) -> DataFrame:
-        """The messages, dealt out anew if one split of their scan holds two cores' share.
+        """The messages, dealt out anew if their files have too few row groups for all cores.
 
-        Splits are cut by bytes, and payloads compress so well that a few megabytes can be minutes
-        of parsing. Counting a split's rows reads no column. A scan of any real size is left alone.
+        Payloads compress so well that one row group can be minutes of parsing. Only the number and
+        size of the files are looked at, and a scan of any real size is left alone.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * self.messages.rdd.getNumPartitions() > cores:
-            splits = self.messages.groupBy(F.spark_partition_id()).count()
-            largest, total = splits.agg(F.max("count"), F.sum("count")).fillna(0).first()
-            if largest * cores <= 2 * total:
-                return self.messages
-        return self.messages.repartition(cores)
+        files, size = self._folder.usage()
+        is_wide = max(files, size // _ROW_GROUP_BYTES) >= cores
+        return self.messages if is_wide else self.messages.repartition(cores)
 
     @cached_property
     def devices(self) -> DataFrame:

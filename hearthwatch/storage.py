@@ -58,9 +58,10 @@ class Location:
         self.write_text(COMPLETE, note)
 
     def usage(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._file_system.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+        """The number of files at or below this path or pattern, and their bytes."""
+        matches = self._file_system.globStatus(self._hadoop_path) or []
+        sums = [self._file_system.getContentSummary(match.getPath()) for match in matches]
+        return sum(each.getFileCount() for each in sums), sum(each.getLength() for each in sums)
 
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)

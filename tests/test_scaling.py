@@ -7,14 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthwatch import storage
-from hearthwatch.config import CARE_TIMEOUT, DAY
+from hearthwatch.config import CARE_TIMEOUT, DAY, HOUR
 from hearthwatch.operators import audits, joins, movement, outings, presence, region
 from hearthwatch.plans import replays
 from hearthwatch.session import session_settings
 from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sources.history import History
 from hearthwatch.sources.tables import Tables
-from tests.builders import START, assert_as_defined, final_plan, messages, rows_of
+from tests.builders import (
+    START,
+    START_TICK,
+    add_file,
+    assert_as_defined,
+    final_plan,
+    list_files,
+    messages,
+    position,
+    rows_of,
+)
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -86,6 +96,37 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
         assert "skew=true" in final_plan(per_key)
 
 
+def test_one_long_absence_is_written_by_all_cores(spark):
+    absent = spark.range(1).selectExpr("'home' AS home", "10L AS first_tick", "99999L AS last_tick")
+    alarms = presence.alarm_ticks(absent, start_tick=0).withColumn("task", F.spark_partition_id())
+    ticks, tasks = zip(*rows_of(alarms, "tick", "task"), strict=True)
+    assert list(ticks) == list(range(12, 100_000, 3))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
+def test_a_long_batch_is_cut_by_the_sensors_clock(spark, tmp_path):
+    clocks = [3000, -9000, 700, 9000, 0]
+    arrivals = [(3500, position(str(n % 2), ["K"], clock)) for n, clock in enumerate(clocks)]
+    lists = list_files(tmp_path, card_list=["K,0"], sensor_list=["0,B,hall,0", "1,B,gate,1"])
+    traced = region.trace(History(spark, add_file(tmp_path / "a", arrivals), lists).sightings, HOUR)
+    assert rows_of(traced, "place", F.col("slice") - START_TICK, "crossed") == [
+        (0, 0, False),
+        (1, 0, True),
+        (2, 600, False),
+        (3, 3000, False),
+        (4, 3000, True),
+    ]
+
+
+def test_choosing_how_to_deal_out_messages_starts_no_job(spark, archive):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        assert archive.to_parse.columns
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
 def test_a_stream_gives_the_same_alarms_when_its_lookups_are_salted(spark, awkward_folder):
     with session_settings(spark, NOTHING_IS_SMALL):
         alarms = replays.region_alarm_warm_start(spark, awkward_folder)
@@ -97,6 +138,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in file
 
 
+def test_the_tables_of_finished_steps_are_released(spark):
+    with storage.scratch_tables(spark) as store:
+        (file, *_) = store(spark.range(1)).inputFiles()
+        assert storage.Location(spark, file).exists()
+    assert not storage.Location(spark, file).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
