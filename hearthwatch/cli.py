@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "device-registry": records.store_device_registry,
     "card-registry": records.store_card_registry,
     "sensor-registry": records.store_sensor_registry,
+    "edit-lists": records.edit_lists,
     "apply-card-changes": records.apply_card_changes,
     "latest-metrics": records.upsert_latest_metrics,
     "learn-routines": learning.learn_routines,
@@ -67,6 +68,7 @@ _NAMES_AND_PATHS = {
     "output": f"the folder to write to; alarms can also go to {_KAFKA}BROKERS/TOPIC",
     "checkpoint": "the folder from which the job continues after a restart",
     "archive": "recorded messages, as Parquet",
+    "diagnostics": "a folder in which to log what passes each stage of the job",
     "model": "the folder in which the model is saved",
     "messages": "the messages to add, as Parquet",
     "changes": "edits of the card list, as Parquet",
@@ -168,10 +170,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is ListFiles:
         for each in LIST_NAMES:
             command.add_argument("--" + each.replace("_", "-"), metavar="FILE")
+        command.add_argument("--edits", metavar="FOLDER", help="list edits for running streams")
     elif parameter.annotation is RunOptions:
         _add_run_options(command)
     elif name == "day":
         command.add_argument(flag, type=date.fromisoformat, help="redo only this UTC day")
+    elif name == "effective":
+        command.add_argument(flag, type=datetime.fromisoformat, required=True, metavar="UTC_TIME")
     elif name in _DURATIONS:
         described = {"metavar": "SECONDS", "help": f"{_DURATIONS[name]} (default %(default)s)"}
         command.add_argument(flag, type=_positive, default=parameter.default, **described)
@@ -189,12 +194,13 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     add("--lateness-seconds", type=_positive, default=FOLLOW.lateness_seconds)
     add("--wall-clock", action="store_true", help="let time pass even when no message arrives")
     add("--state-partitions", type=_positive)
+    add("--batch-limit", type=_positive, help="the most files or Kafka messages per micro-batch")
     add("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
     if parameter.annotation is ListFiles:
-        return ListFiles(**{name: getattr(given, name) for name in LIST_NAMES})
+        return ListFiles(**{name: getattr(given, name) for name in (*LIST_NAMES, "edits")})
     if parameter.annotation is RunOptions:
         return RunOptions(**{name: getattr(given, name) for name in vars(FOLLOW) if name in given})
     value = getattr(given, parameter.name)
@@ -210,11 +216,15 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse
 
 def _endpoint(address: str, folder: type, kafka: type, given: argparse.Namespace) -> Topic | Feed:
     if not address.startswith(_KAFKA):
-        return folder(address)
+        return folder(address, **_limit(folder, "max_files", given))
     brokers, _, topic = address.removeprefix(_KAFKA).partition("/")
     if not (brokers and topic):
         raise ValueError(f"{address!r} is not of the form {_KAFKA}BROKERS/TOPIC")
-    return kafka(brokers, topic, dict(given.kafka_option))
+    return kafka(brokers, topic, dict(given.kafka_option), **_limit(kafka, "max_messages", given))
+
+
+def _limit(endpoint: type, field: str, given: argparse.Namespace) -> dict[str, int]:
+    return {field: given.batch_limit} if given.batch_limit and hasattr(endpoint, field) else {}
 
 
 def _call(spark: SparkSession, job: Callable, given: argparse.Namespace) -> Any:

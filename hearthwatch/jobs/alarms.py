@@ -2,24 +2,31 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import ALARM_EVERY, LIVE_TIMEOUT, REGION_INTERVAL
-from hearthwatch.operators import events, messages, presence, region, registry
+from hearthwatch.operators import events, messages, presence
 from hearthwatch.sinks.feeds import Feed, KafkaFeed
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import KafkaTopic, Topic
-from hearthwatch.storage import cached
+from hearthwatch.storage import cached, persisted
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming import traffic
 from hearthwatch.streaming.consumer import Consumer
+from hearthwatch.streaming.diagnostics import (
+    PRESENCE_STAGES,
+    REGION_STAGES,
+    StageLog,
+    presence_stages,
+    region_stages,
+)
 from hearthwatch.streaming.home_rules import Absences
-from hearthwatch.streaming.running import FOLLOW, BatchReport, JobGroup, RunOptions
-
-_REPORTED_ALARMS = 10
+from hearthwatch.streaming.lists import WatchedLists
+from hearthwatch.streaming.running import FOLLOW, SHOWN_ROWS, BatchReport, JobGroup, RunOptions
 
 
 def start_presence_alarms(
@@ -31,36 +38,36 @@ def start_presence_alarms(
     timeout: int = LIVE_TIMEOUT,
     every: int = ALARM_EVERY,
     archive: str | None = None,
+    diagnostics: str | None = None,
     options: RunOptions = FOLLOW,
 ) -> StreamingQuery:
     """Alarm every ``every`` seconds for each listed home that has been silent for ``timeout``.
 
     At the first start all homes count as just heard. With an ``archive`` they carry their silence
-    over instead, so a deployment does not put a long timeout back to zero.
+    over instead, so a deployment does not put a long timeout back to zero. With ``diagnostics``,
+    the homes' running counts and the alarms of each tick are logged to that folder.
     """
     consumer = Consumer(spark, source, "presence-alarms", checkpoint, options)
-    devices, start_tick = lists.devices(spark), consumer.start_tick
+    watched, start_tick = WatchedLists(consumer, lists), consumer.start_tick
 
-    def state_from_archive() -> DataFrame:
+    def state_from_archive(devices: DataFrame) -> DataFrame:
         history = History(spark, archive, lists)
         since = start_tick if history.span.is_empty else history.span.first_tick
         heard = presence.thinned_ticks(history.presence_readings, devices, stretch=timeout)
         return presence_stream.warm_state(heard, devices, since, start_tick, timeout)
 
-    if archive is None:
-        state = presence_stream.cold_state(devices, start_tick)
-    else:
-        state = consumer.from_first_start("warm_state", state_from_archive)
-
-    absent = presence_stream.absent_stretches(
-        presence.home_readings(messages.presence_readings(consumer.timed_messages()), devices),
-        consumer.list_changes(registry.homes(devices)),
-        state,
-        Absences(timeout, start_tick, remind_every=every),
-        consumer.state_settings(devices),
-    )
+    readings = watched.home_readings(consumer.timed_messages())
+    seeds = watched.home_seeds(state_from_archive if archive else None)
+    settings = consumer.state_settings(watched.devices())
+    rule = Absences(timeout, start_tick, remind_every=every)
+    absent = presence_stream.absent_stretches(readings, seeds, rule, settings)
     alarms = events.presence_events(presence.alarm_ticks(absent, start_tick, every))
-    return _publish(consumer, alarms, output)
+    if diagnostics is None:
+        return _publish(consumer, alarms, output)
+
+    counts = presence_stream.running_counts(readings, seeds, timeout, settings)
+    log = StageLog(consumer, diagnostics, PRESENCE_STAGES, interval=1)
+    return _publish_and_log(consumer, presence_stages(counts, alarms), output, log)
 
 
 def start_region_alarms(
@@ -71,27 +78,42 @@ def start_region_alarms(
     checkpoint: str,
     interval: int = REGION_INTERVAL,
     archive: str | None = None,
+    diagnostics: str | None = None,
     options: RunOptions = FOLLOW,
 ) -> StreamingQuery:
     """Alarm on Enter and Leave, at most twice per card, block and batch of ``interval`` seconds.
 
     With an ``archive``, each card begins at its last recorded position, so its first crossing after
-    a deployment is not missed. Messages that the archive holds are then not taken again.
+    a deployment is not missed. Messages that the archive held at the first start are then not taken
+    again. With ``diagnostics``, each batch's readings, sightings, crossings and alarms are logged
+    to that folder.
     """
     consumer = Consumer(spark, source, "region-alarms", checkpoint, options)
-    cards, sensors = lists.cards(spark), lists.sensors(spark)
-    stream, state = consumer.timed_messages(), None
-    if archive is not None:
+    stream, warm = consumer.timed_messages(), consumer.folder("warm_start")
+    if archive is not None and not warm.is_complete():
+        # Both tables come from one listing of the archive, which may be growing.
         history = History(spark, archive, lists)
-        state = consumer.from_first_start(
-            "warm_state", lambda: region_stream.warm_state(history.sightings)
-        )
+        positions = region_stream.warm_state(history.sightings)
+        positions.write.parquet((warm / "positions").path, "overwrite")
         if options.start_position == "earliest":
-            stream = traffic.without_archived(stream, consumer.recorded(), history.messages)
-
-    sightings = region.counted_sightings(messages.position_readings(stream), cards, sensors)
-    alarms = region_stream.alarms(sightings, interval, consumer.state_settings(cards), state)
-    return _publish(consumer, events.region_events(alarms, interval), output)
+            offsets = traffic.archived_offsets(consumer.recorded(), history.messages)
+            offsets.write.parquet((warm / "offsets").path, "overwrite")
+    if not warm.is_complete():
+        warm.mark_complete()
+    if (warm / "offsets").exists():
+        stream = traffic.without_archived(stream, spark.read.parquet((warm / "offsets").path))
+    positions = consumer.seeds((warm / "positions").make_folder(), region_stream.POSITION_SCHEMA)
+
+    readings = messages.position_readings(stream)
+    sightings = WatchedLists(consumer, lists).sightings(readings)
+    settings = consumer.state_settings(lists.cards(spark))
+    if diagnostics is None:
+        alarms = region_stream.alarms(sightings, positions, interval, settings)
+        return _publish(consumer, events.region_events(alarms, interval), output)
+
+    traced = region_stream.trace(sightings, positions, interval, settings)
+    log = StageLog(consumer, diagnostics, REGION_STAGES, interval)
+    return _publish_and_log(consumer, region_stages(readings, traced, interval), output, log)
 
 
 def start_alarm_feed(
@@ -103,13 +125,15 @@ def start_alarm_feed(
     timeout: int = LIVE_TIMEOUT,
     interval: int = REGION_INTERVAL,
     archive: str | None = None,
+    diagnostics: str | None = None,
     options: RunOptions = FOLLOW,
 ) -> JobGroup:
     """Start both alarm jobs on one topic and one feed, each as a consumer of its own."""
     shared = (spark, source, lists, output, checkpoint)
-    homes = start_presence_alarms(*shared, timeout=timeout, archive=archive, options=options)
+    named = {"archive": archive, "diagnostics": diagnostics, "options": options}
+    homes = start_presence_alarms(*shared, timeout=timeout, **named)
     try:
-        blocks = start_region_alarms(*shared, interval=interval, archive=archive, options=options)
+        blocks = start_region_alarms(*shared, interval=interval, **named)
     except BaseException:
         homes.stop()
         raise
@@ -133,12 +157,26 @@ def start_on_broker(
 
 def _publish(consumer: Consumer, alarms: DataFrame, feed: Feed) -> StreamingQuery:
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        first = []
-        with cached(batch) as count:
-            if count:
+        with persisted(batch):
+            counted = Observation()
+            counting = batch.observe(counted, F.count("*").alias("alarms"))
+            first = [row.value for row in counting.orderBy("value").take(SHOWN_ROWS)]
+            if first:
                 feed.publish(batch, consumer.identity, batch_id)
-                first = [row.value for row in batch.orderBy("value").take(_REPORTED_ALARMS)]
-        consumer.options.report(BatchReport(consumer.name, batch_id, {"alarms": count}, first))
+        counts = counted.get if first else {"alarms": 0}
+        consumer.options.report(BatchReport(consumer.name, batch_id, counts, first))
+
+    return consumer.start(alarms.select(events.to_wire(alarms)), deliver)
+
+
+def _publish_and_log(
+    consumer: Consumer, staged: DataFrame, feed: Feed, log: StageLog
+) -> StreamingQuery:
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            alarms = batch.where(F.col("stage") == log.stages[-1]).select("value")
+            if not alarms.isEmpty():
+                feed.publish(alarms, consumer.identity, batch_id)
+            log.record(batch, batch_id)
 
-    wire = alarms.select(events.to_wire(alarms))
-    return consumer.start(wire.writeStream.foreachBatch(deliver))
+    return consumer.start(staged, deliver)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import MINUTE
 from hearthwatch.operators import messages
-from hearthwatch.sinks.tables import write_once, write_partitions
+from hearthwatch.sinks.tables import write_partitions
 from hearthwatch.sources.topics import Topic
-from hearthwatch.storage import Location, cached
+from hearthwatch.storage import cached
 from hearthwatch.streaming import traffic
 from hearthwatch.streaming.consumer import Consumer
 from hearthwatch.streaming.running import FOLLOW, BatchReport, RunOptions
@@ -42,8 +42,7 @@ def start_dead_letters(
                 counts.update(rejects.groupBy("reason").count().take(len(counts)))
         options.report(BatchReport(consumer.name, batch_id, counts))
 
-    rejected = messages.dead_letters(consumer.messages())
-    return consumer.start(rejected.writeStream.foreachBatch(quarantine))
+    return consumer.start(messages.dead_letters(consumer.messages()), quarantine)
 
 
 def start_resend_filter(
@@ -56,16 +55,8 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Copy the topic without its resends. The output folder can serve as another job's topic."""
     consumer = Consumer(spark, source, "resend-filter", checkpoint, options)
-
-    def append(kept: DataFrame, batch_id: int) -> None:
-        folder = Location(spark, output) / consumer.identity / f"{batch_id:012d}"
-        if folder.is_complete():
-            # A repeated batch writes nothing, but it has to run for its state to be saved.
-            kept.write.save(format="noop", mode="append")
-        write_once(kept, folder)
-
     rows = traffic.without_resends(consumer.timed_messages(), within)
-    return consumer.start(rows.writeStream.outputMode("update").foreachBatch(append))
+    return consumer.append_to(rows, output, mode="update")
 
 
 def start_traffic_windows(

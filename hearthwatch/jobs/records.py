@@ -1,15 +1,16 @@
 """Batch jobs that keep the operator's tables: the archive, registries and device metrics."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.operators import card_edits, metrics
+from hearthwatch.operators import card_edits, metrics, registry
 from hearthwatch.operators.card_edits import ENTRY_SCHEMA
 from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sinks.tables import replace_table
 from hearthwatch.sinks.upserts import UpsertTable
-from hearthwatch.sources.lists import ListFiles
+from hearthwatch.sources.lists import LINE_SCHEMA, LIST_NAMES, ListFiles
 from hearthwatch.storage import Location
 
 
@@ -37,6 +38,17 @@ def store_sensor_registry(spark: SparkSession, lists: ListFiles, output: str) ->
     return replace_table(lists.sensors(spark), output)
 
 
+def edit_lists(spark: SparkSession, lists: ListFiles, effective: datetime) -> DataFrame:
+    """Hand the given lists to running jobs as an edit, and return the lines that look wrong.
+
+    The jobs must watch the same folder of edits. A time without zone is UTC.
+    """
+    given = {name: lists.lines(spark, name) for name in LIST_NAMES if getattr(lists, name)}
+    tick = int(effective.replace(tzinfo=effective.tzinfo or UTC).timestamp())
+    lists.store_edit(spark, tick, **given)
+    return registry.lint(**dict.fromkeys(LIST_NAMES, spark.createDataFrame([], LINE_SCHEMA)) | given)
+
+
 def apply_card_changes(
     spark: SparkSession, changes: DataFrame, lists: ListFiles, output: str, quarantine: str
 ) -> DataFrame:

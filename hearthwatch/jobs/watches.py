@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.config import CARE_TIMEOUT, DAY, HOUR, LIVE_TIMEOUT, MINUTE, REGION_INTERVAL
-from hearthwatch.operators import activity, messages, movement, presence, region, registry
+from hearthwatch.operators import activity, messages, movement
 from hearthwatch.operators.region import TRACK
 from hearthwatch.sinks.upserts import UpsertTable
 from hearthwatch.sources.lists import ListFiles
@@ -14,6 +14,7 @@ from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming.consumer import Consumer
 from hearthwatch.streaming.home_rules import Absences
+from hearthwatch.streaming.lists import WatchedLists
 from hearthwatch.streaming.running import FOLLOW, RunOptions
 
 
@@ -28,10 +29,12 @@ def start_running_counts(
 ) -> StreamingQuery:
     """Log each home's running counts per sensor kind, and when an idle home is forgotten."""
     consumer = Consumer(spark, source, "running-counts", checkpoint, options)
-    devices = lists.devices(spark)
-    readings = _home_readings(consumer.timed_messages(), devices)
+    watched = WatchedLists(consumer, lists)
     rows = presence_stream.running_counts(
-        readings, devices, timeout, consumer.start_tick, consumer.state_settings(devices)
+        watched.home_readings(consumer.timed_messages()),
+        watched.home_seeds(),
+        timeout,
+        consumer.state_settings(watched.devices()),
     )
     return consumer.append_to(rows, output)
 
@@ -47,13 +50,12 @@ def start_absence_notices(
 ) -> StreamingQuery:
     """Give one notice when a home has been silent for ``timeout``, and one when it is back."""
     consumer = Consumer(spark, source, "absence-notices", checkpoint, options)
-    devices = lists.devices(spark)
+    watched = WatchedLists(consumer, lists)
     stretches = presence_stream.absent_stretches(
-        _home_readings(consumer.timed_messages(), devices),
-        consumer.list_changes(registry.homes(devices)),
-        presence_stream.cold_state(devices, consumer.start_tick),
+        watched.home_readings(consumer.timed_messages()),
+        watched.home_seeds(),
         Absences(timeout, consumer.start_tick),
-        consumer.state_settings(devices),
+        consumer.state_settings(watched.devices()),
     )
     return consumer.append_to(presence_stream.notices(stretches, timeout), output)
 
@@ -69,10 +71,10 @@ def start_door_watch(
 ) -> StreamingQuery:
     """Report door readings that no movement follows within ``wait``: the home is likely empty."""
     consumer = Consumer(spark, source, "door-watch", checkpoint, options)
-    readings, devices = messages.presence_readings(consumer.timed_messages()), lists.devices(spark)
-    rows = presence_stream.doors_without_motion(
-        readings, devices, wait, consumer.state_settings(devices)
-    )
+    watched = WatchedLists(consumer, lists)
+    readings = watched.home_readings(consumer.timed_messages(), presence_stream.with_detector)
+    settings = consumer.state_settings(watched.devices())
+    rows = presence_stream.doors_without_motion(readings, wait, settings)
     return consumer.append_to(rows, output)
 
 
@@ -88,7 +90,7 @@ def start_crossing_log(
 ) -> StreamingQuery:
     """Log every crossing, keeping state only for the cards sighted in the last ``idle`` seconds."""
     consumer = Consumer(spark, source, "crossing-log", checkpoint, options)
-    sightings = _sightings(consumer.timed_messages(), lists)
+    sightings = _sightings(consumer, consumer.timed_messages(), lists)
     settings = consumer.state_settings(lists.cards(spark))
     rows = region_stream.expiring_crossings(sightings, interval, idle, settings)
     return consumer.append_to(rows, output)
@@ -106,7 +108,7 @@ def start_overdue_watch(
 ) -> StreamingQuery:
     """Alarm once when an older person has left a block and is not back after ``limit`` seconds."""
     consumer = Consumer(spark, source, "overdue-watch", checkpoint, options)
-    sightings = _sightings(consumer.timed_messages(), lists)
+    sightings = _sightings(consumer, consumer.timed_messages(), lists)
     settings = consumer.state_settings(lists.cards(spark))
     rows = region_stream.overdue_returns(sightings, interval, limit, settings)
     return consumer.append_to(rows, output)
@@ -127,15 +129,14 @@ def start_last_seen(
 ) -> StreamingQuery:
     """Keep a table of when and how often each listed home was heard. Any message order will do."""
     consumer = Consumer(spark, source, "last-seen", checkpoint, options)
-    devices, table = lists.devices(spark), last_seen_table(spark, output)
-    if not table.exists():
-        table.upsert(activity.never_seen(devices), "homes")
+    watched, table = WatchedLists(consumer, lists), last_seen_table(spark, output)
+    watched.on_edit(lambda: table.upsert(activity.never_seen(watched.devices())))
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes, f"{consumer.identity}-{batch_id}")
 
-    rows = activity.last_seen_changes(_home_readings(consumer.messages(), devices))
-    return consumer.start(rows.writeStream.foreachBatch(upsert))
+    rows = activity.last_seen_changes(watched.home_readings(consumer.messages()))
+    return consumer.start(rows, upsert)
 
 
 def positions_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -163,13 +164,8 @@ def start_whereabouts(
                 changes = movement.position_changes(stored, sightings, interval)
                 table.upsert(changes, f"{consumer.identity}-{batch_id}")
 
-    return consumer.start(_sightings(consumer.messages(), lists).writeStream.foreachBatch(upsert))
-
-
-def _home_readings(stream: DataFrame, devices: DataFrame) -> DataFrame:
-    return presence.home_readings(messages.presence_readings(stream), devices)
+    return consumer.start(_sightings(consumer, consumer.messages(), lists), upsert)
 
 
-def _sightings(stream: DataFrame, lists: ListFiles) -> DataFrame:
-    cards, sensors = lists.cards(stream.sparkSession), lists.sensors(stream.sparkSession)
-    return region.counted_sightings(messages.position_readings(stream), cards, sensors)
+def _sightings(consumer: Consumer, stream: DataFrame, lists: ListFiles) -> DataFrame:
+    return WatchedLists(consumer, lists).sightings(messages.position_readings(stream))

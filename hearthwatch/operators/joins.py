@@ -6,54 +6,15 @@ Registries and other lookups grow with the service, so none is broadcast without
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.storage import materialize
-
-BROADCAST_LIMIT_SETTING = "spark.hearthwatch.stream.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS_SETTING = "spark.hearthwatch.stream.joinSalts"
-DEFAULT_SALTS = 32
-
-_BYTES_PER_FIELD = 16
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that spreads a hot key of ``rows`` over many tasks."""
-    join = _join_stream if rows.isStreaming else _join_table
-    return join(rows, lookup, list(keys), how)
+    """An inner, left, semi or anti join that spreads a hot key of ``rows`` over many tasks.
 
-
-def _join_table(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Let adaptive execution broadcast a small lookup, or else split the skewed partitions.
-
-    It only splits a shuffle that serves the join alone, and not also an aggregate on the same key
-    before or after it. A redundant second key gives the join shuffles of its own.
+    Adaptive execution broadcasts a small lookup, or else splits the skewed partitions. It only
+    splits a shuffle that serves the join alone, and not also an aggregate on the same key before or
+    after it. A redundant second key gives the join shuffles of its own. Streams use
+    ``streaming.lookups`` instead.
     """
     key_hash = F.hash(*keys)
     rows, lookup = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
     return rows.join(lookup, [*keys, "key_hash"], how).drop("key_hash")
-
-
-def _join_stream(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Make the same choice without adaptive execution, which stateful streams do not have.
-
-    The lookup is frozen for the run and measured. It is broadcast if it is small, and joined on a
-    salted key if it is not.
-    """
-    settings = rows.sparkSession.conf
-    lookup = materialize(lookup)
-    if _size(lookup) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    salts = int(settings.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    # The number of the input split tells exact copies apart, and is the same in a retried task.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("salt", salt)
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
-def _size(frame: DataFrame) -> int:
-    """Roughly the bytes that a frame of plain columns takes in memory."""
-    row_bytes = F.octet_length(F.concat_ws("", *frame.columns))
-    row_bytes += _BYTES_PER_FIELD * len(frame.columns)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0

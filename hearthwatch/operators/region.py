@@ -70,15 +70,27 @@ def older_sightings(readings: DataFrame, cards: DataFrame, sensors: DataFrame) -
 
 def counted_sightings(readings: DataFrame, cards: DataFrame, sensors: DataFrame) -> DataFrame:
     """:func:`older_sightings` in which repeated list lines raise ``copies`` and add no rows."""
-    older = cards.where(F.col("flag") == OLDER_PERSON)
-    lines = older.groupBy("card_id").agg(F.count("*").alias("copies"))
-    return locate(join_lookup(readings, lines, "card_id"), sensors)
+    return locate(join_lookup(readings, older_card_lines(cards), "card_id"), sensors)
 
 
 def locate(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Add ``block, location, flag`` to readings that have ``copies``, once per distinct line."""
-    lines = sensors.groupBy(*sensors.columns).agg(F.count("*").alias("lines"))
-    located = join_lookup(readings, lines, "sensor_id")
+    return times_lines(join_lookup(readings, sensor_lines(sensors), "sensor_id"))
+
+
+def older_card_lines(cards: DataFrame) -> DataFrame:
+    """Each older person's ``card_id`` once, with the ``copies`` of its line."""
+    older = cards.where(F.col("flag") == OLDER_PERSON)
+    return older.groupBy("card_id").agg(F.count("*").alias("copies"))
+
+
+def sensor_lines(sensors: DataFrame) -> DataFrame:
+    """Each distinct sensor entry once, with the number of its ``lines``."""
+    return sensors.groupBy(*sensors.columns).agg(F.count("*").alias("lines"))
+
+
+def times_lines(located: DataFrame) -> DataFrame:
+    """Fold the ``lines`` of a reading's sensor into its ``copies``."""
     return located.withColumn("copies", F.col("copies") * F.col("lines")).drop("lines", "list_pos")
 
 

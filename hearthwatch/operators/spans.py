@@ -46,9 +46,7 @@ class Span:
         return F.col(time).between(first, last)
 
 
-def arrival_span(messages: DataFrame) -> Span:
-    """Find the first and last arrival of messages, readable or not. Scans only ``arrival_ts``."""
-    first, last = messages.agg(
-        epoch_micros(F.min("arrival_ts")), epoch_micros(F.max("arrival_ts"))
-    ).first()
+def arrival_span(messages: DataFrame, time: str = "arrival_ts") -> Span:
+    """Find the first and last arrival of messages, readable or not. Scans only that column."""
+    first, last = messages.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
     return Span(0, -1) if first is None else Span(first, last)

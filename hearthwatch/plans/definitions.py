@@ -19,9 +19,10 @@ def defined_plans() -> list[str]:
 
 def sql_definition(plan: str) -> str:
     """The statement for a plan, with its shared parts filled in."""
-    return _expand(_FOLDER / f"{plan}.sql")
+    return expanded(_FOLDER / f"{plan}.sql")
 
 
-def _expand(path: Path) -> str:
+def expanded(path: Path) -> str:
+    """The text of an SQL file, with the shared parts that it includes."""
     text = path.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda line: _expand(_FOLDER / "shared" / f"{line[1]}.sql"), text)
+    return _INCLUDE.sub(lambda line: expanded(_FOLDER / "shared" / f"{line[1]}.sql"), text)

@@ -16,6 +16,8 @@ from hearthwatch.sinks.feeds import FolderFeed
 from hearthwatch.sources.lists import DEVICE_LISTS, LIST_NAMES, REGION_LISTS
 from hearthwatch.sources.tables import Tables
 from hearthwatch.sources.topics import read_messages
+from hearthwatch.storage import scratch_path
+from hearthwatch.streaming.diagnostics import read_stage_log
 from hearthwatch.streaming.replay import Replay, StartJob
 from hearthwatch.streaming.running import RunOptions
 
@@ -43,6 +45,13 @@ def alarm_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _alarms(tables, alarms.start_alarm_feed, PRESENCE_FIELDS + REGION_FIELDS, lists=lists)
 
 
+def live_diagnostics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """What passed each stage of both running alarm jobs, tick by tick and batch by batch."""
+    tables, log = Tables(spark, folder), scratch_path(spark)
+    _alarms(tables, alarms.start_alarm_feed, [], lists=tables.lists, diagnostics=log)
+    return read_stage_log(spark, log)
+
+
 def presence_alarm_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """The presence job with a timeout of 24 hours, carrying each home's silence over."""
     tables = Tables(spark, folder)

@@ -1,17 +1,21 @@
 """The four hand-kept lists that say which devices, cards and sensors are watched."""
 
-from dataclasses import dataclass
-from typing import Literal
+import uuid
+from dataclasses import dataclass, replace
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.operators import registry
+from hearthwatch.storage import Location
 
 DEVICE_LISTS = ("door_list", "infrared_list")
 REGION_LISTS = ("card_list", "sensor_list")
 LIST_NAMES = DEVICE_LISTS + REGION_LISTS
 LINE_SCHEMA = "raw_line string"
 
+_READY = "ready"
+
 
 @dataclass(frozen=True)
 class ListFiles:
@@ -19,6 +23,9 @@ class ListFiles:
 
     They are UTF-8 text whose lines end in LF, CR or CR LF, unless ``line_separator`` says
     otherwise. A list that has been recorded as a Parquet table of lines can be used as well.
+
+    ``edits`` is a folder of later versions, each of which takes effect at an epoch second. Running
+    streams take them up; see :meth:`store_edit`. Batch jobs use only the lists named here.
     """
 
     door_list: str | None = None
@@ -27,6 +34,7 @@ class ListFiles:
     sensor_list: str | None = None
     file_format: Literal["text", "parquet"] = "text"
     line_separator: str | None = None
+    edits: str | None = None
 
     def lines(self, spark: SparkSession, name: str) -> DataFrame:
         """One row ``raw_line`` for each line of the named list."""
@@ -45,3 +53,34 @@ class ListFiles:
 
     def sensors(self, spark: SparkSession) -> DataFrame:
         return registry.sensor_registry(self.lines(spark, "sensor_list"))
+
+    def store_edit(self, spark: SparkSession, tick: int, **lines: DataFrame) -> None:
+        """Replace the named lists by new lines from an epoch second on.
+
+        An edit should be stored at least one micro-batch ahead of its time. A job that learns of
+        it later applies it from then on.
+        """
+        if self.edits is None or not set(lines) <= set(LIST_NAMES):
+            raise ValueError(f"an edit needs a folder for edits, and lists out of {LIST_NAMES}")
+        if tick <= max(self.edit_ticks(spark), default=0):
+            raise ValueError("an edit has to take effect after all earlier ones")
+        root, attempt = Location(spark, self.edits), f"{tick}-{uuid.uuid4().hex}"
+        folder = (root / attempt).make_folder()
+        for name, rows in lines.items():
+            rows.write.save((folder / name).path, self.file_format, lineSep=self.line_separator or "\n")
+        (root / _READY).write_text(str(tick), attempt)
+
+    def edit_ticks(self, spark: SparkSession) -> list[int]:
+        """The epoch seconds of the edits that have been stored whole, in order."""
+        names = (Location(spark, self.edits) / _READY).child_names() if self.edits else []
+        return sorted(map(int, filter(str.isdigit, names)))
+
+    def revisions(self, spark: SparkSession, from_tick: int = 0) -> dict[int, Self]:
+        """The lists in force from a second on, in order and by the second at which they begin."""
+        lists, revisions = self, {0: self}
+        for tick in self.edit_ticks(spark):
+            root = Location(spark, self.edits)
+            folder = root / (root / _READY / str(tick)).read_text()
+            lists = replace(lists, **{name: (folder / name).path for name in folder.child_names()})
+            revisions = (revisions if tick > from_tick else {}) | {tick: lists}
+        return revisions

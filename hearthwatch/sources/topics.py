@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatch.functions.clock import from_epoch_micros
+from hearthwatch.storage import Location
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition bigint, arrival_ts timestamp_ntz, "
     "msg_key string, payload string"
 )
 
+DELIVERED = "delivered_ts"
+BACKLOG = "backlog"
+
 StartPosition = Literal["latest", "earliest"]
 
 
 class Topic(Protocol):
-    """Both forms have the columns of ``MESSAGE_SCHEMA``."""
+    """Both forms have the columns of ``MESSAGE_SCHEMA``.
+
+    A limit on the size of a micro-batch defers messages and drops none. A limited stream observes
+    the metric ``BACKLOG``, whose field ``is_full`` says that more are probably waiting.
+    """
 
     seeks_to_latest: bool
     """Whether a stream can itself begin at the end. If not, its consumer skips old offsets."""
@@ -26,21 +34,41 @@ class Topic(Protocol):
 
     def recorded(self, spark: SparkSession) -> DataFrame: ...
 
+    def fits_one_batch(self, spark: SparkSession) -> bool: ...
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder to which Parquet files of messages are added in arrival order."""
+    """A folder to which Parquet files of messages are added, and which is read oldest file first.
+
+    With ``has_delivery_times``, each message also has ``delivered_ts``, the time at which a
+    recorder got it from the broker. Jobs then go by that, and so repeat what a lagging consumer saw.
+    """
 
     path: str
+    max_files: int | None = 1000
+    has_delivery_times: bool = False
 
     seeks_to_latest = False
 
     def stream(self, spark: SparkSession, consumer: str, start: StartPosition) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        reader = spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        if self.max_files is None:
+            return reader.parquet(self.path)
+        is_full = (F.size(F.collect_set("file")) >= self.max_files).alias("is_full")
+        files = reader.option("maxFilesPerTrigger", self.max_files).parquet(self.path)
+        named = files.withColumn("file", F.col("_metadata.file_path"))
+        return named.observe(BACKLOG, is_full).drop("file")
 
     def recorded(self, spark: SparkSession) -> DataFrame:
-        return read_messages(spark, self.path)
+        return spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True)
+
+    def fits_one_batch(self, spark: SparkSession) -> bool:
+        return self.max_files is None or Location(spark, self.path).usage()[0] <= self.max_files
+
+    @property
+    def _schema(self) -> str:
+        return MESSAGE_SCHEMA + (f", {DELIVERED} timestamp_ntz" if self.has_delivery_times else "")
 
 
 @dataclass(frozen=True)
@@ -54,6 +82,7 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    max_messages: int | None = 5_000_000
 
     seeks_to_latest = True
 
@@ -65,15 +94,29 @@ class KafkaTopic:
         # Asking for a task per core makes the connector split the offsets of a busy partition.
         tasks = spark.sparkContext.defaultParallelism
         reader = spark.readStream.format(self.connector).option("minPartitions", tasks)
-        return from_kafka_records(reader.options(**self.stream_options(consumer, start)).load())
+        reader = reader.options(**self.stream_options(consumer, start))
+        if self.max_messages is None:
+            return from_kafka_records(reader.load())
+        # The connector shares the limit among partitions and rounds each share down.
+        is_full = (F.count("*") > self.max_messages // 2).alias("is_full")
+        records = reader.load(maxOffsetsPerTrigger=self.max_messages)
+        return from_kafka_records(records).observe(BACKLOG, is_full)
 
     def recorded(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format=self.connector, **self._connection()))
 
+    def fits_one_batch(self, spark: SparkSession) -> bool:
+        return self.max_messages is None
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, **self.options}
 
 
+def delivery_column(messages: DataFrame) -> str:
+    """The column that says when messages reached their consumer."""
+    return DELIVERED if DELIVERED in messages.columns else "arrival_ts"
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Read recorded messages from a Parquet file, a folder of them, or an archive by day."""
     return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)

@@ -146,15 +146,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[int]:
-    """Keep a frame in the executors' cache inside a ``with`` block, and give its row count."""
+def persisted(frame: DataFrame) -> Iterator[None]:
+    """Inside a ``with`` block, keep what is computed of a frame in the executors' cache."""
     frame.persist()
     try:
-        yield frame.count()
+        yield
     finally:
         frame.unpersist()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[int]:
+    """Like :func:`persisted`, but compute the frame at once and give its row count."""
+    with persisted(frame):
+        yield frame.count()
+
+
 def refresh(frame: DataFrame) -> None:
     """List a frame's files anew. A running stream that uses it sees them from its next batch on."""
     view = f"hearthwatch_{uuid.uuid4().hex}"

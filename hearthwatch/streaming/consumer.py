@@ -1,4 +1,8 @@
-"""How a job consumes a topic: where it begins, what its clock is, and when it stops."""
+"""How a job consumes a topic: where it begins, what its clock is, and when it stops.
+
+No message is ever too late. One whose time has already been closed counts at the first moment that
+is still open, and keeps its ``arrival_ts``.
+"""
 
 import json
 import time
@@ -7,26 +11,29 @@ from collections.abc import Callable
 from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hearthwatch.functions.clock import epoch_micros
-from hearthwatch.operators.spans import arrival_span
+from hearthwatch.functions.clock import MICROS_PER_SECOND, epoch_micros
+from hearthwatch.operators.spans import Span, arrival_span
 from hearthwatch.session import session_settings
 from hearthwatch.sinks.tables import write_once
-from hearthwatch.sources.topics import Topic
-from hearthwatch.storage import Location
-from hearthwatch.streaming.running import RunOptions
+from hearthwatch.sources.topics import BACKLOG, Topic, delivery_column
+from hearthwatch.storage import Location, cached, refresh, scratch_folder
+from hearthwatch.streaming.running import INTAKE, RunOptions, wait_for
 from hearthwatch.streaming.state import KEYS_PER_BUCKET, NEVER, StateSettings
 
 EVENT_TIME = "event_time"
+MICRO_BATCH = "micro_batch"
 
-_STATE_STORE = {
+_ANY_STREAM = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a join use the order in which a large registry's buckets are stored.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 # On a mounted disk the default manager starts a shell process for each step of a rename, and
 # Hadoop already keeps a checksum of every file.
@@ -38,7 +45,7 @@ _ON_LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _END_OF_TIME = "9999-01-01T00:00:00Z"
-_LEAST_BUCKETS_PER_CORE = 8
+_LEAST_BUCKETS_PER_CORE = 4
 
 _T = TypeVar("_T")
 
@@ -53,6 +60,12 @@ class Consumer:
         self._folder = (Location(spark, checkpoint) / name).make_folder()
         if options.mode != "drain" and (self._folder / "end_micros").exists():
             raise ValueError(f"{self._folder.path} has been drained and cannot take more messages")
+        self.observed: dict[str, Row] = {}
+        """The metrics of the last micro-batch that has been committed."""
+        self._query: StreamingQuery | None = None
+        self._chores: list[Callable[[], None]] = []
+        commits = filter(str.isdigit, (self._folder / "stream" / "commits").child_names())
+        self._open_micros = self._watermark_of(max(map(int, commits), default=None))
 
     @cached_property
     def identity(self) -> str:
@@ -69,7 +82,19 @@ class Consumer:
         """The last arrival of a topic that is being drained. Other topics never end."""
         if self.options.mode != "drain":
             return NEVER
-        return self._remembered("end_micros", lambda: arrival_span(self.recorded()).last_micros)
+        return self._remembered("end_micros", lambda: self._recorded_span().last_micros)
+
+    @property
+    def open_tick(self) -> int:
+        """The first epoch second for which the next micro-batch can still take input."""
+        return self._open_micros // MICROS_PER_SECOND
+
+    def closed_windows(self, batch_id: int, seconds: int) -> range:
+        """The first seconds of the windows that a running micro-batch closes."""
+        first = max(self.open_tick, self.start_tick) // seconds
+        stop = self._watermark_of(batch_id) // MICROS_PER_SECOND // seconds
+        last_ever = self.end_micros // MICROS_PER_SECOND // seconds
+        return range(first * seconds, max(first, min(stop, last_ever + 1)) * seconds, seconds)
 
     def state_settings(self, registry: DataFrame) -> StateSettings:
         """Settings for a state with about as many keys as the registry had rows at first start."""
@@ -81,41 +106,32 @@ class Consumer:
         """The messages that the topic holds now."""
         return self.topic.recorded(self.spark)
 
-    def from_first_start(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A table that is built when the job first starts and read back at every restart."""
-        folder = self._folder / name
-        if not folder.is_complete():
-            write_once(build(), folder)
-        return self.spark.read.parquet(folder.path)
+    def folder(self, name: str) -> Location:
+        """A folder that lasts as long as the checkpoint."""
+        return (self._folder / name).make_folder()
 
-    def list_changes(self, keys: DataFrame) -> DataFrame:
-        """A stream of the distinct ``keys`` that have come or gone from one start to the next.
-
-        ``listed`` is 1 for a new key and -1 for one that is gone. What is still to be announced
-        is worked out from the files that are there, so an interrupted start does no harm.
-        """
-        is_first_start = not (self._folder / "first_list").is_complete()
-        current = keys.withColumn("listed", F.lit(1).cast("bigint"))
-        first = self.from_first_start("first_list", lambda: current)
-        folder = (self._folder / "list_changes").make_folder().path
-        if not is_first_start:
-            known = first.unionByName(self.spark.read.schema(current.schema).parquet(folder))
-            balance = current.unionByName(known.withColumn("listed", -F.col("listed")))
-            changes = balance.groupBy(*keys.columns).agg(F.sum("listed").alias("listed"))
-            changes.where(F.col("listed") != 0).write.parquet(folder, mode="append")
-        return self.spark.readStream.schema(current.schema).parquet(folder)
+    def seeds(self, folder: Location, schema: str) -> DataFrame:
+        """The Parquet files below a folder as a stream. Each row comes once, restarts or not."""
+        return self.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
     def messages(self) -> DataFrame:
         """The stream of messages from the start position on."""
         stream = self.topic.stream(self.spark, self.name, self.options.start_position)
         if self.options.start_position == "earliest" or self.topic.seeks_to_latest:
             return stream
-        skipped = self.from_first_start("start_offsets", self._latest_offsets)
+        offsets = self._folder / "start_offsets"
+        write_once(self._latest_offsets(), offsets)
+        skipped = self.spark.read.parquet(offsets.path)
         is_new = F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped"))
         return stream.join(skipped, "msg_partition", "left").where(is_new).select(*stream.columns)
 
+    def timed(self, rows: DataFrame, instant: Column) -> DataFrame:
+        """Add ``event_time``: the instant, or the first open moment if that has been closed."""
+        still_open = F.timestamp_micros(self._status.select("open_micros").scalar())
+        return rows.withColumn(EVENT_TIME, F.greatest(instant, still_open))
+
     def timed_messages(self) -> DataFrame:
-        """The same stream with a watermark on ``event_time``, the arrival as an instant.
+        """The messages, :meth:`timed` by their delivery and with a watermark.
 
         Every message advances the watermark, readable or not, and so does the job's clock. The
         messages pass through a generator afterwards. It leaves the clock's rows out, and keeps the
@@ -123,43 +139,101 @@ class Consumer:
         """
         messages = self.messages()
         message = F.when(F.col("arrival_ts").isNotNull(), F.array(F.struct(*messages.columns)))
+        is_late = F.unix_micros(EVENT_TIME) > epoch_micros("arrival_ts")
         return (
-            messages.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros("arrival_ts")))
+            self.timed(messages, F.timestamp_micros(epoch_micros(delivery_column(messages))))
+            .observe(INTAKE, F.count("*").alias("messages"), F.count_if(is_late).alias("late"))
             .unionByName(self._clock(), allowMissingColumns=True)
             .withWatermark(EVENT_TIME, f"{self.options.lateness_seconds} seconds")
             .select(F.inline(message), EVENT_TIME)
         )
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job, with its state in RocksDB unless the session names another store."""
+    def between_batches(self, chore: Callable[[], None]) -> None:
+        """Do something after each micro-batch has been delivered, before the next is planned."""
+        self._chores.append(chore)
+
+    def start(
+        self, rows: DataFrame, deliver: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start the job. ``deliver`` has to compute all of a micro-batch, even of a repeated one."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            deliver(batch, batch_id)
+            self._open_micros = self._watermark_of(batch_id)
+            progress = self._query and self._query.lastProgress
+            self.observed = progress.observedMetrics if progress else {}
+            for chore in self._chores:
+                chore()
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
+        if self.end_micros != NEVER:
+            if not self.topic.fits_one_batch(self.spark):
+                wait_for(self._launch(writer))
+            # Said anew at each start, in case the batch that read it before is not run again.
+            self.folder("clock").write_text(f"end-{uuid.uuid4().hex}", _END_OF_TIME)
+        return self._launch(writer)
+
+    def append_to(self, rows: DataFrame, path: str, mode: str = "append") -> StreamingQuery:
+        """Start the job with a Parquet table by micro-batch as its sink, which gets each row once."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            folder = Location(self.spark, path) / f"{MICRO_BATCH}={self.identity}-{batch_id:012d}"
+            with cached(batch) as count:
+                if count:
+                    write_once(batch, folder)
+
+        return self.start(rows, append, mode)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.options.mode == "follow":
             writer = writer.trigger(processingTime=f"{self.options.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        defaults = _STATE_STORE | (_ON_LOCAL_DISK if self._folder.is_local() else {})
+        defaults = _ANY_STREAM | (_ON_LOCAL_DISK if self._folder.is_local() else {})
         settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
         if self.options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
         with session_settings(self.spark, settings):
-            return writer.queryName(self.identity).start(
+            self._query = writer.queryName(self.identity).start(
                 checkpointLocation=(self._folder / "stream").path
             )
+        return self._query
+
+    @cached_property
+    def _status(self) -> DataFrame:
+        """One row, rewritten between micro-batches, that tells the plan how far the job has come."""
+        file = scratch_folder(self.spark, "status") / "status.json"
+
+        def write() -> None:
+            backlog = self.observed.get(BACKLOG)
+            is_behind = INTAKE not in self.observed or bool(backlog and backlog.is_full)
+            file.fill(json.dumps({"open_micros": self._open_micros, "is_behind": is_behind}))
+
+        write()
+        status = self.spark.read.json(file.path, "open_micros bigint, is_behind boolean")
+        self._chores += [write, lambda: refresh(status)]
+        return status
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Start the job with a Parquet folder as its sink, to which each row is added once."""
-        return self.start(rows.writeStream.format("parquet").option("path", path))
+    def _watermark_of(self, batch_id: int | None) -> int:
+        """The microsecond before which a micro-batch closes time, as its checkpoint records it."""
+        if batch_id is None:
+            return 0
+        entry = (self._folder / "stream" / "offsets" / str(batch_id)).read_text()
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
 
     def _clock(self) -> DataFrame:
         if self.options.wall_clock:
+            # The clock waits for a backlog, whose homes would else look silent.
             beats = self.spark.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
+            beats = beats.where(~self._status.select("is_behind").scalar())
             return beats.select(F.col("timestamp").alias(EVENT_TIME))
-        folder = (self._folder / "clock").make_folder()
-        if self.end_micros != NEVER:
-            # Said anew at each start: a sink skips a repeated batch, and with it what it read.
-            folder.write_text(f"end-{uuid.uuid4().hex}", _END_OF_TIME)
-        beats = self.spark.readStream.text(folder.path)
+        beats = self.spark.readStream.text(self.folder("clock").path)
         return beats.select(F.col("value").cast("timestamp").alias(EVENT_TIME))
 
+    def _recorded_span(self) -> Span:
+        recorded = self.recorded()
+        return arrival_span(recorded, delivery_column(recorded))
+
     def _latest_offsets(self) -> DataFrame:
         by_partition = self.recorded().groupBy("msg_partition")
         return by_partition.agg(F.max("msg_offset").alias("last_skipped"))
@@ -167,7 +241,7 @@ class Consumer:
     def _find_start_tick(self) -> int:
         from_earliest = self.options.start_position == "earliest"
         if from_earliest or not (self.options.wall_clock or self.topic.seeks_to_latest):
-            span = arrival_span(self.recorded())
+            span = self._recorded_span()
             if not span.is_empty:
                 return span.first_tick if from_earliest else span.last_tick
         return int(time.time())

@@ -1,11 +1,13 @@
-"""What the streaming jobs remember about a home. Each input row is one tick of its readings."""
+"""What the streaming jobs remember about a home."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from hearthwatch.config import DOOR, INFRARED
+import numpy as np
+import pandas as pd
+
 from hearthwatch.functions.clock import MICROS_PER_SECOND
-from hearthwatch.streaming.state import NEVER, Rule, State, Step
+from hearthwatch.operators.presence import COUNT_COLUMNS
+from hearthwatch.streaming.state import NEVER, Rule, Step, ends_key
 
 
 class _HomeRule(Rule):
@@ -17,113 +19,90 @@ class _HomeRule(Rule):
 class Absences(_HomeRule):
     """Turns heard ticks into stretches of absent ticks, each tick reported once.
 
-    With ``remind_every``, an open absence is reported as it grows; otherwise only its beginning
-    and its end need to be. The stretch that ends an absence has ``next_heard`` set and may be
-    empty. ``recorded`` holds ticks from the archive that lie after the start of the stream.
+    A row says when its home had last been ``heard`` as of a ``tick``. If ``listed`` is positive the
+    home is watched from that tick on, and if it is negative the home is watched no longer.
 
-    A row with ``listed`` set is no reading. It says that the home has joined the lists, and counts
-    as just heard, or that it has left them and is no longer watched.
+    With ``remind_every``, an open absence is reported as it grows; otherwise only its beginning
+    and its end need to be. The stretch that a reading ends has ``next_heard`` set and may be empty.
     """
 
     timeout: int
     start_tick: int
     remind_every: int | None = None
 
-    state_schema = "last_heard bigint, reported_through bigint, recorded array<bigint>"
-    output_schema = "last_heard bigint, next_heard bigint, first_tick bigint, last_tick bigint"
-
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        now_tick = now // MICROS_PER_SECOND
-        joined = sum(row.listed for row in rows)
-        if joined < 0 or not (state or joined):
-            return [], None
-        joined_at = max(now_tick, self.start_tick)
-        last_heard, reported, recorded = state or (joined_at, joined_at, [])
-        ticks = [row.tick for row in rows if not row.listed]
-        ticks += [tick for tick in recorded if tick <= now_tick]
-
-        def stretch(last_tick: int, next_heard: int | None) -> tuple:
-            return last_heard, next_heard, max(last_heard + self.timeout, reported + 1), last_tick
-
-        stretches = []
-        for tick in sorted(ticks):
-            if tick > last_heard + self.timeout:
-                stretches.append(stretch(tick - 1, tick))
-            last_heard = max(last_heard, tick)
-        if now_tick >= last_heard + self.timeout and now_tick > reported:
-            stretches.append(stretch(now_tick, None))
-        still_ahead = [tick for tick in recorded if tick > now_tick]
-        return stretches, (last_heard, max(reported, now_tick), still_ahead)
-
-    def due(self, state: tuple) -> int:
-        last_heard, reported, _ = state
-        if reported < last_heard + self.timeout:
-            return (last_heard + self.timeout) * MICROS_PER_SECOND
-        if self.remind_every is None:
-            return NEVER
-        next_reminder = reported + 1 + (self.start_tick - reported - 1) % self.remind_every
-        return next_reminder * MICROS_PER_SECOND
+    outputs = dict.fromkeys(["last_heard", "next_heard", "first_tick", "last_tick"], "bigint")
+
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        now_tick, is_last = now // MICROS_PER_SECOND, ends_key(rows)
+        is_watched = rows.listed.where(rows.listed != 0).groupby(rows.key).ffill() > 0
+        is_heard_again = ~is_last & is_watched.shift(-1, fill_value=False)
+        heard = rows.heard.groupby(rows.key).cummax()
+        until = rows.tick.shift(-1, fill_value=0).mask(is_last, now_tick + 1)
+        first_tick = np.maximum(heard + self.timeout, rows.tick + 1)
+        stretches = rows.assign(
+            last_heard=heard,
+            next_heard=until.astype("Int64").where(is_heard_again),
+            first_tick=first_tick,
+            last_tick=until - 1,
+        )
+        is_news = (first_tick < until) | (is_heard_again & (heard + self.timeout < until))
+        kept = rows.assign(tick=now_tick, heard=heard, listed=1)
+        return Step(stretches[is_watched & is_news], kept[is_watched & is_last])
+
+    def due(self, kept: pd.DataFrame) -> int:
+        expiry = kept.heard + self.timeout
+        ticks = expiry.where(kept.tick < expiry)
+        if self.remind_every:
+            upcoming = kept.tick + 1
+            ticks = ticks.fillna(upcoming + (self.start_tick - upcoming) % self.remind_every)
+        return int(ticks.min()) * MICROS_PER_SECOND if ticks.count() else NEVER
 
 
 @dataclass(frozen=True)
 class RunningCounts(_HomeRule):
-    """Adds up readings by kind. An idle home is forgotten, which a row without kind marks."""
+    """Adds up each tick's readings by kind. A row without kind marks that a home is forgotten."""
 
     timeout: int
 
-    state_schema = "last_heard bigint, mc_count bigint, hw_count bigint"
-    output_schema = "tick bigint, kind string, running_count bigint"
-
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        log = []
-        for row in rows:
-            if state and row.tick > state[0] + self.timeout:
-                log.append(self._expiry(state))
-                state = None
-            last_heard, doors, motions = state or (row.tick, 0, 0)
-            doors, motions = doors + row.mc_count, motions + row.hw_count
-            state = (max(last_heard, row.tick), doors, motions)
-            if row.mc_count:
-                log.append((row.tick, DOOR, doors))
-            if row.hw_count:
-                log.append((row.tick, INFRARED, motions))
-        if self.due(state) <= now:
-            return [*log, self._expiry(state)], None
-        return log, state
-
-    def due(self, state: tuple) -> int:
-        return (state[0] + self.timeout) * MICROS_PER_SECOND
-
-    def _expiry(self, state: tuple) -> tuple:
-        return state[0] + self.timeout, "", 0
+    outputs = {"tick": "bigint", "kind": "string", "running_count": "bigint"}
+
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        is_last, expiry = ends_key(rows), rows.tick + self.timeout
+        until = rows.tick.shift(-1, fill_value=0).mask(is_last, now // MICROS_PER_SECOND + 1)
+        expires = expiry < until
+        spell = (is_last | expires).shift(fill_value=False).cumsum()
+        totals = rows[list(COUNT_COLUMNS.values())].groupby(spell).cumsum()
+        log = [
+            rows.assign(kind=kind, running_count=totals[name])[~rows.carried & (rows[name] > 0)]
+            for kind, name in COUNT_COLUMNS.items()
+        ]
+        log.append(rows.assign(tick=expiry, kind="", running_count=0)[expires])
+        return Step(pd.concat(log), rows.assign(**totals)[is_last & ~expires])
+
+    def due(self, kept: pd.DataFrame) -> int:
+        return (kept.tick.min() + self.timeout) * MICROS_PER_SECOND
 
 
 @dataclass(frozen=True)
 class DoorWaits(_HomeRule):
-    """Reports the door readings whose ``wait`` for a movement has run out.
+    """Reports the door readings whose ``wait`` for a strictly later movement has run out.
 
-    A tick has its ``first_motion`` if something ``moved``, and the ``doors`` that came after its
-    last motion. All of these times are epoch microseconds.
+    A row is a door reading or a movement at ``micros``. A home's last movement is kept, so that it
+    can answer a door reading which is delivered late.
     """
 
     wait: int
 
-    state_schema = "doors array<bigint>"
-    output_schema = "door_micros bigint"
-
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        waiting, unanswered = list(state[0]) if state else [], []
-        for row in rows:
-            if row.moved:
-                unanswered += [door for door in waiting if self._end(door) < row.first_motion]
-                waiting = []
-            waiting += map(int, row.doors)
-        unanswered += [door for door in waiting if self._end(door) <= now]
-        waiting = [door for door in waiting if self._end(door) > now]
-        return [(door,) for door in unanswered], (waiting,) if waiting else None
-
-    def due(self, state: tuple) -> int:
-        return self._end(min(state[0]))
-
-    def _end(self, door: int) -> int:
-        return door + self.wait * MICROS_PER_SECOND
+    order = ("micros", "is_door")
+    outputs = {"micros": "bigint"}
+
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        deadline = rows.micros + self.wait * MICROS_PER_SECOND
+        answer = rows.micros.astype("Int64").mask(rows.is_door).groupby(rows.key).bfill()
+        is_over = deadline < answer.fillna(now + 1).astype("int64")
+        is_last_motion = ~rows.is_door & ~rows.duplicated(["key", "is_door"], keep="last")
+        return Step(rows[is_over], rows[is_last_motion | (answer.isna() & ~is_over)])
+
+    def due(self, kept: pd.DataFrame) -> int:
+        doors = kept.micros[kept.is_door]
+        return NEVER if doors.empty else doors.min() + self.wait * MICROS_PER_SECOND

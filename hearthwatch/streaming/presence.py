@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import DOOR, INFRARED
 from hearthwatch.functions.clock import (
+    MICROS_PER_SECOND,
     epoch_micros,
     floor_to,
     from_epoch_micros,
@@ -14,58 +15,62 @@ from hearthwatch.functions.clock import (
 from hearthwatch.operators import presence, registry
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.streaming import home_rules
-from hearthwatch.streaming.consumer import arrival_window, window_second
+from hearthwatch.streaming.consumer import EVENT_TIME, arrival_window, window_second
 from hearthwatch.streaming.state import StateSettings, with_state
 
+# At ``tick`` a home joins the lists (``listed`` is 1), leaves them (-1), or is heard (0). ``heard``
+# is null unless a joining home brings its silence along.
+SEED_SCHEMA = "home string, tick bigint, listed bigint, heard bigint"
+
 _TICK_SECONDS = 1
 
 
 def cold_state(devices: DataFrame, start_tick: int) -> DataFrame:
-    """The state in which every registered home has just been heard."""
-    start = F.lit(start_tick).cast("bigint")
-    nothing = F.array().cast("array<bigint>")
-    return registry.homes(devices).withColumns(
-        {"last_heard": start, "reported_through": start, "recorded": nothing}
-    )
+    """The seeds by which every registered home has just been heard."""
+    return _seeds(registry.homes(devices), start_tick, 1)
 
 
 def warm_state(
     heard: DataFrame, devices: DataFrame, history_start: int, start_tick: int, timeout: int
 ) -> DataFrame:
-    """The state that the archive's heard ticks leave at ``start_tick``, so silence carries over.
+    """The seeds that the archive's heard ticks leave at ``start_tick``, so silence carries over.
 
-    Where the archive runs past the start, its later ticks are kept aside until their time comes.
-    The first and last of each stretch of one timeout are enough for that.
+    Where the archive runs past the start, its later ticks count when their time comes. The first
+    and last of each stretch of one timeout are enough for that.
     """
     watched = devices.select("home", F.lit(history_start).cast("bigint").alias("tick"))
     stretch = F.when(F.col("tick") > start_tick, floor_to("tick", timeout))
-    earlier = F.filter("ticks", lambda tick: tick <= start_tick)
-    return (
-        heard.unionByName(watched)
-        .groupBy("home", stretch)
-        .agg(F.array(F.min("tick"), F.max("tick")).alias("ticks"))
-        .groupBy("home")
-        .agg(F.flatten(F.collect_list("ticks")).alias("ticks"))
-        .select(
-            "home",
-            F.coalesce(F.array_max(earlier), F.array_min("ticks")).alias("last_heard"),
-            F.lit(start_tick).cast("bigint").alias("reported_through"),
-            F.filter("ticks", lambda tick: tick > start_tick).alias("recorded"),
-        )
+    is_past, tick = F.col("stretch").isNull(), F.col("tick")
+    ends = F.array_distinct(F.array(F.max("tick"), F.min("tick")))
+    ticks = (
+        heard.withColumn("stretch", stretch)
+        .unionByName(watched, allowMissingColumns=True)
+        .groupBy("home", "stretch")
+        .agg(F.slice(ends, 1, F.when(is_past, 1).otherwise(2)).alias("ticks"))
+        .withColumn("tick", F.explode("ticks"))
     )
+    at = F.when(is_past, start_tick).otherwise(tick)
+    return _seeds(ticks, at, is_past, F.when(is_past, tick))
+
+
+def list_changes(seeds: DataFrame, devices: DataFrame, tick: int) -> DataFrame:
+    """The further seeds by which exactly the homes of ``devices`` are listed at a tick."""
+    listed = seeds.where(F.col("tick") <= tick).withColumn("listed", -F.col("listed"))
+    balance = listed.unionByName(cold_state(devices, tick)).groupBy("home").sum("listed")
+    return _seeds(balance, tick, F.col("sum(listed)")).where(F.col("listed") != 0)
 
 
 def absent_stretches(
-    home_readings: DataFrame,
-    list_changes: DataFrame,
-    state: DataFrame,
-    rule: home_rules.Absences,
-    settings: StateSettings,
+    home_readings: DataFrame, seeds: DataFrame, rule: home_rules.Absences, settings: StateSettings
 ) -> DataFrame:
     """Absences piece by piece as they become known, with the columns of ``presence.absences``."""
-    heard = _per_tick(home_readings, F.count("*").alias("readings")).drop("readings")
-    rows = heard.unionByName(list_changes, allowMissingColumns=True).fillna(0)
-    return with_state(rows, _TICK_SECONDS, rule, settings, state)
+    rows = _per_tick(
+        home_readings.unionByName(seeds, allowMissingColumns=True),
+        settings,
+        F.max(F.coalesce("heard", F.unix_seconds(EVENT_TIME))).alias("heard"),
+        F.sum(F.zeroifnull("listed")).alias("listed"),
+    )
+    return with_state(rows, _TICK_SECONDS, rule, settings)
 
 
 def notices(stretches: DataFrame, timeout: int) -> DataFrame:
@@ -88,54 +93,53 @@ def notices(stretches: DataFrame, timeout: int) -> DataFrame:
 
 
 def running_counts(
-    home_readings: DataFrame,
-    devices: DataFrame,
-    timeout: int,
-    start_tick: int,
-    settings: StateSettings,
+    home_readings: DataFrame, seeds: DataFrame, timeout: int, settings: StateSettings
 ) -> DataFrame:
     """``tick, home, kind, running_count`` within each spell; an empty kind marks its expiry."""
-    per_tick = _per_tick(home_readings, *presence.sums_by_kind("lines")).fillna(0)
-    state = presence.initial_state(devices).select(
-        "home",
-        F.lit(start_tick).cast("bigint").alias("last_heard"),
-        *presence.COUNT_COLUMNS.values(),
-    )
-    rule = home_rules.RunningCounts(timeout)
-    return with_state(per_tick, _TICK_SECONDS, rule, settings, state.fillna(0)).select(
+    rows = home_readings.unionByName(seeds.where(F.col("listed") > 0), allowMissingColumns=True)
+    per_tick = _per_tick(rows, settings, *presence.sums_by_kind("lines")).fillna(0)
+    return with_state(per_tick, _TICK_SECONDS, home_rules.RunningCounts(timeout), settings).select(
         from_epoch_seconds("tick").alias("tick"), "home", "kind", "running_count"
     )
 
 
-def doors_without_motion(
-    readings: DataFrame, devices: DataFrame, wait: int, settings: StateSettings
-) -> DataFrame:
-    """``home, door_ts, decided_at`` for door readings that no infrared reading follows in time.
+def with_detector(devices: DataFrame) -> DataFrame:
+    """The devices of homes that have an infrared detector. Others cannot show movement."""
+    return join_lookup(devices, registry.homes(devices.where(F.col("kind") == INFRARED)), "home")
 
-    Homes without an infrared detector cannot show movement and are left out.
-    """
-    with_detector = registry.homes(devices.where(F.col("kind") == INFRARED))
+
+def doors_without_motion(home_readings: DataFrame, wait: int, settings: StateSettings) -> DataFrame:
+    """``home, door_ts, decided_at`` for door readings that no infrared reading follows in time."""
     arrival = epoch_micros("arrival_ts")
     motion = F.when(F.col("kind") == INFRARED, arrival)
     per_tick = _per_tick(
-        presence.home_readings(readings, join_lookup(devices, with_detector, "home")),
-        F.min(motion).alias("first_motion"),
-        F.max(motion).alias("last_motion"),
+        home_readings,
+        settings,
+        F.array(F.min(motion), F.max(motion)).alias("motions"),
         F.collect_set(F.when(F.col("kind") == DOOR, arrival)).alias("doors"),
-    ).select(
-        "home",
-        "tick",
-        F.col("first_motion").isNotNull().alias("moved"),
-        F.zeroifnull("first_motion").alias("first_motion"),
-        F.filter("doors", lambda door: door >= F.coalesce("last_motion", door)).alias("doors"),
+    )
+    open_doors = F.filter("doors", lambda door: door >= F.coalesce(F.col("motions")[1], door))
+    rows = (
+        per_tick.select("home", F.posexplode(F.concat("motions", open_doors)).alias("at", "micros"))
+        .select("home", "micros", (F.col("at") > 1).alias("is_door"))
+        .dropna()
     )
     return (
-        with_state(per_tick, _TICK_SECONDS, home_rules.DoorWaits(wait), settings)
-        .select("home", from_epoch_micros("door_micros").alias("door_ts"))
+        with_state(rows, _TICK_SECONDS, home_rules.DoorWaits(wait), settings)
+        .select("home", from_epoch_micros("micros").alias("door_ts"))
         .withColumn("decided_at", plus_seconds("door_ts", wait))
     )
 
 
-def _per_tick(home_readings: DataFrame, *aggregates: Column) -> DataFrame:
-    rows = home_readings.groupBy("home", arrival_window(_TICK_SECONDS)).agg(*aggregates)
-    return rows.withColumn("tick", window_second()).drop("window")
+def _seeds(
+    homes: DataFrame, tick: Column | int, listed: Column | int, heard: Column | None = None
+) -> DataFrame:
+    values = {"tick": tick, "listed": listed, "heard": heard}
+    return homes.select("home", *(F.lit(v).cast("bigint").alias(name) for name, v in values.items()))
+
+
+def _per_tick(rows: DataFrame, settings: StateSettings, *aggregates: Column) -> DataFrame:
+    """Aggregate by home and tick. Seeds that lie beyond the end of the topic never take effect."""
+    ticks = rows.groupBy("home", arrival_window(_TICK_SECONDS)).agg(*aggregates)
+    ticks = ticks.withColumn("tick", window_second()).drop("window")
+    return ticks.where(F.col("tick") <= settings.end_micros // MICROS_PER_SECOND)

@@ -1,8 +1,8 @@
 """The region rules on a stream of sightings. Results match ``operators.region``.
 
-Sightings of one track that share their second of arrival and their second on the sensor's clock
-are a *burst*. They are accepted or skipped together, so Spark orders each burst and finds the
-crossings inside it in parallel. The keyed state only links one burst to the next.
+Sightings of one track that arrive at about the same time and share their second on the sensor's
+clock are a *burst*. They are accepted or skipped together, so Spark orders each burst in parallel
+and passes on only the sightings at which the flag changes.
 """
 
 from dataclasses import replace
@@ -10,37 +10,63 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.config import OUTSIDE
-from hearthwatch.functions.clock import epoch_seconds, from_epoch_seconds
+from hearthwatch.config import INSIDE, OUTSIDE
+from hearthwatch.functions.clock import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    epoch_seconds,
+    floor_to,
+    from_epoch_seconds,
+)
 from hearthwatch.operators import movement, region
 from hearthwatch.operators.region import TRACK
 from hearthwatch.streaming import track_rules
 from hearthwatch.streaming.consumer import arrival_window, window_second
 from hearthwatch.streaming.state import StateSettings, with_state
 
+POSITION_SCHEMA = "card_id string, block string, read_second bigint, flag int, sensor_id string"
+
+_SHORT_BURST_MICROS = 10_000
+
 
 def warm_state(sightings: DataFrame) -> DataFrame:
-    """Each track's position after the archive's sightings."""
-    return movement.last_positions(sightings).select(
-        *TRACK, epoch_seconds("sighting.read_ts").alias("read_second"), "sighting.flag"
-    )
+    """Each track's position after the archive's sightings, in ``POSITION_SCHEMA``."""
+    read_second = epoch_seconds("sighting.read_ts").alias("read_second")
+    positions = movement.last_positions(sightings)
+    return positions.select(*TRACK, read_second, "sighting.flag", "sighting.sensor_id")
 
 
 def alarms(
-    sightings: DataFrame, interval: int, settings: StateSettings, state: DataFrame | None = None
+    sightings: DataFrame, positions: DataFrame, interval: int, settings: StateSettings
 ) -> DataFrame:
-    """``card_id, block, batch, read_ts, sensor_id, mode``: each batch's net change per track."""
+    """``card_id, block, batch, read_ts, sensor_id, mode``: each batch's net change per track.
+
+    ``positions`` is a stream that says where tracks stand at the start.
+    """
     # Of the crossings within one second only the first can become an alarm.
-    bursts = _bursts(sightings, interval).withColumn("crossings", F.slice("crossings", 1, 1))
-    return _described(with_state(bursts, interval, track_rules.NetCrossings(), settings, state))
+    rows = _after(positions, _turns(sightings, interval, F.col("two_sided")).drop("sightings"))
+    return _described(with_state(rows, interval, track_rules.NetCrossings(), settings))
+
+
+def trace(
+    sightings: DataFrame, positions: DataFrame, interval: int, settings: StateSettings
+) -> DataFrame:
+    """The columns of :func:`alarms` for all that leads up to them.
+
+    The flags ``accepted``, ``crossed`` and ``alarmed`` say how far a row got, and ``sightings``
+    for how many sightings of its second it stands.
+    """
+    rows = _after(positions, _turns(sightings, interval, F.lit(False)))
+    return _described(with_state(rows, interval, track_rules.TracedCrossings(), settings))
 
 
 def expiring_crossings(
     sightings: DataFrame, interval: int, idle: int, settings: StateSettings
 ) -> DataFrame:
     """Every crossing, with ``batch_start``. A track idle for over ``idle`` seconds begins anew."""
-    rule = track_rules.ExpiringCrossings(idle)
-    return _described(with_state(_bursts(sightings, interval), interval, rule, settings)).select(
+    rows = _turns(sightings, interval, F.lit(False)).drop("sightings")
+    crossings = with_state(rows, interval, track_rules.ExpiringCrossings(idle), settings)
+    return _described(crossings).select(
         *TRACK, from_epoch_seconds("batch").alias("batch_start"), "read_ts", "sensor_id", "mode"
     )
 
@@ -49,58 +75,57 @@ def overdue_returns(
     sightings: DataFrame, interval: int, limit: int, settings: StateSettings
 ) -> DataFrame:
     """``card_id, block, seq, left_at, sensor_id, due_at`` for Leaves without a timely Enter."""
-    enters = F.transform("crossings", lambda each, index: F.when(each["flag"] != OUTSIDE, index))
-    bursts = (
-        _bursts(sightings, interval)
-        .withColumn("omitted", F.zeroifnull(F.array_max(enters)))
-        .withColumn("crossings", F.slice("crossings", F.col("omitted") + 1, F.size("crossings")))
-    )
+    rows = _turns(sightings, interval, F.lit(False)).drop("sightings")
+    rows = rows.withColumns({"seq": F.lit(0).cast("bigint"), "waiting": F.lit(False)})
     # A wait is over just before its due time, but a topic that ends must have reached that time.
     settings = replace(settings, end_micros=settings.end_micros - 1)
-    return with_state(bursts, interval, track_rules.OverdueReturns(limit), settings).select(
+    return with_state(rows, interval, track_rules.OverdueReturns(limit), settings).select(
         *TRACK,
         "seq",
-        from_epoch_seconds("left_second").alias("left_at"),
+        from_epoch_seconds("read_second").alias("left_at"),
         "sensor_id",
-        from_epoch_seconds("due").alias("due_at"),
+        from_epoch_seconds(F.col("batch") + limit).alias("due_at"),
     )
 
 
-def _bursts(sightings: DataFrame, interval: int) -> DataFrame:
-    burst = F.col("burst")
+def _turns(sightings: DataFrame, interval: int, in_outline: Column) -> DataFrame:
+    """Each burst's first sighting, and those at which the flag changes.
 
-    def crosses(sighting: Column, index: Column) -> Column:
-        return region.is_crossing(F.get(burst, index - 1)["flag"], sighting["flag"])
+    Where a burst may be kept ``in_outline``, it is held as just three sightings however many
+    there are: the first on either side and the last. Other bursts are held whole, and so are cut
+    every hundredth of a second.
+    """
+    rank, flag, held = region.sighting_rank(), F.col("flag"), F.col("held")
+    outline = [*(F.min(F.when(flag == side, rank)) for side in (INSIDE, OUTSIDE)), F.max(rank)]
+    members = F.concat(F.array_compact(F.array(*outline)), F.collect_set(F.when(~in_outline, rank)))
+    length = F.when(in_outline, MICROS_PER_SECOND).otherwise(_SHORT_BURST_MICROS)
 
-    def brief(sighting: Column) -> Column:
-        return F.struct(sighting["flag"].alias("flag"), sighting["sensor_id"].alias("sensor_id"))
+    def is_turn(sighting: Column, index: Column) -> Column:
+        return ~sighting["flag"].eqNullSafe(F.get(held, index - 1)["flag"])
 
+    burst = [*TRACK, "read_second", "burst"]
     return (
-        sightings.groupBy(
-            arrival_window(interval),
-            *TRACK,
-            epoch_seconds("read_ts").alias("read_second"),
-            epoch_seconds("arrival_ts").alias("arrival_second"),
-        )
-        .agg(F.sort_array(F.collect_set(region.sighting_rank())).alias("burst"))
+        sightings.withColumn("read_second", epoch_seconds("read_ts"))
+        .withColumn("burst", floor_to(epoch_micros("arrival_ts"), length))
+        .groupBy(arrival_window(interval), *burst)
+        .agg(F.sort_array(members).alias("held"), F.sum("copies").alias("sightings"))
+        .select("*", F.posexplode(F.filter(held, is_turn)).alias("place", "turn"))
         .select(
-            *TRACK,
+            *burst,
             window_second().alias("batch"),
-            "read_second",
-            "arrival_second",
-            burst[0]["flag"].alias("first_flag"),
-            burst[0]["sensor_id"].alias("first_sensor"),
-            F.element_at(burst, -1)["flag"].alias("last_flag"),
-            F.transform(F.filter(burst, crosses), brief).alias("crossings"),
+            "place",
+            "turn.flag",
+            "turn.sensor_id",
+            F.when(F.col("place") == 0, F.col("sightings")).otherwise(0).alias("sightings"),
         )
     )
 
 
-def _described(crossings: DataFrame) -> DataFrame:
-    return crossings.select(
-        *TRACK,
-        "batch",
-        from_epoch_seconds("read_second").alias("read_ts"),
-        "sensor_id",
-        region.crossing_mode(F.col("flag")).alias("mode"),
-    )
+def _after(positions: DataFrame, turns: DataFrame) -> DataFrame:
+    return turns.unionByName(positions, allowMissingColumns=True).fillna(0)
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"read_ts": from_epoch_seconds("read_second"), "mode": region.crossing_mode(F.col("flag"))}
+    ).drop("read_second", "flag")

@@ -1,5 +1,6 @@
 """Rehearsing streaming jobs on recorded messages, without a broker."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Self
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthwatch.functions.clock import from_epoch_micros
 from hearthwatch.operators.spans import Span, arrival_span
-from hearthwatch.sources.topics import FolderTopic
+from hearthwatch.sources.topics import DELIVERED, FolderTopic, delivery_column
 from hearthwatch.storage import scratch_folder
+from hearthwatch.streaming.consumer import MICRO_BATCH
 from hearthwatch.streaming.running import RunningJob, RunOptions, wait_for
 
 FROM_EARLIEST = RunOptions(start_position="earliest")
@@ -22,32 +24,44 @@ StartJob = Callable[..., RunningJob]
 
 
 class Replay:
-    """Hands recorded messages, unchanged, to a folder topic in portions of arrival time.
+    """Hands recorded messages, unchanged, to a folder topic in portions of delivery time.
 
     A job is stopped after each portion and restarted from its checkpoint for the next, so a
     rehearsal also proves the job's recovery. There are ``restarts`` such stops, or as many as keep
     a micro-batch within about a million messages per core. ``cuts`` adds stops at given epoch
-    microseconds. Everything is kept in shared scratch space.
+    microseconds. Everything is kept in shared scratch space. Files written ``in_order`` each hold
+    one stretch of time, so that a portion can be read a few files at a time.
     """
 
-    def __init__(self, messages: DataFrame, restarts: int = 1, cuts: Sequence[int] = ()) -> None:
+    def __init__(
+        self,
+        messages: DataFrame,
+        restarts: int = 1,
+        cuts: Sequence[int] = (),
+        in_order: bool = False,
+    ) -> None:
         self._spark = messages.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
         self._folder = scratch_folder(self._spark, "replay")
-        self.topic = FolderTopic((self._folder / "topic").make_folder().path)
+        topic, delivered = (self._folder / "topic").make_folder().path, delivery_column(messages)
+        self.topic = FolderTopic(topic, max_files=None, has_delivery_times=delivered == DELIVERED)
         self.output = (self._folder / "output").make_folder().path
         self.checkpoint = (self._folder / "checkpoint").path
 
         total = messages.count()
         restarts = max(restarts, total // (self._cores * _MESSAGES_PER_TASK))
         if restarts:
-            cuts = [*cuts, *_even_cuts(arrival_span(messages), cuts, restarts)]
+            cuts = [*cuts, *_even_cuts(arrival_span(messages, delivered), cuts, restarts)]
         self.waiting = list(range(len(cuts) + 1))
 
         starts = F.array(*map(from_epoch_micros, cuts)).cast("array<timestamp_ntz>")
-        portion = F.size(F.filter(starts, lambda start: start <= F.col("arrival_ts")))
+        portion = F.size(F.filter(starts, lambda start: start <= F.col(delivered)))
         per_file = max(total // (len(self.waiting) * self._cores), _LEAST_MESSAGES_PER_FILE)
-        messages.withColumn("portion", portion).write.option("maxRecordsPerFile", per_file).parquet(
+        portions = messages.withColumn("portion", portion)
+        if in_order:
+            portions = portions.orderBy("portion", delivered)
+        self._in_order, self._last_modified = in_order, int(time.time() * 1000)
+        portions.write.option("maxRecordsPerFile", per_file).parquet(
             (self._folder / "waiting").path, partitionBy="portion"
         )
 
@@ -59,10 +73,28 @@ class Replay:
             wait_for(self.start(start, replace(options, mode=mode), **arguments))
         return self
 
+    def run_with_outage(self, start: StartJob, **arguments) -> Self:
+        """Stop a job after the first portion, and let it find all others as a backlog.
+
+        It works that off in about one micro-batch per portion, so the files must be ``in_order``.
+        """
+        self.release()
+        wait_for(self.start(start, replace(FROM_EARLIEST, mode="catch_up"), **arguments))
+        portions = len(self.waiting) + 1
+        while self.waiting:
+            self.release()
+        files = len(self.topic.recorded(self._spark).inputFiles())
+        self.topic = replace(self.topic, max_files=max(files // portions, 1))
+        wait_for(self.start(start, replace(FROM_EARLIEST, mode="drain"), **arguments))
+        return self
+
     def release(self) -> None:
         """Add the next of the ``waiting`` portions to the topic."""
         number = self.waiting.pop(0)
         portion = self._folder / "waiting" / f"portion={number}"
+        for name in portion.child_names() if self._in_order else []:
+            self._last_modified += 1
+            (portion / name).set_modified(self._last_modified)
         if portion.exists():
             portion.rename_to(self._folder / "topic" / f"{number:06d}")
 
@@ -74,7 +106,7 @@ class Replay:
 
     def read_output(self, schema: str) -> DataFrame:
         """The Parquet rows that the job has written."""
-        return self._spark.read.schema(schema).parquet(self.output)
+        return self._spark.read.schema(schema).parquet(self.output).drop(MICRO_BATCH)
 
 
 def _even_cuts(span: Span, given: Sequence[int], count: int) -> list[int]:

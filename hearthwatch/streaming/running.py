@@ -2,8 +2,8 @@
 
 import logging
 import signal
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from threading import Event, Thread
 from typing import Literal
@@ -19,6 +19,10 @@ from pyspark.sql.streaming.listener import (
 
 from hearthwatch.sources.topics import StartPosition
 
+# The metric with the ``messages`` that a micro-batch took, and how many of them came ``late``.
+INTAKE = "intake"
+SHOWN_ROWS = 10
+
 _POLL_SECONDS = 1
 _LAST_EVENT_SECONDS = 10
 
@@ -54,10 +58,12 @@ class RunOptions:
     ``trigger_seconds``
         How often a following job looks for new messages.
     ``lateness_seconds``
-        How far arrival times may be out of order between micro-batches. Results wait that long.
+        How long results wait for messages that are out of order. One that comes later still counts,
+        but in the first tick or batch that is open.
     ``wall_clock``
         Let time pass even when no message arrives, so that alarms keep coming when the whole feed
-        is down. For following live topics only, and fixed for the life of a checkpoint.
+        is down. It waits while a backlog is worked off. For following live topics only, and fixed
+        for the life of a checkpoint.
     ``state_partitions``
         Parallelism of the state, fixed at the first start. The session's by default.
     """
@@ -94,6 +100,10 @@ class JobGroup:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -112,11 +122,7 @@ def wait_for(job: RunningJob) -> None:
 
 def run_as_service(spark: SparkSession, start: Callable[[], RunningJob]) -> None:
     """Start a job, log its course and wait for it. SIGINT and SIGTERM stop it cleanly."""
-    log = QueryLog()
-    with ExitStack() as cleanup:
-        spark.streams.addListener(log)
-        cleanup.callback(spark.streams.removeListener, log)
-        cleanup.callback(log.caught_up.wait, _LAST_EVENT_SECONDS)
+    with logged(spark), ExitStack() as cleanup:
         job = start()
         for number in (signal.SIGINT, signal.SIGTERM):
             # A handler interrupts this thread's call to the JVM, so another thread makes its own.
@@ -125,8 +131,20 @@ def run_as_service(spark: SparkSession, start: Callable[[], RunningJob]) -> None
         wait_for(job)
 
 
+@contextmanager
+def logged(spark: SparkSession) -> Iterator[None]:
+    """Keep a :class:`QueryLog` of the jobs that run inside a ``with`` block."""
+    log = QueryLog()
+    spark.streams.addListener(log)
+    try:
+        yield
+    finally:
+        log.caught_up.wait(_LAST_EVENT_SECONDS)
+        spark.streams.removeListener(log)
+
+
 class QueryLog(StreamingQueryListener):
-    """Logs starts and ends, and warns of input that came too late and was ignored."""
+    """Logs starts and ends, and for each batch the messages taken and how many came late."""
 
     def __init__(self) -> None:
         self._running: dict[UUID, str] = {}
@@ -140,9 +158,10 @@ class QueryLog(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
-        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if late:
-            _log.warning("%s, batch %d: %d late rows", progress.name, progress.batchId, late)
+        if intake := progress.observedMetrics.get(INTAKE):
+            level = logging.WARNING if intake.late else logging.INFO
+            text = "%s, batch %d: %d messages taken, %d of them late"
+            _log.log(level, text, progress.name, progress.batchId, *intake)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         _log.info("%s has ended", self._running.pop(event.id, event.id))

@@ -4,55 +4,66 @@ Rules never see raw readings. A windowed aggregation in the JVM first condenses
 back until their tick or batch is complete. So a busy key costs a few rows per second here, and
 results do not depend on where micro-batches begin and end.
 
-Every access to state or timers is a call from Python to the JVM, which costs far more than
-any rule does. Keys are therefore hashed into small buckets that share one value and one timer.
+Every access to state or timers is a call from Python to the JVM. Keys are therefore hashed into
+buckets that share one value and one timer, and a rule works on whole columns of a bucket at once.
+Its state is simply the rows that it carries over to its next call.
 """
 
 import inspect
 import sys
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import attrgetter
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from hearthwatch.functions.clock import MICROS_PER_SECOND
 
-KEYS_PER_BUCKET = 64
+KEYS_PER_BUCKET = 1024
 NEVER = sys.maxsize
 
-State = tuple | None
-Step = tuple[list[tuple], State]
+
+class Step(NamedTuple):
+    """What a rule gives out, and the rows that it ``kept``. A key without any is forgotten."""
+
+    output: pd.DataFrame
+    kept: pd.DataFrame
 
 
 class Rule(ABC):
-    """What happens to one key. Neither its state nor its output rows repeat the key."""
+    """What happens to each of the text ``keys``. ``outputs`` gives further columns and types."""
 
     keys: ClassVar[Sequence[str]]
     order: ClassVar[Sequence[str]]
-    state_schema: ClassVar[str]
-    output_schema: ClassVar[str]
+    outputs: ClassVar[dict[str, str]]
 
     @abstractmethod
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        """The output and the new state, given all input through microsecond ``now`` in order.
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        """Take the ``carried`` rows and all input through microsecond ``now``.
 
-        A state of None is that of a key which is new, or is to be forgotten.
+        The rows are sorted by ``key``, a number that stands for the keys, and then by ``order``.
         """
 
-    def due(self, state: tuple) -> int:
-        """The microsecond at which the state needs attention even without input."""
+    def due(self, kept: pd.DataFrame) -> int:
+        """The microsecond at which some kept row needs attention even without input."""
         return NEVER
 
+    def step(self, kept: pd.DataFrame | None, arrived: Iterable[pd.DataFrame], now: int) -> Step:
+        """Prepare the rows for :meth:`advance`, and trim its result."""
+        parts = [] if kept is None else [kept.assign(carried=True)]
+        rows = pd.concat([*parts, *(part.assign(carried=False) for part in arrived)])
+        columns = rows.columns[:-1]
+        rows["key"] = rows.groupby(list(self.keys), sort=False).ngroup().to_numpy()
+        output, kept = self.advance(rows.sort_values(["key", *self.order], ignore_index=True), now)
+        return Step(output[[*self.keys, *self.outputs]], kept[columns])
+
 
 @dataclass(frozen=True)
 class StateSettings:
@@ -62,108 +73,81 @@ class StateSettings:
     end_micros: int = NEVER
 
 
+def ends_key(rows: pd.DataFrame) -> pd.Series:
+    """Whether each of the sorted rows is the last of its key."""
+    return rows.key != rows.key.shift(-1, fill_value=-1)
+
+
 def with_state(
-    windows: DataFrame,
-    window_seconds: int,
-    rule: Rule,
-    settings: StateSettings,
-    initial: DataFrame | None = None,
+    windows: DataFrame, window_seconds: int, rule: Rule, settings: StateSettings
 ) -> DataFrame:
-    """Apply a rule to the rows of a windowed aggregation, which begin with its text keys.
-
-    ``initial`` has the keys, then the fields of the state in order and without nulls.
-    """
+    """Apply a rule to the rows of a windowed aggregation, which have no nulls."""
     # The classes travel with the query, so executors need not have this package installed.
     for travelling in (_Buckets, type(rule)):
         cloudpickle.register_pickle_by_value(inspect.getmodule(travelling))
 
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        bucket = F.pmod(F.xxhash64(*rule.keys), F.lit(settings.buckets))
-        return rows.withColumn("bucket", bucket).groupBy("bucket")
-
-    return by_bucket(windows).transformWithStateInPandas(
-        _Buckets(rule, window_seconds, settings.end_micros),
-        _keyed(rule, rule.output_schema),
-        outputMode="append",
-        timeMode="eventTime",
-        initialState=None if initial is None else by_bucket(initial),
+    columns = dict.fromkeys(rule.keys, "string") | rule.outputs
+    return (
+        windows.withColumn("bucket", F.pmod(F.xxhash64(*rule.keys), F.lit(settings.buckets)))
+        .groupBy("bucket")
+        .transformWithStateInPandas(
+            _Buckets(rule, window_seconds, settings.end_micros),
+            ", ".join(f"{name} {kind}" for name, kind in columns.items()),
+            outputMode="append",
+            timeMode="eventTime",
+        )
     )
 
 
-def _keyed(rule: Rule, schema: str) -> str:
-    return ", ".join([*(f"{name} string" for name in rule.keys), schema])
-
-
 class _Buckets(StatefulProcessor):
-    """Keeps the states of a bucket's keys, and a timer for the one that is due first."""
+    """Keeps a bucket's carried rows in Arrow form, and a timer for the one that is due first."""
 
     def __init__(self, rule: Rule, window_seconds: int, end_micros: int) -> None:
-        self._rule, self._key_width = rule, len(rule.keys)
-        self._window_micros, self._end_micros = window_seconds * MICROS_PER_SECOND, end_micros
+        self._rule, self._end_micros = rule, end_micros
+        self._window_micros = window_seconds * MICROS_PER_SECOND
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        entry = _keyed(self._rule, self._rule.state_schema)
         self._handle = handle
-        self._value = handle.getValueState("bucket", f"timer bigint, keys array<struct<{entry}>>")
-
-    def handleInitialState(
-        self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
-    ) -> None:
-        timer, states = self._load()
-        entries = [
-            tuple(field.tolist() if isinstance(field, np.ndarray) else field for field in row)
-            for row in initialState.drop(columns="bucket").itertuples(index=False)
-        ]
-        self._store(timer, states | self._by_key(entries))
+        self._value = handle.getValueState("bucket", "timer bigint, kept binary")
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        arrived = defaultdict(list)
-        for frame in rows:
-            for row in frame.itertuples(index=False):
-                arrived[row[: self._key_width]].append(row)
-        return self._advance(*self._load(), arrived, timerValues)
+        timer, stored = self._value.get() or (None, None)
+        return self._advance(timer, stored, rows, timerValues)
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        _, states = self._load()
-        return self._advance(None, states, {}, timerValues)
+        _, stored = self._value.get()
+        return self._advance(None, stored, [], timerValues)
 
     def _advance(
-        self, timer: int | None, states: dict, arrived: dict, timer_values: TimerValues
+        self,
+        timer: int | None,
+        stored: bytes | None,
+        arrived: Iterable[pd.DataFrame],
+        timer_values: TimerValues,
     ) -> Iterator[pd.DataFrame]:
         watermark = timer_values.getCurrentWatermarkInMs() * 1000
         now = min(watermark - watermark % self._window_micros - 1, self._end_micros)
-        due = {key: [] for key, state in states.items() if self._rule.due(state) <= now}
-        output = []
-        for key, rows in (due | arrived).items():
-            rows.sort(key=attrgetter(*self._rule.order))
-            results, state = self._rule.advance(states.pop(key, None), rows, now)
-            output += [key + result for result in results]
-            if state is not None:
-                states[key] = state
-        self._store(timer, states)
-        return iter([pd.DataFrame(output, dtype=object)] if output else [])
-
-    def _by_key(self, entries: list[tuple]) -> dict[tuple, tuple]:
-        return {entry[: self._key_width]: entry[self._key_width :] for entry in entries}
-
-    def _load(self) -> tuple[int | None, dict[tuple, tuple]]:
-        timer, entries = self._value.get() or (None, [])
-        return timer, self._by_key(entries)
-
-    def _store(self, running_timer: int | None, states: dict[tuple, tuple]) -> None:
-        due, timer = min(map(self._rule.due, states.values()), default=NEVER), None
+        kept = None if stored is None else pa.deserialize_pandas(stored, use_threads=False)
+        output, kept = self._rule.step(kept, arrived, now)
+        if kept.empty:
+            self._set_timer(timer, NEVER)
+            self._value.clear()
+        else:
+            stored = pa.serialize_pandas(kept, nthreads=1, preserve_index=False).to_pybytes()
+            self._value.update((self._set_timer(timer, int(self._rule.due(kept))), stored))
+        return iter([] if output.empty else [output])
+
+    def _set_timer(self, running: int | None, due: int) -> int | None:
+        timer = None
         if due != NEVER and due <= self._end_micros:
             timer = (due - due % self._window_micros + self._window_micros) // 1000
-        if timer != running_timer:
-            if running_timer is not None:
-                self._handle.deleteTimer(running_timer)
+        if timer != running:
+            if running is not None:
+                self._handle.deleteTimer(running)
             if timer is not None:
                 self._handle.registerTimer(timer)
-        if states:
-            self._value.update((timer, [key + state for key, state in states.items()]))
-        else:
-            self._value.clear()
+        return timer

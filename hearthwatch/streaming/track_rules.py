@@ -1,53 +1,45 @@
-"""What the streaming jobs remember about a card in a block. Each input row is one burst."""
+"""What the streaming jobs remember about a card in a block. Each input row is a sighting."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+
+import pandas as pd
 
 from hearthwatch.config import OUTSIDE
 from hearthwatch.functions.clock import MICROS_PER_SECOND
-from hearthwatch.streaming.state import NEVER, Rule, State, Step
-
-_POSITION = "read_second bigint, flag int"
-_CROSSING = "batch bigint, read_second bigint, flag int, sensor_id string"
-_WAIT = "due bigint, seq bigint, left_second bigint, sensor_id string"
-
-
-class _Crossing(NamedTuple):
-    batch: int
-    read_second: int
-    flag: int
-    sensor_id: str
-
-    @property
-    def is_leave(self) -> bool:
-        return self.flag == OUTSIDE
+from hearthwatch.streaming.state import NEVER, Rule, Step, ends_key
 
 
 class _TrackRule(Rule):
     keys = ("card_id", "block")
-    order = ("batch", "read_second", "arrival_second")
+    order = ("batch", "read_second", "burst", "place")
+    outputs = {"batch": "bigint", "read_second": "bigint", "flag": "int", "sensor_id": "string"}
 
 
 class NetCrossings(_TrackRule):
     """Reports the net change of each batch. The position is kept for good."""
 
-    state_schema = _POSITION
-    output_schema = _CROSSING
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        accepted, crossed = _follow(rows, rows.key)
+        return Step(_net_changes(accepted[crossed]), accepted[ends_key(accepted)])
 
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        alarms = []
-        for _, bursts in groupby(rows, attrgetter("batch")):
-            first = last = None
-            for burst in bursts:
-                state, crossings = _follow(state, burst)
-                if crossings and (last is None or burst.read_second > last.read_second):
-                    first, last = first or crossings[0], crossings[0]
-            if last:
-                alarms += [last] if first.is_leave == last.is_leave else [first, last]
-        return alarms, state
+
+class TracedCrossings(_TrackRule):
+    """Like :class:`NetCrossings`, but reports every row with what has become of it."""
+
+    outputs = {
+        **_TrackRule.outputs,
+        "sightings": "bigint",
+        **dict.fromkeys(["accepted", "crossed", "alarmed"], "boolean"),
+    }
+
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        accepted, crossed = _follow(rows, rows.key)
+        traced = rows.assign(
+            accepted=rows.index.isin(accepted.index),
+            crossed=rows.index.isin(accepted.index[crossed]),
+            alarmed=rows.index.isin(_net_changes(accepted[crossed]).index),
+        )
+        return Step(traced[~rows.carried], accepted[ends_key(accepted)])
 
 
 @dataclass(frozen=True)
@@ -56,66 +48,61 @@ class ExpiringCrossings(_TrackRule):
 
     idle: int
 
-    state_schema = f"last_batch bigint, {_POSITION}"
-    output_schema = _CROSSING
-
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        log = []
-        for burst in rows:
-            remembered = state[1:] if state and burst.batch <= state[0] + self.idle else None
-            position, crossings = _follow(remembered, burst)
-            state = (burst.batch, *position)
-            log += crossings
-        return log, state if self.due(state) > now else None
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        begins_anew = (rows.key.diff() != 0) | (rows.batch.diff() > self.idle)
+        accepted, crossed = _follow(rows, begins_anew.cumsum())
+        last_batches = rows.batch[ends_key(rows)].to_numpy()
+        positions = accepted[ends_key(accepted)].assign(batch=last_batches)
+        is_alive = (positions.batch + self.idle) * MICROS_PER_SECOND > now
+        return Step(accepted[crossed], positions[is_alive])
 
-    def due(self, state: tuple) -> int:
-        return (state[0] + self.idle) * MICROS_PER_SECOND
+    def due(self, kept: pd.DataFrame) -> int:
+        return (kept.batch.min() + self.idle) * MICROS_PER_SECOND
 
 
 @dataclass(frozen=True)
 class OverdueReturns(_TrackRule):
     """Reports each Leave that no Enter follows within ``limit`` seconds.
 
-    A burst may leave out crossings before its last Enter, and then counts them in ``omitted``.
-    A wait is over with the last microsecond before its due time.
+    Besides the position, the Leaves that still are ``waiting`` are kept, and ``seq`` counts the
+    track's crossings up to each kept row. A wait is over with the last microsecond before its end.
     """
 
     limit: int
 
-    state_schema = f"waits array<struct<{_WAIT}>>, seq bigint, {_POSITION}"
-    output_schema = _WAIT
-
-    def advance(self, state: State, rows: Sequence, now: int) -> Step:
-        stored_waits, seq, *position = state or ([], 0)
-        waits, overdue = [tuple(wait) for wait in stored_waits], []
-        for burst in rows:
-            position, crossings = _follow(position, burst)
-            seq += burst.omitted if crossings else 0
-            for crossing in crossings:
-                seq += 1
-                if crossing.is_leave:
-                    due = crossing.batch + self.limit
-                    waits.append((due, seq, crossing.read_second, crossing.sensor_id))
-                else:
-                    overdue += [wait for wait in waits if wait[0] <= crossing.batch]
-                    waits = []
-        overdue += [wait for wait in waits if self._end(wait) <= now]
-        return overdue, ([wait for wait in waits if self._end(wait) > now], seq, *position)
-
-    def due(self, state: tuple) -> int:
-        return min(map(self._end, state[0]), default=NEVER)
-
-    @staticmethod
-    def _end(wait: tuple) -> int:
-        return wait[0] * MICROS_PER_SECOND - 1
-
-
-def _follow(position: Sequence[int] | None, burst) -> tuple[Sequence[int], list[_Crossing]]:
-    """A track's ``(read_second, flag)`` after a burst of sightings, and the crossings made."""
-    if position and burst.read_second < position[0]:
-        return position, []
-    ends = [(end["flag"], end["sensor_id"]) for end in burst.crossings]
-    if position and position[1] ^ burst.first_flag == 1:
-        ends.insert(0, (burst.first_flag, burst.first_sensor))
-    crossings = [_Crossing(burst.batch, burst.read_second, *end) for end in ends]
-    return (burst.read_second, burst.last_flag), crossings
+    outputs = {**_TrackRule.outputs, "seq": "bigint"}
+
+    def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        accepted, crossed = _follow(rows, rows.key)
+        track, is_outside = accepted.key, accepted.flag == OUTSIDE
+        has_left = accepted.waiting | (crossed & is_outside)
+        back = accepted.batch.where(crossed & ~is_outside).groupby(track).bfill()
+        is_overdue = accepted.batch + self.limit <= back.fillna((now + 1) // MICROS_PER_SECOND)
+        accepted = accepted.assign(
+            seq=accepted.seq.groupby(track).cummax() + crossed.groupby(track).cumsum(),
+            waiting=has_left & back.isna() & ~is_overdue,
+        )
+        return Step(accepted[has_left & is_overdue], accepted[accepted.waiting | ends_key(accepted)])
+
+    def due(self, kept: pd.DataFrame) -> int:
+        left = kept.batch[kept.waiting]
+        return NEVER if left.empty else (left.min() + self.limit) * MICROS_PER_SECOND - 1
+
+
+def _follow(rows: pd.DataFrame, track: pd.Series) -> tuple[pd.DataFrame, pd.Series]:
+    """The sightings that do not lag, and which of them are new crossings."""
+    is_accepted = rows.read_second == rows.read_second.groupby(track).cummax()
+    accepted = rows[is_accepted]
+    changes_side = (accepted.flag ^ accepted.flag.shift(fill_value=0)) == 1
+    return accepted, changes_side & (track[is_accepted].diff() == 0) & ~accepted.carried
+
+
+def _net_changes(crossings: pd.DataFrame) -> pd.DataFrame:
+    """Each batch's last crossing, and its first if that went the other way.
+
+    Within one second of the sensor's clock, the earliest crossing stands for all.
+    """
+    distinct = crossings.drop_duplicates(["key", "batch", "read_second"])
+    first, last = (distinct.drop_duplicates(["key", "batch"], keep=end) for end in ("first", "last"))
+    is_undone = (first.flag == OUTSIDE).to_numpy() != (last.flag == OUTSIDE).to_numpy()
+    return pd.concat([first[is_undone], last])

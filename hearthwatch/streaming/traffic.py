@@ -1,6 +1,6 @@
 """Watching and cleaning the topic's traffic with Spark's own streaming aggregations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import HOUR, MINUTE
@@ -8,6 +8,7 @@ from hearthwatch.functions.clock import epoch_micros, floor_to, from_epoch_secon
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY, headers
 from hearthwatch.streaming.consumer import EVENT_TIME, arrival_window, window_second
+from hearthwatch.streaming.lookups import Lookup
 
 _OFFSETS_PER_WORD = 64
 
@@ -81,25 +82,34 @@ def without_resends(messages: DataFrame, within: int = 10 * MINUTE) -> DataFrame
     )
 
 
-def without_archived(messages: DataFrame, recorded: DataFrame, archive: DataFrame) -> DataFrame:
-    """Drop the stream's messages that the archive holds. ``recorded`` is what the topic has now.
+def archived_offsets(recorded: DataFrame, archive: DataFrame) -> DataFrame:
+    """``word, held``: bit masks of the archived offsets that can still come from the topic.
 
-    Only archived offsets that the topic still has can come again. They are joined as bit masks.
+    ``recorded`` is what the topic has now. Older offsets cannot come again.
     """
-    offset = F.col("msg_offset")
-    word = floor_to(offset, _OFFSETS_PER_WORD).alias("word")
-    place = F.pmod(offset, F.lit(_OFFSETS_PER_WORD)).cast("int")
-    oldest = recorded.groupBy("msg_partition").agg(F.min(offset).alias("oldest"))
-    masks = archive.groupBy("msg_partition", word).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("held")
-    )
-    held = (
-        join_lookup(masks, oldest, "msg_partition")
-        .where(F.col("word") + _OFFSETS_PER_WORD > F.col("oldest"))
-        .drop("oldest")
+    oldest = recorded.groupBy("msg_partition").agg(F.min("msg_offset").alias("oldest"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_word())
+    masks = archive.groupBy("msg_partition", _word()).agg(
+        F.bit_or(bit).alias("held"), F.max("msg_offset").alias("newest")
     )
+    can_come = F.col("oldest").isNull() | (F.col("newest") >= F.col("oldest"))
+    return join_lookup(masks, oldest, "msg_partition", how="left").where(can_come)["word", "held"]
+
+
+def without_archived(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Drop the stream's messages that are among the :func:`archived_offsets`."""
     return (
-        join_lookup(messages.select("*", word), held, "msg_partition", "word", how="left")
-        .where(F.getbit(F.zeroifnull("held"), place) == 0)
+        Lookup(offsets, "word")
+        .join(messages.select("*", _word()), "left")
+        .where(F.getbit(F.zeroifnull("held"), _place_in_word()) == 0)
         .select(*messages.columns)
     )
+
+
+def _word() -> Column:
+    first_offset = floor_to("msg_offset", _OFFSETS_PER_WORD)
+    return F.concat_ws(":", "msg_partition", first_offset).alias("word")
+
+
+def _place_in_word() -> Column:
+    return F.pmod("msg_offset", F.lit(_OFFSETS_PER_WORD)).cast("int")

@@ -98,10 +98,11 @@ def write_tables(folder: Path, **tables) -> str:
 
 
 def add_file(topic: Path, arrivals, first_offset: int = 0) -> str:
-    """Add a Parquet file of messages to a folder, and return the folder."""
+    """Add a Parquet file of messages to a folder, where it appears whole. Return the folder."""
     topic.mkdir(exist_ok=True)
     table = arrow_table(message_rows(arrivals, first_offset), MESSAGE_SCHEMA)
-    pq.write_table(table, topic / f"{first_offset:09d}.parquet")
+    pq.write_table(table, topic / "_draft")
+    (topic / "_draft").rename(topic / f"{first_offset:09d}.parquet")
     return str(topic)
 
 

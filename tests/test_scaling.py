@@ -14,6 +14,7 @@ from hearthwatch.session import session_settings
 from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sources.history import History
 from hearthwatch.sources.tables import Tables
+from hearthwatch.streaming import lookups
 from tests.builders import (
     START,
     START_TICK,
@@ -29,7 +30,7 @@ from tests.builders import (
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
-    joins.BROADCAST_LIMIT_SETTING: "0",
+    lookups.BROADCAST_LIMIT_SETTING: "0",
 }
 
 CHAINS = {
@@ -127,7 +128,7 @@ def test_choosing_how_to_deal_out_messages_starts_no_job(spark, archive):
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
 
 
-def test_a_stream_gives_the_same_alarms_when_its_lookups_are_salted(spark, awkward_folder):
+def test_a_stream_gives_the_same_alarms_when_its_lookups_are_bucketed(spark, awkward_folder):
     with session_settings(spark, NOTHING_IS_SMALL):
         alarms = replays.region_alarm_warm_start(spark, awkward_folder)
     assert_as_defined("region_alarm_warm_start", awkward_folder, alarms.columns, rows_of(alarms))

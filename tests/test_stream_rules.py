@@ -1,9 +1,9 @@
 """The streaming rules against step-by-step loops, with micro-batches cut at random."""
 
 import random
-from itertools import groupby, pairwise
-from types import SimpleNamespace
+from itertools import pairwise
 
+import pandas as pd
 import pytest
 
 from hearthwatch.streaming.home_rules import Absences, DoorWaits, RunningCounts
@@ -17,56 +17,46 @@ INTERVAL = 60
 pytestmark = pytest.mark.parametrize("seed", range(25))
 
 
-def drive(rule, state, rows, chance, end: int, window: int = 1):
-    """Call a rule only when it has input or is due, as a stream does. Returns output and state."""
+def drive(rule, rows, chance, end: int, window: int = 1):
+    """Call a rule only when it has input or is due, as a stream does. Returns output and state.
+
+    Each row comes at its ``second``, and for two keys, which must not affect each other.
+    """
+    table = pd.concat(pd.DataFrame(rows).assign(**dict.fromkeys(rule.keys, key)) for key in "ab")
+    table = table.sample(frac=1, random_state=0)
     stops = sorted({*chance.choices(range(window, end, window), k=chance.randrange(40)), end})
-    output = []
+    outputs, kept = {"a": [], "b": []}, None
     for begin, stop in pairwise([0, *stops]):
-        arrived = [row for row in rows if begin <= getattr(row, rule.order[0]) < stop]
-        now = stop * SECOND - 1
-        if arrived or (state is not None and rule.due(state) <= now):
-            results, state = rule.advance(state, arrived, now)
-            output += results
-            assert state is None or rule.due(state) > now
-    return output, state
-
-
-def tick_rows(readings):
+        arrived, now = table[table.second.between(begin, stop - 1)], stop * SECOND - 1
+        if len(arrived) or (kept is not None and rule.due(kept) <= now):
+            output, kept = rule.step(kept, [arrived] if len(arrived) else [], now)
+            for row in output.itertuples(index=False, name=None):
+                outputs[row[0]].append(row[len(rule.keys) :])
+            kept = None if kept.empty else kept
+            assert kept is None or rule.due(kept) > now
+    assert outputs["a"] == outputs["b"]
+    return outputs["a"], kept
+
+
+def sighting_rows(track):
     return [
-        SimpleNamespace(
-            tick=tick,
-            mc_count=readings.count((tick, "mc")),
-            hw_count=readings.count((tick, "hw")),
-            listed=0,
-        )
-        for tick in sorted({tick for tick, _ in readings})
+        {
+            "second": sighting.arrival,
+            "batch": sighting.arrival // INTERVAL * INTERVAL,
+            "read_second": sighting.read,
+            "burst": sighting.arrival,
+            "place": place,
+            "flag": sighting.flag,
+            "sensor_id": sighting.sensor,
+            "seq": 0,
+            "waiting": False,
+        }
+        for place, sighting in enumerate(sorted(track))
     ]
 
 
-def burst_rows(track):
-    def burst_of(sighting):
-        return sighting.arrival // INTERVAL * INTERVAL, sighting.read, sighting.arrival
-
-    rows = []
-    for (batch, read, _), members in groupby(sorted(track, key=burst_of), burst_of):
-        burst = sorted(members)
-        crossings = [
-            {"flag": after.flag, "sensor_id": after.sensor}
-            for before, after in pairwise(burst)
-            if before.flag ^ after.flag == 1
-        ]
-        rows.append(
-            SimpleNamespace(
-                batch=batch,
-                read_second=read,
-                first_flag=burst[0].flag,
-                first_sensor=burst[0].sensor,
-                last_flag=burst[-1].flag,
-                crossings=crossings,
-                omitted=0,
-            )
-        )
-    return rows
+def last_batch(rows) -> int:
+    return max(row["batch"] for row in rows)
 
 
 def as_crossings(steps):
@@ -80,11 +70,13 @@ def as_crossings(steps):
 def test_each_alarm_tick_of_an_absence_is_reported_once(seed):
     chance = random.Random(seed)
     readings = step_by_step.random_readings(chance, chance.choice([0, 60, LAST_TICK]))
-    archived = [tick for tick, _ in readings if chance.random() < 0.2]
-    live = [reading for reading in readings if reading[0] not in archived]
+    rows = [
+        {"second": tick, "tick": tick, "heard": tick, "listed": int(tick == 0)}
+        for tick in {0, *dict(readings)}
+    ]
     rule = Absences(timeout=10, start_tick=0, remind_every=3)
 
-    stretches, _ = drive(rule, (0, 0, archived), tick_rows(live), chance, LAST_TICK + 1)
+    stretches, _ = drive(rule, rows, chance, LAST_TICK + 1)
 
     states = step_by_step.watch_home(readings, LAST_TICK, timeout=10)
     reported = [tick for *_, first, last in stretches for tick in range(first, last + 1)]
@@ -94,8 +86,13 @@ def test_each_alarm_tick_of_an_absence_is_reported_once(seed):
 def test_running_counts_restart_after_an_expiry(seed):
     chance = random.Random(seed)
     readings = step_by_step.random_readings(chance, chance.choice([60, LAST_TICK]))
+    rows = [
+        {"second": tick, "tick": tick}
+        | {f"{kind}_count": readings.count((tick, kind)) for kind in ("mc", "hw")}
+        for tick in {0, *dict(readings)}
+    ]
 
-    log, state = drive(RunningCounts(10), (0, 0, 0), tick_rows(readings), chance, LAST_TICK + 1)
+    log, state = drive(RunningCounts(10), rows, chance, LAST_TICK + 1)
 
     states = step_by_step.watch_home(readings, LAST_TICK, timeout=10)
     expiries = [tick for tick in states if states[tick] is None and states[tick - 1] is not None]
@@ -108,39 +105,37 @@ def test_a_door_waits_for_a_strictly_later_motion(seed):
     chance = random.Random(seed)
     times = range(0, LAST_TICK * SECOND, SECOND // 2)
     doors, motions = sorted(chance.sample(times, 60)), chance.sample(times, 25)
-    rows = []
-    for tick in range(LAST_TICK):
-        moves = [motion for motion in motions if motion // SECOND == tick]
-        opened = [door for door in doors if door // SECOND == tick and door >= max([0, *moves])]
-        if moves or opened:
-            first = min(moves, default=0)
-            rows.append(SimpleNamespace(tick=tick, moved=moves, first_motion=first, doors=opened))
+    rows = [
+        {"second": micros // SECOND, "micros": micros, "is_door": is_door}
+        for is_door, readings in ((True, doors), (False, motions))
+        for micros in readings
+    ]
 
-    unanswered, state = drive(DoorWaits(5), None, rows, chance, LAST_TICK + 5)
+    unanswered, state = drive(DoorWaits(5), rows, chance, LAST_TICK + 5)
 
     assert [door for (door,) in unanswered] == [
         door for door in doors if not any(0 < motion - door <= 5 * SECOND for motion in motions)
     ]
-    assert state is None
+    assert list(state.micros) == [max(motions)] * 2
 
 
 def test_net_crossings(seed):
     chance = random.Random(seed)
     track = step_by_step.random_track(chance, 80)
-    rows = burst_rows(track)
+    rows = sighting_rows(track)
 
-    alarms, _ = drive(NetCrossings(), None, rows, chance, rows[-1].batch + INTERVAL, INTERVAL)
+    alarms, _ = drive(NetCrossings(), rows, chance, last_batch(rows) + INTERVAL, INTERVAL)
 
     steps = step_by_step.follow_track(track, INTERVAL)
-    assert alarms == as_crossings(step_by_step.net_changes(steps))
+    assert sorted(alarms) == as_crossings(step_by_step.net_changes(steps))
 
 
 def test_an_idle_track_is_forgotten(seed):
     chance = random.Random(seed)
     track = step_by_step.random_track(chance, 80)
-    rows = burst_rows(track)
+    rows = sighting_rows(track)
 
-    log, state = drive(ExpiringCrossings(120), None, rows, chance, rows[-1].batch + 180, INTERVAL)
+    log, state = drive(ExpiringCrossings(120), rows, chance, last_batch(rows) + 180, INTERVAL)
 
     assert log == as_crossings(step_by_step.follow_track(track, INTERVAL, idle=120))
     assert state is None
@@ -149,14 +144,14 @@ def test_an_idle_track_is_forgotten(seed):
 def test_a_leave_is_overdue_unless_an_enter_comes_in_time(seed):
     chance = random.Random(seed)
     track = step_by_step.random_track(chance, 80)
-    rows = burst_rows(track)
-    end = rows[-1].batch + INTERVAL
+    rows = sighting_rows(track)
+    end = last_batch(rows) + INTERVAL
 
-    overdue, _ = drive(OverdueReturns(180), None, rows, chance, end, INTERVAL)
+    overdue, _ = drive(OverdueReturns(180), rows, chance, end, INTERVAL)
 
     crossed = [step for step in step_by_step.follow_track(track, INTERVAL) if step.mode]
     assert overdue == [
-        (left.batch + 180, seq, left.sighting.read, left.sighting.sensor)
+        (left.batch, left.sighting.read, left.sighting.flag, left.sighting.sensor, seq)
         for seq, left in enumerate(crossed, 1)
         if left.mode == "Leave" and left.batch + 180 <= end
         if not any(back.mode == "Enter" and back.batch < left.batch + 180 for back in crossed[seq:])

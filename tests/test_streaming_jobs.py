@@ -1,6 +1,8 @@
 """Running the streaming jobs: many batches, crashes, reports, clocks and bounded state."""
 
 import json
+import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -10,21 +12,26 @@ import pytest
 from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from hearthwatch.config import DAY
-from hearthwatch.jobs import alarms, intake, watches
+from hearthwatch.jobs import alarms, intake, records, watches
 from hearthwatch.operators import events
 from hearthwatch.plans import replays
 from hearthwatch.plans.catalog import PLANS
-from hearthwatch.plans.definitions import defined_plans
+from hearthwatch.plans.definitions import defined_plans, sql_definition
 from hearthwatch.session import session_settings
+from hearthwatch.sinks.archive import MessageArchive
 from hearthwatch.sinks.feeds import FolderFeed
+from hearthwatch.sources.tables import Tables
 from hearthwatch.sources.topics import FolderTopic, read_messages
+from hearthwatch.streaming.diagnostics import read_stage_log
 from hearthwatch.streaming.replay import FROM_EARLIEST, Replay
-from hearthwatch.streaming.running import QueryLog, RunOptions, wait_for
+from hearthwatch.streaming.running import INTAKE, QueryLog, RunOptions, wait_for
 from tests import awkward
 from tests.builders import (
     START_TICK,
     add_file,
     assert_as_defined,
+    at,
+    database,
     list_files,
     position,
     presence,
@@ -111,6 +118,12 @@ def feed_places(places):
     return places | {"output": FolderFeed(places["output"])}
 
 
+def sent(spark, places, field: str) -> list[tuple]:
+    """One field of each event in the feed, with its seconds since the start."""
+    found = rows_of(events.from_wire(places["output"].read(spark), [field]), field, "time_ms")
+    return [(value, millis // 1000 - START_TICK) for value, millis in found]
+
+
 def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
@@ -146,10 +159,9 @@ def test_a_restart_applies_changes_to_the_lists(spark, tmp_path, feed_places):
         lists = list_files(tmp_path, door_list=doors, infrared_list=[])
         wait_for(alarms.start_presence_alarms(spark, lists=lists, options=options, **feed_places))
 
-    sent = events.from_wire(feed_places["output"].read(spark), events.PRESENCE_FIELDS)
     ticks = {"joins": [24], "leaves": [12], "stays": [12, 15, 18, 21, 24]}
-    assert rows_of(sent, "address", "time_ms") == [
-        (home, (START_TICK + tick) * 1000) for home in ticks for tick in ticks[home]
+    assert sent(spark, feed_places, "address") == [
+        (home, tick) for home in ticks for tick in ticks[home]
     ]
 
 
@@ -209,13 +221,145 @@ def test_a_drain_that_crashed_still_settles_everything(spark, tmp_path, places):
     assert spark.read.parquet(places["output"]).count() == 6
 
 
-def test_input_that_comes_too_late_is_logged(spark, tmp_path, places, caplog):
-    for offset, second in enumerate([DAY, DAY, 0]):
+def test_late_input_is_logged_and_counts_in_the_first_open_window(spark, tmp_path, places, caplog):
+    for offset, (second, options) in enumerate([(DAY + 30, CATCH_UP), (0, DRAIN)]):
         add_file(tmp_path / "topic", [(second, presence("d"))], offset)
-        query = intake.start_traffic_windows(spark, slide=60, options=CATCH_UP, **places)
+        query = intake.start_traffic_windows(spark, slide=60, options=options, **places)
         wait_for(query)
-        QueryLog().onQueryProgress(QueryProgressEvent(query.lastProgress))
-    assert [message.rpartition(": ")[2] for message in caplog.messages] == ["1 late rows"]
+        QueryLog().onQueryProgress(QueryProgressEvent(query.recentProgress[0]))
+    assert [text.rpartition(": ")[2] for text in caplog.messages][-1:] == [
+        "1 messages taken, 1 of them late"
+    ]
+    windows = spark.read.parquet(places["output"])
+    assert rows_of(windows, "window_start", "messages") == [(at(DAY), 2)]
+
+
+def test_a_sighting_whose_batch_has_closed_still_raises_its_leave(spark, tmp_path, lists, feed_places):
+    add_file(tmp_path / "topic", [(0, position("in", ["K"], 0)), (62.5, None)])
+    wait_for(alarms.start_region_alarms(spark, lists=lists, options=CATCH_UP, **feed_places))
+    add_file(tmp_path / "topic", [(59.5, position("out", ["K"], 59.5))], 2)
+    wait_for(alarms.start_region_alarms(spark, lists=lists, options=DRAIN, **feed_places))
+    assert sent(spark, feed_places, "mode") == [("Leave", 120)]
+
+
+def test_a_home_delivered_six_seconds_late_is_not_absent(spark, tmp_path, feed_places):
+    lists = list_files(tmp_path, door_list=["d,late", "e,silent"], infrared_list=[])
+    reports = []
+    options = replace(CATCH_UP, mode="follow", wall_clock=True, report=reports.append)
+    job = alarms.start_presence_alarms(spark, lists=lists, options=options, **feed_places)
+    try:
+        for offset in range(120):
+            add_file(tmp_path / "topic", [(time.time() - START_TICK - 6, presence("d"))], offset)
+            if sum(report.counts["alarms"] for report in reports) >= 2:
+                break
+            time.sleep(1)
+    finally:
+        job.stop()
+    assert {home for home, _ in sent(spark, feed_places, "address")} == {"silent"}
+
+
+def test_the_wall_clock_waits_while_a_backlog_is_worked_off(spark, tmp_path, lists, feed_places):
+    begin = int(time.time()) - START_TICK - 100
+    for first in range(0, 50, 10):
+        arrivals = [(begin + second, presence("d")) for second in range(first, first + 10)]
+        add_file(tmp_path / "topic", arrivals, first)
+        time.sleep(0.02)
+    alarmed = Event()
+    options = replace(
+        CATCH_UP, mode="follow", wall_clock=True, report=lambda r: r.first_rows and alarmed.set()
+    )
+    places = feed_places | {"source": replace(feed_places["source"], max_files=1)}
+    job = alarms.start_presence_alarms(spark, lists=lists, options=options, **places)
+    try:
+        assert alarmed.wait(timeout=120)
+    finally:
+        job.stop()
+    taken = [progress.observedMetrics[INTAKE] for progress in job.recentProgress]
+    assert [each for each in taken if each.messages] == [(10, 0)] * 5
+    assert sent(spark, feed_places, "address")[0] == ("home", begin + 60)
+
+
+def test_messages_archived_during_a_stop_are_still_taken(spark, tmp_path, lists, feed_places):
+    archive = MessageArchive(spark, str(tmp_path / "archive"))
+    places = feed_places | {"lists": lists, "archive": str(tmp_path / "archive")}
+    for offset, (sensor, options) in enumerate([("in", CATCH_UP), ("out", DRAIN)]):
+        add_file(tmp_path / "topic", [(offset, position(sensor, ["K"], offset))], offset)
+        archive.merge(places["source"].recorded(spark), "topic")
+        wait_for(alarms.start_region_alarms(spark, options=options, **places))
+    assert sent(spark, feed_places, "mode") == [("Leave", 60)]
+
+
+def test_a_flood_of_one_track_within_a_second_takes_little_state(spark, tmp_path, lists, feed_places):
+    payloads = [position(sensor, ["K"], 0) for sensor in ("in", "out")]
+    add_file(tmp_path / "topic", [(n / 100_000, payloads[n % 2]) for n in range(100_000)])
+    wait_for(alarms.start_region_alarms(spark, lists=lists, options=CATCH_UP, **feed_places))
+    changes = Path(feed_places["checkpoint"]).rglob("*.changelog")
+    assert 0 < sum(file.stat().st_size for file in changes) < 5_000
+    wait_for(alarms.start_region_alarms(spark, lists=lists, options=DRAIN, **feed_places))
+    assert sent(spark, feed_places, "mode") == [("Leave", 60)]
+
+
+def test_a_running_job_takes_up_an_edit_at_its_time(spark, tmp_path, feed_places):
+    lists = list_files(tmp_path, door_list=["a,stays", "b,leaves"], infrared_list=[])
+    lists = replace(lists, edits=str(tmp_path / "edits"))
+    add_file(tmp_path / "topic", [(0, None)])
+    options = replace(CATCH_UP, mode="follow")
+    job = alarms.start_presence_alarms(spark, lists=lists, options=options, **feed_places)
+    try:
+        (tmp_path / "new").mkdir()
+        new = list_files(tmp_path / "new", door_list=["a,stays", "b,joins"])
+        assert records.edit_lists(spark, replace(new, edits=lists.edits), at(18)).isEmpty()
+        for offset, seconds in [(1, [4]), (2, [21, 36])]:
+            add_file(tmp_path / "topic", [(second, presence("b")) for second in seconds], offset)
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert sent(spark, feed_places, "address") == [
+        ("joins", 33),
+        ("leaves", 15),
+        *(("stays", tick) for tick in range(12, 34, 3)),
+    ]
+
+
+def test_a_newly_listed_home_is_counted_though_it_stays_silent(spark, tmp_path, places):
+    last_seen = places | {"output": str(tmp_path / "last_seen")}
+    for options, second, doors in [(CATCH_UP, 0, ["a,old"]), (DRAIN, 30, ["a,old", "b,new"])]:
+        add_file(tmp_path / "topic", [(second, presence("a")), (second + 7, None)], second)
+        lists = list_files(tmp_path, door_list=doors, infrared_list=[])
+        wait_for(watches.start_running_counts(spark, lists=lists, options=options, **places))
+        wait_for(watches.start_last_seen(spark, lists=lists, options=options, **last_seen))
+    counts = spark.read.parquet(places["output"]).where("home = 'new'")
+    assert rows_of(counts, "tick", "kind") == [(at(15), "")]
+    seen = watches.last_seen_table(spark, last_seen["output"]).read()
+    assert rows_of(seen, "home", "readings") == [("new", 0), ("old", 2)]
+
+
+def test_the_diagnostics_count_what_each_stage_defines(spark, awkward_folder, tmp_path):
+    tables = Tables(spark, awkward_folder)
+    replay = RoughReplay(tables.live.messages)
+    feed = FolderFeed(replay.output)
+    replay.run(alarms.start_alarm_feed, lists=tables.lists, output=feed, diagnostics=str(tmp_path))
+    found = events.from_wire(feed.read(spark), events.PRESENCE_FIELDS + events.REGION_FIELDS)
+    assert_as_defined("alarm_feed_stream", awkward_folder, found.columns, rows_of(found))
+
+    stages = {
+        "home_state": ("home_running_counts_stream", 1, "epoch_ms(tick)"),
+        "presence_alarms": ("presence_alarm_stream", 1, "time_ms"),
+        "readings": ("position_readings", 60, "epoch_us(arrival_ts) // 1000"),
+        "card_state": ("older_sightings", 60, "epoch_us(arrival_ts) // 1000"),
+        "crossings": ("region_transitions", 60, "epoch_ms(batch_start)"),
+        "region_alarms": ("region_alarm_stream", 60, "time_ms - 60000"),
+    }
+    expected, span = [], tables.live.span
+    for stage, (plan, length, millis) in sorted(stages.items()):
+        rows = sql_definition(plan).replace("archived_messages", "live_messages")
+        batches = f"SELECT ({millis}) // {1000 * length}, count(*) FROM ({rows}) GROUP BY 1"
+        counts = Counter(dict(database(awkward_folder).sql(batches).fetchall()))
+        for batch in range(span.first_tick // length, span.last_tick // length + 1):
+            start = at(batch * length - START_TICK)
+            expected.append((stage, start, counts[batch], min(counts[batch], 10)))
+    log = rows_of(read_stage_log(spark, str(tmp_path)))
+    assert [(*row[:3], len(json.loads(row[3]))) for row in log] == expected
 
 
 def test_the_state_of_an_idle_card_is_released(spark, tmp_path, lists, places):
