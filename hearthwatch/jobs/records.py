@@ -46,7 +46,8 @@ def edit_lists(spark: SparkSession, lists: ListFiles, effective: datetime) -> Da
     given = {name: lists.lines(spark, name) for name in LIST_NAMES if getattr(lists, name)}
     tick = int(effective.replace(tzinfo=effective.tzinfo or UTC).timestamp())
     lists.store_edit(spark, tick, **given)
-    return registry.lint(**dict.fromkeys(LIST_NAMES, spark.createDataFrame([], LINE_SCHEMA)) | given)
+    unchanged = dict.fromkeys(LIST_NAMES, spark.createDataFrame([], LINE_SCHEMA))
+    return registry.lint(**unchanged | given)
 
 
 def apply_card_changes(

@@ -51,8 +51,12 @@ def presence_readings(messages: DataFrame) -> DataFrame:
     return readings.select(*_envelope(messages), "deveui", "app_id")
 
 
-def position_reports(messages: DataFrame) -> DataFrame:
-    """One row ``card_ids, sensor_id, read_ts`` for each sound positioning message."""
+def position_reports(messages: DataFrame, read_ts: Column | None = None) -> DataFrame:
+    """One row ``card_ids, sensor_id, read_ts`` for each sound positioning message.
+
+    A given ``read_ts`` stands in for the sensor's clock, which then need not be readable.
+    """
+    read_ts = _device_time(F.col("timestamp")) if read_ts is None else read_ts
     is_position = (F.col("appId") == POSITION_APP) & (F.col("dataDecode.type") == POSITION_TYPE)
     envelope = _envelope(messages)
     return (
@@ -63,7 +67,7 @@ def position_reports(messages: DataFrame) -> DataFrame:
             *envelope,
             F.col("dataDecode.values.ids").alias("card_ids"),
             F.lower("deveui").alias("sensor_id"),
-            _device_time(F.col("timestamp")).alias("read_ts"),
+            read_ts.alias("read_ts"),
         )
         .where(F.col("read_ts").isNotNull())
     )

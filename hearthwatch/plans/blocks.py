@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.config import HOUR, MINUTE, REGION_INTERVAL
-from hearthwatch.jobs import backfills
+from hearthwatch.jobs import backfills, repairs
 from hearthwatch.operators import card_edits, companions, events, graphs, movement, region, visitors
 from hearthwatch.operators import outings as leaves
 from hearthwatch.operators.messages import position_reports
@@ -35,6 +35,12 @@ def region_alarm_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfills.backfill_region_alarms(spark, archive.path, archive.lists, scratch_path(spark))
 
 
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """The region alarms that come or go once messages with a bad timestamp have been repaired."""
+    archive, stores = Tables(spark, folder).archive, (scratch_path(spark), scratch_path(spark))
+    return repairs.redrive_dead_letters(spark, archive.path, archive.lists, *stores)
+
+
 def region_alarm_changing_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The region alarms of the archive, with the card list as it stood when each message came."""
     tables = Tables(spark, folder)

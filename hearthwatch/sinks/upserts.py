@@ -11,6 +11,7 @@ from hearthwatch.sinks.tables import clustered
 from hearthwatch.storage import COMPLETE, Location, cached
 
 _BUCKET = "bucket"
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
 
 
 class UpsertTable:
@@ -76,7 +77,7 @@ class UpsertTable:
                 full &= self._buckets_of(changes)
             rows = self._merge(changes.unionByName(self._unmerged(full)))
             writer = clustered(rows.withColumn(_BUCKET, self._bucket()), _BUCKET).write
-            writer.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", _BUCKET)
+            writer.save(folder.path, "parquet", "overwrite", _BUCKET, **_WHOLE_FOLDER)
 
         loads = [[] if bucket in full else [*each] for bucket, each in enumerate(self._loads)]
         for name in folder.child_names():
@@ -102,6 +103,9 @@ class UpsertTable:
         return {bucket for [bucket] in rows.select(self._bucket()).distinct().collect()}
 
     def _unmerged(self, buckets: Iterable[int]) -> DataFrame:
-        folders = [self._folder(load) / f"{_BUCKET}={n}" for n in buckets for load in self._loads[n]]
-        reader = self._root.spark.read.schema(self._schema)
-        return reader.parquet(*(folder.path for folder in folders))
+        paths = [
+            (self._folder(load) / f"{_BUCKET}={bucket}").path
+            for bucket in buckets
+            for load in self._loads[bucket]
+        ]
+        return self._root.spark.read.schema(self._schema).parquet(*paths)

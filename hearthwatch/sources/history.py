@@ -5,7 +5,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthwatch.operators import activity, messages, presence, region
 from hearthwatch.operators.spans import Span, arrival_span

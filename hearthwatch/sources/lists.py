@@ -67,7 +67,8 @@ class ListFiles:
         root, attempt = Location(spark, self.edits), f"{tick}-{uuid.uuid4().hex}"
         folder = (root / attempt).make_folder()
         for name, rows in lines.items():
-            rows.write.save((folder / name).path, self.file_format, lineSep=self.line_separator or "\n")
+            writer = rows.write.option("lineSep", self.line_separator or "\n")
+            writer.save((folder / name).path, self.file_format)
         (root / _READY).write_text(str(tick), attempt)
 
     def edit_ticks(self, spark: SparkSession) -> list[int]:

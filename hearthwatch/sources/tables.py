@@ -24,6 +24,8 @@ SCHEMAS = {
     ),
     "home_residents": "home string, card_id string",
     "welfare_checks": "check_id bigint, home string, checked_at timestamp_ntz, needed_help int",
+    "walk_messages": MESSAGE_SCHEMA,
+    "walk_reviews": "review_id bigint, card_id string, observed_at timestamp_ntz, disoriented int",
 }
 
 

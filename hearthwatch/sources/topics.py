@@ -42,7 +42,7 @@ class FolderTopic:
     """A folder to which Parquet files of messages are added, and which is read oldest file first.
 
     With ``has_delivery_times``, each message also has ``delivered_ts``, the time at which a
-    recorder got it from the broker. Jobs then go by that, and so repeat what a lagging consumer saw.
+    recorder got it from the broker. Jobs then go by that, to repeat what a lagging consumer saw.
     """
 
     path: str

@@ -155,7 +155,7 @@ class Consumer:
     def start(
         self, rows: DataFrame, deliver: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start the job. ``deliver`` has to compute all of a micro-batch, even of a repeated one."""
+        """Start the job. ``deliver`` has to compute each whole micro-batch, even a repeated one."""
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             deliver(batch, batch_id)
@@ -174,7 +174,7 @@ class Consumer:
         return self._launch(writer)
 
     def append_to(self, rows: DataFrame, path: str, mode: str = "append") -> StreamingQuery:
-        """Start the job with a Parquet table by micro-batch as its sink, which gets each row once."""
+        """Start the job with a Parquet table by micro-batch as its sink. It gets each row once."""
 
         def append(batch: DataFrame, batch_id: int) -> None:
             folder = Location(self.spark, path) / f"{MICRO_BATCH}={self.identity}-{batch_id:012d}"
@@ -201,7 +201,7 @@ class Consumer:
 
     @cached_property
     def _status(self) -> DataFrame:
-        """One row, rewritten between micro-batches, that tells the plan how far the job has come."""
+        """One row, rewritten between micro-batches, that tells the plan where the job stands."""
         file = scratch_folder(self.spark, "status") / "status.json"
 
         def write() -> None:

@@ -76,7 +76,8 @@ class StageLog:
         return batches.withColumn("stage", F.explode(F.lit(self.stages)))
 
     def _show(self, entries: DataFrame, batch_id: int) -> None:
-        totals = entries.groupBy("stage").agg(F.sum("stage_rows"), F.max_by("preview", "stage_rows"))
+        fullest = F.max_by("preview", "stage_rows")
+        totals = entries.groupBy("stage").agg(F.sum("stage_rows"), fullest)
         found = {stage: rest for stage, *rest in totals.take(len(self.stages))}
         for stage in self.stages:
             count, preview = found.get(stage, (0, []))

@@ -24,13 +24,14 @@ _SAMPLED_MESSAGES = 20_000
 class WatchedLists:
     """Each message meets the revision of the lists that was in force at its arrival.
 
-    New edits are looked for after every micro-batch, and revisions that the job's time has left
-    behind are let go then. A message that comes later still meets the oldest one that is left.
+    New edits are looked for after every micro-batch. With each one, the revisions that the job's
+    time has left behind are let go. A message that comes later still meets the oldest one left.
     """
 
     def __init__(self, consumer: Consumer, lists: ListFiles) -> None:
         self._consumer, self._spark, self._lists = consumer, consumer.spark, lists
         self._actions: list[Callable[[], None]] = []
+        self._revisions: dict[int, ListFiles] = {}
         self._edit_ticks: list[int] | None = None
         self._reload()
         consumer.between_batches(self._reload)
@@ -41,8 +42,9 @@ class WatchedLists:
         self._actions.append(action)
 
     def devices(self) -> DataFrame:
-        """The device registries of all ``revisions`` together."""
-        return reduce(DataFrame.union, (each.devices(self._spark) for each in self.revisions.values()))
+        """The device registries of all revisions together."""
+        registries = (lists.devices(self._spark) for lists in self._revisions.values())
+        return reduce(DataFrame.union, registries)
 
     def home_readings(
         self, stream: DataFrame, chosen: Callable[[DataFrame], DataFrame] = lambda devices: devices
@@ -88,7 +90,7 @@ class WatchedLists:
             write_once(rows, folder / "first")
 
         def announce() -> None:
-            for since, lists in self.revisions.items():
+            for since, lists in self._revisions.items():
                 if since or not is_first_start:
                     known = self._spark.read.schema(presence.SEED_SCHEMA).parquet(
                         folder.path, recursiveFileLookup=True
@@ -100,13 +102,14 @@ class WatchedLists:
                             changes.write.parquet((folder / "changes").path, "append")
 
         self.on_edit(announce)
-        return consumer.timed(consumer.seeds(folder, presence.SEED_SCHEMA), F.timestamp_seconds("tick"))
+        seeds = consumer.seeds(folder, presence.SEED_SCHEMA)
+        return consumer.timed(seeds, F.timestamp_seconds("tick"))
 
     def _reload(self) -> None:
         edit_ticks = self._lists.edit_ticks(self._spark)
         if edit_ticks != self._edit_ticks:
             self._edit_ticks = edit_ticks
-            self.revisions = self._lists.revisions(self._spark, self._consumer.open_tick)
+            self._revisions = self._lists.revisions(self._spark, self._consumer.open_tick)
             for action in self._actions:
                 action()
 
@@ -118,10 +121,11 @@ class WatchedLists:
         parse: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         def dated_entries() -> DataFrame:
-            bounds = [F.lit(each).cast("bigint") for each in (-NEVER, *[*self.revisions][1:], NEVER)]
+            _, *changes = self._revisions
+            bounds = [F.lit(tick).cast("bigint") for tick in (-NEVER, *changes, NEVER)]
             dated = (
                 entries(lists).withColumns({"since": bounds[n], "until": bounds[n + 1]})
-                for n, lists in enumerate(self.revisions.values())
+                for n, lists in enumerate(self._revisions.values())
             )
             return reduce(DataFrame.union, dated)
 

@@ -26,7 +26,7 @@ _LEAST_HOT_ROWS = 100
 
 
 class Lookup:
-    """A registry by a text ``key``. ``sample`` gives rows like those that it will be joined with."""
+    """A registry by a text ``key``. ``sample`` gives rows like those that it is to meet."""
 
     def __init__(
         self, rows: DataFrame, key: str, sample: Callable[[], DataFrame] | None = None
@@ -65,7 +65,7 @@ class Lookup:
             self._buckets.replace(self._slotted())
             self._hot.replace(self._hot_entries())
         elif _size(self._whole.rows) > _ROOM_TO_GROW * max(self._limit, DEFAULT_BROADCAST_BYTES):
-            raise RuntimeError("a list has outgrown its broadcast; a restart will join it by buckets")
+            raise RuntimeError("a list has outgrown its broadcast; restart to join it by buckets")
 
     def learn(self, observed: Mapping[str, Row]) -> None:
         """Spread the keys that a batch has shown to be busy. Call this only between two batches."""
@@ -123,7 +123,7 @@ class _Table:
         if key is None:
             rows.write.parquet(self._path, "overwrite")
             return spark.read.schema(rows.schema).parquet(self._path)
-        # Buckets need a catalog entry, but only until the frame is made. Dropping it keeps the files.
+        # Buckets need a catalog entry, but only to make the frame. Dropping it keeps the files.
         name = f"hearthwatch_{uuid.uuid4().hex}"
         writer = rows.repartition(self._buckets, key).write.bucketBy(self._buckets, key).sortBy(key)
         writer.saveAsTable(name, "parquet", "overwrite", path=Location(spark, self._path).uri)

@@ -135,7 +135,8 @@ def _seeds(
     homes: DataFrame, tick: Column | int, listed: Column | int, heard: Column | None = None
 ) -> DataFrame:
     values = {"tick": tick, "listed": listed, "heard": heard}
-    return homes.select("home", *(F.lit(v).cast("bigint").alias(name) for name, v in values.items()))
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in values.items())
+    return homes.select("home", *columns)
 
 
 def _per_tick(rows: DataFrame, settings: StateSettings, *aggregates: Column) -> DataFrame:

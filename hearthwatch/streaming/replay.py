@@ -19,6 +19,7 @@ FROM_EARLIEST = RunOptions(start_position="earliest")
 
 _MESSAGES_PER_TASK = 1_000_000
 _LEAST_MESSAGES_PER_FILE = 5_000
+_EXTRA_BACKLOG_BATCHES = 3
 
 StartJob = Callable[..., RunningJob]
 
@@ -76,15 +77,15 @@ class Replay:
     def run_with_outage(self, start: StartJob, **arguments) -> Self:
         """Stop a job after the first portion, and let it find all others as a backlog.
 
-        It works that off in about one micro-batch per portion, so the files must be ``in_order``.
+        It works that off a few files at a time, so the files must be ``in_order``.
         """
         self.release()
         wait_for(self.start(start, replace(FROM_EARLIEST, mode="catch_up"), **arguments))
-        portions = len(self.waiting) + 1
+        batches = len(self.waiting) + _EXTRA_BACKLOG_BATCHES
         while self.waiting:
             self.release()
         files = len(self.topic.recorded(self._spark).inputFiles())
-        self.topic = replace(self.topic, max_files=max(files // portions, 1))
+        self.topic = replace(self.topic, max_files=max(files // batches, 1))
         wait_for(self.start(start, replace(FROM_EARLIEST, mode="drain"), **arguments))
         return self
 

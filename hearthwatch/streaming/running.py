@@ -153,7 +153,7 @@ class QueryLog(StreamingQueryListener):
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         self.caught_up.clear()
-        self._running[event.id] = event.name
+        self._running[event.runId] = event.name
         _log.info("%s has started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -164,6 +164,6 @@ class QueryLog(StreamingQueryListener):
             _log.log(level, text, progress.name, progress.batchId, *intake)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        _log.info("%s has ended", self._running.pop(event.id, event.id))
+        _log.info("%s has ended", self._running.pop(event.runId, event.id))
         if not self._running:
             self.caught_up.set()

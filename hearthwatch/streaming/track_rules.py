@@ -82,7 +82,8 @@ class OverdueReturns(_TrackRule):
             seq=accepted.seq.groupby(track).cummax() + crossed.groupby(track).cumsum(),
             waiting=has_left & back.isna() & ~is_overdue,
         )
-        return Step(accepted[has_left & is_overdue], accepted[accepted.waiting | ends_key(accepted)])
+        kept = accepted[accepted.waiting | ends_key(accepted)]
+        return Step(accepted[has_left & is_overdue], kept)
 
     def due(self, kept: pd.DataFrame) -> int:
         left = kept.batch[kept.waiting]
@@ -103,6 +104,7 @@ def _net_changes(crossings: pd.DataFrame) -> pd.DataFrame:
     Within one second of the sensor's clock, the earliest crossing stands for all.
     """
     distinct = crossings.drop_duplicates(["key", "batch", "read_second"])
-    first, last = (distinct.drop_duplicates(["key", "batch"], keep=end) for end in ("first", "last"))
+    first = distinct.drop_duplicates(["key", "batch"], keep="first")
+    last = distinct.drop_duplicates(["key", "batch"], keep="last")
     is_undone = (first.flag == OUTSIDE).to_numpy() != (last.flag == OUTSIDE).to_numpy()
     return pd.concat([first[is_undone], last])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthwatch.config import DAY
-from hearthwatch.jobs import backfills, records
+from hearthwatch.jobs import backfills, records, repairs
 from hearthwatch.operators import events
 from hearthwatch.session import session_settings
 from hearthwatch.sinks.archive import MessageArchive
@@ -177,3 +177,29 @@ def test_a_backfill_replaces_its_earlier_output(spark, tmp_path, backfill, setti
 
     assert backfill(spark, *places, **{setting: 60}).count() == 3
     assert backfill(spark, *places, **{setting: coarse}).count() == 1
+
+
+def test_a_redrive_corrects_later_alarms_and_can_be_repeated(spark, tmp_path):
+    lists = list_files(tmp_path, card_list=["K,0"], sensor_list=["in,B,hall,0", "out,B,gate,1"])
+    arrivals = [
+        (0, position("in", ["K"], 0)),
+        (70.9, position("out", ["K"], 0, timestamp="made up and unreadable")),
+        (200, position("out", ["K"], 200)),
+        (300, position("in", ["K"], 300)),
+        (400, "{"),
+    ]
+    output, quarantine = str(tmp_path / "alarms"), str(tmp_path / "rejects")
+    places = add_file(tmp_path / "archive", arrivals), lists, output, quarantine
+
+    corrections = repairs.redrive_dead_letters(spark, *places)
+
+    assert rows_of(corrections, "correction", "mode", "ts") == [
+        ("added", "Leave", str(at(70))),
+        ("withdrawn", "Leave", str(at(200))),
+    ]
+    standing = rows_of(repairs.standing_alarms(spark, output), "ts", "mode")
+    assert standing == [(str(at(70)), "Leave"), (str(at(300)), "Enter")]
+    assert rows_of(repairs.quarantined(spark, quarantine), "reason") == [("bad_json",)]
+    files = data_files(tmp_path)
+    assert repairs.redrive_dead_letters(spark, *places).isEmpty()
+    assert data_files(tmp_path) == files

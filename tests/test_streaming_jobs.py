@@ -234,7 +234,7 @@ def test_late_input_is_logged_and_counts_in_the_first_open_window(spark, tmp_pat
     assert rows_of(windows, "window_start", "messages") == [(at(DAY), 2)]
 
 
-def test_a_sighting_whose_batch_has_closed_still_raises_its_leave(spark, tmp_path, lists, feed_places):
+def test_a_sighting_for_a_closed_batch_raises_its_leave(spark, tmp_path, lists, feed_places):
     add_file(tmp_path / "topic", [(0, position("in", ["K"], 0)), (62.5, None)])
     wait_for(alarms.start_region_alarms(spark, lists=lists, options=CATCH_UP, **feed_places))
     add_file(tmp_path / "topic", [(59.5, position("out", ["K"], 59.5))], 2)
@@ -289,7 +289,7 @@ def test_messages_archived_during_a_stop_are_still_taken(spark, tmp_path, lists,
     assert sent(spark, feed_places, "mode") == [("Leave", 60)]
 
 
-def test_a_flood_of_one_track_within_a_second_takes_little_state(spark, tmp_path, lists, feed_places):
+def test_a_flood_on_one_track_takes_little_state(spark, tmp_path, lists, feed_places):
     payloads = [position(sensor, ["K"], 0) for sensor in ("in", "out")]
     add_file(tmp_path / "topic", [(n / 100_000, payloads[n % 2]) for n in range(100_000)])
     wait_for(alarms.start_region_alarms(spark, lists=lists, options=CATCH_UP, **feed_places))
