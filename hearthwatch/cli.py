@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.jobs import alarms, backfills, intake, learning, records, scoring, watches
+from hearthwatch.jobs import alarms, backfills, intake, learning, records, repairs, scoring, watches
 from hearthwatch.plans.catalog import PLANS
 from hearthwatch.session import build_session
 from hearthwatch.sinks.feeds import Feed, FolderFeed, KafkaFeed
@@ -39,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "delivery-lag": intake.start_delivery_lag,
     "backfill-absences": backfills.backfill_absences,
     "backfill-region-alarms": backfills.backfill_region_alarms,
+    "redrive-dead-letters": repairs.redrive_dead_letters,
     "daily-activity": backfills.build_daily_activity,
     "visitor-sketches": backfills.build_visitor_sketches,
     "value-maps": backfills.build_value_maps,
@@ -54,11 +55,13 @@ JOBS: dict[str, Callable] = {
     "learn-activity": learning.learn_activity,
     "learn-outing-durations": learning.learn_outing_durations,
     "learn-walks": learning.learn_walks,
+    "learn-walk-risk": learning.learn_walk_risk,
     "assign-routines": scoring.assign_routines,
     "rank-homes": scoring.rank_homes,
     "forecast-activity": scoring.forecast_activity,
     "expect-returns": scoring.expect_returns,
     "assess-walks": scoring.assess_walks,
+    "rank-walks": scoring.rank_walks,
 }
 
 _KAFKA = "kafka://"
@@ -74,7 +77,8 @@ _NAMES_AND_PATHS = {
     "changes": "edits of the card list, as Parquet",
     "records": "health records of devices, as Parquet",
     "checks": "carers' visits, as Parquet",
-    "quarantine": "the folder for edits that cannot be applied",
+    "reviews": "carers' judgements of walks, as Parquet",
+    "quarantine": "the folder for edits or messages that cannot be used",
     "origin": "the mark for the messages that this run adds",
     "consumer_name": "the name under which the topic is read",
 }
@@ -95,6 +99,7 @@ _INPUT_TABLES = {
     "changes": "card_changes",
     "records": "metric_records",
     "checks": "welfare_checks",
+    "reviews": "walk_reviews",
 }
 
 

@@ -3,10 +3,11 @@
 Those that predict hold the end of the archive out, and store their quality beside the model.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthwatch.config import HELD_OUT
-from hearthwatch.models import forecast, outing_duration, routines, triage, wandering
+from hearthwatch.models import forecast, outing_duration, routines, triage, walk_risk, wandering
 from hearthwatch.operators import outings
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
@@ -54,3 +55,24 @@ def learn_walks(spark: SparkSession, archive: str, lists: ListFiles, model: str)
     """Learn each older person's usual routes and hours, and flag the walks that look aimless."""
     walked = materialize(wandering.legs(History(spark, archive, lists).trace))
     return wandering.assess(walked, wandering.learn(walked, model), were_learned=True)
+
+
+def learn_walk_risk(
+    spark: SparkSession,
+    archive: str,
+    lists: ListFiles,
+    reviews: DataFrame,
+    model: str,
+    held_out: int = HELD_OUT,
+) -> DataFrame:
+    """Learn from carers' reviews which walks are disoriented, and rate the held-out walks."""
+    history = History(spark, archive, lists)
+    walked, cut = materialize(wandering.legs(history.trace)), history.span.before_end(held_out)
+    began = F.min("started_at").over(Window.partitionBy(*wandering.WALK))
+    walked = walked.withColumn("is_later", began >= cut)
+    earlier, later = walked.where(~F.col("is_later")), walked.where("is_later")
+    habits = wandering.learn(earlier, model)
+    assessed = wandering.assess(earlier, habits, were_learned=True).unionByName(
+        wandering.assess(later, habits, were_learned=False)
+    )
+    return walk_risk.backtest(assessed, reviews, cut, model).rows

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthwatch.config import DAY
 from hearthwatch.functions.clock import MICROS_PER_SECOND, from_epoch_seconds, plus_seconds
-from hearthwatch.models import forecast, outing_duration, routines, triage, wandering
-from hearthwatch.models.common import load_pipeline
+from hearthwatch.models import forecast, outing_duration, routines, triage, walk_risk, wandering
+from hearthwatch.models.common import load_pipeline, with_risk
 from hearthwatch.operators import activity, outings, registry
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
@@ -27,7 +27,7 @@ def rank_homes(spark: SparkSession, archive: str, lists: ListFiles, model: str)
     now = from_epoch_seconds(history.span.last_tick + 1)
     visits = registry.homes(history.devices).withColumn("checked_at", now)
     described = triage.describe_checks(visits, history.home_readings)
-    risks = triage.score(described, load_pipeline(model)).select("home", "checked_at", "risk")
+    risks = with_risk(described, load_pipeline(model)).select("home", "checked_at", "risk")
     return risks.orderBy(F.desc("risk"), "home")
 
 
@@ -56,3 +56,11 @@ def assess_walks(
     """Measure new walks against the saved habits, and flag those that look aimless."""
     walked = wandering.legs(History(spark, archive, lists, day).trace)
     return wandering.assess(walked, wandering.load(spark, model), were_learned=False)
+
+
+def rank_walks(
+    spark: SparkSession, archive: str, lists: ListFiles, model: str, day: date | None = None
+) -> DataFrame:
+    """Rank new walks by the chance that a carer would call them disoriented."""
+    described = walk_risk.describe_walks(assess_walks(spark, archive, lists, model, day))
+    return walk_risk.score(described, load_pipeline(model)).orderBy(F.desc("risk"), "card_id")

@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.sinks.tables import write_table
 
+# The share of labels taken to be wrong. It keeps risks off 0 and 1 even if all labels agree.
+_LABEL_DOUBT = 0.005
+
 _log = logging.getLogger("hearthwatch")
 
 
@@ -39,6 +45,42 @@ def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/pipeline")
 
 
+def fit_risk(
+    described: DataFrame, features: Sequence[str], outcome: str, path: str
+) -> PipelineModel | None:
+    """Fit and save a logistic regression on the rows whose ``outcome`` is 0 or 1."""
+    agrees = F.col("label") == F.col(outcome)
+    examples = (
+        described.where(F.col(outcome).isin(0, 1))
+        .withColumn("label", F.explode(F.lit([0, 1])))
+        .withColumn("weight", F.when(agrees, 1 - _LABEL_DOUBT).otherwise(_LABEL_DOUBT))
+    )
+    estimator = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
+    return fit_pipeline(examples, features, estimator, path)
+
+
+def with_risk(described: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``risk`` by a model of :func:`fit_risk`. Without one, either outcome is as likely."""
+    if model is None:
+        return described.withColumn("risk", F.lit(0.5))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(described).select(*described.columns, risk.alias("risk"))
+
+
+def risk_quality(scored: DataFrame, outcome: str) -> dict[str, float | None]:
+    """How well ``risk`` foretells the ``outcome`` in the rows where that is 0 or 1."""
+    labelled = scored.where(F.col(outcome).isin(0, 1))
+    figures = labelled.agg(
+        F.count("*").alias("labelled"),
+        F.avg(outcome).alias("positive_share"),
+        F.avg(F.pow(F.col("risk") - F.col(outcome), 2)).alias("brier_score"),
+    )
+    quality = figures.first().asDict()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol=outcome)
+    has_both_labels = quality["positive_share"] not in (None, 0, 1)
+    return quality | {"area_under_roc": evaluator.evaluate(labelled) if has_both_labels else None}
+
+
 def reported(rows: DataFrame, quality: dict[str, float | None], path: str) -> Outcome:
     """Log a model's quality and store it as JSON beside the model."""
     _log.info("quality of %s: %s", path, quality)

@@ -4,24 +4,17 @@ The telling signs are how long the home has been silent, and whether the last th
 door: someone who went out is silent for a harmless reason.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.config import CARE_TIMEOUT, DAY, DOOR, HOUR
 from hearthwatch.functions.clock import period_start, seconds_between
-from hearthwatch.models.common import Outcome, fit_pipeline, reported
+from hearthwatch.models.common import Outcome, fit_risk, reported, risk_quality, with_risk
 from hearthwatch.operators import ordered
 from hearthwatch.storage import materialize
 
 FEATURES = ["never_heard", "silence", "overdue", "door_last", "overdue_after_door", "liveliness"]
 
-# The share of labels taken to be wrong. It keeps risks off 0 and 1 even if all labels agree.
-_LABEL_DOUBT = 0.005
-
 
 def describe_checks(checks: DataFrame, home_readings: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to each check, using only the readings that arrived before it."""
@@ -52,40 +45,10 @@ def describe_checks(checks: DataFrame, home_readings: DataFrame) -> DataFrame:
     return history.where(~is_reading).select(*usable.columns, *features)
 
 
-def train(described: DataFrame, path: str) -> PipelineModel | None:
-    """Learn from the described checks whose ``needed_help`` is 0 or 1, and save the model."""
-    agrees = F.col("label") == F.col("needed_help")
-    examples = (
-        described.where(F.col("needed_help").isin(0, 1))
-        .withColumn("label", F.explode(F.lit([0, 1])))
-        .withColumn("weight", F.when(agrees, 1 - _LABEL_DOUBT).otherwise(_LABEL_DOUBT))
-    )
-    estimator = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
-    return fit_pipeline(examples, FEATURES, estimator, path)
-
-
-def score(described: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``risk``. Without a model, help is as likely to be needed as not."""
-    if model is None:
-        return described.withColumn("risk", F.lit(0.5))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(described).select(*described.columns, risk.alias("risk"))
-
-
 def backtest(checks: DataFrame, home_readings: DataFrame, cut: Column, path: str) -> Outcome:
     """Learn from checks before ``cut``; give ``check_id, home, checked_at, risk`` of the rest."""
     described = materialize(describe_checks(checks, home_readings))
-    model = train(described.where(F.col("checked_at") < cut), path)
-    scored = score(described.where(F.col("checked_at") >= cut), model)
-
-    labelled = scored.where(F.col("needed_help").isin(0, 1))
-    figures = labelled.agg(
-        F.count("*").alias("labelled_checks"),
-        F.avg("needed_help").alias("share_needing_help"),
-        F.avg(F.pow(F.col("risk") - F.col("needed_help"), 2)).alias("brier_score"),
-    )
-    quality = figures.first().asDict()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="needed_help")
-    has_both_labels = quality["share_needing_help"] not in (None, 0, 1)
-    quality["area_under_roc"] = evaluator.evaluate(labelled) if has_both_labels else None
+    model = fit_risk(described.where(F.col("checked_at") < cut), FEATURES, "needed_help", path)
+    scored = with_risk(described.where(F.col("checked_at") >= cut), model)
+    quality = risk_quality(scored, "needed_help")
     return reported(scored.select("check_id", "home", "checked_at", "risk"), quality, path)

@@ -2,7 +2,8 @@
 
 A *walk* is a run of accepted sightings without a long pause, and a *move* a step in it from one
 sensor to another. Crossings are no moves, as a card at a gate is often heard from both sides. A
-walk is flagged when it is long for that person and shows at least one more sign:
+long walk that the person often makes at that hour is their *round*, however many laps it has. Any
+other long walk is flagged when it shows at least one more sign:
 
 * it keeps going over the same links, as in pacing or walking laps,
 * it mostly uses links that the person does not usually walk, or
@@ -19,16 +20,16 @@ from hearthwatch.operators.joins import join_lookup
 from hearthwatch.operators.region import TRACK
 from hearthwatch.sinks.tables import replace_table
 
-_WALK = [*TRACK, "walk_no"]
+WALK = [*TRACK, "walk_no"]
+LONG_WALK_MOVES = 6
 
 
 @dataclass(frozen=True)
 class Thresholds:
     """Where the signs of wandering begin."""
 
-    min_moves: int = 8
-    times_usual_moves: float = 2.0
-    repeat_share: float = 0.6
+    round_share: float = 0.2
+    repeat_share: float = 0.3
     unfamiliar_share: float = 0.5
     hour_share: float = 0.05
     walks_to_know_a_link: int = 2
@@ -48,7 +49,7 @@ def legs(traced: DataFrame) -> DataFrame:
     link = F.when(is_move, F.array_sort(F.array("before.sensor_id", "sighting.sensor_id")))
     return (
         movement.number_runs(traced, movement.follows_closely(), "walk_no", link.alias("link"))
-        .groupBy(*_WALK, "link")
+        .groupBy(*WALK, "link")
         .agg(
             F.count("link").alias("moves"),
             F.min("read_ts").alias("started_at"),
@@ -61,7 +62,11 @@ def learn(walked: DataFrame, path: str) -> Habits:
     """Learn and save everyone's habits from :func:`legs`. Medians keep rare odd walks out."""
     moved = walked.where(F.col("moves") > 0)
     links = moved.groupBy(*TRACK, "link").agg(F.count("*").alias("walks"))
-    by_hour = F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(24))})")
+
+    def by_hour(least_moves: int) -> Column:
+        counts = (f"count_if(hour = {hour} AND moves >= {least_moves})" for hour in range(24))
+        return F.expr(f"array({', '.join(counts)})")
+
     people = (
         _walks(walked)
         .withColumn("hour", F.hour("started_at"))
@@ -69,7 +74,9 @@ def learn(walked: DataFrame, path: str) -> Habits:
         .agg(
             F.count("*").alias("all_walks"),
             F.percentile_approx("moves", 0.5).alias("usual_moves"),
-            by_hour.alias("walks_by_hour"),
+            F.count_distinct(F.col("started_at").cast("date")).alias("days"),
+            by_hour(1).alias("walks_by_hour"),
+            by_hour(LONG_WALK_MOVES).alias("long_walks_by_hour"),
         )
     )
     return Habits(replace_table(links, f"{path}/links"), replace_table(people, f"{path}/people"))
@@ -86,7 +93,8 @@ def assess(
     """One row per walk with moves: its measures, and whether it is ``wandering``.
 
     If the habits ``were_learned`` from these very walks, each walk's own links and hour are taken
-    out of them before it is assessed.
+    out of them before it is assessed. ``round_share`` is the number of other long walks at about
+    that hour, per day on which the person walked.
     """
     own = int(were_learned)
     is_unfamiliar = F.zeroifnull("walks") - own < limits.walks_to_know_a_link
@@ -97,9 +105,9 @@ def assess(
     )
     nearby_hours = [F.pmod(F.hour("started_at") + shift, F.lit(24)) for shift in (-1, 0, 1)]
     at_this_time = sum(F.get("walks_by_hour", hour) for hour in nearby_hours) - own
-    is_long = F.col("moves") >= F.greatest(
-        F.lit(limits.min_moves), F.col("usual_moves") * limits.times_usual_moves
-    )
+    is_long = F.col("moves") >= LONG_WALK_MOVES
+    rounds = sum(F.get("long_walks_by_hour", hour) for hour in nearby_hours)
+    round_share = F.zeroifnull((rounds - own * is_long.cast("int")) / F.col("days"))
     has_sign = (
         (F.col("repeat_share") >= limits.repeat_share)
         | (F.col("unfamiliar_share") >= limits.unfamiliar_share)
@@ -108,7 +116,7 @@ def assess(
     return (
         join_lookup(walks, habits.people, "card_id", how="left")
         .select(
-            *_WALK,
+            *WALK,
             "started_at",
             "ended_at",
             "moves",
@@ -116,14 +124,15 @@ def assess(
             (1 - F.col("links") / F.col("moves")).alias("repeat_share"),
             (F.col("unfamiliar_moves") / F.col("moves")).alias("unfamiliar_share"),
             F.zeroifnull(F.try_divide(at_this_time, F.col("all_walks") - own)).alias("hour_share"),
+            round_share.alias("round_share"),
         )
-        .withColumn("wandering", is_long & has_sign)
+        .withColumn("wandering", is_long & has_sign & (F.col("round_share") < limits.round_share))
     )
 
 
 def _walks(walked: DataFrame, *more: Column) -> DataFrame:
     return (
-        walked.groupBy(*_WALK)
+        walked.groupBy(*WALK)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

@@ -35,6 +35,13 @@ def wandering_detection(spark: SparkSession, folder: str) -> DataFrame:
     return _learned(learning.learn_walks, Tables(spark, folder))
 
 
+def walk_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance, learned from carers' reviews, that each walk of the last four days is aimless."""
+    tables = Tables(spark, folder)
+    walks, reviews = tables.path("walk_messages"), tables.read("walk_reviews")
+    return learning.learn_walk_risk(spark, walks, tables.lists, reviews, scratch_path(spark))
+
+
 def _learned(job: Callable[..., DataFrame], tables: Tables, **inputs: DataFrame) -> DataFrame:
     model = scratch_path(tables.spark)
     return job(tables.spark, tables.archive.path, tables.lists, model=model, **inputs)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import fmean, median
 
@@ -11,7 +11,7 @@ import pytest
 
 from hearthwatch.config import DAY, HOUR, MINUTE
 from hearthwatch.jobs import learning, scoring
-from hearthwatch.models import routines, wandering
+from hearthwatch.models import routines, walk_risk, wandering
 from hearthwatch.plans import learned
 from hearthwatch.plans.definitions import sql_definition
 from hearthwatch.sources.tables import Tables
@@ -243,3 +243,23 @@ def test_only_walks_that_are_odd_for_the_person_are_wandering(spark, tmp_path):
 def test_wandering_is_rare_in_the_sample(spark, sample):
     flags = dict(learned.wandering_detection(spark, sample).groupBy("wandering").count().collect())
     assert flags.get(True, 0) < 0.02 * flags[False]
+
+
+def test_flagged_walks_are_mostly_those_that_carers_call_disoriented(spark, data_root, tmp_path):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    walks = tables.path("walk_messages")
+    assessed = learning.learn_walks(spark, walks, tables.lists, str(tmp_path))
+    reviewed = walk_risk.reviewed_walks(assessed, tables.read("walk_reviews"))
+    verdicts = Counter(rows_of(reviewed, "wandering", "disoriented"))
+    assert verdicts[True, 1] > max(verdicts[True, 0], verdicts[False, 1])
+
+
+def test_walk_risks_foretell_the_held_out_reviews(spark, data_root, tmp_path):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    walks, model = tables.path("walk_messages"), str(tmp_path)
+    risks = learning.learn_walk_risk(spark, walks, tables.lists, tables.read("walk_reviews"), model)
+    quality = spark.read.json(f"{model}/quality").first()
+    assert quality.labelled > 500
+    assert quality.area_under_roc > 0.85
+    assert quality.brier_score < 0.7 * quality.positive_share * (1 - quality.positive_share)
+    assert set(rows_of(risks)) < set(rows_of(scoring.rank_walks(spark, walks, tables.lists, model)))
