@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from hearthwatch.config import DAY, HOUR, POSITION_APP
-from hearthwatch.plans import blocks, devices, feed, homes, lists
-from tests.builders import at, message_rows, position, presence, rows_of, write_tables
+from hearthwatch.plans import blocks, devices, feed, homes, lists, replays
+from tests.builders import START_TICK, at, message_rows, position, presence, rows_of, write_tables
 
 BLOCK = {
     "card_list": ["K,0", "K,1", "carer,1"],
     "sensor_list": ["in,B,hall,0", "lift,B,lift,0", "out,B,gate,1"],
 }
+MICROSECOND = 1e-6
 
 
 @pytest.fixture
@@ -35,6 +36,10 @@ def back_and_forth(*seconds):
     return walk(*((second, ("in", "out")[index % 2]) for index, second in enumerate(seconds)))
 
 
+def millis(second: int) -> int:
+    return (START_TICK + second) * 1000
+
+
 def reports(*records):
     """Health records from ``(device, second, JSON text)``."""
     return [
@@ -187,3 +192,161 @@ def test_a_battery_trend_needs_three_times(run):
     assert rows_of(run(devices.battery_drain_fit, metric_records=records * 2)) == [
         ("a", 3, at(3 * DAY), pytest.approx(2), pytest.approx(84))
     ]
+
+
+def test_occupancy_is_taken_just_before_the_hour_ends_and_carries_forward(run):
+    lagging = (HOUR + 1, position("in", ["K"], 0))
+    arrivals = [*walk((HOUR - MICROSECOND, "in"), (HOUR, "out")), lagging, (2 * HOUR, None)]
+    assert rows_of(run(blocks.block_occupancy_hourly, arrivals)) == [
+        ("B", at(0), 1, 0),
+        ("B", at(HOUR), 0, 1),
+        ("B", at(2 * HOUR), 0, 1),
+    ]
+
+
+def test_a_card_is_unseen_after_exactly_a_day(run):
+    arrivals = [(0, position(sensor, ["old"], DAY)) for sensor in ("z", "unlisted")]
+    arrivals += [(MICROSECOND, position("in", ["recent"], 0)), (DAY, None)]
+    cards = ["old,0", "old,0", "recent,0", "never,0", "carer,1"]
+    unseen = run(blocks.unseen_cards, arrivals, card_list=cards)
+    assert rows_of(unseen) == [("never", None, None), ("old", at(0), "unlisted")]
+
+
+def test_a_device_is_silent_after_exactly_a_day_if_its_home_is_not(run):
+    arrivals = [(0, presence("a")), (0, presence("c")), (MICROSECOND, presence("b")), (DAY, None)]
+    doors = ["a,home", "b,home", "B,home", "c,all silent"]
+    assert rows_of(run(homes.silent_devices, arrivals, door_list=doors)) == [
+        ("home", "B", None, at(MICROSECOND)),
+        ("home", "a", at(0), at(MICROSECOND)),
+    ]
+
+
+def test_a_drop_is_strictly_below_half_the_median_of_seven_days(run):
+    counts = {"half": [4, 0, 9, 4, 0, 9, 0, 2], "less": [4, 0, 9, 4, 0, 9, 0, 1]}
+    arrivals = [
+        (day * DAY, presence(device))
+        for device, days in counts.items()
+        for day, count in enumerate(days)
+        for _ in range(count)
+    ]
+    drops = run(homes.home_activity_drops, arrivals, door_list=["half,A", "less,B", "never,C"])
+    assert rows_of(drops) == [("B", date(2025, 3, 16), 1, 4)]
+
+
+def test_a_reading_at_the_tick_of_expiry_is_in_time_for_that_timeout(run):
+    arrivals = [(0, None), (60, presence("d")), (70, None)]
+    # Under ten seconds the home is absent at 10 to 59 and at 70, and alarms at 12, 15, ... 57.
+    assert rows_of(run(homes.timeout_sweep, arrivals, door_list=["d,home"])) == [
+        (10, 2, 1, 51, 16),
+        *((timeout, 0, 0, 0, 0) for timeout in (60, HOUR, 6 * HOUR, 12 * HOUR, DAY)),
+    ]
+
+
+def test_whereabouts_go_by_what_was_known_when_the_absence_began(run):
+    arrivals = [
+        *walk((0, "lift"), (DAY, "out"), (DAY, "in")),
+        (5, position("lift", ["K"], DAY + 1)),
+        (DAY + MICROSECOND, position("lift", ["K"], DAY)),
+    ]
+    residents = [("A", "K"), ("A", "K"), ("A", "unseen"), ("B", None), ("B ", "K")]
+    found = run(
+        homes.absence_whereabouts, arrivals, door_list=["a,A", "b,B"], home_residents=residents
+    )
+    assert rows_of(found) == [
+        ("A", at(DAY), "K", at(DAY), "B", "hall", 0),
+        ("A", at(DAY), "unseen", None, None, None, None),
+        ("B", at(DAY), None, None, None, None, None),
+    ]
+
+
+def test_offset_gaps_span_both_tables_and_stay_in_their_partition(run):
+    archived = [(3, 0, at(1), None, None), (70_000, 0, at(5), None, ""), (9, 1, at(2), None, "")]
+    live = [(70_000, 0, at(4), None, ""), (70_001, 0, at(6), None, ""), (11, 1, at(7), None, "")]
+    assert rows_of(run(feed.offset_gap_audit, archived_messages=archived, live_messages=live)) == [
+        (0, 4, 69_999, 69_996, at(1), at(4)),
+        (1, 10, 10, 1, at(2), at(7)),
+    ]
+
+
+def test_each_job_has_its_own_unregistered_devices(run):
+    senders = [presence("AB"), presence("ab"), presence("in"), position("d", ["K", "L"], 0)]
+    rows = message_rows(enumerate([*senders, presence("d"), position("no cards", [None], 0)]))
+    found = run(feed.unregistered_devices, archived_messages=rows * 2, door_list=[" Ab,A", "d,B"])
+    assert rows_of(found) == [
+        ("presence", "ab", 2, at(0), at(1), True),
+        ("presence", "in", 1, at(2), at(2), False),
+        ("region", "d", 1, at(3), at(3), False),
+    ]
+
+
+def test_the_median_lag_is_the_lower_of_two(run):
+    times = [(0.9, 2), (70.9, 69), (130, 125), (190, 100)]
+    arrivals = [(second, position("in", ["K"], clock)) for second, clock in times]
+    assert rows_of(run(feed.sensor_lag_report, arrivals)) == [("B", "in", 4, 1, -2, 1, 90)]
+
+
+def test_a_preview_has_the_first_ten_readings_of_each_minute(run):
+    heard = [(60 - MICROSECOND, list("kjihgfedc")), (0, ["z", "z"]), (60, ["a"]), (120, [])]
+    arrivals = [(second, position("in", cards, 0)) for second, cards in heard]
+    preview = run(feed.batch_preview, arrivals)
+    assert rows_of(preview, "batch_start", "place", "card_id", "batch_readings") == [
+        *((at(0), place, card, 11) for place, card in enumerate("zzkjihgfed", 1)),
+        (at(60), 1, "a", 1),
+    ]
+
+
+def test_a_card_keeps_its_side_while_it_is_not_watched(run):
+    changes = [(2, "K", "drop", None, at(60)), (1, "K", "put", 0, at(180))]
+    arrivals = walk((59, "in"), (60, "out"), (179, "out"), (180, "out"))
+    alarms = run(blocks.region_alarm_changing_cards, arrivals, card_changes=changes)
+    assert rows_of(alarms, "time_ms", "mode", "ts") == [(millis(240), "Leave", str(at(180)))]
+
+
+def test_a_home_starts_with_a_zero_for_each_kind_it_has(run):
+    doors, detectors = ["a,A", "a,A", "A,A", "c,A "], ["a,A", "b,B"]
+    state = run(lists.home_initial_state, door_list=doors, infrared_list=detectors)
+    assert rows_of(state) == [("A", 0, 0, 2), ("A ", 0, None, 1), ("B", None, 0, 1)]
+
+
+def test_metrics_are_listed_as_their_text(run):
+    text = '{"a": 1, "a": null, "A": "", "b": null, "b": true, "n": {"x": [1.5, null]}, "e": 1e400}'
+    records = reports(("d", 0, text), ("d", 0, "[1]"), ("d", 0, "{}"), ("d", 0, '{"a": 1'))
+    listed = run(devices.metric_listing, metric_records=records * 2)
+    assert rows_of(listed, "metric", "metric_text") == [
+        ("A", ""),
+        ("b", "true"),
+        ("e", "1e400"),
+        ("n", '{"x":[1.5,null]}'),
+    ]
+
+
+def test_last_seen_counts_repeats_and_takes_any_order(run):
+    rows = message_rows([(9.5, presence("d")), (1, presence("d")), (5, presence("m"))])
+    seen = run(
+        replays.home_last_seen_upsert_stream,
+        archived_messages=[*rows, rows[2]],
+        door_list=["d,A", "d,A", "e,B"],
+        infrared_list=["m,A"],
+    )
+    assert rows_of(seen) == [("A", at(9.5), at(5), 6), ("B", None, None, 0)]
+
+
+def test_a_warm_start_alarms_exactly_a_day_after_the_last_archived_reading(run):
+    alarms = run(
+        replays.presence_alarm_warm_start,
+        [(0, None), (6, presence("a")), (DAY + 5, presence("c"))],
+        live_messages=message_rows([(DAY, None), (DAY + 9, presence("b"))], first_offset=3),
+        door_list=["a,heard once", "b,back live", "c,back in the archive"],
+    )
+    ticks = {"back in the archive": [3], "back live": [3, 6], "heard once": [6, 9]}
+    assert rows_of(alarms, "address", "time_ms") == [
+        (home, millis(DAY + tick)) for home in ticks for tick in ticks[home]
+    ]
+
+
+def test_a_warm_start_continues_from_the_archived_position(run):
+    archived = walk((0, "in"), (10, "in"), (10, "out"))
+    later = [(20, position("in", ["K"], 9)), *walk((30, "lift"))]
+    live = message_rows([*archived, *later])[1:]
+    alarms = run(replays.region_alarm_warm_start, archived, live_messages=live)
+    assert rows_of(alarms, "time_ms", "sensor_id", "mode") == [(millis(60), "lift", "Enter")]
