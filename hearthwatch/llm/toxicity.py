@@ -2,7 +2,8 @@
 
 One insult makes a long text toxic, so the classifier is a noisy OR: every use of a word stem has
 its own chance of making the text toxic, and harmless words dilute nothing. Stems are the
-beginnings of words, which lets a model carry over from one word form to the next.
+beginnings of words, which lets a model carry over from one word form to the next. A stem counts
+up to three times in a text, so that one mislabelled rant cannot clear an insult.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,14 @@ from hearthwatch.storage import scratch_tables
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(4, 13)
+_MOST_USES = 3
 _LEAST_EVIDENCE = 4.0
 _LASSO, _RIDGE = 0.2, 1.0
 _LEAST_HAZARD = 0.02
 _FIT_STEPS = 150
 
+_Uses = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -55,12 +59,9 @@ class ToxicityModel:
         return toxicity(utf8(text))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        rows, words = _words(_plain(texts, self.restorer))
-        by_word = np.zeros(len(words.dictionary))
-        hazards = np.append(self.hazards, 0.0)
-        for owners, stems in _stems(words.dictionary):
-            by_word[owners] += hazards[pc.index_in(stems, self.stems).fill_null(-1).to_numpy()]
-        by_text = np.bincount(rows, by_word[words.indices.to_numpy()], len(texts))
+        by_text = np.zeros(len(texts))
+        for rows, stems, uses in _known_stem_uses(_plain(texts, self.restorer), self.stems):
+            by_text += np.bincount(rows, self.hazards[stems] * uses, len(texts))
         return -np.expm1(-self.base_hazard - by_text)
 
 
@@ -88,10 +89,11 @@ def fit_toxicity(
         stems = telling["stem"].combine_chunks().cast(pa.string())
         toxic = examples.where("toxic")
         found = toxic.mapInArrow(
-            partial(_find_stems, stems=stems), "example long, stem int, uses long"
+            partial(_find_stems, stems=stems), "example long, stem long, uses long"
         ).toArrow()
-        weights = _fit_hazards(found, telling["uses"].to_numpy(), toxic.count(), examples.count())
-    return ToxicityModel(restorer, stems, *weights)
+        all_uses = telling["uses"].to_numpy()
+        hazards, base_hazard = _fit_hazards(found, all_uses, toxic.count(), examples.count())
+    return ToxicityModel(restorer, stems.filter(hazards > 0), hazards[hazards > 0], base_hazard)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -191,40 +193,40 @@ def _stems(words: pa.StringArray) -> Iterator[tuple[np.ndarray, pa.StringArray]]
         yield owners, pc.utf8_slice_codeunits(ended.take(owners), 0, length)
 
 
-def _stem_uses(plain: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray, np.ndarray]]:
-    """For each stem length: texts, the distinct stems of each, and how often it uses them."""
+def _uses(rows: np.ndarray, words: pa.Array, owners: np.ndarray, stems: pa.Array) -> _Uses:
+    """Texts, the numbers of their distinct stems, and the uses that count for each."""
+    stem_of = np.full(len(words.dictionary), -1, np.int32)
+    stem_of[owners] = stems.to_numpy()
+    used = stem_of[words.indices.to_numpy()]
+    pairs, uses = np.unique(rows[used >= 0] << 32 | used[used >= 0], return_counts=True)
+    return *np.divmod(pairs, 2**32), np.minimum(uses, _MOST_USES)
+
+
+def _known_stem_uses(plain: pa.Array, known: pa.StringArray) -> Iterator[_Uses]:
     rows, words = _words(plain)
-    pairs, uses = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
-    rows, used = np.divmod(pairs, 2**32)
     for owners, stems in _stems(words.dictionary):
-        coded = stems.dictionary_encode()
-        stem_of = np.full(len(words.dictionary), -1)
-        stem_of[owners] = coded.indices.to_numpy()
-        present = stem_of[used] >= 0
-        pairs, pair_of = np.unique((rows << 32 | stem_of[used])[present], return_inverse=True)
-        texts, numbers = np.divmod(pairs, 2**32)
-        totals = np.bincount(pair_of, uses[present]).astype(np.int64)
-        yield texts, pa.DictionaryArray.from_arrays(numbers, coded.dictionary), totals
+        yield _uses(rows, words, owners, pc.index_in(stems, known).fill_null(-1))
 
 
 def _tally_stems(batches: Batches) -> Batches:
     for batch in text_pieces(batches):
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for rows, stems, uses in _stem_uses(batch["text"]):
-            numbers, size = stems.indices.to_numpy(), len(stems.dictionary)
+        rows, words = _words(batch["text"])
+        for owners, stems in _stems(words.dictionary):
+            coded = stems.dictionary_encode()
+            texts, numbers, uses = _uses(rows, words, owners, coded.indices)
             yield pa.record_batch(
                 {
-                    "stem": stems.dictionary,
-                    "toxic": np.bincount(numbers[is_toxic[rows]], minlength=size),
-                    "texts": np.bincount(numbers, minlength=size),
-                    "uses": np.bincount(numbers, uses, size).astype(np.int64),
+                    "stem": coded.dictionary,
+                    "toxic": np.bincount(numbers, is_toxic[texts]).astype(np.int64),
+                    "texts": np.bincount(numbers),
+                    "uses": np.bincount(numbers, uses).astype(np.int64),
                 }
             )
 
 
 def _find_stems(batches: Batches, stems: pa.StringArray) -> Batches:
     for batch in text_pieces(batches):
-        for rows, used, uses in _stem_uses(batch["text"]):
-            known = pc.index_in(used.dictionary, stems).take(used.indices)
-            found = {"example": batch["example"].take(rows), "stem": known, "uses": uses}
-            yield pa.record_batch(found).drop_null()
+        for rows, numbers, uses in _known_stem_uses(batch["text"], stems):
+            examples = batch["example"].take(rows)
+            yield pa.record_batch({"example": examples, "stem": numbers, "uses": uses})
