@@ -1,3 +1,3 @@
 """Sensor alarms and care analytics for older people who live alone, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
