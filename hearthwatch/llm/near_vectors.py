@@ -89,19 +89,21 @@ def near_duplicate_vectors(
 
 
 def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    """The rows that count, each with a ``vector_hash`` that equal labelled vectors share."""
+    """The rows that count. Equal ones share a ``vector_hash``, unless they cannot link."""
+    has_direction = is_finite("embedding") & F.exists("embedding", lambda each: each != 0)
+    hashes = F.struct(F.xxhash64("label", "embedding"), F.hash("label", "embedding"))
     return (
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .select("vec_id", "row.*", F.struct(F.xxhash64("row"), F.hash("row")).alias("vector_hash"))
+        .select("vec_id", "row.*")
+        .withColumn("vector_hash", F.when(F.col("label").isNotNull() & has_direction, hashes))
     )
 
 
 def _distinct(vectors: DataFrame) -> DataFrame:
-    has_direction = is_finite("embedding") & F.exists("embedding", lambda each: each != 0)
     return (
-        vectors.where(F.col("label").isNotNull() & has_direction)
+        vectors.where(F.col("vector_hash").isNotNull())
         .groupBy("vector_hash")
         .agg(
             F.min("vec_id").alias("id"),

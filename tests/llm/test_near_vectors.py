@@ -40,7 +40,7 @@ def test_clouds_around_the_threshold_match_brute_force(spark, min_cosine, block_
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None, 1.0], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [
         *((100 + number, vector, 1) for number, vector in enumerate(unusable * 2)),
         *((112 + number, [1.0, 1.0], None) for number in range(2)),
