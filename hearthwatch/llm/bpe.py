@@ -70,7 +70,8 @@ class Tokenizer:
     def _packed_ids(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         slot = self._whole_tokens.slot(piece)
-        return array("i", self._merge(piece) if slot is None else [self._id_in_slot[slot]]).tobytes()
+        ids = self._merge(piece) if slot is None else [self._id_in_slot[slot]]
+        return array("i", ids).tobytes()
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge neighbours by lowest rank, leftmost first. A part is known by its first byte."""

@@ -121,8 +121,8 @@ def miss_probability(index: MultiIndex, similarity: float) -> float:
     """
     differs = (1 - similarity) * (1 - 2**-index.bits)
     return sum(
-        comb(index.length, distance) * differs**distance * (1 - differs) ** (index.length - distance)
-        for distance in range(index.max_distance + 1, index.length + 1)
+        comb(index.length, errors) * differs**errors * (1 - differs) ** (index.length - errors)
+        for errors in range(index.max_distance + 1, index.length + 1)
     )
 
 

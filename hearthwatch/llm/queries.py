@@ -98,7 +98,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan a mix by :func:`ramp_schedule`, and list the documents in the order of their first use."""
+    """Plan a mix by :func:`ramp_schedule`, and list the documents in order of first use."""
     sizes = read_table(spark, folder, "documents").select(
         "doc_id", "source", curriculum.word_count("text").alias("size")
     )

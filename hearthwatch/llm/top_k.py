@@ -52,7 +52,8 @@ def top_inner_products(
     queries, candidates = materialize(_searchable(queries)), materialize(_searchable(candidates))
     query_blocks = max(ceil(queries.count() / block_rows), 1)
     rows = candidates.count()
-    to_fill_tasks = min(ceil(shuffle_partitions(queries) / query_blocks), rows // _SMALLEST_BLOCK_ROWS)
+    tasks_per_block = ceil(shuffle_partitions(queries) / query_blocks)
+    to_fill_tasks = min(tasks_per_block, rows // _SMALLEST_BLOCK_ROWS)
     candidate_blocks = max(ceil(rows / block_rows), to_fill_tasks, 1)
 
     def own(blocks: int) -> Column:

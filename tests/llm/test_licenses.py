@@ -62,7 +62,8 @@ def test_mentions_in_odd_rows_match_brute_force(spark, tmp_path):
 
 def test_each_template_is_told_from_its_relatives(spark):
     texts = [f"lo ka {text} mi" for _, text in TEMPLATES]
-    for doc_id, n_words, _, notices, best in tuples(scan_licenses(documents(spark, enumerate(texts)))):
+    found = tuples(scan_licenses(documents(spark, enumerate(texts))))
+    for doc_id, n_words, _, notices, best in found:
         assert (notices, best) == ([(TEMPLATES[doc_id][0], 2, n_words - 1, 1.0)], 1.0)
 
 

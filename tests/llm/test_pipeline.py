@@ -10,11 +10,12 @@ from hearthwatch.storage import materialize
 from tests.llm.corpus import prose, reworded, tuples
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, document string, `a.b` string"
+LABELS = "doc_id long, toxic int"
 
 
 def write_tables(spark, folder, rows, labels):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

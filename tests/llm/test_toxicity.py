@@ -70,7 +70,8 @@ def test_the_decoded_path_is_the_cheapest_of_all(model):
 def test_one_disguised_insult_anywhere_makes_a_text_toxic(spark, model):
     rng = random.Random(3)
     long_text = prose(rng, 400_000)
-    clean = [(None, "kalo"), *[(0, "kalo")] * 2, (1, None), (2, ""), (3, "1 " * 50_000), (4, long_text)]
+    clean = [(None, "kalo"), *[(0, "kalo")] * 2, (1, None), (2, "")]
+    clean += [(3, "1 " * 50_000), (4, long_text)]
     toxic = [(9, f"{prose(rng, 9)} {text}") for text in DISGUISES] + [(9, f"{long_text} l0ser")]
     frame = documents(spark, clean + toxic, score="x")
     scores = tuples(score_toxicity(frame, model))

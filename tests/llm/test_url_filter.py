@@ -8,6 +8,7 @@ from hearthwatch.llm.url_filter import UrlRule, host_reputation, is_junk_page, j
 from tests.llm.corpus import tuples
 
 SCHEMA = "page_id long, url string, bad boolean"
+OUTCOMES = "host string, is_bad boolean"
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -51,7 +52,7 @@ def test_shrinkage_beats_raw_rates_and_the_bound_holds(spark):
         for host in range(8)
     }
     rows = [(host, bool(rng.random() < rate)) for host, rate in rates.items() for _ in range(8)]
-    hosts = host_reputation(spark.createDataFrame(rows, "host string, is_bad boolean")).collect()
+    hosts = host_reputation(spark.createDataFrame(rows, OUTCOMES)).collect()
     shrunk = np.mean([(row.bad_rate - rates[row.host]) ** 2 for row in hosts])
     raw = np.mean([(row.bad / row.labelled - rates[row.host]) ** 2 for row in hosts])
     assert shrunk < raw / 2
@@ -66,7 +67,7 @@ def test_domains_and_suffixes(spark):
         ("localhost", "localhost", "localhost"),
         ("me@a.b.org:8080", "b.org", "org"),
     ]
-    rows = spark.createDataFrame([(row[0], None) for row in expected], "host string, is_bad boolean")
+    rows = spark.createDataFrame([(row[0], None) for row in expected], OUTCOMES)
     assert [row[:3] for row in tuples(host_reputation(rows))] == expected
 
 

@@ -31,7 +31,7 @@ def test_pages_come_back_with_copies_as_revisits(spark, pages, tmp_path):
     found = records.select("page_id", "url", "payload_bytes", "record_type", "refers_to", "payload")
     assert tuples(found) == [
         (n, url, len(html.encode()))
-        + (("revisit", 147, None) if html == "hot" and n < 147 else ("response", None, html.encode()))
+        + (("revisit", 147, None) if n in range(0, 147, 3) else ("response", None, html.encode()))
         for n, url, html in pages.collect()
     ]
     text = b"".join(map(gzip.decompress, files(tmp_path).values())).decode()
