@@ -5,8 +5,8 @@ if it is a repeat or a spacer. These form a lattice. The restored text is the pa
 of the disguises plus the surprise under a character language model is least.
 
 The model looks back three characters, so all paths meet again after three characters with a single
-reading. Viterbi decoding therefore only runs on the stretches between such points, and runs on all
-stretches of a batch in lockstep.
+reading. Viterbi decoding therefore only runs on the stretches between such points, and runs on
+thousands of them in lockstep.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.llm.arrays import offsets, ranges
+from hearthwatch.llm.arrays import offsets, ranges, stretches
 from hearthwatch.llm.batches import Batches, text_pieces, text_slices, utf8
 
 # Characters that stand in for letters, and those that are put between letters.
@@ -28,6 +28,7 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
 SPACERS = " .-_*"
+_MASK = "*"
 
 # What a disguise costs, in nats. Doubled letters and hyphens are common in honest text.
 _LOOK_ALIKE, _DOUBLED, _STRETCHED, _SPLIT, _SPACED_OUT = 2, 7, 1, 6, 1
@@ -39,6 +40,7 @@ _SYMBOLS = _FIRST_LETTER + len(ascii_lowercase) + _OTHER_LETTERS
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _STEPS_PER_NAT = 8
 _LONGEST_LATTICE = 256
+_PLACES_AT_ONCE = 32768
 _COST_BITS = 17
 _NO_READING = -1
 _MARGIN = "\n" * _ORDER
@@ -135,12 +137,15 @@ class Restorer:
         """Decode the lattices of a batch of UTF-8 texts."""
         observed = CodePoints.of(texts)
         lattices = _Lattices.of(observed)
-        choices = _viterbi(lattices, self.surprise)
+        choices = np.zeros(len(lattices.places), np.int64)
+        for some in stretches(np.diff(lattices.bounds), _PLACES_AT_ONCE):
+            for rows, taken in _viterbi(lattices, some, self.surprise):
+                choices[rows] = taken
         codes = observed.codes.copy()
         codes[lattices.places] = lattices.readings[np.arange(len(choices)), choices]
         dropped = lattices.places[choices == lattices.silent_reading]
-        starts, ends = (at - np.searchsorted(dropped, at) for at in (observed.starts, observed.ends))
-        return CodePoints(np.delete(codes, dropped), starts, ends)
+        bounds = np.array([observed.starts, observed.ends])
+        return CodePoints(np.delete(codes, dropped), *(bounds - np.searchsorted(dropped, bounds)))
 
 
 class _Lattices(NamedTuple):
@@ -163,7 +168,7 @@ class _Lattices(NamedTuple):
     @classmethod
     def of(cls, observed: CodePoints) -> Self:
         codes, symbols = observed.codes, observed.symbols
-        is_look_alike = _IS_LOOK_ALIKE.take(codes, mode="clip")
+        is_look_alike = _look_alikes(codes, symbols)
         silence = _silence_costs(codes, symbols, is_look_alike)
         undecided = is_look_alike | (silence != _NO_READING)
         for _ in range(_ORDER - 1):
@@ -178,7 +183,7 @@ class _Lattices(NamedTuple):
         for back in range(_ORDER - 1, 0, -1):
             contexts = contexts * _SYMBOLS + symbols[places[firsts] - back]
 
-        letters = _LETTERS_FOR.take(codes[places], axis=0, mode="clip")
+        letters = _LETTERS_FOR.take(codes[places] * is_look_alike[places], axis=0)
         letter_costs = np.where(letters > 0, np.int8(_LOOK_ALIKE), np.int8(_NO_READING))
         return cls(
             places,
@@ -189,6 +194,14 @@ class _Lattices(NamedTuple):
         )
 
 
+def _look_alikes(codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Which characters may stand for a letter. Masks hide at most two letters inside a word."""
+    is_letter = symbols >= _FIRST_LETTER
+    has_letter = is_letter | np.roll(is_letter, 1)
+    is_inside = np.roll(has_letter, 1) & np.roll(has_letter, -2)
+    return _IS_LOOK_ALIKE.take(codes, mode="clip") & (is_inside | (codes != ord(_MASK)))
+
+
 def _silence_costs(codes: np.ndarray, symbols: np.ndarray, is_look_alike: np.ndarray) -> np.ndarray:
     """What it costs to read each character as nothing, where that is possible."""
 
@@ -207,12 +220,15 @@ def _silence_costs(codes: np.ndarray, symbols: np.ndarray, is_look_alike: np.nda
     return costs
 
 
-def _viterbi(lattices: _Lattices, surprise: np.ndarray) -> np.ndarray:
-    """The reading that the cheapest path takes at each place."""
-    rows, stops, contexts = lattices.bounds[:-1], lattices.bounds[1:], lattices.contexts
+def _viterbi(
+    lattices: _Lattices, some: slice, surprise: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of some lattices, with the reading that the cheapest path takes at each."""
+    rows, stops = lattices.bounds[:-1][some], lattices.bounds[1:][some]
+    contexts = lattices.contexts[some]
     totals, survivors, trail = np.zeros_like(rows), np.arange(len(rows)), []
     while len(rows):
-        paths, choices = np.nonzero(lattices.costs[rows] != _NO_READING)
+        paths, choices = np.nonzero(lattices.costs.take(rows, axis=0) != _NO_READING)
         rows, stops, contexts = rows[paths], stops[paths], contexts[paths]
         grams = contexts * _SYMBOLS + _SYMBOL_OF.take(lattices.readings[rows, choices], mode="clip")
         is_spoken = choices != lattices.silent_reading
@@ -230,12 +246,11 @@ def _viterbi(lattices: _Lattices, surprise: np.ndarray) -> np.ndarray:
         best = best[survivors]
         rows, stops, contexts, totals = rows[best] + 1, stops[best], contexts[best], totals[best]
 
-    taken, on_path = np.zeros(len(lattices.places), np.int64), np.empty(0, np.int64)
+    on_path = np.empty(0, np.int64)
     for parents, rows, choices, is_last in reversed(trail):
         on_path = np.concatenate([on_path, np.flatnonzero(is_last)])
-        taken[rows[on_path]] = choices[on_path]
+        yield rows[on_path], choices[on_path]
         on_path = parents[on_path]
-    return taken
 
 
 def _count_grams(batches: Batches) -> Batches:
