@@ -12,7 +12,7 @@ match is decided on the bytes themselves.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from hearthwatch.llm.arrays import ranges
 from hearthwatch.llm.batches import Batches, text_pieces, text_slices, utf8
 from hearthwatch.llm.suffix_sort import MAX_LENGTH, anchors, compare_suffixes
 from hearthwatch.operators.joins import join_lookup
+from hearthwatch.session import session_settings
 from hearthwatch.storage import materialize, scratch_tables
 
 _KEY = ("key", "check")
@@ -31,6 +32,9 @@ _KEY_SCHEMA = "key bigint, check int"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _MASK_BITS = 64
 _SUFFIXES_PER_BATCH = 16384
+_BEYOND_ANY_TEXT = 2**32
+_MAX_RANGES = 20_000
+_SMALL_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "16"}
 
 
 def remove_repeats(
@@ -82,7 +86,8 @@ def _covered_bytes(texts: DataFrame, length: int, bucket_rows: int) -> DataFrame
         while True:
             suffixes = store(_suffixes(pending, length, lead))
             buckets = max(ceil(suffixes.count() / bucket_rows), least_buckets)
-            rounds.append(store(_compared(suffixes, buckets, length, lead)))
+            with session_settings(spark, _SMALL_SAMPLE):
+                rounds.append(store(_compared(suffixes, buckets, bucket_rows, length, lead)))
             if buckets == 1:
                 break
             bordering = rounds[-1].where(F.col("text").isNotNull())
@@ -120,16 +125,26 @@ def _suffixes(fragments: DataFrame, length: int, lead: int) -> DataFrame:
     )
 
 
-def _compared(suffixes: DataFrame, buckets: int, length: int, lead: int) -> DataFrame:
-    """Repeated spans, and as rows with a ``text`` the fragments that border on another bucket."""
-    if buckets > 1:
-        dealt = suffixes.repartitionByRange(buckets, "suffix", "key", "anchor")
-    else:
+def _compared(
+    suffixes: DataFrame, buckets: int, bucket_rows: int, length: int, lead: int
+) -> DataFrame:
+    """Repeated spans, and as rows with a ``text`` the fragments that border on another bucket.
+
+    The sample for the splitters has to stay small. Where there are more buckets than it can tell
+    apart, each task's range is put in order of its leading bytes on disk and cut further.
+    """
+    leading = F.substring("suffix", 1, lead)
+    # Equal suffixes stay together, but a crowd of them is still spread over many buckets.
+    place = [leading, F.hash("suffix"), "check", "anchor"]
+    compare = partial(_compare_buckets, length=length, lead=lead)
+    if buckets == 1:
         dealt = suffixes.coalesce(1)
-    return dealt.mapInArrow(
-        partial(_compare_bucket, length=length, lead=lead),
-        f"{_KEY_SCHEMA}, start bigint, end bigint, text binary",
-    )
+    elif buckets <= _MAX_RANGES:
+        dealt = suffixes.repartitionByRange(buckets, *place)
+    else:
+        dealt = suffixes.repartitionByRange(_MAX_RANGES, *place).sortWithinPartitions(*place)
+        compare = partial(compare, bucket_rows=bucket_rows)
+    return dealt.mapInArrow(compare, f"{_KEY_SCHEMA}, start bigint, end bigint, text binary")
 
 
 def _cut(text: Column, covered: Column, whole_characters: bool) -> Column:
@@ -191,18 +206,32 @@ def _suffix_batch(owners: pa.RecordBatch, suffixes: list[tuple]) -> pa.RecordBat
     return pa.record_batch([*keys, *columns], names=[*_KEY, "anchor", "before", "suffix"])
 
 
-def _compare_bucket(batches: Batches, length: int, lead: int) -> Batches:
-    arrived = list(batches)
-    if not arrived:
-        return
-    bucket = pa.concat_batches(arrived)
+def _compare_buckets(batches: Batches, length: int, lead: int, bucket_rows: float = inf) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) > bucket_rows:
+            rows = pa.concat_batches(held)
+            yield from _compare_bucket(rows[:bucket_rows], length, lead)
+            held = [rows[bucket_rows:]]
+    if held:
+        yield from _compare_bucket(pa.concat_batches(held), length, lead)
+
+
+def _compare_bucket(bucket: pa.RecordBatch, length: int, lead: int) -> Batches:
     found = compare_suffixes(bucket["suffix"], bucket["before"], length, lead)
     names = [*_KEY, "start", "end", "text"]
 
-    repeated = bucket.select([*_KEY, "anchor"]).take(found.repeated)
-    places = repeated["anchor"].to_numpy()
-    spans = [places + found.starts, places + found.ends, pa.nulls(len(places), pa.binary())]
-    yield pa.record_batch([*repeated.select(_KEY).columns, *spans], names=names)
+    # Merging here keeps a long periodic text from yielding a span for each of its periods.
+    key, check, anchor = (bucket[name].to_numpy()[found.repeated] for name in (*_KEY, "anchor"))
+    order = np.lexsort((anchor + found.starts, check, key))
+    key, check = key[order], check[order]
+    is_new_text = (key != np.roll(key, 1)) | (check != np.roll(check, 1))
+    origin = np.cumsum(is_new_text) * _BEYOND_ANY_TEXT
+    starts, ends = (anchor + found.starts)[order], (anchor + found.ends)[order]
+    firsts, ends = _runs(origin + starts, origin + ends)
+    spans = [key[firsts], check[firsts], starts[firsts], ends - origin[firsts]]
+    yield pa.record_batch([*spans, pa.nulls(len(firsts), pa.binary())], names=names)
 
     edge = bucket.take(found.bordering)
     before, suffix = edge["before"].cast(pa.binary()), edge["suffix"].cast(pa.binary())
@@ -224,8 +253,13 @@ def _cut_text(text: bytes, covered: pa.ListScalar, whole_characters: bool) -> tu
         borders = np.flatnonzero(np.concatenate([[True], ~is_inner, [True]]))
         starts = borders[np.searchsorted(borders, starts, "right") - 1]
         ends = borders[np.searchsorted(borders, ends)]
-    ends = np.maximum.accumulate(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    starts, ends = starts[[0, *(gaps + 1)]].tolist(), ends[[*gaps, -1]].tolist()
+    firsts, ends = _runs(starts, ends)
+    starts, ends = starts[firsts].tolist(), ends.tolist()
     kept = zip([0, *ends], [*starts, len(text)], strict=True)
     return list(zip(starts, ends, strict=True)), b"".join(text[start:end] for start, end in kept)
+
+
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For spans sorted by start, the first span of each maximal run, and the run's end."""
+    firsts = np.flatnonzero(starts > np.maximum.accumulate(np.append(-1, ends))[:-1])
+    return firsts, np.maximum.reduceat(ends, firsts)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hearthwatch.llm import repeats
 from hearthwatch.llm.repeats import remove_repeats
 from hearthwatch.llm.suffix_sort import anchors, multikey_quicksort
 from tests.llm.corpus import documents, ordered, prose, reworded
@@ -35,10 +36,12 @@ def result(frame, **settings):
 def test_passages_around_the_limit_match_brute_force(spark, bucket_rows):
     rng = random.Random(1)
     base, line, passage = prose(rng, 200), prose(rng, 22), prose(rng, 45)
+    quotes = [base[at:][: 175 + at % 30] for at in range(0, 900, 41)]
+    lines = [f"{line} {rng.choice(['', passage[:70]])}" for _ in range(80)]
     texts = [
         *(reworded(rng, base, 6) for _ in range(5)),
-        *(f"{prose(rng, 9)}<{base[at:][: 175 + at % 30]}>{prose(rng, 9)}" for at in range(0, 900, 41)),
-        *(f"{prose(rng, 20)} {line} {rng.choice(['', passage[:70]])} {prose(rng, 20)}" for _ in range(80)),
+        *(f"{prose(rng, 9)}<{quote}>{prose(rng, 9)}" for quote in quotes),
+        *(f"{prose(rng, 20)} {each} {prose(rng, 20)}" for each in lines),
         *(f"{prose(rng, rng.randint(0, 30))} {passage} {prose(rng, 20)}" for _ in range(80)),
     ]
     rows = list(enumerate(texts))
@@ -53,6 +56,13 @@ def test_chance_repeats_across_many_boundaries_match_brute_force(spark, length):
     assert found == by_brute_force(rows, length)
 
 
+def test_ranges_that_hold_many_buckets_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MAX_RANGES", 3)
+    rng = random.Random(5)
+    rows = [(each, "".join(rng.choices("ab", [9, 1], k=rng.randint(0, 120)))) for each in range(99)]
+    assert result(documents(spark, rows), length=40, bucket_rows=16) == by_brute_force(rows, 40)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long_text, twice = prose(rng, 30_000), prose(rng, 50)
