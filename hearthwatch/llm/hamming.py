@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.llm.arrays import odd_multipliers, offsets, scramble
-from hearthwatch.llm.batches import Batches, unpack_rows, whole_groups
+from hearthwatch.llm.batches import Batches, shuffle_partitions, unpack_rows, whole_groups
 from hearthwatch.llm.tiles import TILE, by_tile, meeting_rows, tiled
 from hearthwatch.operators.joins import join_lookup
 
@@ -70,9 +70,9 @@ def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     The leader is the bucket's least id. Similar rows share dozens of buckets, so of buckets with
     the same members only one is kept.
     """
-    filed = signatures.select("id", "signature").mapInArrow(
-        partial(_file, index=index), "id bigint, buckets array<bigint>"
-    )
+    # A file split of signatures would yield more entries than one task can aggregate in memory.
+    dealt = signatures.select("id", "signature").repartition(shuffle_partitions(signatures), "id")
+    filed = dealt.mapInArrow(partial(_file, index=index), "id bigint, buckets array<bigint>")
     entries = filed.select(F.explode("buckets").alias("bucket"), "id")
     shared = (
         entries.groupBy("bucket")
