@@ -12,7 +12,7 @@ from hearthwatch.sinks.feeds import Feed, KafkaFeed
 from hearthwatch.sources.history import History
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import KafkaTopic, Topic
-from hearthwatch.storage import cached, persisted
+from hearthwatch.storage import Location, cached, persisted
 from hearthwatch.streaming import presence as presence_stream
 from hearthwatch.streaming import region as region_stream
 from hearthwatch.streaming import traffic
@@ -90,15 +90,9 @@ def start_region_alarms(
     """
     consumer = Consumer(spark, source, "region-alarms", checkpoint, options)
     stream, warm = consumer.timed_messages(), consumer.folder("warm_start")
-    if archive is not None and not warm.is_complete():
-        # Both tables come from one listing of the archive, which may be growing.
-        history = History(spark, archive, lists)
-        positions = region_stream.warm_state(history.sightings)
-        positions.write.parquet((warm / "positions").path, "overwrite")
-        if options.start_position == "earliest":
-            offsets = traffic.archived_offsets(consumer.recorded(), history.messages)
-            offsets.write.parquet((warm / "offsets").path, "overwrite")
     if not warm.is_complete():
+        if archive is not None:
+            _freeze_archive(consumer, History(spark, archive, lists), warm)
         warm.mark_complete()
     if (warm / "offsets").exists():
         stream = traffic.without_archived(stream, spark.read.parquet((warm / "offsets").path))
@@ -155,6 +149,15 @@ def start_on_broker(
     return start_alarm_feed(spark, source, lists, output, checkpoint, options=options, **settings)
 
 
+def _freeze_archive(consumer: Consumer, history: History, folder: Location) -> None:
+    """Store the archive's positions and offsets from one listing of it, since it may be growing."""
+    positions = region_stream.warm_state(history.sightings)
+    positions.write.parquet((folder / "positions").path, "overwrite")
+    if consumer.options.start_position == "earliest":
+        offsets = traffic.archived_offsets(consumer.recorded(), history.messages)
+        offsets.write.parquet((folder / "offsets").path, "overwrite")
+
+
 def _publish(consumer: Consumer, alarms: DataFrame, feed: Feed) -> StreamingQuery:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):

@@ -203,10 +203,12 @@ class Consumer:
     def _status(self) -> DataFrame:
         """One row, rewritten between micro-batches, that tells the plan where the job stands."""
         file = scratch_folder(self.spark, "status") / "status.json"
+        has_past = self._open_micros > 0 or self.options.start_position == "earliest"
+        may_begin_behind = has_past and not self.topic.fits_one_batch(self.spark)
 
         def write() -> None:
             backlog = self.observed.get(BACKLOG)
-            is_behind = INTAKE not in self.observed or bool(backlog and backlog.is_full)
+            is_behind = bool(backlog and backlog.is_full) if self.observed else may_begin_behind
             file.fill(json.dumps({"open_micros": self._open_micros, "is_behind": is_behind}))
 
         write()
