@@ -10,9 +10,7 @@ from hearthwatch.operators import activity, messages, presence, region
 from hearthwatch.operators.spans import Span, arrival_span
 from hearthwatch.sources.lists import ListFiles
 from hearthwatch.sources.topics import read_messages
-from hearthwatch.storage import Location
-
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+from hearthwatch.storage import Location, dealt_out
 
 
 @dataclass(frozen=True)
@@ -41,15 +39,8 @@ class History:
 
     @cached_property
     def to_parse(self) -> DataFrame:
-        """The messages, dealt out anew if their files have too few row groups for all cores.
-
-        Payloads compress so well that one row group can be minutes of parsing. Only the number and
-        size of the files are looked at, and a scan of any real size is left alone.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self._folder.usage()
-        is_wide = max(files, size // _ROW_GROUP_BYTES) >= cores
-        return self.messages if is_wide else self.messages.repartition(cores)
+        """The messages in enough tasks. They compress so well that one file can take minutes."""
+        return dealt_out(self.messages, self._folder)
 
     @cached_property
     def devices(self) -> DataFrame:

@@ -19,6 +19,7 @@ COMPLETE = "_COMPLETE"
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,16 @@ class Location:
             stream.close()
 
 
+def dealt_out(scan: DataFrame, source: Location) -> DataFrame:
+    """Spread a scan over all cores if its Parquet files have too few row groups for them.
+
+    Only the number and size of the files are looked at, and a scan of any real size is left alone.
+    """
+    cores = source.spark.sparkContext.defaultParallelism
+    files, size = source.usage()
+    return scan if 2 * max(files, size // _ROW_GROUP_BYTES) > cores else scan.repartition(cores)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """Make a new folder that every executor can reach. It lasts until the application ends."""
     folder = Location(spark, _shared_root(spark)) / f"hearthwatch-{label}-{uuid.uuid4().hex}"
