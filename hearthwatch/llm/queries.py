@@ -24,7 +24,7 @@ from hearthwatch.llm.near_duplicates import near_duplicates
 from hearthwatch.llm.near_vectors import near_duplicate_vectors
 from hearthwatch.llm.repeats import remove_repeats
 from hearthwatch.llm.url_filter import UrlRule
-from hearthwatch.storage import materialize, scratch_path
+from hearthwatch.storage import Location, dealt_out, materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = (
@@ -40,7 +40,9 @@ _QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the folder's tables, in enough tasks to keep all cores busy."""
+    table = Location(spark, folder) / f"{name}.parquet"
+    return dealt_out(spark.read.parquet(table.path), table)
 
 
 def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
