@@ -60,7 +60,8 @@ class Replay:
         per_file = max(total // (len(self.waiting) * self._cores), _LEAST_MESSAGES_PER_FILE)
         portions = messages.withColumn("portion", portion)
         if in_order:
-            portions = portions.orderBy("portion", delivered)
+            stretches = portions.repartitionByRange(len(self.waiting) * self._cores, delivered)
+            portions = stretches.sortWithinPartitions("portion", delivered)
         self._in_order, self._last_modified = in_order, int(time.time() * 1000)
         portions.write.option("maxRecordsPerFile", per_file).parquet(
             (self._folder / "waiting").path, partitionBy="portion"
