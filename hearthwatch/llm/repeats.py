@@ -82,19 +82,19 @@ def _covered_bytes(texts: DataFrame, length: int, bucket_rows: int) -> DataFrame
     with scratch_tables(spark) as store:
         lone = store(_lone_anchors(texts, length, lead))
         pending = join_lookup(texts, lone, *_KEY, how="left").withColumn("start", F.lit(0))
-        rounds = []
+        passes = []
         while True:
             suffixes = store(_suffixes(pending, length, lead))
             buckets = max(ceil(suffixes.count() / bucket_rows), least_buckets)
             with session_settings(spark, _SMALL_SAMPLE):
-                rounds.append(store(_compared(suffixes, buckets, bucket_rows, length, lead)))
+                passes.append(store(_compared(suffixes, buckets, bucket_rows, length, lead)))
             if buckets == 1:
                 break
-            bordering = rounds[-1].where(F.col("text").isNotNull())
+            bordering = passes[-1].where(F.col("text").isNotNull())
             pending = bordering.withColumn("lone", F.lit(None).cast(lone.schema["lone"].dataType))
             lead, least_buckets = length - (length - lead) // 5, 1
 
-        spans = reduce(DataFrame.union, rounds).where(F.col("text").isNull())
+        spans = reduce(DataFrame.union, passes).where(F.col("text").isNull())
         covered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered")
         return materialize(spans.groupBy(*_KEY).agg(covered))
 
