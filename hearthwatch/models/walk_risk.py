@@ -23,7 +23,7 @@ _FIRM_HABIT = 0.5
 
 def describe_walks(assessed: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to the rows of ``wandering.assess``."""
-    length, habit = F.log1p("moves"), F.least(F.col("round_share") / _FIRM_HABIT, F.lit(1))
+    length, habit = F.log1p("moves"), F.least(F.col("habit_share") / _FIRM_HABIT, F.lit(1))
     values = {
         "length": length,
         "duration": F.log1p(seconds_between("started_at", "ended_at") / MINUTE),

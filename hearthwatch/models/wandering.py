@@ -2,7 +2,7 @@
 
 A *walk* is a run of accepted sightings without a long pause, and a *move* a step in it from one
 sensor to another. Crossings are no moves, as a card at a gate is often heard from both sides. A
-long walk that the person often makes at that hour is their *round*, however many laps it has. Any
+long walk that the person often makes at that hour is a *habit*, however many laps it has. Any
 other long walk is flagged when it shows at least one more sign:
 
 * it keeps going over the same links, as in pacing or walking laps,
@@ -28,7 +28,7 @@ LONG_WALK_MOVES = 6
 class Thresholds:
     """Where the signs of wandering begin."""
 
-    round_share: float = 0.2
+    habit_share: float = 0.2
     repeat_share: float = 0.3
     unfamiliar_share: float = 0.5
     hour_share: float = 0.05
@@ -93,7 +93,7 @@ def assess(
     """One row per walk with moves: its measures, and whether it is ``wandering``.
 
     If the habits ``were_learned`` from these very walks, each walk's own links and hour are taken
-    out of them before it is assessed. ``round_share`` is the number of other long walks at about
+    out of them before it is assessed. ``habit_share`` is the number of other long walks at about
     that hour, per day on which the person walked.
     """
     own = int(were_learned)
@@ -106,8 +106,8 @@ def assess(
     nearby_hours = [F.pmod(F.hour("started_at") + shift, F.lit(24)) for shift in (-1, 0, 1)]
     at_this_time = sum(F.get("walks_by_hour", hour) for hour in nearby_hours) - own
     is_long = F.col("moves") >= LONG_WALK_MOVES
-    rounds = sum(F.get("long_walks_by_hour", hour) for hour in nearby_hours)
-    round_share = F.zeroifnull((rounds - own * is_long.cast("int")) / F.col("days"))
+    long_walks = sum(F.get("long_walks_by_hour", hour) for hour in nearby_hours)
+    habit_share = F.zeroifnull((long_walks - own * is_long.cast("int")) / F.col("days"))
     has_sign = (
         (F.col("repeat_share") >= limits.repeat_share)
         | (F.col("unfamiliar_share") >= limits.unfamiliar_share)
@@ -124,9 +124,9 @@ def assess(
             (1 - F.col("links") / F.col("moves")).alias("repeat_share"),
             (F.col("unfamiliar_moves") / F.col("moves")).alias("unfamiliar_share"),
             F.zeroifnull(F.try_divide(at_this_time, F.col("all_walks") - own)).alias("hour_share"),
-            round_share.alias("round_share"),
+            habit_share.alias("habit_share"),
         )
-        .withColumn("wandering", is_long & has_sign & (F.col("round_share") < limits.round_share))
+        .withColumn("wandering", is_long & has_sign & (F.col("habit_share") < limits.habit_share))
     )
 
 
