@@ -94,3 +94,17 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert tuples(plan_mix(empty, F.col("size"), queries.ramp_schedule())) == []
+
+
+def test_the_sample_is_mixed_to_within_half_a_document(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    texts = queries.read_table(spark, folder, "documents")
+    rows = queries.source_mix(spark, folder).join(texts, "doc_id").collect()
+    sizes, taken = Counter(), Counter()
+    for row in rows:
+        assert row.size == len(row.text.encode().split())
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    for source, target in shared_step_by_step(sizes).items():
+        largest = max(row.size for row in rows if row.source == source)
+        assert abs(taken[source] - target) <= largest / 2

@@ -1,13 +1,14 @@
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from hearthwatch.llm import repeats
+from hearthwatch.llm import queries, repeats
 from hearthwatch.llm.repeats import remove_repeats
 from hearthwatch.llm.suffix_sort import anchors, multikey_quicksort
-from tests.llm.corpus import documents, ordered, prose, reworded
+from tests.llm.corpus import documents, ordered, prose, reworded, tuples
 
 
 def by_brute_force(rows, length):
@@ -87,6 +88,15 @@ def test_an_empty_table(spark):
     assert result(documents(spark, [])) == []
 
 
+def test_the_sample_matches_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    assert tuples(queries.suffix_array_dedup(spark, folder)) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in by_brute_force(rows, 200)
+    ]
+
+
 def test_multikey_quicksort_sorts():
     strings = np.random.default_rng(3).choice([0, 255], (3000, 24), p=[0.9, 0.1]).astype(np.uint8)
     rows = list(map(bytes, strings))

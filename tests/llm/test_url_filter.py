@@ -1,9 +1,11 @@
 """All hosts and pages here are made up for the tests."""
 
+from urllib.parse import urlsplit
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from hearthwatch.llm.queries import URL_RULES
+from hearthwatch.llm.queries import URL_RULES, read_table, url_verdicts
 from hearthwatch.llm.url_filter import UrlRule, host_reputation, is_junk_page, judge_urls
 from tests.llm.corpus import tuples
 
@@ -86,3 +88,17 @@ def test_odd_rows_with_outcomes_from_the_html(spark):
 
 def test_an_empty_table(spark):
     assert tuples(judge_urls(spark.createDataFrame([], SCHEMA), F.col("bad"), URL_RULES)) == []
+
+
+def test_the_sample_follows_the_rules(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    urls = dict(read_table(spark, folder, "pages").select("page_id", "url").collect())
+    for row in url_verdicts(spark, folder).collect():
+        _, host, path, *_ = urlsplit(urls.pop(row.page_id))
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        assert row[1:5] == (host, path, *max(fitting, default=(0, None, "allow"))[1:])
+    assert not urls

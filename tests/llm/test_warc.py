@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from hearthwatch.llm import warc
 from hearthwatch.llm.warc import read_warc, write_warc
 from tests.llm.corpus import prose, tuples
 
@@ -82,6 +83,24 @@ def test_an_empty_table_commits_an_archive_that_is_never_overwritten(spark, page
         write_warc(pages, str(tmp_path))
 
 
+def test_tasks_that_run_twice_leave_the_same_archive(spark, pages, tmp_path, monkeypatch):
+    def twice(step):
+        def repeated(*arguments, **named):
+            *owner, batches = arguments
+            batches = list(batches)
+            list(step(*owner, iter(batches), **named))
+            return step(*owner, iter(batches), **named)
+
+        return repeated
+
+    manifest = tuples(write_warc(pages, str(tmp_path / "once"), 8000, shards=3))
+    retried = type("Retried", (warc._ShardWriter,), {"write": twice(warc._ShardWriter.write)})
+    monkeypatch.setattr(warc, "_ShardWriter", retried)
+    monkeypatch.setattr(warc, "_give_final_names", twice(warc._give_final_names))
+    assert tuples(write_warc(pages, str(tmp_path / "twice"), 8000, shards=3)) == manifest
+    assert files(tmp_path / "twice") == files(tmp_path / "once")
+
+
 def test_a_damaged_record_is_noticed(spark, pages, tmp_path):
     write_warc(pages, str(tmp_path), shards=1)
     [path] = tmp_path.glob("*.warc.gz")
