@@ -84,7 +84,8 @@ def raw_members(text: Column) -> Column:
 
 def with_extremes_quoted(text: Column) -> Column:
     """JSON in which the numbers that a double may not hold are strings, and so survive parsing."""
-    return F.when(text.rlike("[eE][-+]?[0-9]{3}"), _quoted(text, _EXTREME_NUMBER)).otherwise(text)
+    may_hold_one = text.rlike(r"[eE][-+]?[0-9]{3,}+\s*+[,\]}]")
+    return F.when(may_hold_one, _quoted(text, _EXTREME_NUMBER)).otherwise(text)
 
 
 def last_entries(members: Column) -> Column:
