@@ -4,7 +4,6 @@ Names are case-sensitive, the last of a repeated member counts, and a number or
 text is expected counts as its JSON text. Nothing here raises on bad input.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import getitem
 
@@ -26,8 +25,6 @@ _DIGITS = r"-?(?:0|[1-9][0-9]*+)"
 _RESPELT_NUMBER = rf"{_DIGITS}(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|-0"
 _EXTREME_NUMBER = rf"{_DIGITS}(?:\.[0-9]++)?[eE][-+]?[0-9]{{3,}}+"
 
-Texts = Callable[[Column], list[Column]]
-
 
 def once(parsed: Column) -> Column:
     """Wrap a parser for ``select``, so that it runs once per row however often it is used.
@@ -38,22 +35,24 @@ def once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def parse_object(text: Column, members: str, verbatim: Texts | None = None) -> Column:
-    """Read the members declared in a DDL string. See :func:`parsed_cleanly` for the outcome.
+def parse_object(text: Column, members: str) -> Column:
+    """Read the members declared in a DDL string. See :func:`parsed_cleanly` for the outcome."""
+    return F.from_json(text, f"{members}, {_DEFECT} string", _STRICT)
 
-    ``verbatim`` picks the strings, or arrays of them, in which every number has to keep its exact
-    spelling. The text is read a second time only if one of them looks like a respelt number.
-    """
 
-    def parse(source: Column) -> Column:
-        return F.from_json(source, f"{members}, {_DEFECT} string", _STRICT)
+def verbatim(value: Column, text: Column, members: str, *path: str) -> Column:
+    """A string that was parsed from a path, spelt exactly as in the text if it was a number.
+
+    The text is read a second time only if the value looks like a number that was spelt anew.
+    """
+    is_respelt = _may_hold_double(value) | (value == "0")
+    return F.when(is_respelt, _exactly_at(text, members, *path)).otherwise(value)
 
-    def exact(parsed: Column) -> Column:
-        texts = F.concat_ws(",", F.lit(""), *verbatim(parsed), F.lit(""))
-        is_respelt = texts.contains(".") | texts.contains("Infinity") | texts.contains(",0,")
-        return F.when(is_respelt, parse(_quoted(text, _RESPELT_NUMBER))).otherwise(parsed)
 
-    return parse(text) if verbatim is None else _bound(parse(text), exact)
+def verbatim_items(items: Column, text: Column, members: str, *path: str) -> Column:
+    """Like :func:`verbatim`, for an array of strings."""
+    is_respelt = _may_hold_double(F.array_join(items, "")) | F.array_contains(items, "0")
+    return F.when(is_respelt, _exactly_at(text, members, *path)).otherwise(items)
 
 
 def parsed_cleanly(parsed: Column) -> Column:
@@ -61,9 +60,7 @@ def parsed_cleanly(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_DEFECT].isNull()
 
 
-def parse_if_holding(
-    text: Column, members: str, container: str, *path: str, verbatim: Texts | None = None
-) -> Column:
+def parse_if_holding(text: Column, members: str, container: str, *path: str) -> Column:
     """An array of one parsed object if it holds an ``ARRAY`` or ``OBJECT`` at a path; else empty.
 
     A parse with defects still yields values. Only then is the text read again, to tell broken
@@ -74,7 +71,7 @@ def parse_if_holding(
         found = reduce(getitem, path, parsed).isNotNull()
         return found & (parsed_cleanly(parsed) | _text_at(text, *path).startswith(container))
 
-    return F.filter(F.array(parse_object(text, members, verbatim)), holds)
+    return F.filter(F.array(parse_object(text, members)), holds)
 
 
 def raw_members(text: Column) -> Column:
@@ -114,8 +111,9 @@ def member_types(text: Column) -> Column:
             _type_of(entry["value"]).alias("json_type"),
         )
 
-    parsed = raw_members(_tag_strings(text))
-    return _bound(parsed, lambda members: F.transform(last_entries(members), describe))
+    # The one-element array binds the parsed map to a name, so the text is parsed only once.
+    parsed = F.array(raw_members(_tag_strings(text)))
+    return F.transform(parsed, lambda members: F.transform(last_entries(members), describe))[0]
 
 
 def outline(text: Column) -> Column:
@@ -127,9 +125,13 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, f"{name}|{string}|{number}", "$1$2$2$3")
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a name by way of a one-element array, so that it is computed only once."""
-    return F.transform(F.array(value), use)[0]
+def _may_hold_double(parsed: Column) -> Column:
+    """Spark writes every finite double with a point, and an infinite one in quotes."""
+    return parsed.contains(".") | parsed.contains('"')
+
+
+def _exactly_at(text: Column, members: str, *path: str) -> Column:
+    return reduce(getitem, path, parse_object(_quoted(text, _RESPELT_NUMBER), members))
 
 
 def _quoted(text: Column, number: str) -> Column:

@@ -18,6 +18,7 @@ _DEVICE_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\
 
 _HEADER = "deveui string, appId string, timestamp string"
 _POSITION = f"{_HEADER}, dataDecode struct<type: string, values: struct<ids: array<string>>>"
+_CARD_LIST = ("dataDecode", "values", "ids")
 _VALUES = "dataDecode struct<values: map<string, string>>"
 
 
@@ -28,12 +29,15 @@ def headers(messages: DataFrame) -> DataFrame:
     """
     parsed = F.col("parsed")
     is_object = json.parsed_cleanly(parsed)
-    header = json.once(json.parse_object(F.col("payload"), _HEADER, _sender))
+    header = json.once(json.parse_object(F.col("payload"), _HEADER))
+    deveui, app_id = (
+        json.verbatim(parsed[name], F.col("payload"), _HEADER, name) for name in ("deveui", "appId")
+    )
     return messages.withColumn("parsed", header).select(
         *messages.columns,
         is_object.alias("is_object"),
-        F.when(is_object, F.lower(parsed["deveui"])).alias("deveui"),
-        F.when(is_object, parsed["appId"]).alias("app_id"),
+        F.when(is_object, F.lower(deveui)).alias("deveui"),
+        F.when(is_object, app_id).alias("app_id"),
         F.when(is_object, _device_time(parsed["timestamp"], fraction=True)).alias("device_ts"),
     )
 
@@ -58,15 +62,16 @@ def position_reports(messages: DataFrame, read_ts: Column | None = None) -> Data
     """
     read_ts = _device_time(F.col("timestamp")) if read_ts is None else read_ts
     is_position = (F.col("appId") == POSITION_APP) & (F.col("dataDecode.type") == POSITION_TYPE)
-    envelope = _envelope(messages)
+    envelope, payload = _envelope(messages), F.col("payload")
+    card_ids = json.verbatim_items(F.col(".".join(_CARD_LIST)), payload, _POSITION, *_CARD_LIST)
     return (
         messages.where(_may_be_from(POSITION_APP))
-        .select(*envelope, F.inline(_with_card_list(F.col("payload"))))
+        .select(*envelope, payload, F.inline(_with_card_list(payload)))
         .where(is_position & F.col("deveui").isNotNull())
         .select(
             *envelope,
-            F.col("dataDecode.values.ids").alias("card_ids"),
-            F.lower("deveui").alias("sensor_id"),
+            card_ids.alias("card_ids"),
+            F.lower(json.verbatim(F.col("deveui"), payload, _HEADER, "deveui")).alias("sensor_id"),
             read_ts.alias("read_ts"),
         )
         .where(F.col("read_ts").isNotNull())
@@ -133,16 +138,8 @@ def _may_be_from(*app_ids: str) -> Column:
     return reduce(or_, [F.col("payload").contains(text) for text in (*app_ids, r"\u00")])
 
 
-def _sender(parsed: Column) -> list[Column]:
-    return [parsed["deveui"], parsed["appId"]]
-
-
 def _with_card_list(payload: Column) -> Column:
-    def ids(parsed: Column) -> list[Column]:
-        return [parsed["deveui"], parsed["dataDecode"]["values"]["ids"]]
-
-    path = ("dataDecode", "values", "ids")
-    return json.parse_if_holding(payload, _POSITION, json.ARRAY, *path, verbatim=ids)
+    return json.parse_if_holding(payload, _POSITION, json.ARRAY, *_CARD_LIST)
 
 
 def _device_time(text: Column, fraction: bool = False) -> Column:
