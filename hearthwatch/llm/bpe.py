@@ -14,20 +14,18 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatch.llm.arrays import offsets
 from hearthwatch.llm.batches import Batches, text_pieces, utf8
 from hearthwatch.llm.perfect_hash import PerfectHash
+from hearthwatch.llm.pre_tokens import SPLIT_PATTERN, splitter
 from hearthwatch.storage import Location
 
-# The pre-tokens that the public 50k byte-level vocabularies were made for.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _ENCODED = "doc_id bigint, ids array<int>"
 _REMEMBERED_PRE_TOKENS = 400_000
+_REMEMBERED_BYTES = 32
 
 
 class Tokenizer:
@@ -36,9 +34,7 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must not capture groups")
+        self._split = splitter(pattern)
         self._ranks = dict(ranks)
         self._whole_tokens = PerfectHash(ranks)
         self._id_in_slot = array("i", (ranks[token] for token in self._whole_tokens.keys))
@@ -46,17 +42,26 @@ class Tokenizer:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from UTF-8 texts to lists of ids, which remembers its recent pre-tokens."""
-        packed_ids = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
+        """A function from UTF-8 texts to lists of ids, which looks up each pre-token only once.
 
-        def encode_texts(texts: pa.Array) -> pa.ListArray:
+        Between calls it remembers a bounded number of short pre-tokens.
+        """
+        remembered = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
+
+        def encode_distinct(pieces: pa.Array) -> pa.ListArray:
             packed = [
-                b"".join(map(packed_ids, self._pattern.findall(text.decode(errors="replace"))))
-                for text in texts.to_pylist()
+                remembered(piece) if len(piece) <= _REMEMBERED_BYTES else self._packed_ids(piece)
+                for piece in pieces.to_numpy(zero_copy_only=False)
             ]
             ids = np.frombuffer(b"".join(packed), np.intc)
             return pa.ListArray.from_arrays(offsets(list(map(len, packed))) // ids.itemsize, ids)
 
+        def encode_texts(texts: pa.Array) -> pa.ListArray:
+            pre_tokens = self._split([text.decode(errors="replace") for text in texts.to_pylist()])
+            coded = pre_tokens.values.dictionary_encode()
+            ids = encode_distinct(coded.dictionary).take(coded.indices)
+            return pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)
+
         return encode_texts
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
@@ -67,8 +72,7 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens), b"")
         return pc.if_else(id_lists.is_valid(), joined, None)
 
-    def _packed_ids(self, pre_token: str) -> bytes:
-        piece = pre_token.encode()
+    def _packed_ids(self, piece: bytes) -> bytes:
         slot = self._whole_tokens.slot(piece)
         ids = self._merge(piece) if slot is None else [self._id_in_slot[slot]]
         return array("i", ids).tobytes()
