@@ -5,6 +5,9 @@ linear in between. The area under it decides the source's share of all words, an
 time is how many of them training has demanded by then. Each source's documents are laid end to end
 in a seeded random order, over and over. Inverting the demand at a document's middle gives the time
 at which it is due, and sorting by that time interleaves the sources as scheduled.
+
+A source's last epoch stops before the first document that would overshoot its target. Of the
+documents left over, the one that comes closest to filling the gap *closes* the epoch.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.llm.batches import shuffle_partitions
-from hearthwatch.storage import materialize
+from hearthwatch.operators.joins import join_lookup
+from hearthwatch.storage import Store, materialize, scratch_tables
 
 _SLICE = ("source_key", "slice")
 _SLICES_PER_TASK = 4
@@ -40,7 +44,8 @@ def plan_mix(
     ``source_size`` and ``source_rank`` (from 0, by code point, null last). The sources share
     ``budget`` times all sizes by their mean weight. A ``target`` stops at ``max_epochs`` times the
     source's size, and the excess is shared again. ``positions`` are the times at which the document
-    is due. Documents are taken whole, so a source misses its target by at most half a document.
+    is due. Documents are taken whole, so a source can miss its target: by half a document at most,
+    and by far less where sizes vary.
 
     The order within a source follows from ``seed``, ``identity`` and the size alone; rows equal in
     these may swap places. A null source is a source of its own, a null or negative size or weight
@@ -60,16 +65,15 @@ def plan_mix(
     rows = rows.withColumn("draw", F.xxhash64("draw", "size"))
     rows = rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
-    # A running sum in two levels, so that no task sees all documents of a source.
-    slices = materialize(rows.groupBy(*_SLICE).agg(F.sum("size").alias("slice_size")))
-    across = Window.partitionBy("source_key").orderBy("slice").rowsBetween(*_EARLIER)
-    within = Window.partitionBy(*_SLICE).orderBy("draw").rowsBetween(*_EARLIER)
-    carried = slices.select(*_SLICE, F.sum("slice_size").over(across).alias("carried"))
-    before = F.zeroifnull("carried") + F.zeroifnull(F.sum("size").over(within))
-    sources = _with_targets(_scheduled_sources(slices, schedule), budget, max_epochs)
+    with scratch_tables(documents.sparkSession) as store:
+        sizes = store(rows.drop("document"))
+        totals = sizes.groupBy(*_SLICE).agg(F.sum("size").alias("slice_size"))
+        sources = _with_targets(_scheduled_sources(totals, schedule), budget, max_epochs)
+        slices = store(_with_carried(totals).join(sources, "source_key"))
+        closers = _closers(_laid_out(sizes, slices), store)
+        slices = materialize(slices.join(closers, "source_key", "left"))
     return (
-        rows.join(carried.join(sources, "source_key"), list(_SLICE), "left")
-        .withColumn("middle", before + F.col("size") / 2)
+        _laid_out(rows, slices)
         .withColumn("positions", _due_times())
         .withColumn("taken", F.col("size") * F.size("positions"))
         .select("document", "size", "source_size", "target", "taken", "positions")
@@ -82,6 +86,34 @@ def training_order(plan: DataFrame) -> DataFrame:
     return uses.orderBy("position", "document.source").select("position", "epoch", "document")
 
 
+def _with_carried(slices: DataFrame) -> DataFrame:
+    """Each slice with the words ``carried`` over from the earlier slices of its source."""
+    across = Window.partitionBy("source_key").orderBy("slice").rowsBetween(*_EARLIER)
+    return slices.select(*_SLICE, F.zeroifnull(F.sum("slice_size").over(across)).alias("carried"))
+
+
+def _laid_out(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add each row's ``start`` in an epoch. Sums run by slice, so no task sees a whole source."""
+    within = Window.partitionBy(*_SLICE).orderBy("draw").rowsBetween(*_EARLIER)
+    start = F.col("carried") + F.zeroifnull(F.sum("size").over(within))
+    return rows.join(slices, list(_SLICE), "left").withColumn("start", start)
+
+
+def _closers(laid_out: DataFrame, store: Store) -> DataFrame:
+    """For each source, its ``gap_start`` and the start of the document that fills the gap best."""
+    start, size = F.col("start"), F.col("size")
+    is_left_over = (size > 0) & (start + size > F.col("rest"))
+    left_over = store(laid_out.where(is_left_over).select("source_key", "start", "size", "rest"))
+    gaps = left_over.groupBy("source_key").agg(F.min(start).alias("gap_start"))
+    gap = F.col("rest") - F.col("gap_start")
+    return (
+        join_lookup(left_over, gaps, "source_key")
+        .where(size < 2 * gap)
+        .groupBy("source_key", "gap_start")
+        .agg(F.min_by(start, F.struct(F.abs(size - gap), start)).alias("closer_start"))
+    )
+
+
 def _scheduled_sources(slices: DataFrame, schedule: Column) -> DataFrame:
     """Each source with two or more ``weights``, and the ``areas`` under them up to each one."""
     weights = F.col("weights")
@@ -113,6 +145,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 
     Sources reach their caps in the order of cap over weight. Capping any first few of them and
     sharing the rest gives at most the true words per weight, and capping the right ones gives it.
+    A ``target`` comes to some ``full_epochs`` and a ``rest`` of words.
     """
     cap, weight, everyone = F.col("source_size") * max_epochs, F.col("weight"), Window.partitionBy()
     by_room = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
@@ -122,20 +155,29 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
     )
     rate = F.try_divide(F.sum("source_size").over(everyone) * budget - capped, open_weight)
     target = F.least(cap, F.zeroifnull(F.max("rate").over(everyone)) * weight)
+    full_epochs = F.try_divide(F.col("target") - F.col("rest"), "source_size")
     return (
         sources.withColumn("rate", F.when(weight > 0, rate))
         .withColumn("target", target.cast("double"))
         .select("source_key", "source_size", "weights", "areas", "weight", "target")
+        .withColumn("rest", F.try_mod("target", "source_size"))
+        .withColumn("full_epochs", F.round(full_epochs).cast("int"))
     )
 
 
 def _due_times() -> Column:
-    """When a document is due, for each epoch in which its middle lies within the target."""
-    middle, target, source_size = F.col("middle"), F.col("target"), F.col("source_size")
-    epochs = F.sequence(F.lit(0), F.ceil((target - middle) / source_size) - 1)
-    areas = F.transform(epochs, lambda n: (n * source_size + middle) / target * F.col("weight"))
-    times = F.when((F.col("size") > 0) & (middle < target), F.transform(areas, _time_of))
-    return times.otherwise(F.array())
+    """When a document is due in each full epoch, and in the last if it fits there or closes it."""
+    start, size = F.col("start"), F.col("size")
+    fits, closes = start + size <= F.col("rest"), start == F.col("closer_start")
+    last_start = F.when(fits, start).when(closes, F.col("gap_start"))
+    starts = F.array_compact(F.array_append(F.array_repeat(start, "full_epochs"), last_start))
+
+    def demanded_area(start: Column, epoch: Column) -> Column:
+        middle = epoch * F.col("source_size") + start + size / 2
+        return middle / F.col("target") * F.col("weight")
+
+    times = F.transform(F.transform(starts, demanded_area), _time_of)
+    return F.when(size > 0, times).otherwise(F.array())
 
 
 def _time_of(area: Column) -> Column:

@@ -50,6 +50,16 @@ def test_targets_are_capped_reshared_and_met(uneven):
     assert all(row.taken <= 3 * row.size for row in plan)
 
 
+def test_a_long_document_at_the_cut_gives_way_to_one_that_fits(spark):
+    sizes = [*range(1, 41), 100_000]
+    rows = [(100 * n + at, f"s{n}", size) for n in range(20) for at, size in enumerate(sizes)]
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA), F.col("size"), F.lit([1.0]), 1.0003)
+    by_source = plan.groupBy("document.source", "target").sum("taken").collect()
+    assert len(by_source) == 20
+    assert all(abs(taken - target) < 2 for _, target, taken in by_source)
+    assert all(0 < row.position <= 1 for row in training_order(plan).collect())
+
+
 def test_the_order_follows_each_schedule(spark):
     schedules = {"a": [4.0, 0.0, 0.0, 2.0], "b": [0.0, 3.0], "c": [1.0]}
     rows = spark.createDataFrame([(each, "abc"[each % 3], 10) for each in range(3000)], SCHEMA)
