@@ -7,7 +7,7 @@ neighbours to merge next, so even a huge pre-token costs only n log n steps.
 
 import base64
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,7 +23,7 @@ from hearthwatch.llm.perfect_hash import PerfectHash
 from hearthwatch.llm.pre_tokens import SPLIT_PATTERN, splitter
 from hearthwatch.storage import Location
 
-_ENCODED = "doc_id bigint, ids array<int>"
+_ROUND_TRIP = "doc_id bigint, ids array<int>, decoded binary"
 _REMEMBERED_PRE_TOKENS = 400_000
 _REMEMBERED_BYTES = 32
 
@@ -112,14 +112,18 @@ def load_tokenizer(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN)
     return Tokenizer({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id, ids`` for each row of a table with ``doc_id`` and ``text``, without a shuffle.
+def encode(documents: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``carry`` and ``ids`` for each ``text``, in the order of the rows.
 
     There are no special tokens. A null text is empty, texts of any length are encoded whole, and
     bytes that are not UTF-8 count as U+FFFD. Ids may be null or repeated, since every row stands
     alone. Other columns are ignored, and an empty table gives no rows.
     """
-    return _texts(documents).mapInArrow(lambda rows: _encoded(rows, tokenizer), _ENCODED)
+    if not {"doc_id", "text", "ids"}.isdisjoint(carry):
+        raise ValueError("a carried column cannot be named doc_id, text or ids")
+    texts = _texts(documents, carry)
+    schema = texts.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return texts.mapInArrow(lambda rows: _encoded(rows, tokenizer), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -138,18 +142,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id, ids, decoded``: :func:`encode` and then :func:`decode`, in one pass."""
     return _texts(documents).mapInArrow(
-        lambda rows: _decoded(_encoded(rows, tokenizer), tokenizer), f"{_ENCODED}, decoded binary"
+        lambda rows: _decoded(_encoded(rows, tokenizer), tokenizer), _ROUND_TRIP
     )
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+def _texts(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), *carry, utf8("text").alias("text"))
 
 
 def _encoded(batches: Batches, tokenizer: Tokenizer) -> Batches:
     encode_texts = tokenizer.encoder()
     for batch in text_pieces(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode_texts(batch["text"])})
+        yield batch.drop_columns("text").append_column("ids", encode_texts(batch["text"]))
 
 
 def _decoded(batches: Batches, tokenizer: Tokenizer) -> Batches:

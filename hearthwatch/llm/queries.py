@@ -155,14 +155,15 @@ def ramp_schedule() -> Column:
     return F.array(F.lit(2), 2 * mean - 2)
 
 
-def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256``, with ids hashed as decimals and spaces.
-
-    The default ``rank_file`` is ``RANK_FILE`` in the local folder ``$TOKENIZER_DIR``.
-    """
+def tokenizer(spark: SparkSession, rank_file: str | None = None) -> bpe.Tokenizer:
+    """The tokenizer of a rank file; by default of ``RANK_FILE`` in the local ``$TOKENIZER_DIR``."""
     rank_file = rank_file or f"file://{Path(os.environ['TOKENIZER_DIR'], RANK_FILE).absolute()}"
-    tokenizer = bpe.load_tokenizer(documents.sparkSession, rank_file)
-    return bpe.round_trip(documents, tokenizer).select(
+    return bpe.load_tokenizer(spark, rank_file)
+
+
+def token_digests(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``, with ids hashed as decimals and spaces."""
+    return bpe.round_trip(documents, tokenizer(documents.sparkSession, rank_file)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -57,6 +57,14 @@ def test_odd_rows_round_trip(spark, tokenizer, expected_ids):
     assert tuples(decoded) == ordered((doc_id, text.encode()) for doc_id, text in texts)
 
 
+def test_chosen_columns_are_carried_along(spark, tokenizer, expected_ids):
+    frame = documents(spark, [(1, "one two"), (2, None)], source="s", lang="en")
+    encoded = bpe.encode(frame, tokenizer, carry=["source"])
+    assert tuples(encoded) == [(1, "s", expected_ids("one two")), (2, "s", [])]
+    with pytest.raises(ValueError, match="carried"):
+        bpe.encode(frame, tokenizer, carry=["text"])
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     rows = list(enumerate([None, [64, None], [64, -1], [64, 10**6], [2**40], [], [64, 127]]))
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<long>"), tokenizer)
