@@ -3,16 +3,24 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables
 (see ``hearthwatch.llm.queries``). All but the last return the columns that they were given, extra
 ones included. Nulls, repeated rows and empty tables fare as each stage's operator describes.
+
+:func:`run` ends in digests, for audits. :func:`build_corpus`, which is also this file's command,
+stores the tokens themselves and can be resumed.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatch.llm import curriculum, queries
+from hearthwatch.llm import bpe, curriculum, queries
 from hearthwatch.llm.near_duplicates import without_near_duplicates
 from hearthwatch.llm.repeats import remove_repeats
 from hearthwatch.llm.toxicity import without_toxic
-from hearthwatch.storage import materialize, scratch_tables
+from hearthwatch.session import build_session
+from hearthwatch.storage import Location, materialize, scratch_tables, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words are never taken.
     """
-    plan = curriculum.plan_mix(docs, curriculum.word_count("text"), queries.ramp_schedule())
-    return curriculum.training_order(plan).select("document.*")
+    return _training_order(docs).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +78,57 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def build_corpus(
+    spark: SparkSession, tables: str, output: str, rank_file: str | None = None
+) -> DataFrame:
+    """Store what each cleaning stage keeps in ``output``, and then the mix as the table ``tokens``.
+
+    That table, which is returned, has ``doc_id, position, epoch, ids`` for each use of a document.
+    Its files, taken by their number, are in training order. Tables that an earlier run finished are
+    used as they are, so a failed run resumes where it stopped, and new input needs a new folder.
+    """
+    tokenizer, folder = queries.tokenizer(spark, rank_file), Location(spark, output)
+    docs = queries.read_table(spark, tables, "documents")
+    *cleaning, _mixing, _digesting = STAGES
+    for name, stage in cleaning:
+        docs = _stored_once(folder, name, partial(stage, spark, docs, tables))
+    return _stored_once(folder, "tokens", partial(_training_tokens, docs, tokenizer))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`build_corpus` from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    parser.add_argument("--rank-file", help=f"default: $TOKENIZER_DIR/{queries.RANK_FILE}")
+    given = parser.parse_args(arguments)
+    build_corpus(build_session("corpus pipeline"), given.tables, given.output, given.rank_file)
+
+
+def _training_order(docs: DataFrame) -> DataFrame:
+    plan = curriculum.plan_mix(docs, curriculum.word_count("text"), queries.ramp_schedule())
+    return curriculum.training_order(plan)
+
+
+def _training_tokens(docs: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
+    uses = _training_order(docs).select("document.doc_id", "position", "epoch", "document.text")
+    return bpe.encode(uses, tokenizer, carry=["position", "epoch"])
+
+
+def _stored_once(folder: Location, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A table of the folder. It is computed only if it is missing, and appears only when whole."""
+    table = folder / name
+    if not table.exists():
+        with temporary_folder(folder, "_temporary") as drafts:
+            compute().write.parquet((drafts / name).path)
+            (drafts / name).rename_to(table)
+        table.mark_complete()
+    if not table.is_complete():
+        raise FileExistsError(f"{table.path} is in the way: it is no finished table of this job")
+    return folder.spark.read.parquet(table.path)
+
+
+if __name__ == "__main__":
+    main()
