@@ -1,8 +1,10 @@
 """The stages on planted cases. The insults are made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -73,5 +75,33 @@ def test_every_use_is_tokenized_and_a_run_gives_the_same(spark, folder, outputs)
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == outputs[5]
 
 
+def test_a_failed_build_resumes_and_stores_tokens_in_training_order(
+    spark, folder, outputs, tmp_path, monkeypatch
+):
+    def fail(*arguments, **settings):
+        raise RuntimeError("a failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(corpus_pipeline.bpe, "encode", fail)
+        corpus_pipeline.build_corpus(spark, folder, str(tmp_path))
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    assert {table.name for table in tmp_path.iterdir()} == set(names[:3])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, fail) for name in names])
+    corpus_pipeline.main(["--tables", folder, "--output", str(tmp_path)])
+    files = sorted((tmp_path / "tokens").glob("part-*"))
+    uses = [use for file in files for use in pq.read_table(file).to_pylist()]
+    assert uses == sorted(uses, key=lambda use: use["position"])
+    digests = (hashlib.sha256(" ".join(map(str, use["ids"])).encode()).hexdigest() for use in uses)
+    assert Counter(digests) == Counter(row.ids_sha256 for row in outputs[5].elements())
+
+
+def test_a_build_leaves_a_foreign_folder_alone(spark, folder, tmp_path):
+    (tmp_path / "toxicity").mkdir()
+    with pytest.raises(FileExistsError, match="in the way"):
+        corpus_pipeline.build_corpus(spark, folder, str(tmp_path))
+    assert [each.name for each in tmp_path.iterdir()] == ["toxicity"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
