@@ -94,6 +94,14 @@ def times_lines(located: DataFrame) -> DataFrame:
     return located.withColumn("copies", F.col("copies") * F.col("lines")).drop("lines", "list_pos")
 
 
+def without_locations(sightings: DataFrame) -> DataFrame:
+    """Sightings with a null ``location``, for work that need not shuffle and sort these texts.
+
+    Sightings that differ only in their location follow each other directly, so they act as copies.
+    """
+    return sightings.withColumn("location", F.lit(None).cast("string"))
+
+
 def trace(sightings: DataFrame, interval: int = REGION_INTERVAL) -> DataFrame:
     """Follow each track: one row per distinct sighting, with what the track knew before it.
 
@@ -129,7 +137,7 @@ def state_history(traced: DataFrame) -> DataFrame:
 
 
 def crossings(traced: DataFrame) -> DataFrame:
-    """The crossings of a trace, with ``read_ts, sensor_id, location, mode, previous_sensor_id``."""
+    """The crossings of a trace, with ``read_ts, sensor_id, side, mode, previous_sensor_id``."""
     return traced.where("crossed").select(
         *TRACK,
         SLICE,
@@ -137,7 +145,7 @@ def crossings(traced: DataFrame) -> DataFrame:
         "batch",
         "sighting.read_ts",
         "sighting.sensor_id",
-        "sighting.location",
+        F.col("sighting.flag").alias("side"),
         crossing_mode(F.col("sighting.flag")).alias("mode"),
         F.col("before.sensor_id").alias("previous_sensor_id"),
     )
@@ -151,9 +159,15 @@ def numbered(crossed: DataFrame, **earlier: ordered.Running) -> DataFrame:
     return rows.withColumn("seq", F.col("seq") + 1)
 
 
-def transitions(crossed: DataFrame) -> DataFrame:
-    """Crossings as a report, numbered and with plain columns."""
-    return numbered(crossed).select(
+def transitions(crossed: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Crossings as a report, numbered and with the ``location`` of their sensor.
+
+    Of several locations that a sensor is listed under, the least comes first and so crosses.
+    """
+    spot = ["sensor_id", "block", "side"]
+    listed = sensors.withColumnRenamed("flag", "side")
+    locations = listed.groupBy(*spot).agg(F.min("location").alias("location"))
+    return join_lookup(numbered(crossed), locations, *spot, how="left").select(
         *TRACK,
         "seq",
         from_epoch_seconds("batch").alias("batch_start"),
@@ -183,7 +197,7 @@ def compact(crossed: DataFrame) -> DataFrame:
 
 def alarms(sightings: DataFrame, interval: int = REGION_INTERVAL) -> DataFrame:
     """The compacted crossings of recorded sightings, as the running job would have found them."""
-    return compact(crossings(trace(sightings, interval)))
+    return compact(crossings(trace(without_locations(sightings), interval)))
 
 
 def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
@@ -193,8 +207,9 @@ def interval_sweep(sightings: DataFrame, intervals: Sequence[int]) -> DataFrame:
     figures = ["sightings", "skipped", "transitions", "alarms"]
     copies = F.col("sighting.copies")
     crossed_at = F.when(F.col("crossed"), F.col("sighting.read_ts"))
+    distinct = _distinct(without_locations(sightings))
     totals = (
-        _follow(_distinct(sightings).select("*", each_interval), keys, F.col("interval_seconds"))
+        _follow(distinct.select("*", each_interval), keys, F.col("interval_seconds"))
         .groupBy(*keys, "batch")
         .agg(
             F.sum(copies).alias("sightings"),

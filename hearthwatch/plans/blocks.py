@@ -21,12 +21,13 @@ def older_sightings(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every sighting in processing order, with the last two that the region job had accepted."""
-    return region.state_history(Tables(spark, folder).archive.trace)
+    return region.state_history(Tables(spark, folder).archive.located_trace)
 
 
 def region_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Every crossing between a block's inside and outside, before compaction."""
-    return region.transitions(Tables(spark, folder).archive.crossings)
+    archive = Tables(spark, folder).archive
+    return region.transitions(archive.crossings, archive.sensors)
 
 
 def region_alarm_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def unescorted_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """The Leaves at which no carer's or relative's card was nearby."""
     archive = Tables(spark, folder).archive
     readings = materialize(archive.position_readings)
-    traced = region.trace(region.counted_sightings(readings, archive.cards, archive.sensors))
+    sightings = region.counted_sightings(readings, archive.cards, archive.sensors)
+    traced = region.trace(region.without_locations(sightings))
     return leaves.unescorted_leaves(region.crossings(traced), readings, archive.cards)
 
 

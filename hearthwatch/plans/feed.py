@@ -64,7 +64,7 @@ def sensor_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def clock_freezes(spark: SparkSession, folder: str) -> DataFrame:
     """The times a sensor's clock ran ahead and left the region job blind to an older person."""
-    return audits.clock_freezes(Tables(spark, folder).archive.trace)
+    return audits.clock_freezes(Tables(spark, folder).archive.located_trace)
 
 
 def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,11 @@ class History:
 
     @property
     def trace(self) -> DataFrame:
+        """The trace without the sensors' locations, which only ``located_trace`` carries."""
+        return region.trace(region.without_locations(self.sightings))
+
+    @property
+    def located_trace(self) -> DataFrame:
         return region.trace(self.sightings)
 
     @property

@@ -75,6 +75,21 @@ def test_crossings_within_one_second_give_one_alarm(spark):
     assert rows_of(alarms, "sensor_id", "mode") == [("s1", "Leave")]
 
 
+def test_a_sensor_with_several_locations_is_crossed_once_at_the_first(spark):
+    lines = [
+        ("in", "B", "hall", 0),
+        ("out", "B", "yard", 1),
+        ("out", "B", "gate", 1),
+        ("out", "C", "alley", 1),
+    ]
+    sensors = frame(spark, lines, "sensor_id string, block string, location string, flag int")
+    heard = sightings_of(spark, {"card": [Sighting(5, 5, 0, 0, "in"), Sighting(9, 9, 1, 1, "out")]})
+    sightings = region.locate(heard.drop("block", "location", "flag"), sensors)
+    crossed = region.crossings(region.trace(region.without_locations(sightings)))
+    found = rows_of(region.transitions(crossed, sensors), "block", "seq", "location", "mode")
+    assert found == [("B", 1, "gate", "Leave")]
+
+
 def test_stored_positions_continue_in_the_middle_of_a_batch(spark):
     chance = random.Random(8)
     tracks = {f"card {number}": random_track(chance, 12) for number in range(150)}

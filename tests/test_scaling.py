@@ -38,7 +38,8 @@ CHAINS = {
     "spells": lambda past: presence.spells(past.tick_counts, past.devices, past.span, 10),
     "daily activity": lambda past: past.daily_activity,
     "region alarms": lambda past: region.alarms(past.sightings),
-    "state history": lambda past: region.state_history(past.trace),
+    "state history": lambda past: region.state_history(past.located_trace),
+    "transitions": lambda past: region.transitions(past.crossings, past.sensors),
     "interval sweep": lambda past: region.interval_sweep(past.sightings, [1, 60]),
     "stays": lambda past: movement.stays(past.trace),
     "outings": lambda past: outings.outings(past.crossings),
