@@ -6,8 +6,9 @@ time is how many of them training has demanded by then. Each source's documents
 in a seeded random order, over and over. Inverting the demand at a document's middle gives the time
 at which it is due, and sorting by that time interleaves the sources as scheduled.
 
-A source's last epoch stops before the first document that would overshoot its target. Of the
-documents left over, the one that comes closest to filling the gap *closes* the epoch.
+A source's last epoch skips the *blocker*, the first document that would overshoot its target, and
+goes on while the next ones fit. Of the documents then left over, the one that comes closest to
+filling the gap *closes* the epoch.
 """
 
 from collections.abc import Sequence
@@ -70,8 +71,8 @@ def plan_mix(
         totals = sizes.groupBy(*_SLICE).agg(F.sum("size").alias("slice_size"))
         sources = _with_targets(_scheduled_sources(totals, schedule), budget, max_epochs)
         slices = store(_with_carried(totals).join(sources, "source_key"))
-        closers = _closers(_laid_out(sizes, slices), store)
-        slices = materialize(slices.join(closers, "source_key", "left"))
+        endings = _endings(_laid_out(sizes, slices), store)
+        slices = materialize(slices.join(endings, "source_key", "left"))
     return (
         _laid_out(rows, slices)
         .withColumn("positions", _due_times())
@@ -99,21 +100,32 @@ def _laid_out(rows: DataFrame, slices: DataFrame) -> DataFrame:
     return rows.join(slices, list(_SLICE), "left").withColumn("start", start)
 
 
-def _closers(laid_out: DataFrame, store: Store) -> DataFrame:
-    """For each source, its ``gap_start`` and the start of the document that fills the gap best."""
+def _endings(laid_out: DataFrame, store: Store) -> DataFrame:
+    """``blocker_start, blocker_size, gap_start, closer_start`` of each source's last epoch."""
     start, size = F.col("start"), F.col("size")
-    is_left_over = (size > 0) & (start + size > F.col("rest"))
-    left_over = store(laid_out.where(is_left_over).select("source_key", "start", "size", "rest"))
-    gaps = left_over.groupBy("source_key").agg(F.min(start).alias("gap_start"))
+    is_beyond = (size > 0) & (start + size > F.col("rest"))
+    beyond = store(laid_out.where(is_beyond).select("source_key", "start", "size", "rest"))
+    blockers = beyond.groupBy("source_key").agg(
+        F.min(start).alias("blocker_start"), F.min_by(size, start).alias("blocker_size")
+    )
+    beyond = join_lookup(beyond, blockers, "source_key")
+    gap_start = F.min(start) + F.sum(F.when(_moves_up(), size).otherwise(0))
+    gaps = beyond.groupBy("source_key").agg(gap_start.alias("gap_start"))
     gap = F.col("rest") - F.col("gap_start")
+    misfit = F.when(~_moves_up() & (size < 2 * gap), F.struct(F.abs(size - gap), start))
     return (
-        join_lookup(left_over, gaps, "source_key")
-        .where(size < 2 * gap)
-        .groupBy("source_key", "gap_start")
-        .agg(F.min_by(start, F.struct(F.abs(size - gap), start)).alias("closer_start"))
+        join_lookup(beyond, gaps, "source_key")
+        .groupBy(*blockers.columns, "gap_start")
+        .agg(F.min_by(start, misfit).alias("closer_start"))
     )
 
 
+def _moves_up() -> Column:
+    """Whether a document fits in the last epoch because the blocker before it is skipped."""
+    end = F.col("start") + F.col("size") - F.col("blocker_size")
+    return (F.col("start") > F.col("blocker_start")) & (end <= F.col("rest"))
+
+
 def _scheduled_sources(slices: DataFrame, schedule: Column) -> DataFrame:
     """Each source with two or more ``weights``, and the ``areas`` under them up to each one."""
     weights = F.col("weights")
@@ -168,8 +180,11 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 def _due_times() -> Column:
     """When a document is due in each full epoch, and in the last if it fits there or closes it."""
     start, size = F.col("start"), F.col("size")
-    fits, closes = start + size <= F.col("rest"), start == F.col("closer_start")
-    last_start = F.when(fits, start).when(closes, F.col("gap_start"))
+    last_start = (
+        F.when(start + size <= F.col("rest"), start)
+        .when(_moves_up(), start - F.col("blocker_size"))
+        .when(start == F.col("closer_start"), F.col("gap_start"))
+    )
     starts = F.array_compact(F.array_append(F.array_repeat(start, "full_epochs"), last_start))
 
     def demanded_area(start: Column, epoch: Column) -> Column:

@@ -60,6 +60,14 @@ def test_a_long_document_at_the_cut_gives_way_to_one_that_fits(spark):
     assert all(0 < row.position <= 1 for row in training_order(plan).collect())
 
 
+def test_many_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    sizes = [*[10] * 40, 600]
+    rows = [(100 * n + at, f"s{n}", size) for n in range(20) for at, size in enumerate(sizes)]
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA), F.col("size"), F.lit([1.0]), 0.3)
+    by_source = tuples(plan.groupBy("document.source").sum("taken"))
+    assert [taken for _, taken in by_source] == [300] * 20
+
+
 def test_the_order_follows_each_schedule(spark):
     schedules = {"a": [4.0, 0.0, 0.0, 2.0], "b": [0.0, 3.0], "c": [1.0]}
     rows = spark.createDataFrame([(each, "abc"[each % 3], 10) for each in range(3000)], SCHEMA)
