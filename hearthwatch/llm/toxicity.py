@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthwatch.llm.batches import Batches, split_words, text_pieces, text_slices, utf8
 from hearthwatch.llm.deobfuscation import Restorer
+from hearthwatch.llm.near_duplicates import near_duplicates
 from hearthwatch.storage import scratch_tables
 
 THRESHOLD = 0.5
@@ -28,6 +29,8 @@ _LEAST_EVIDENCE = 4.0
 _LASSO, _RIDGE = 0.2, 1.0
 _LEAST_HAZARD = 0.02
 _FIT_STEPS = 150
+# Multiples of this add up without rounding, so the order of the rows has no say in the model.
+_WEIGHT_STEP = 2.0**-24
 
 _Uses = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -66,33 +69,34 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_stems: int = 5_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000
 ) -> ToxicityModel:
     """Learn from ``doc_id, text`` rows and from ``doc_id, toxic`` labels of some of them.
 
     The language model counts all documents. The classifier learns from at most
-    ``max_examples`` labelled documents, drawn by a hash of their id, and weighs the at most
-    ``max_stems`` stems that are most clearly over-represented in the toxic ones.
+    ``max_examples`` labelled documents, drawn by a hash of their id, and weighs every stem that
+    is clearly over-represented in the toxic ones.
 
     Labels with a null in either column are ignored. Equal texts are one example, and where
-    labels disagree, toxic wins. Without examples every text is harmless. Other columns of
-    either table are ignored.
+    labels disagree, toxic wins. Near copies with the same label share the weight of one example.
+    Without examples every text is harmless. Other columns of either table are ignored.
     """
     restorer = Restorer.fit(documents)
     with scratch_tables(documents.sparkSession) as store:
-        examples = store(_examples(documents, labels, restorer, max_examples))
+        texts = store(_examples(documents, labels, restorer, max_examples))
+        weights = store(_weights(texts))
+        examples = texts.join(F.broadcast(weights.drop("toxic")), "example")
         tallies = examples.mapInArrow(
-            _tally_stems, "stem string, toxic long, texts long, uses long"
+            _tally_stems, "stem string, toxic double, texts double, uses double"
         )
         sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
-        telling = _telling_stems(store(tallies.groupBy("stem").agg(*sums)), max_stems)
+        telling = _telling_stems(store(tallies.groupBy("stem").agg(*sums)))
         stems = telling["stem"].combine_chunks().cast(pa.string())
-        toxic = examples.where("toxic")
+        toxic = texts.where("toxic")
         found = toxic.mapInArrow(
             partial(_find_stems, stems=stems), "example long, stem long, uses long"
         ).toArrow()
-        all_uses = telling["uses"].to_numpy()
-        hazards, base_hazard = _fit_hazards(found, all_uses, toxic.count(), examples.count())
+        hazards, base_hazard = _fit_hazards(found, telling["uses"].to_numpy(), weights.toArrow())
     return ToxicityModel(restorer, stems.filter(hazards > 0), hazards[hazards > 0], base_hazard)
 
 
@@ -133,7 +137,21 @@ def _examples(documents: DataFrame, labels: DataFrame, restorer: Restorer, most:
     )
 
 
-def _telling_stems(tallies: DataFrame, most: int) -> pa.Table:
+def _weights(examples: DataFrame) -> DataFrame:
+    """``example, toxic, weight``, such that near copies with the same label weigh one together.
+
+    Labels are kept apart, because a copy may differ from a harmless text by just the insult.
+    """
+    groups = near_duplicates(examples.select(F.col("example").alias("doc_id"), "text"))
+    members = examples.select("example", "toxic").join(
+        F.broadcast(groups.select(F.col("doc_id").alias("example"), "component_id")), "example"
+    )
+    weight = F.ceil(1 / _WEIGHT_STEP / F.count("*")) * _WEIGHT_STEP
+    shares = members.groupBy("component_id", "toxic").agg(weight.alias("weight"))
+    return members.join(F.broadcast(shares), ["component_id", "toxic"]).drop("component_id")
+
+
+def _telling_stems(tallies: DataFrame) -> pa.Table:
     """The stems whose share of toxic texts is too high for chance, by a likelihood-ratio test."""
     toxic, texts = F.col("toxic"), F.col("texts")
     all_toxic, all_texts = tallies.agg(F.sum(toxic), F.sum(texts)).first()
@@ -144,31 +162,33 @@ def _telling_stems(tallies: DataFrame, most: int) -> pa.Table:
 
     evidence = surprise(toxic, usual) + surprise(texts - toxic, 1 - usual)
     telling = tallies.where((toxic > usual * texts) & (evidence >= _LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "stem").limit(most).select("stem", "uses").toArrow()
+    return telling.select("stem", "uses").toArrow().sort_by("stem")
 
 
 def _fit_hazards(
-    found: pa.Table, all_uses: np.ndarray, toxic_examples: int, examples: int
+    found: pa.Table, all_uses: np.ndarray, examples: pa.Table
 ) -> tuple[np.ndarray, float]:
     """Maximise the penalised likelihood by expectation-maximisation.
 
     ``found`` lists the stems of the toxic examples. The harmless ones enter only through
-    ``all_uses``. A stem that merely keeps company with real insults is explained away by them.
+    ``all_uses`` and their weights in ``examples``. A stem that merely keeps company with real
+    insults is explained away by them.
 
     A first fit with a lasso penalty chooses the stems, and a second one without it weighs them.
     Faint stems are dropped, since they would add up in a very long text.
     """
     found = found.sort_by([("example", "ascending"), ("stem", "ascending")])
-    explained, rows = np.unique(found["example"].to_numpy(), return_inverse=True)
+    toxic = examples.filter(examples["toxic"]).sort_by("example")
+    rows = np.searchsorted(toxic["example"].to_numpy(), found["example"].to_numpy())
     stems, uses = found["stem"].to_numpy(), found["uses"].to_numpy()
-    unexplained = toxic_examples - len(explained)
+    weights, all_weight = toxic["weight"].to_numpy(), examples["weight"].to_numpy().sum()
     hazards, base = np.full(len(all_uses), 0.1), 0.1
     for exposure in (all_uses + _LASSO, all_uses):
         for _ in range(_FIT_STEPS):
-            pull = -1 / np.expm1(-base - np.bincount(rows, hazards[stems] * uses, len(explained)))
+            pull = -weights / np.expm1(-base - np.bincount(rows, hazards[stems] * uses, len(toxic)))
             blame = hazards * np.bincount(stems, pull[rows] * uses, len(hazards))
             hazards = 2 * blame / (exposure + np.sqrt(exposure**2 + 4 * _RIDGE * blame))
-            base = (base * (pull.sum() - unexplained / np.expm1(-base)) + 0.5) / (examples + 1)
+            base = (base * pull.sum() + 0.5) / (all_weight + 1)
         hazards[hazards < _LEAST_HAZARD] = 0
     return hazards, float(base)
 
@@ -215,12 +235,13 @@ def _tally_stems(batches: Batches) -> Batches:
         for owners, stems in _stems(words.dictionary):
             coded = stems.dictionary_encode()
             texts, numbers, uses = _uses(rows, words, owners, coded.indices)
+            weights = batch["weight"].to_numpy()[texts]
             yield pa.record_batch(
                 {
                     "stem": coded.dictionary,
-                    "toxic": np.bincount(numbers, is_toxic[texts]).astype(np.int64),
-                    "texts": np.bincount(numbers),
-                    "uses": np.bincount(numbers, uses).astype(np.int64),
+                    "toxic": np.bincount(numbers, weights * is_toxic[texts]).astype(float),
+                    "texts": np.bincount(numbers, weights).astype(float),
+                    "uses": np.bincount(numbers, weights * uses).astype(float),
                 }
             )
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 from itertools import product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthwatch.llm import deobfuscation, queries
 from hearthwatch.llm.deobfuscation import CodePoints
 from hearthwatch.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
-from tests.llm.corpus import documents, prose, tuples
+from tests.llm.corpus import documents, prose, reworded, tuples
 
 INSULTS = ["idiot", "stupid", "loser"]
 LABELS = "doc_id long, toxic int"
@@ -40,6 +41,20 @@ def model(spark):
     return fit_toxicity(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS))
 
 
+def fitted(spark, toxic, harmless):
+    texts = [*toxic, *harmless]
+    labels = [(each, int(each < len(toxic))) for each in range(len(texts))]
+    return fit_toxicity(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS))
+
+
+def kept(spark, model, texts):
+    return [text for _, text in tuples(without_toxic(documents(spark, enumerate(texts)), model))]
+
+
+def rare_words(rng, count):
+    return " ".join("".join(rng.choices(ascii_lowercase, k=11)) for _ in range(count))
+
+
 def test_disguises_are_undone_and_honest_text_is_left(spark, model):
     cases = DISGUISES | {text: text for text in ("hello", "2013", "kalo!", "中文 🙂")}
     frame = documents(spark, enumerate(f"kami {text} neru" for text in cases))
@@ -79,6 +94,24 @@ def test_one_disguised_insult_anywhere_makes_a_text_toxic(spark, model):
     assert tuples(without_toxic(frame, model)) == [(*row, "x") for row in clean]
 
 
+def test_near_copies_of_a_long_toxic_text_count_as_one_example(spark):
+    rng = random.Random(4)
+    rant = rare_words(rng, 800)
+    copies = [f"{reworded(rng, rant, 3)} loser" for _ in range(300)]
+    insulting = [f"{prose(rng, 20)} {insult}" for insult in INSULTS * 20]
+    model = fitted(spark, copies + insulting, [prose(rng, 200) for _ in range(600)])
+    assert kept(spark, model, [*(f"kami {insult}" for insult in INSULTS), rant]) == [rant]
+
+
+def test_thousands_of_stems_with_more_evidence_do_not_crowd_out_an_insult(spark):
+    rng = random.Random(5)
+    vocabulary = rare_words(rng, 800).split()
+    rants = [" ".join(rng.sample(vocabulary, len(vocabulary))) for _ in range(12)]
+    insulting = [f"{prose(rng, 20)} idiot" for _ in range(8)]
+    model = fitted(spark, rants + insulting, [prose(rng, 200) for _ in range(600)])
+    assert kept(spark, model, ["kami idiot", "kami neru"]) == ["kami neru"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     empty = documents(spark, [])
     blank = fit_toxicity(empty, spark.createDataFrame([], LABELS))
