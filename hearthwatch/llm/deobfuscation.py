@@ -41,6 +41,8 @@ _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _STEPS_PER_NAT = 8
 _LONGEST_LATTICE = 256
 _PLACES_AT_ONCE = 32768
+# A mask keeps many more paths alive, so fewer lattices with masks are decoded at once.
+_PLACES_PER_MASK = 5
 _COST_BITS = 17
 _NO_READING = -1
 _MARGIN = "\n" * _ORDER
@@ -138,7 +140,8 @@ class Restorer:
         observed = CodePoints.of(texts)
         lattices = _Lattices.of(observed)
         choices = np.zeros(len(lattices.places), np.int64)
-        for some in stretches(np.diff(lattices.bounds), _PLACES_AT_ONCE):
+        sizes = np.where(lattices.readings[:, 0] == ord(_MASK), _PLACES_PER_MASK, 1)
+        for some in stretches(np.add.reduceat(sizes, lattices.bounds[:-1]), _PLACES_AT_ONCE):
             for rows, taken in _viterbi(lattices, some, self.surprise):
                 choices[rows] = taken
         codes = observed.codes.copy()
@@ -168,7 +171,7 @@ class _Lattices(NamedTuple):
     @classmethod
     def of(cls, observed: CodePoints) -> Self:
         codes, symbols = observed.codes, observed.symbols
-        is_look_alike = _look_alikes(codes, symbols)
+        is_look_alike = _IS_LOOK_ALIKE.take(codes, mode="clip")
         silence = _silence_costs(codes, symbols, is_look_alike)
         undecided = is_look_alike | (silence != _NO_READING)
         for _ in range(_ORDER - 1):
@@ -183,7 +186,7 @@ class _Lattices(NamedTuple):
         for back in range(_ORDER - 1, 0, -1):
             contexts = contexts * _SYMBOLS + symbols[places[firsts] - back]
 
-        letters = _LETTERS_FOR.take(codes[places] * is_look_alike[places], axis=0)
+        letters = _LETTERS_FOR.take(codes[places], axis=0, mode="clip")
         letter_costs = np.where(letters > 0, np.int8(_LOOK_ALIKE), np.int8(_NO_READING))
         return cls(
             places,
@@ -194,14 +197,6 @@ class _Lattices(NamedTuple):
         )
 
 
-def _look_alikes(codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Which characters may stand for a letter. Masks hide at most two letters inside a word."""
-    is_letter = symbols >= _FIRST_LETTER
-    has_letter = is_letter | np.roll(is_letter, 1)
-    is_inside = np.roll(has_letter, 1) & np.roll(has_letter, -2)
-    return _IS_LOOK_ALIKE.take(codes, mode="clip") & (is_inside | (codes != ord(_MASK)))
-
-
 def _silence_costs(codes: np.ndarray, symbols: np.ndarray, is_look_alike: np.ndarray) -> np.ndarray:
     """What it costs to read each character as nothing, where that is possible."""
 

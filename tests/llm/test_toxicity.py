@@ -62,6 +62,17 @@ def test_disguises_are_undone_and_honest_text_is_left(spark, model):
     assert restored == [f"kami {text} neru" for text in cases.values()]
 
 
+def test_masks_are_read_beside_look_alikes_and_at_the_edge_of_a_word(model):
+    cases = {
+        "kami 57*pid": "kami stupid",
+        "kami 1d*07 neru": "kami idiot neru",
+        "*diot neru": "idiot neru",
+        "kalo! *diot neru": "kalo! idiot neru",
+        "kalo! hell* 2013": "kalo! hello 2013",
+    }
+    assert model.restorer.restore(pa.array(cases, pa.binary())).texts() == list(cases.values())
+
+
 def test_the_decoded_path_is_the_cheapest_of_all(model):
     rng = random.Random(2)
     for _ in range(60):
