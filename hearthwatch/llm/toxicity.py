@@ -4,6 +4,11 @@ One insult makes a long text toxic, so the classifier is a noisy OR: every use o
 its own chance of making the text toxic, and harmless words dilute nothing. Stems are the
 beginnings of words, which lets a model carry over from one word form to the next. A stem counts
 up to three times in a text, so that one mislabelled rant cannot clear an insult.
+
+Once learnt, a stem is also looked up at every later place in a run of letters, as in "youidiot" or
+in scripts without spaces. There it forms a *joint* with the letter before it, and counts unless the
+examples show that joint to be innocent, as that of "loser" in "closer". Since a stem may also turn
+up inside a word by accident, such a use counts as much as the examples give reason to trust it.
 """
 
 from collections.abc import Iterator
@@ -16,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatch.llm.arrays import ranges
 from hearthwatch.llm.batches import Batches, split_words, text_pieces, text_slices, utf8
 from hearthwatch.llm.deobfuscation import Restorer
 from hearthwatch.llm.near_duplicates import near_duplicates
@@ -29,6 +35,8 @@ _LEAST_EVIDENCE = 4.0
 _LASSO, _RIDGE = 0.2, 1.0
 _LEAST_HAZARD = 0.02
 _FIT_STEPS = 150
+# The assumed share of insults that are run together with the word before them.
+_RUN_TOGETHER = 0.1
 # Multiples of this add up without rounding, so the order of the rows has no say in the model.
 _WEIGHT_STEP = 2.0**-24
 
@@ -39,13 +47,16 @@ _Uses = tuple[np.ndarray, np.ndarray, np.ndarray]
 class ToxicityModel:
     """A text is harmless with the chance ``exp(-base_hazard - sum of its stems' hazards)``.
 
-    A stem that ends in a space is a whole word.
+    A stem that ends in a space reaches to the end of a word. The hazards are fitted on the starts
+    of words, so the less certain uses inside words are summed apart, and the greater sum counts.
     """
 
     restorer: Restorer
     stems: pa.StringArray
     hazards: np.ndarray
     base_hazard: float
+    innocent_joints: np.ndarray
+    trust_inside: np.ndarray
 
     def score(self, text: str = "text") -> Column:
         """The chance that a text is toxic, from its restored words alone and without a shuffle.
@@ -62,9 +73,14 @@ class ToxicityModel:
         return toxicity(utf8(text))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
+        rows, words = _words(_plain(texts, self.restorer))
+        owners, joints = _joints(words.dictionary, self.stems)
+        is_suspect = _is_inside(joints) & ~np.isin(joints, self.innocent_joints)
         by_text = np.zeros(len(texts))
-        for rows, stems, uses in _known_stem_uses(_plain(texts, self.restorer), self.stems):
-            by_text += np.bincount(rows, self.hazards[stems] * uses, len(texts))
+        for worth in (~_is_inside(joints), is_suspect * self.trust_inside[joints >> 32]):
+            users, stems, uses = _uses_of_several(rows, words, owners, joints >> 32, worth)
+            summed = np.bincount(users, self.hazards[stems] * uses, len(texts))
+            by_text = np.maximum(by_text, summed)
         return -np.expm1(-self.base_hazard - by_text)
 
 
@@ -97,7 +113,9 @@ def fit_toxicity(
             partial(_find_stems, stems=stems), "example long, stem long, uses long"
         ).toArrow()
         hazards, base_hazard = _fit_hazards(found, telling["uses"].to_numpy(), weights.toArrow())
-    return ToxicityModel(restorer, stems.filter(hazards > 0), hazards[hazards > 0], base_hazard)
+        stems, hazards = stems.filter(hazards > 0), hazards[hazards > 0]
+        innocent_joints, trust_inside = _judge_joints(examples, stems)
+    return ToxicityModel(restorer, stems, hazards, base_hazard, innocent_joints, trust_inside)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -193,6 +211,21 @@ def _fit_hazards(
     return hazards, float(base)
 
 
+def _judge_joints(examples: DataFrame, stems: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The innocent joints, and for each stem the chance that any other joint is no accident.
+
+    A joint is innocent if it stands in harmless examples at least as often as in toxic ones. Meant
+    uses grow with a stem's toxic examples, and accidents with the innocent joints it already has.
+    """
+    leanings = examples.mapInArrow(partial(_tally_joints, stems=stems), "joint long, lean double")
+    totals = leanings.groupBy("joint").agg(F.sum("lean").alias("lean")).toArrow()
+    joints, lean = totals["joint"].to_numpy(), totals["lean"].to_numpy()
+    innocent = joints[_is_inside(joints) & (lean <= 0)]
+    meant = _RUN_TOGETHER * np.bincount(joints >> 32, np.maximum(lean, 0), len(stems))
+    accidents = 1 + np.bincount(innocent >> 32, minlength=len(stems))
+    return innocent, meant / (meant + accidents)
+
+
 def _plain(texts: pa.Array, restorer: Restorer) -> pa.BinaryArray:
     return pa.array(restorer.restore(texts).only_letters().texts(), pa.binary())
 
@@ -222,6 +255,52 @@ def _uses(rows: np.ndarray, words: pa.Array, owners: np.ndarray, stems: pa.Array
     return *np.divmod(pairs, 2**32), np.minimum(uses, _MOST_USES)
 
 
+def _uses_of_several(
+    rows: np.ndarray, words: pa.Array, owners: np.ndarray, stems: np.ndarray, worth: np.ndarray
+) -> _Uses:
+    """Like :func:`_uses`, where a word may own any number of stems, each ``worth`` up to a use."""
+    owned, which = np.unique(owners << 32 | stems, return_inverse=True)
+    repeats = np.bincount(which, worth)
+    bounds = np.searchsorted(owned >> 32, np.arange(len(words.dictionary) + 1))
+    numbers = words.indices.to_numpy()
+    sizes = np.diff(bounds)[numbers]
+    used = ranges(bounds[numbers], sizes)
+    pairs, pair = np.unique(rows.repeat(sizes) << 32 | owned[used] % 2**32, return_inverse=True)
+    return *np.divmod(pairs, 2**32), np.minimum(np.bincount(pair, repeats[used]), _MOST_USES)
+
+
+def _joints(words: pa.StringArray, stems: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place of a stem in a word, the word's number and the joint.
+
+    A joint holds the stem's number in its upper half, and in its lower half the code point before
+    the stem, which is a space at a word's start. All places walk down a trie of the stems at once.
+    """
+    codes = np.frombuffer(" ".join(["", *words.to_pylist(), ""]).encode("utf-32-le"), "<u4")
+    longest = _STEM_LENGTHS[-1]
+    spelt = np.array(stems.to_pylist(), f"<U{longest}").view("<u4").reshape(-1, longest)
+    lengths = np.count_nonzero(spelt, axis=1)
+    places = np.flatnonzero(codes != ord(" "))
+    nodes, stem_nodes = np.zeros_like(places), np.zeros_like(lengths)
+    found = []
+    for depth in range(longest):
+        edges, stem_nodes = np.unique(stem_nodes << 32 | spelt[:, depth], return_inverse=True)
+        steps = nodes << 32 | codes.take(places + depth, mode="clip")
+        reached = pc.index_in(steps, pa.array(edges))
+        places = places[reached.is_valid().to_numpy(zero_copy_only=False)]
+        nodes = reached.drop_null().to_numpy().astype(np.int64)
+        stem_at = np.full(len(edges), -1)
+        stem_at[stem_nodes[lengths == depth + 1]] = np.flatnonzero(lengths == depth + 1)
+        is_stem = (stem_at >= 0)[nodes]
+        found.append([places[is_stem], stem_at[nodes[is_stem]]])
+    places, numbers = np.hstack(found)
+    owners = np.searchsorted(np.flatnonzero(codes == ord(" ")), places) - 1
+    return owners, numbers << 32 | codes[places - 1]
+
+
+def _is_inside(joints: np.ndarray) -> np.ndarray:
+    return joints % 2**32 != ord(" ")
+
+
 def _known_stem_uses(plain: pa.Array, known: pa.StringArray) -> Iterator[_Uses]:
     rows, words = _words(plain)
     for owners, stems in _stems(words.dictionary):
@@ -246,6 +325,17 @@ def _tally_stems(batches: Batches) -> Batches:
             )
 
 
+def _tally_joints(batches: Batches, stems: pa.StringArray) -> Batches:
+    for batch in text_pieces(batches):
+        signs = np.where(batch["toxic"].to_numpy(zero_copy_only=False), 1, -1)
+        rows, words = _words(batch["text"])
+        owners, joints = _joints(words.dictionary, stems)
+        joints, numbers = np.unique(joints, return_inverse=True)
+        texts, numbers, _ = _uses_of_several(rows, words, owners, numbers, np.ones(len(owners)))
+        lean = np.bincount(numbers, (signs * batch["weight"].to_numpy())[texts])
+        yield pa.record_batch({"joint": joints, "lean": lean.astype(float)})
+
+
 def _find_stems(batches: Batches, stems: pa.StringArray) -> Batches:
     for batch in text_pieces(batches):
         for rows, numbers, uses in _known_stem_uses(batch["text"], stems):

@@ -123,6 +123,17 @@ def test_thousands_of_stems_with_more_evidence_do_not_crowd_out_an_insult(spark)
     assert kept(spark, model, ["kami idiot", "kami neru"]) == ["kami neru"]
 
 
+def test_an_insult_counts_anywhere_in_a_run_of_letters_but_not_in_an_innocent_word(spark):
+    rng = random.Random(6)
+    insulting = [f"{prose(rng, 20)} {insult}" for insult in [*INSULTS, "大笨蛋啊"] * 20]
+    harmless = [f"{prose(rng, 20)} {'' if each % 50 else 'closer'}" for each in range(400)]
+    model = fitted(spark, insulting, harmless)
+    toxic = ["youidiot", "youloser", f"{'kalo' * 500}stupid{'neru' * 9}"]
+    toxic += [f"{'今天天气很好' * 3}大笨蛋啊再见"]
+    clean = ["closer closer closer", "kalo" * 500, "今天天气很好" * 3]
+    assert kept(spark, model, toxic + clean) == clean
+
+
 def test_without_examples_nothing_is_toxic(spark):
     empty = documents(spark, [])
     blank = fit_toxicity(empty, spark.createDataFrame([], LABELS))
