@@ -83,8 +83,9 @@ def write_warc(
     a gigabyte gets 60 shards and 100 terabytes get 20,000.
 
     Null HTML is an empty payload, and HTML of any length is stored whole. A missing URL is written
-    as ``about:blank``, and a null id is the smallest. Rows equal in all three columns are written
-    once. Other columns are ignored, and an empty table gives an archive without files.
+    as ``about:blank``, and a null id is the smallest. Rows equal in all three columns each get a
+    record, of the same type but with an id of its own. Other columns are ignored, and an empty
+    table gives an archive without files.
     """
     spark = pages.sparkSession
     archive = Location(spark, folder)
@@ -200,12 +201,9 @@ class _ShardWriter:
 
     def _members(self, rows: Iterator[dict]) -> Iterator[_Member]:
         name, files, room = "", 0, 0
-        for _, alike in groupby(rows, lambda row: [row[column] for column in _IDENTITY]):
-            original = None
-            while (row := next(alike))["original"]:
-                original = _page(row["original"])
+        for row, original, occurrence in _occurrences(rows):
             page = _page(row)
-            content = page_record(page, row["payload"], self.date, original)
+            content = page_record(page, row["payload"], self.date, original, occurrence)
             if len(content) > room:
                 name, files = f"pages-{row['shard']:05d}-{files:05d}.warc.gz", files + 1
                 room = self.file_bytes - len(info_record(name, self.date))
@@ -229,6 +227,16 @@ class _ShardWriter:
         return entry | {"sha256": checksum.hexdigest()}
 
 
+def _occurrences(rows: Iterator[dict]) -> Iterator[tuple[dict, Page | None, int]]:
+    """Each page's row, the page that it revisits, and the number of equal rows before it."""
+    for _, alike in groupby(rows, lambda row: [row[column] for column in _IDENTITY]):
+        original = None
+        while (first := next(alike))["original"]:
+            original = _page(first["original"])
+        for occurrence, row in enumerate(chain([first], alike)):
+            yield row, original, occurrence
+
+
 def _payload_slices(batch: pa.RecordBatch) -> Iterator[slice]:
     return text_slices(batch["payload"].fill_null(b""))
 

@@ -51,12 +51,18 @@ def info_record(file_name: str, date: str) -> bytes:
     return _member(headers, b"software: hearthwatch\r\nformat: WARC File Format 1.1\r\n")
 
 
-def page_record(page: Page, payload: bytes, date: str, original: Page | None = None) -> bytes:
-    """A page's gzip member: a response, or a revisit of the ``original`` with the same payload."""
+def page_record(
+    page: Page, payload: bytes, date: str, original: Page | None = None, occurrence: int = 0
+) -> bytes:
+    """A page's gzip member: a response, or a revisit of the ``original`` with the same payload.
+
+    ``occurrence`` tells the ids of otherwise equal records apart. A revisit refers to the first.
+    """
     digest = _digest(payload)
+    repeat = [occurrence] if occurrence else []
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(*page, digest, date),
+        "WARC-Record-ID": _record_id(*page, digest, date, *repeat),
         "WARC-Date": date,
         "WARC-Target-URI": page.target,
         "WARC-Payload-Digest": digest,

@@ -69,10 +69,22 @@ def test_odd_rows(spark, tmp_path):
         (-1, "http://%C3%A9/%0D%0AX:%20y", None, b"same"),
         (2, "about:blank", None, b""),
         (3, "u:3", None, b""),
-        (4, "u:4", None, long_html.encode()),
+        *[(4, "u:4", None, long_html.encode())] * 2,
     ]
 
 
+def test_repeated_rows_each_get_a_record_with_its_own_id(spark, tmp_path):
+    rows = [(1, "u:1", "same")] * 3 + [(2, "u:2", "same")] * 2
+    manifest = write_warc(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    records = sorted(read_warc(spark, str(tmp_path)).collect())
+    found = [(row.page_id, row.record_type, row.refers_to) for row in records]
+    assert found == [(1, "revisit", 2)] * 3 + [(2, "response", None)] * 2
+    assert len({row.record_id for row in records}) == 5
+    assert sum(row.records for row in manifest.collect()) == 5
+    text = b"".join(map(gzip.decompress, files(tmp_path).values())).decode()
+    assert sorted(text.count(f"WARC-Refers-To: {row.record_id}") for row in records[3:]) == [0, 3]
+
+
 def test_an_empty_table_commits_an_archive_that_is_never_overwritten(spark, pages, tmp_path):
     (tmp_path / "_temporary-of-an-interrupted-run").mkdir()
     with pytest.raises(FileNotFoundError):
