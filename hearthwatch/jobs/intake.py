@@ -1,5 +1,7 @@
 """Streaming jobs on the raw topic: landing, quarantining, cleaning and measuring its messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,10 +55,19 @@ def start_resend_filter(
     within: int = 10 * MINUTE,
     options: RunOptions = FOLLOW,
 ) -> StreamingQuery:
-    """Copy the topic without its resends. The output folder can serve as another job's topic."""
+    """Copy the topic without its resends. The output folder can serve as another job's topic.
+
+    A backlog that comes in one micro-batch is compared within that batch. Only its two ends can
+    meet the messages of other batches, so only they pass through the state.
+    """
     consumer = Consumer(spark, source, "resend-filter", checkpoint, options)
-    rows = traffic.without_resends(consumer.timed_messages(), within)
-    return consumer.append_to(rows, output, mode="update")
+    # A period is compared with the one before it, which has to be whole as well.
+    stream, periods = consumer.timed_messages(), consumer.whole_windows(within)[1:]
+    rows = traffic.without_resends(stream, within, set_aside=periods)
+    # Even without a backlog, since a checkpoint needs the same sources at every start.
+    rows = rows.unionByName(traffic.backlog(stream, periods), allowMissingColumns=True)
+    finish = partial(traffic.without_backlog_resends, periods=periods)
+    return consumer.append_to(rows, output, mode="update", finish=finish)
 
 
 def start_traffic_windows(

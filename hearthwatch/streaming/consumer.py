@@ -65,7 +65,8 @@ class Consumer:
         self._query: StreamingQuery | None = None
         self._chores: list[Callable[[], None]] = []
         commits = filter(str.isdigit, (self._folder / "stream" / "commits").child_names())
-        self._open_micros = self._watermark_of(max(map(int, commits), default=None))
+        self._resumes_after = max(map(int, commits), default=None)
+        self._open_micros = self._watermark_of(self._resumes_after)
 
     @cached_property
     def identity(self) -> str:
@@ -96,6 +97,29 @@ class Consumer:
         last_ever = self.end_micros // MICROS_PER_SECOND // seconds
         return range(first * seconds, max(first, min(stop, last_ever + 1)) * seconds, seconds)
 
+    def whole_windows(self, seconds: int) -> range:
+        """The first seconds of the windows whose messages all come in this run's first micro-batch.
+
+        They lie after all that earlier runs took, and before what this one leaves open. None are
+        known unless the run takes the rest of the topic at once. Ask before every start of a job.
+        """
+        lateness, used = self.options.lateness_seconds, self.folder("lateness")
+        if not (used / str(lateness)).exists():
+            used.write_text(str(lateness), "")
+        first_batch = 0 if self._resumes_after is None else self._resumes_after + 1
+        if (
+            self.options.mode == "follow"
+            or self.options.start_position == "latest"
+            or (self._folder / "stream" / "offsets" / str(first_batch)).exists()
+            or not self.topic.fits_one_batch(self.spark)
+        ):
+            return range(0)
+        longest = max(map(int, filter(str.isdigit, used.child_names())))
+        last_taken = self._watermark_after(self._resumes_after) // MICROS_PER_SECOND + longest
+        first = last_taken // seconds + 1
+        stop = (self._recorded_span().last_tick - lateness) // seconds
+        return range(first * seconds, max(first, stop) * seconds, seconds)
+
     def state_settings(self, registry: DataFrame) -> StateSettings:
         """Settings for a state with about as many keys as the registry had rows at first start."""
         least = _LEAST_BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -173,14 +197,24 @@ class Consumer:
             self.folder("clock").write_text(f"end-{uuid.uuid4().hex}", _END_OF_TIME)
         return self._launch(writer)
 
-    def append_to(self, rows: DataFrame, path: str, mode: str = "append") -> StreamingQuery:
-        """Start the job with a Parquet table by micro-batch as its sink. It gets each row once."""
+    def append_to(
+        self,
+        rows: DataFrame,
+        path: str,
+        mode: str = "append",
+        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Start the job with a Parquet table by micro-batch as its sink. It gets each row once.
+
+        ``finish`` turns a micro-batch into the rows that are written.
+        """
 
         def append(batch: DataFrame, batch_id: int) -> None:
             folder = Location(self.spark, path) / f"{MICRO_BATCH}={self.identity}-{batch_id:012d}"
-            with cached(batch) as count:
+            finished = finish(batch)
+            with cached(finished) as count:
                 if count:
-                    write_once(batch, folder)
+                    write_once(finished, folder)
 
         return self.start(rows, append, mode)
 
@@ -223,6 +257,13 @@ class Consumer:
         entry = (self._folder / "stream" / "offsets" / str(batch_id)).read_text()
         return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
 
+    def _watermark_after(self, batch_id: int | None) -> int:
+        """The watermark that a committed micro-batch has left for the next, in microseconds."""
+        if batch_id is None:
+            return 0
+        entry = (self._folder / "stream" / "commits" / str(batch_id)).read_text()
+        return json.loads(entry.splitlines()[1])["nextBatchWatermarkMs"] * 1000
+
     def _clock(self) -> DataFrame:
         if self.options.wall_clock:
             # The clock waits for a backlog, whose homes would else look silent.

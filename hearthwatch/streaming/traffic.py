@@ -1,6 +1,6 @@
 """Watching and cleaning the topic's traffic with Spark's own streaming aggregations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.config import HOUR, MINUTE
@@ -11,6 +11,7 @@ from hearthwatch.streaming.consumer import EVENT_TIME, arrival_window, window_se
 from hearthwatch.streaming.lookups import Lookup
 
 _OFFSETS_PER_WORD = 64
+_PERIODS_PER_SLICE = 12
 
 
 def traffic_windows(messages: DataFrame, length: int = MINUTE, slide: int = 10) -> DataFrame:
@@ -54,7 +55,9 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
     )
 
 
-def without_resends(messages: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
+def without_resends(
+    messages: DataFrame, within: int = 10 * MINUTE, set_aside: range = range(0)
+) -> DataFrame:
     """Drop each message whose payload came at most ``within`` seconds before. For update mode.
 
     Every copy renews the wait, which ``dropDuplicatesWithinWatermark`` does not do, and a session
@@ -62,16 +65,19 @@ def without_resends(messages: DataFrame, within: int = 10 * MINUTE) -> DataFrame
     of ``within`` seconds. Only a payload's first copy in a period can be new, and only its last
     copy in the period before can say otherwise. Both are plain aggregates over a window of two
     periods. The first copy is passed on by the micro-batch that brings it, and by no other.
+
+    ``set_aside`` has the first seconds of periods that are left to :func:`without_backlog_resends`.
+    They take no state.
     """
     identity = F.coalesce(F.unhex(F.sha2("payload", 256)), F.lit(b""))
-    own_identity = F.when(F.col("payload").isNull(), F.struct(*MESSAGE_KEY))
     is_current = F.unix_seconds(EVENT_TIME) >= window_second() + within
     copy = F.struct("batch_time", *ARRIVAL_ORDER, "payload")
     is_resend = F.col("first.arrival_ts") <= plus_seconds("previous_ts", within)
     return (
         messages.withColumn("batch_time", F.current_timestamp())
         .withColumn("window", arrival_window(2 * within, within))
-        .groupBy("window", identity, own_identity)
+        .where(~(window_second() + within).between(set_aside.start, set_aside.stop - 1))
+        .groupBy("window", identity, _own_identity())
         .agg(
             F.min(F.when(is_current, copy)).alias("first"),
             F.max(F.when(~is_current, F.col("arrival_ts"))).alias("previous_ts"),
@@ -82,6 +88,37 @@ def without_resends(messages: DataFrame, within: int = 10 * MINUTE) -> DataFrame
     )
 
 
+def backlog(messages: DataFrame, periods: range) -> DataFrame:
+    """The messages of the ``periods`` and of the one before them, each with its ``period``."""
+    second = F.unix_seconds(EVENT_TIME)
+    return messages.where(second.between(periods.start - periods.step, periods.stop - 1)).select(
+        *MESSAGE_KEY, "arrival_ts", "payload", floor_to(second, periods.step).alias("period")
+    )
+
+
+def without_backlog_resends(batch: DataFrame, periods: range) -> DataFrame:
+    """The rule of :func:`without_resends` for a micro-batch that has a whole :func:`backlog`.
+
+    Each message is compared with the copy before it. That is done in slices of time, which spread
+    a frequent payload over many tasks, and each slice also sees the period before its own. Rows
+    without a ``period`` have been judged already, and pass.
+    """
+    period, within = F.col("period"), periods.step
+    slices = [floor_to(start, _PERIODS_PER_SLICE * within) for start in (period, period + within)]
+    # Payloads begin alike, so they sort much faster behind their hash.
+    copies = Window.partitionBy(F.xxhash64("payload"), "slice", "payload", _own_identity())
+    in_order = copies.orderBy(period, *ARRIVAL_ORDER)
+    gap = period - F.lag(period).over(in_order)
+    is_soon = F.col("arrival_ts") <= plus_seconds(F.lag("arrival_ts").over(in_order), within)
+    is_own = period >= F.greatest("slice", F.lit(periods.start))
+    return (
+        batch.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
+        .withColumn("is_resend", ((gap == 0) | ((gap == within) & is_soon)).eqNullSafe(True))
+        .where(period.isNull() | (is_own & ~F.col("is_resend")))
+        .select(*MESSAGE_KEY, "arrival_ts", "payload")
+    )
+
+
 def archived_offsets(recorded: DataFrame, archive: DataFrame) -> DataFrame:
     """``word, held``: bit masks of the archived offsets that can still come from the topic.
 
@@ -106,6 +143,11 @@ def without_archived(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
+def _own_identity() -> Column:
+    """Tells messages without a payload apart, since such a message equals only its own copies."""
+    return F.when(F.col("payload").isNull(), F.struct(*MESSAGE_KEY))
+
+
 def _word() -> Column:
     first_offset = floor_to("msg_offset", _OFFSETS_PER_WORD)
     return F.concat_ws(":", "msg_partition", first_offset).alias("word")

@@ -1,6 +1,7 @@
 """Running the streaming jobs: many batches, crashes, reports, clocks and bounded state."""
 
 import json
+import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -381,6 +382,42 @@ def test_every_resend_renews_the_wait_and_old_payloads_are_released(spark, tmp_p
     assert state_rows(query) == 2
 
 
+def test_only_the_ends_of_a_backlog_pass_through_the_state(spark, tmp_path, places):
+    chance = random.Random(0)
+    seconds = sorted(chance.randrange(0, 2 * DAY, 60) for _ in range(3_000))
+    arrivals = [(second, chance.choice([*"abcdefgh", "A", "", None])) for second in seconds]
+    updates = 0
+    for first in (0, 1_000, 2_000):
+        add_file(tmp_path / "topic", arrivals[first : first + 1_000], first)
+        add_file(tmp_path / "topic" / "again", arrivals[first : first + 100], first)
+        query = intake.start_resend_filter(spark, options=CATCH_UP, **places)
+        wait_for(query)
+        assert query.recentProgress[0].observedMetrics[INTAKE] == (1_100, 0)
+        updates += sum(each.stateOperators[0].numRowsUpdated for each in query.recentProgress)
+
+    expected, last_seen = [], {}
+    for offset, (second, payload) in enumerate(arrivals):
+        if payload is None or second - last_seen.get(payload, -DAY) > 600:
+            expected.append((offset, payload))
+        last_seen[payload] = second
+    kept = rows_of(read_messages(spark, places["output"]), "msg_offset", "payload")
+    assert Counter(kept) == Counter(expected)
+    assert updates < len(arrivals) / 10
+
+
+@pytest.mark.parametrize("lateness, crashes", [(2, False), (2, True), (DAY // 2, False)])
+def test_a_resend_is_known_however_the_last_run_ended(spark, tmp_path, places, lateness, crashes):
+    add_file(tmp_path / "topic", [(0, "same"), (DAY, "same")])
+    options = replace(CATCH_UP, lateness_seconds=lateness)
+    with session_settings(spark, NO_EMPTY_BATCHES):
+        wait_for(intake.start_resend_filter(spark, options=options, **places))
+    if crashes:
+        crash_before_last_commit(places["checkpoint"])
+    add_file(tmp_path / "topic", [(DAY + 600, "same"), (2 * DAY, "same")], 2)
+    wait_for(intake.start_resend_filter(spark, options=DRAIN, **places))
+    assert rows_of(read_messages(spark, places["output"]), "msg_offset") == [(0,), (1,), (3,)]
+
+
 @pytest.mark.parametrize(
     "wrong", [{"mode": "once"}, {"start_position": "now"}, {"mode": "drain", "wall_clock": True}]
 )
