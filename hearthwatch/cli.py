@@ -199,6 +199,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     add("--lateness-seconds", type=_positive, default=FOLLOW.lateness_seconds)
     add("--wall-clock", action="store_true", help="let time pass even when no message arrives")
     add("--state-partitions", type=_positive)
+    add("--state-snapshots", action="store_true", help="restart faster after large micro-batches")
     add("--batch-limit", type=_positive, help="the most files or Kafka messages per micro-batch")
     add("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 

@@ -31,7 +31,6 @@ _ANY_STREAM = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets a join use the order in which a large registry's buckets are stored.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
@@ -44,6 +43,7 @@ _ON_LOCAL_DISK = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_LOG_STATE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 _LEAST_BUCKETS_PER_CORE = 4
 
@@ -224,6 +224,7 @@ class Consumer:
         else:
             writer = writer.trigger(availableNow=True)
         defaults = _ANY_STREAM | (_ON_LOCAL_DISK if self._folder.is_local() else {})
+        defaults[_LOG_STATE_CHANGES] = "false" if self.options.state_snapshots else "true"
         settings = {key: self.spark.conf.get(key, default) for key, default in defaults.items()}
         if self.options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)

@@ -21,6 +21,7 @@ class Absences(_HomeRule):
 
     A row says when its home had last been ``heard`` as of a ``tick``. If ``listed`` is positive the
     home is watched from that tick on, and if it is negative the home is watched no longer.
+    The rows of one home and tick count together.
 
     With ``remind_every``, an open absence is reported as it grows; otherwise only its beginning
     and its end need to be. The stretch that a reading ends has ``next_heard`` set and may be empty.
@@ -33,6 +34,7 @@ class Absences(_HomeRule):
     outputs = dict.fromkeys(["last_heard", "next_heard", "first_tick", "last_tick"], "bigint")
 
     def advance(self, rows: pd.DataFrame, now: int) -> Step:
+        rows = _one_per_tick(rows)
         now_tick, is_last = now // MICROS_PER_SECOND, ends_key(rows)
         is_watched = rows.listed.where(rows.listed != 0).groupby(rows.key).ffill() > 0
         is_heard_again = ~is_last & is_watched.shift(-1, fill_value=False)
@@ -106,3 +108,12 @@ class DoorWaits(_HomeRule):
     def due(self, kept: pd.DataFrame) -> int:
         doors = kept.micros[kept.is_door]
         return NEVER if doors.empty else doors.min() + self.wait * MICROS_PER_SECOND
+
+
+def _one_per_tick(rows: pd.DataFrame) -> pd.DataFrame:
+    """Merge the sorted rows of each home and tick: the last ``heard`` and the sum of ``listed``."""
+    firsts = np.flatnonzero((rows.key.diff() != 0) | (rows.tick.diff() != 0))
+    return rows.iloc[firsts].assign(
+        heard=np.maximum.reduceat(rows.heard.to_numpy(), firsts),
+        listed=np.add.reduceat(rows.listed.to_numpy(), firsts),
+    )

@@ -15,7 +15,7 @@ from hearthwatch.functions.clock import (
 from hearthwatch.operators import presence, registry
 from hearthwatch.operators.joins import join_lookup
 from hearthwatch.streaming import home_rules
-from hearthwatch.streaming.consumer import EVENT_TIME, arrival_window, window_second
+from hearthwatch.streaming.consumer import arrival_window, window_second
 from hearthwatch.streaming.state import StateSettings, with_state
 
 # At ``tick`` a home joins the lists (``listed`` is 1), leaves them (-1), or is heard (0). ``heard``
@@ -23,6 +23,7 @@ from hearthwatch.streaming.state import StateSettings, with_state
 SEED_SCHEMA = "home string, tick bigint, listed bigint, heard bigint"
 
 _TICK_SECONDS = 1
+_BUCKETS_PER_GROUP = 16
 
 
 def cold_state(devices: DataFrame, start_tick: int) -> DataFrame:
@@ -63,12 +64,24 @@ def list_changes(seeds: DataFrame, devices: DataFrame, tick: int) -> DataFrame:
 def absent_stretches(
     home_readings: DataFrame, seeds: DataFrame, rule: home_rules.Absences, settings: StateSettings
 ) -> DataFrame:
-    """Absences piece by piece as they become known, with the columns of ``presence.absences``."""
-    rows = _per_tick(
-        home_readings.unionByName(seeds, allowMissingColumns=True),
+    """Absences piece by piece as they become known, with the columns of ``presence.absences``.
+
+    State costs by the row, so an open tick has one row per group of some thousand homes rather than
+    one per home. The groups grow in number with the registry, and name a home once however busy.
+    """
+    group = F.pmod(F.xxhash64("home"), F.lit(settings.buckets // _BUCKETS_PER_GROUP + 1))
+    is_seed = F.col("listed").isNotNull()
+    per_tick = _per_tick(
+        home_readings.unionByName(seeds, allowMissingColumns=True).withColumn("group", group),
         settings,
-        F.max(F.coalesce("heard", F.unix_seconds(EVENT_TIME))).alias("heard"),
-        F.sum(F.zeroifnull("listed")).alias("listed"),
+        F.collect_list(F.when(is_seed, F.struct("home", "heard", "listed"))).alias("seeds"),
+        F.collect_set(F.when(~is_seed, F.col("home"))).alias("homes"),
+        key="group",
+    )
+    homes = F.concat("seeds.home", "homes").alias("home")
+    entries = F.arrays_zip(homes, "seeds.heard", "seeds.listed")
+    rows = per_tick.select(F.inline(entries), "tick").withColumns(
+        {"heard": F.coalesce("heard", "tick"), "listed": F.zeroifnull("listed")}
     )
     return with_state(rows, _TICK_SECONDS, rule, settings)
 
@@ -139,8 +152,10 @@ def _seeds(
     return homes.select("home", *columns)
 
 
-def _per_tick(rows: DataFrame, settings: StateSettings, *aggregates: Column) -> DataFrame:
-    """Aggregate by home and tick. Seeds that lie beyond the end of the topic never take effect."""
-    ticks = rows.groupBy("home", arrival_window(_TICK_SECONDS)).agg(*aggregates)
+def _per_tick(
+    rows: DataFrame, settings: StateSettings, *aggregates: Column, key: str = "home"
+) -> DataFrame:
+    """Aggregate by key and tick. Seeds that lie beyond the end of the topic never take effect."""
+    ticks = rows.groupBy(key, arrival_window(_TICK_SECONDS)).agg(*aggregates)
     ticks = ticks.withColumn("tick", window_second()).drop("window")
     return ticks.where(F.col("tick") <= settings.end_micros // MICROS_PER_SECOND)

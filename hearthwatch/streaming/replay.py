@@ -60,7 +60,9 @@ class Replay:
         per_file = max(total // (len(self.waiting) * self._cores), _LEAST_MESSAGES_PER_FILE)
         portions = messages.withColumn("portion", portion)
         if in_order:
-            stretches = portions.repartitionByRange(len(self.waiting) * self._cores, delivered)
+            # Enough files for every core in each batch of a backlog.
+            files = (len(self.waiting) + _EXTRA_BACKLOG_BATCHES) * self._cores
+            stretches = portions.repartitionByRange(files, delivered)
             portions = stretches.sortWithinPartitions("portion", delivered)
         self._in_order, self._last_modified = in_order, int(time.time() * 1000)
         portions.write.option("maxRecordsPerFile", per_file).parquet(
@@ -102,7 +104,11 @@ class Replay:
 
     def start(self, start: StartJob, options: RunOptions, **arguments) -> RunningJob:
         """Start a job on this topic, output and checkpoint."""
-        options = replace(options, state_partitions=options.state_partitions or self._cores)
+        options = replace(
+            options,
+            state_partitions=options.state_partitions or self._cores,
+            state_snapshots=options.state_snapshots or options.mode != "follow",
+        )
         places = {"source": self.topic, "output": self.output, "checkpoint": self.checkpoint}
         return start(self._spark, options=options, **places | arguments)
 

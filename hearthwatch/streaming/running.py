@@ -66,6 +66,9 @@ class RunOptions:
         for the life of a checkpoint.
     ``state_partitions``
         Parallelism of the state, fixed at the first start. The session's by default.
+    ``state_snapshots``
+        Store the state itself after each micro-batch, not a log of its changes that the next start
+        has to go through again. Faster for a few large batches, and slower for many small ones.
     """
 
     mode: Literal["follow", "catch_up", "drain"] = "follow"
@@ -75,6 +78,7 @@ class RunOptions:
     wall_clock: bool = False
     state_partitions: int | None = None
     report: Callable[[BatchReport], None] = log_report
+    state_snapshots: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in ("follow", "catch_up", "drain"):

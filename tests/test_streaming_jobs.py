@@ -300,6 +300,26 @@ def test_a_flood_on_one_track_takes_little_state(spark, tmp_path, lists, feed_pl
     assert sent(spark, feed_places, "mode") == [("Leave", 60)]
 
 
+def test_the_homes_heard_in_a_tick_share_their_state_row(spark, tmp_path, feed_places):
+    lists = list_files(tmp_path, door_list=[f"d{n},h{n}" for n in range(100)], infrared_list=[])
+    arrivals = [(second, presence(f"d{n}")) for second in range(20) for n in range(1, 100)]
+    add_file(tmp_path / "topic", arrivals)
+    query = alarms.start_presence_alarms(spark, lists=lists, options=DRAIN, **feed_places)
+    wait_for(query)
+    assert sent(spark, feed_places, "address") == [("h0", 12), ("h0", 15), ("h0", 18)]
+    assert sum(each.numRowsTotal for each in query.recentProgress[0].stateOperators) == 20
+
+
+def test_a_replay_restarts_from_snapshots_of_its_state(spark, tmp_path, lists):
+    arrivals = [(0, position("in", ["K"], 0)), (200, position("out", ["K"], 200))]
+    replay = Replay(read_messages(spark, add_file(tmp_path / "recorded", arrivals)), in_order=True)
+    places = {"output": FolderFeed(replay.output), "checkpoint": str(tmp_path / "checkpoint")}
+    replay.run_with_outage(alarms.start_region_alarms, lists=lists, **places)
+    assert sent(spark, places, "mode") == [("Leave", 240)]
+    stored = {file.suffix for file in Path(places["checkpoint"]).rglob("*")}
+    assert stored & {".changelog", ".zip"} == {".zip"}
+
+
 def test_a_running_job_takes_up_an_edit_at_its_time(spark, tmp_path, feed_places):
     lists = list_files(tmp_path, door_list=["a,stays", "b,leaves"], infrared_list=[])
     lists = replace(lists, edits=str(tmp_path / "edits"))
