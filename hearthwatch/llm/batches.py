@@ -26,14 +26,23 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about two megabytes of whole texts, which bounds the arrays made from each."""
-    return stretches(pc.binary_length(texts).to_numpy(), _PIECE_BYTES)
+def text_slices(texts: pa.Array, size: int = _PIECE_BYTES) -> Iterator[slice]:
+    """Slices of about ``size`` bytes of whole texts, which bounds the arrays made from each."""
+    return stretches(pc.binary_length(texts).to_numpy(), size)
 
 
-def text_pieces(batches: Batches) -> Batches:
-    """The same rows in batches cut by :func:`text_slices` of their column ``text``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def text_pieces(batches: Batches, size: int = _PIECE_BYTES) -> Batches:
+    """A task's rows in batches cut by :func:`text_slices` of their column ``text``."""
+    _release_unused_memory()
+    yield from (batch[part] for batch in batches for part in text_slices(batch["text"], size))
+    _release_unused_memory()
+
+
+def column_pieces(batches: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+    """Like :func:`text_pieces`, for a task that is given the texts alone."""
+    _release_unused_memory()
+    yield from (texts[part] for texts in batches for part in text_slices(texts, size))
+    _release_unused_memory()
 
 
 def split_words(texts: Iterable[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -71,3 +80,15 @@ def unpack_rows(packed: pa.Array, dtype: DTypeLike) -> np.ndarray:
 def stack_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """At least one list of numbers, all of the same length, as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _release_unused_memory() -> None:
+    """Hand freed memory back to the system, from Arrow's allocator and from the one NumPy uses.
+
+    A Python worker serves task after task. Each allocator would keep the most that any of those
+    took from it, and cannot lend that to the other.
+    """
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        # PyArrow releases only the pool that is the default, so the usual one comes last.
+        pa.set_memory_pool(pool)
+        pool.release_unused()

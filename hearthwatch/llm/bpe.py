@@ -8,7 +8,6 @@ neighbours to merge next, so even a huge pre-token costs only n log n steps.
 import base64
 from array import array
 from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -26,6 +25,8 @@ from hearthwatch.storage import Location
 _ROUND_TRIP = "doc_id bigint, ids array<int>, decoded binary"
 _REMEMBERED_PRE_TOKENS = 400_000
 _REMEMBERED_BYTES = 32
+# Splitting takes dozens of bytes for each byte of text.
+_ENCODED_AT_ONCE = 512 * 1024
 
 
 class Tokenizer:
@@ -46,11 +47,19 @@ class Tokenizer:
 
         Between calls it remembers a bounded number of short pre-tokens.
         """
-        remembered = lru_cache(_REMEMBERED_PRE_TOKENS)(self._packed_ids)
+        remembered: dict[bytes, bytes] = {}
+
+        def encode_new(piece: bytes) -> bytes:
+            packed = self._packed_ids(piece)
+            if len(remembered) == _REMEMBERED_PRE_TOKENS:
+                remembered.clear()
+            if len(piece) <= _REMEMBERED_BYTES:
+                remembered[piece] = packed
+            return packed
 
         def encode_distinct(pieces: pa.Array) -> pa.ListArray:
             packed = [
-                remembered(piece) if len(piece) <= _REMEMBERED_BYTES else self._packed_ids(piece)
+                remembered.get(piece) or encode_new(piece)
                 for piece in pieces.to_numpy(zero_copy_only=False)
             ]
             ids = np.frombuffer(b"".join(packed), np.intc)
@@ -152,7 +161,7 @@ def _texts(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def _encoded(batches: Batches, tokenizer: Tokenizer) -> Batches:
     encode_texts = tokenizer.encoder()
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, _ENCODED_AT_ONCE):
         yield batch.drop_columns("text").append_column("ids", encode_texts(batch["text"]))
 
 

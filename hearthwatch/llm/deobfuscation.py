@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.llm.arrays import offsets, ranges, stretches
-from hearthwatch.llm.batches import Batches, text_pieces, text_slices, utf8
+from hearthwatch.llm.batches import Batches, column_pieces, text_pieces, utf8
 
 # Characters that stand in for letters, and those that are put between letters.
 LOOK_ALIKES = {
@@ -30,6 +30,9 @@ LOOK_ALIKES = {
 SPACERS = " .-_*"
 _MASK = "*"
 
+# Code points, lattices and paths take dozens of bytes for each byte of text.
+RESTORED_AT_ONCE = 256 * 1024
+
 # What a disguise costs, in nats. Doubled letters and hyphens are common in honest text.
 _LOOK_ALIKE, _DOUBLED, _STRETCHED, _SPLIT, _SPACED_OUT = 2, 7, 1, 6, 1
 
@@ -129,9 +132,8 @@ class Restorer:
 
         @F.arrow_udf("string")
         def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for part in text_slices(texts):
-                    yield pa.array(self.restore(texts[part]).texts(), pa.string())
+            for texts in column_pieces(batches, RESTORED_AT_ONCE):
+                yield pa.array(self.restore(texts).texts(), pa.string())
 
         return restore(utf8(text))
 
@@ -236,7 +238,8 @@ def _viterbi(
         states = rows * _CONTEXTS + np.where(is_last, 0, contexts)
         ranked = np.argsort((states << _COST_BITS) + totals, kind="stable")
         best = ranked[np.diff(states[ranked], prepend=-1) != 0]
-        trail.append((survivors[paths[best]], rows[best], choices[best], is_last[best]))
+        step = survivors[paths[best]], rows[best], choices[best]
+        trail.append((*map(_narrowed, step), is_last[best]))
         survivors = np.flatnonzero(~is_last[best])
         best = best[survivors]
         rows, stops, contexts, totals = rows[best] + 1, stops[best], contexts[best], totals[best]
@@ -248,9 +251,14 @@ def _viterbi(
         on_path = parents[on_path]
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def _count_grams(batches: Batches) -> Batches:
     counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-    for batch in text_pieces(batches):
+    for batch in text_pieces(batches, RESTORED_AT_ONCE):
         symbols = CodePoints.of(batch["text"]).symbols
         grams = symbols.astype(np.int32)
         for ahead in range(1, _ORDER):

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.llm.arrays import ranges
-from hearthwatch.llm.batches import Batches, split_words, text_pieces, text_slices, utf8
-from hearthwatch.llm.deobfuscation import Restorer
+from hearthwatch.llm.batches import Batches, column_pieces, split_words, text_pieces, utf8
+from hearthwatch.llm.deobfuscation import RESTORED_AT_ONCE, Restorer
 from hearthwatch.llm.near_duplicates import near_duplicates
 from hearthwatch.storage import scratch_tables
 
@@ -66,9 +66,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for part in text_slices(texts):
-                    yield pa.array(self._scores(texts[part]))
+            for texts in column_pieces(batches, RESTORED_AT_ONCE):
+                yield pa.array(self._scores(texts))
 
         return toxicity(utf8(text))
 
@@ -143,7 +142,7 @@ def _examples(documents: DataFrame, labels: DataFrame, restorer: Restorer, most:
     )
 
     def restore(batches: Batches) -> Batches:
-        for batch in text_pieces(batches):
+        for batch in text_pieces(batches, RESTORED_AT_ONCE):
             yield batch.drop_columns("text").append_column("text", _plain(batch["text"], restorer))
 
     return (
